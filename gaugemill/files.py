@@ -1,5 +1,7 @@
 """Small files on any file system that the session's Hadoop configuration can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +10,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path that may be relative."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there already."""
     file_system, location = _locate(spark, path)

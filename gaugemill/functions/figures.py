@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INFINITY = float("inf")
-_MILLION = 1e6
+_MILLION = 1_000_000
 
 # Below this size a double holds every half of a millionth exactly once scaled to millionths.
 _QUICK_ROUNDING_LIMIT = 1e9
@@ -81,19 +81,22 @@ def reproducible_mean(value: Column) -> Column:
         F.substr((fraction + 1).cast("string"), F.lit(2)),
         F.lit("E-6"),
     )
-    all_summed = F.max(F.abs(value)) < 1e31
+    all_summed = F.max(F.abs(value)) < 1e29
     return F.coalesce(F.when(all_summed, digits.cast("double")), F.avg(value))
 
 
 def _millionths(value: Column) -> Column:
-    """A double in whole millionths, rounded half-even on its binary value."""
+    """A double in whole millionths, rounded half-even on its binary value.
+
+    Scaling by a million is itself rounded, which matters only for huge values and apparent ties.
+    Those are split exactly into a whole part and a fraction, which the formatter rounds.
+    """
     scaled = value * _MILLION
     nearest = F.rint(scaled)
     clear_cut = (F.abs(value) < _QUICK_ROUNDING_LIMIT) & (F.abs(scaled - nearest) != 0.5)
-    spelled_out = F.translate(F.format_number(value, 6), ",.", "")
-    return F.when(clear_cut, nearest.cast("long").cast("decimal(38,0)")).otherwise(
-        spelled_out.try_cast("decimal(38,0)")
-    )
+    whole = F.coalesce(cut_to_long(value), value.try_cast("decimal(30,0)"))
+    fraction = F.replace(F.format_number(value % 1, 6), F.lit(".")).try_cast("long")
+    return F.when(clear_cut, nearest.cast("long")).otherwise(whole * _MILLION + fraction)
 
 
 def format_figure(value: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.operators.columns import join_null_safe
-from gaugemill.operators.partitions import MAX_POINTS_PER_TASK, split_off_large_groups
-from gaugemill.operators.samples import series_points
+from gaugemill.operators.partitions import MAX_POINTS_PER_TASK, broadcast_if_small
+from gaugemill.operators.samples import short_and_long_series
 from gaugemill.schemas import SERIES
 from gaugemill.session import cut_lineage
 
@@ -28,11 +28,11 @@ def clipped_baselines(
     ``rounds`` counts the passes that removed any. A series that fits a task is finished there in
     one go. Longer ones stay distributed and take one aggregation per pass.
     """
-    short, long = split_off_large_groups(samples, SERIES, max_points_per_task)
-    baselines = _clip_in_tasks(series_points(short), deviations)
+    short, long = short_and_long_series(samples, max_points_per_task)
+    baselines = _clip_in_tasks(short, deviations)
     if long is None:
         return baselines
-    return baselines.unionByName(_clip_across_tasks(cut_lineage(series_points(long)), deviations))
+    return baselines.unionByName(_clip_across_tasks(long, deviations))
 
 
 def _clip_in_tasks(points: DataFrame, deviations: float) -> DataFrame:
@@ -63,12 +63,14 @@ def _clip_across_tasks(points: DataFrame, deviations: float) -> DataFrame:
     all_equal = F.min(value) == F.max(value)
 
     finished = []
-    limits = points.groupBy(*SERIES).agg(
-        F.count("*").alias("n_points"), F.min(value).alias("low"), F.max(value).alias("high")
+    limits = cut_lineage(
+        points.groupBy(*SERIES).agg(
+            F.count("*").alias("n_points"), F.min(value).alias("low"), F.max(value).alias("high")
+        )
     )
     while not finished or not limits.isEmpty():
         fits = cut_lineage(
-            join_null_safe(points, limits, SERIES)
+            join_null_safe(points, broadcast_if_small(limits), SERIES)
             .where(value.between(F.col("low"), F.col("high")))
             .groupBy(*SERIES, "n_points")
             .agg(

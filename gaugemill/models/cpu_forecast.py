@@ -31,13 +31,13 @@ def fit_forecast_models(
     ).withColumn("hour_of_day", hour_of_day(F.col("hour_start")))
     age = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("hour_start")))
     hosts = (
-        training.withColumn("is_recent", age <= recent_hours)
+        training.withColumn("recent", F.when(age <= recent_hours, F.struct("hour_of_day", "avg")))
         .groupBy("source", "hour_of_day")
         .agg(
             F.count("*").alias("n"),
             F.median("avg").alias("median"),
             F.max_by("avg", "hour_start").alias("latest"),
-            F.collect_list(F.when(F.col("is_recent"), F.struct("hour_of_day", "avg"))).alias("recent"),
+            F.collect_list("recent").alias("recent"),
         )
         .groupBy("source")
         .agg(

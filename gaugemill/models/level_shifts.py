@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from gaugemill.operators.columns import join_null_safe
 from gaugemill.operators.ordered import with_running_total
-from gaugemill.operators.partitions import MAX_POINTS_PER_TASK, split_off_large_groups
-from gaugemill.operators.samples import series_points
+from gaugemill.operators.partitions import (
+    MAX_POINTS_PER_TASK,
+    broadcast_if_small,
+    split_off_large_groups,
+)
+from gaugemill.operators.samples import short_and_long_series
 from gaugemill.schemas import SERIES
 from gaugemill.session import cut_lineage
 
@@ -21,6 +25,7 @@ _SCORE_STEPS = 1e12
 
 _SEGMENT = (*SERIES, "segment")
 _FIGURES = ("start_ts", "end_ts", "n_points", "mean")
+_FIGURE_LISTS = "start_ts array<long>, end_ts array<long>, n_points array<long>, mean array<double>"
 
 
 @dataclass(frozen=True)
@@ -42,20 +47,18 @@ def level_segments(
     that is a shift by the ``rule``; then both sides are treated likewise. A segment that fits a
     task is finished there. Longer ones are cut by distributed running sums until they fit.
     """
-
-    def whole_series(rows: DataFrame) -> DataFrame:
-        return series_points(rows).withColumn("segment", F.lit(-1).cast("long"))
-
-    short, long = split_off_large_groups(samples, SERIES, max_points_per_task)
-    finished = [_segment_in_tasks(whole_series(short), rule)]
-    too_long = None if long is None else cut_lineage(whole_series(long))
+    short, long = short_and_long_series(samples, max_points_per_task)
+    uncut = F.lit(-1).cast("long")
+    finished = [_segment_in_tasks(short.withColumn("segment", uncut), rule)]
+    too_long = None if long is None else long.withColumn("segment", uncut)
     while too_long is not None:
         cuts = cut_lineage(_best_cuts(too_long, rule))
         cut_at = F.col("cut_at")
         finished.append(cuts.where(cut_at.isNull()).select(*SERIES, *_FIGURES))
         side = F.when(F.col("timestamp") >= cut_at, cut_at).otherwise(F.col("segment"))
+        shifts = broadcast_if_small(cuts.where(cut_at.isNotNull()))
         halves = cut_lineage(
-            join_null_safe(too_long, cuts.where(cut_at.isNotNull()), _SEGMENT).select(
+            join_null_safe(too_long, shifts, _SEGMENT).select(
                 *SERIES, "timestamp", "value", side.alias("segment")
             )
         )
@@ -65,7 +68,7 @@ def level_segments(
 
 
 def _segment_in_tasks(points: DataFrame, rule: ShiftRule) -> DataFrame:
-    @F.pandas_udf("start_ts array<long>, end_ts array<long>, n_points array<long>, mean array<double>")
+    @F.pandas_udf(_FIGURE_LISTS)
     def segment(all_times: pd.Series, all_values: pd.Series) -> pd.DataFrame:
         rows = []
         for times, values in zip(all_times, all_values, strict=True):
@@ -120,7 +123,7 @@ def _best_cuts(points: DataFrame, rule: ShiftRule) -> DataFrame:
         (F.var_pop("value") * F.count("*")).alias("squares"),
     )
     running = with_running_total(
-        join_null_safe(points, cut_lineage(segments), _SEGMENT),
+        join_null_safe(points, broadcast_if_small(cut_lineage(segments)), _SEGMENT),
         _SEGMENT,
         "timestamp",
         {"n_left": (F.sum, F.lit(1.0)), "left_offset": (F.sum, F.col("value") - F.col("mean"))},

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -47,10 +48,13 @@ def group_profiles(profiles: DataFrame, groups: int = 5, attempts: int = 8) -> D
     vectors = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, maxIter=100, predictionCol="group_id").fit(vectors)
+        estimator = KMeans(k=groups, initSteps=groups, maxIter=100, seed=seed)
+        return estimator.setPredictionCol("group_id").fit(vectors)
 
     with ThreadPoolExecutor(attempts) as pool:
-        best = min(pool.map(fit, range(attempts)), key=lambda model: model.summary.trainingCost)
+        in_callers_job_group = inheritable_thread_target(profiles.sparkSession)
+        fits = [pool.submit(in_callers_job_group(fit), seed) for seed in range(attempts)]
+    best = min((each.result() for each in fits), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")
 
 

@@ -17,7 +17,7 @@ def join_as_of(
 
     Time is cut into slices, and the log into validity periods within the slices that ``rows``
     use. A row is thus compared only with its key's changes in its own slice, and a busy key is
-    spread over its slices.
+    spread over its slices. ``rows`` is read twice.
     """
     timed = rows.withColumns({"_time": time, "_slice": floor_to(time, slice_length)})
     changes = (

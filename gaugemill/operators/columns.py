@@ -13,7 +13,7 @@ class ColumnMapping(NamedTuple):
 
     path: str
     name: str
-    data_type: str
+    data_type: DataType
 
 
 def type_at(schema: StructType, path: str) -> DataType | None:
@@ -33,9 +33,12 @@ def map_columns(rows: DataFrame, mappings: Sequence[ColumnMapping]) -> DataFrame
     """Keep only the mapped columns. Absent paths and values that cannot be cast give nulls."""
 
     def mapped(mapping: ColumnMapping) -> Column:
-        present = type_at(rows.schema, mapping.path) is not None
-        value = F.col(mapping.path) if present else F.lit(None)
-        return value.try_cast(mapping.data_type).alias(mapping.name)
+        found = type_at(rows.schema, mapping.path)
+        value = F.lit(None) if found is None else F.col(mapping.path)
+        if found != mapping.data_type:
+            return value.try_cast(mapping.data_type).alias(mapping.name)
+        # Aliasing a column to its own name can keep Spark from sharing a shuffle between branches.
+        return value if mapping.path == mapping.name else value.alias(mapping.name)
 
     return rows.select(*map(mapped, mappings))
 

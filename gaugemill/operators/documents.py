@@ -5,15 +5,22 @@ A document is a row with ``index_name``, ``doc_id`` and ``body``.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from gaugemill.functions import json_text
 from gaugemill.functions.epochs import LAST_MILLISECOND
 from gaugemill.functions.figures import cut_to_long
 from gaugemill.operators.columns import with_column_once
-from gaugemill.schemas import DOCUMENT_TYPE, INDEX_NAME, SUMMARY_FIGURES
+from gaugemill.schemas import DOCUMENT_TYPE, INDEX_NAME, SUMMARY_FIGURES, WINDOW_SUMMARY
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
+_READERS = {
+    StringType(): json_text.as_string,
+    DoubleType(): json_text.as_double,
+    LongType(): json_text.as_long,
+}
+
 
 def stable_id(*parts: Column) -> Column:
     """An id that depends on ``parts`` alone, so that writing a document again replaces it."""
@@ -56,7 +63,7 @@ def with_bulk_action(documents: DataFrame, document_type: str | None = DOCUMENT_
 
 
 def with_summary(documents: DataFrame) -> DataFrame:
-    """Add the five members of a summary. One that is absent or of a wrong type is null."""
+    """Read each body by the summary schema. A member that is absent or of a wrong type is null."""
     return _with_tree(documents).select(*documents.columns, *_summary_members())
 
 
@@ -96,12 +103,10 @@ def _with_tree(documents: DataFrame) -> DataFrame:
 
 
 def _summary_members() -> list[Column]:
-    readers = {
-        "name": json_text.as_string,
-        **dict.fromkeys(SUMMARY_FIGURES, json_text.as_double),
-        "timestamp": json_text.as_long,
-    }
-    return [read(json_text.member(F.col("_tree"), key)).alias(key) for key, read in readers.items()]
+    return [
+        _READERS[column.dataType](json_text.member(F.col("_tree"), column.name)).alias(column.name)
+        for column in WINDOW_SUMMARY
+    ]
 
 
 def _is_index_time(milliseconds: Column) -> Column:

@@ -75,15 +75,18 @@ def rejection(demands: Mapping[str, Column]) -> Column:
     return reason
 
 
-def fail_on_rejects(rejects: DataFrame) -> DataFrame:
-    """Strict mode: whichever task meets a reject fails, naming its position and reason."""
+def fail_on_rejects(rejects: DataFrame, tolerated: Sequence[str] = ()) -> DataFrame:
+    """Strict mode: fail at the first reject whose reason is not tolerated, and name it."""
     position = [
         F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
         for name in _POSITION_COLUMNS
         if name in rejects.columns
     ]
     message = F.format_string("Rejected record at %s: %s", F.concat_ws(" ", *position), "reason")
-    return rejects.withColumn("reason", F.raise_error(message).cast("string"))
+    reason = F.col("reason")
+    return rejects.withColumn(
+        "reason", F.when(reason.isin(list(tolerated)), reason).otherwise(F.raise_error(message))
+    )
 
 
 def has_usable_time() -> Column:

@@ -8,7 +8,7 @@ separately, and then carry a row or two per slice across the cuts.
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import DAY, floor_to
@@ -20,12 +20,14 @@ SLICE_COLUMNS = ("_slice_hash", "_slice")
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
-    """Add ``SLICE_COLUMNS``, for windows partitioned by those columns and then by ``keys``.
+    """Shuffle by key and slice, for windows and groups on ``SLICE_COLUMNS`` followed by ``keys``.
 
     Spark sorts on a prefix of the first partition column. Keys are texts with long common
     beginnings, so leading with a hash spares most comparisons a look at them.
     """
-    return rows.withColumns({"_slice_hash": F.xxhash64(*keys, start), "_slice": start})
+    # A join on a nullable slice would add a filter to one side and so repeat this shuffle.
+    placed = rows.withColumn("_slice", F.coalesce(start, F.lit(0))).repartition(*keys, "_slice")
+    return placed.withColumn("_slice_hash", F.xxhash64(*keys, "_slice"))
 
 
 def with_previous(
@@ -35,48 +37,43 @@ def with_previous(
 
     Timestamps must be distinct within a key.
     """
-    return _with_neighbour(rows, keys, columns, slice_length, "previous", F.asc("timestamp"))
+    return _with_neighbour(rows, keys, columns, slice_length, looks_back=True)
 
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), slice_length: int = DAY
 ) -> DataFrame:
     """Add ``next``, the mirror image of :func:`with_previous`."""
-    return _with_neighbour(rows, keys, columns, slice_length, "next", F.desc("timestamp"))
+    return _with_neighbour(rows, keys, columns, slice_length, looks_back=False)
 
 
 def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    slice_length: int,
-    name: str,
-    order: Column,
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], length: int, looks_back: bool
 ) -> DataFrame:
-    in_slice = Window.partitionBy(*SLICE_COLUMNS, *keys).orderBy(order)
-    across_slices = Window.partitionBy(*keys).orderBy(order)
-    neighbour = F.lag(F.struct("timestamp", *columns))
-
-    linked = sliced(rows, keys, floor_to(F.col("timestamp"), slice_length)).withColumns(
-        {
-            "_in_slice": neighbour.over(in_slice),
-            "_ends_slice": F.lead("timestamp").over(in_slice).isNull(),
-        }
-    )
-    opens_slice = F.col("_in_slice").isNull()
-    inner_rows = linked.where(~opens_slice).withColumn(name, F.col("_in_slice"))
-    opening_rows = (
-        linked.where(opens_slice | F.col("_ends_slice"))
-        .withColumn(name, neighbour.over(across_slices))
-        .where(opens_slice)
+    time = F.col("timestamp")
+    name, order = ("previous", time) if looks_back else ("next", -time)
+    carried = ("timestamp", *columns)
+    in_slices = sliced(rows, keys, floor_to(time, length))
+
+    def with_lag(frame: DataFrame, window: WindowSpec, prefix: str = "") -> DataFrame:
+        lagged = F.struct(*(F.lag(prefix + each).over(window).alias(each) for each in carried))
+        found = F.when(F.col(name)["timestamp"].isNotNull(), F.col(name))
+        return frame.withColumn(name, lagged).select(*rows.columns, found.alias(name))
+
+    inner_rows = with_lag(in_slices, Window.partitionBy(*SLICE_COLUMNS, *keys).orderBy(order))
+    slice_ends = in_slices.groupBy(*keys, "_slice").agg(
+        *(F.min_by(each, order).alias(each) for each in rows.columns if each not in keys),
+        *(F.max_by(each, order).alias(f"_closing_{each}") for each in carried),
     )
-    return inner_rows.unionByName(opening_rows).select(*rows.columns, name)
+    opening_rows = with_lag(slice_ends, Window.partitionBy(*keys).orderBy(order), "_closing_")
+    return inner_rows.where(F.col(name).isNotNull()).unionByName(opening_rows)
 
 
 def runs(
     rows: DataFrame,
     keys: Sequence[str],
     state: str,
+    min_points: int = 1,
     max_gap: int | None = None,
     measures: Mapping[str, Aggregate] | None = None,
     slice_length: int = DAY,
@@ -84,7 +81,9 @@ def runs(
     """One row per longest stretch of a key's consecutive rows with the same ``state``.
 
     Timestamps must be distinct within a key. Neighbours more than ``max_gap`` apart are in
-    different runs. A run has the keys, ``state``, ``start_ts``, ``end_ts`` and ``n_points``, the
+    different runs, and runs shorter than ``min_points`` are left out.
+
+    A run has the keys, ``state``, ``start_ts``, ``end_ts`` and ``n_points``, the
     ``previous_state`` of the run before and the ``next_ts`` at which the run after it starts.
     ``measures`` are further columns, each with an aggregate that can be applied to its own
     results again, such as ``sum`` or ``max``.
@@ -92,7 +91,7 @@ def runs(
     measures = {"start_ts": F.min, "end_ts": F.max, "n_points": F.sum, **(measures or {})}
 
     def joined_up(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
-        """Merge neighbouring pieces. Only a piece with ``_open_start`` has not met its forerunner."""
+        """Merge pieces of runs. Only one with ``_open_start`` has yet to meet its forerunner."""
         in_order = Window.partitionBy(*scope).orderBy("start_ts")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         is_open, state_before = F.col("_open_start"), F.lag(state).over(in_order)
@@ -133,9 +132,13 @@ def runs(
     )
     pieces = joined_up(single_rows, [*SLICE_COLUMNS, *keys])
     at_a_cut = F.col("_open_start") | F.col("next_ts").isNull()
-    columns = [*keys, state, *measures, "previous_state", "next_ts"]
-    stitched = joined_up(pieces.where(at_a_cut), keys)
-    return pieces.where(~at_a_cut).select(*columns).unionByName(stitched.select(*columns))
+    long_enough = F.col("n_points") >= min_points
+    # Only the two outer pieces of a slice meet the key's other slices. The inner ones are final.
+    to_stitch = pieces.where(at_a_cut | long_enough).withColumn(
+        "_slice", F.when(~at_a_cut, F.col("_slice"))
+    )
+    stitched = joined_up(to_stitch, [*keys, "_slice"]).where(long_enough)
+    return stitched.select(*keys, state, *measures, "previous_state", "next_ts")
 
 
 def with_running_total(
@@ -150,29 +153,24 @@ def with_running_total(
     They are null on a key's first row. The slices are cut at quantiles of ``order``, so they are
     even whatever its distribution. Finding the quantiles reads ``rows`` an extra time.
     """
-    in_slices = _with_even_slices(rows, order)
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    inputs = {name: value for name, (_, value) in totals.items()}
+    combined = {name: combine(F.col(name)) for name, (combine, _) in totals.items()}
+
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: total.over(earlier) for name, total in combined.items()}
+
+    in_slices = _with_even_slices(rows, order).withColumns(inputs)
     carried = (
         in_slices.groupBy(*keys, "_slice")
-        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-        .withColumns(
-            {name: combine(F.col(name)).over(earlier_slices) for name, (combine, _) in totals.items()}
-        )
+        .agg(*(total.alias(name) for name, total in combined.items()))
+        .withColumns(over_earlier(Window.partitionBy(*keys).orderBy("_slice")))
     )
     # What the earlier slices add up to enters each slice as one extra row, which sorts first.
-    earlier_rows = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_first(order))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(order))
     return (
-        in_slices.withColumns({name: value for name, (_, value) in totals.items()})
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumns(
-            {name: combine(F.col(name)).over(earlier_rows) for name, (combine, _) in totals.items()}
-        )
+        in_slices.unionByName(carried, allowMissingColumns=True)
+        .withColumns(over_earlier(in_slice))
         .where(F.col(order).isNotNull())
         .drop("_slice")
     )

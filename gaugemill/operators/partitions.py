@@ -5,17 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugemill import files
 from gaugemill.operators.columns import join_null_safe
 from gaugemill.session import cut_lineage
 
 # The most points of one series that a task takes at once: 16 MB of times and values.
 MAX_POINTS_PER_TASK = 1_000_000
 
+_SMALL_SPLIT = 2 * 1024 * 1024
+_MAX_BROADCAST_BYTES = 10 * 1024 * 1024
+
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    """Give every core a share of a file scan too small to be split. Others are left alone."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) > cores or sum(files.size(spark, path) for path in paths) > cores * _SMALL_SPLIT:
+        return rows
+    return rows.repartition(cores)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark checkpointed rows for broadcast if their measured size allows; else they are shuffled.
+
+    Spark's own estimate for a checkpoint is that of the data it was computed from. A join would
+    therefore first shuffle the large side by key, and a hot key with it.
+    """
+    text_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if text_bytes <= _MAX_BROADCAST_BYTES else rows
 
 
 def split_off_large_groups(
@@ -29,4 +46,5 @@ def split_off_large_groups(
     large = cut_lineage(sizes.where(F.col("count") > max_rows).select(*keys))
     if large.isEmpty():
         return rows, None
+    large = broadcast_if_small(large)
     return join_null_safe(rows, large, keys, "anti"), join_null_safe(rows, large, keys, "semi")

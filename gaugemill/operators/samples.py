@@ -4,19 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from gaugemill.functions.epochs import HOUR, floor_to, is_plausible
 from gaugemill.functions.figures import is_finite
 from gaugemill.operators.columns import ColumnMapping, map_columns
+from gaugemill.operators.partitions import split_off_large_groups
 from gaugemill.schemas import HOUR_FOLDERS, SERIES, TAGS, VALUE
+from gaugemill.session import cut_lineage
 
 FLAT_COLUMNS = (
-    ColumnMapping(f"fields.{VALUE}", VALUE, "double"),
-    ColumnMapping("name", "name", "string"),
-    *(ColumnMapping(f"tags.{tag}", tag, "string") for tag in TAGS),
-    ColumnMapping("timestamp", "timestamp", "long"),
-    *(ColumnMapping(folder, folder, "string") for folder in HOUR_FOLDERS),
+    ColumnMapping(f"fields.{VALUE}", VALUE, DoubleType()),
+    ColumnMapping("name", "name", StringType()),
+    *(ColumnMapping(f"tags.{tag}", tag, StringType()) for tag in TAGS),
+    ColumnMapping("timestamp", "timestamp", LongType()),
+    *(ColumnMapping(folder, folder, StringType()) for folder in HOUR_FOLDERS),
 )
 
 
@@ -105,3 +107,18 @@ def series_points(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
     """
     usable = measured(samples).where(names_a_series())
     return usable.groupBy(*keys, "timestamp").agg(F.max(VALUE).alias("value"))
+
+
+def short_and_long_series(
+    samples: DataFrame, max_points: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The points of series with at most ``max_points`` points, and the others if there are any.
+
+    Counting samples is cheaper than counting points and clears nearly every series.
+    """
+    few_samples, many_samples = split_off_large_groups(samples, SERIES, max_points)
+    if many_samples is None:
+        return series_points(samples), None
+    doubtful = cut_lineage(series_points(many_samples))
+    short, long = split_off_large_groups(doubtful, SERIES, max_points)
+    return series_points(few_samples).unionByName(short), long

@@ -78,7 +78,7 @@ def window_first_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         [read_table(spark, data_dir, "stream_records")],
         lambda run, records: windowed.start_first_samples(run, records, f"{folder}/firsts"),
         folder,
-        instalments=1,
+        min_instalments=1,
     )
     return read_batches(spark, f"{folder}/firsts")
 
@@ -90,7 +90,7 @@ def window_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         [read_table(spark, data_dir, "stream_records")],
         lambda run, records: windowed.start_field_summaries(run, records, f"{folder}/fields"),
         folder,
-        instalments=1,
+        min_instalments=1,
     )
     return read_batches(spark, f"{folder}/fields")
 

@@ -62,7 +62,7 @@ def cluster_capacity(samples: DataFrame, inventory: DataFrame) -> DataFrame:
     A host is unsized if its latest scan gives no cores, or if it has not been scanned yet.
     """
     hosts = with_inventory_entry(
-        hourly_host_cpu(samples),
+        cut_lineage(hourly_host_cpu(samples)),
         "source",
         F.timestamp_seconds("hour_start"),
         inventory,

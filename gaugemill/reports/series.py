@@ -165,8 +165,7 @@ def smooth(points: DataFrame, half_life: int = HOUR) -> DataFrame:
 
     # Slices of at most 24 half-lives keep the scale factors of the running sum moderate.
     length = min(DAY, 24 * half_life)
-    slice_key = [*SLICE_COLUMNS, "series"]
-    in_order = Window.partitionBy(*slice_key).orderBy(time)
+    in_order = Window.partitionBy(*SLICE_COLUMNS, "series").orderBy(time)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kept = F.coalesce(fading(time - F.lag(time).over(in_order)), F.lit(0.0))
     scale = F.col("scale")
@@ -193,7 +192,7 @@ def smooth(points: DataFrame, half_life: int = HOUR) -> DataFrame:
     nothing = F.lit(None).cast("struct<time: long, level: double, opening: double>")
     history = F.collect_list(F.struct("time", "level", "opening")).over(remembered)
     carried = (
-        local.groupBy(*slice_key)
+        local.groupBy("series", "_slice")
         .agg(
             F.max(time).alias("time"),
             F.max_by("level", time).alias("level"),
@@ -202,7 +201,8 @@ def smooth(points: DataFrame, half_life: int = HOUR) -> DataFrame:
             F.max(value).alias("high"),
         )
         .select(
-            *slice_key,
+            "series",
+            "_slice",
             "opening",
             F.aggregate(history, nothing, true_end).alias("before"),
             F.min("low").over(earlier).alias("low_before"),
@@ -213,17 +213,15 @@ def smooth(points: DataFrame, half_life: int = HOUR) -> DataFrame:
     point = F.struct(time.alias("time"), "level", "opening")
     level = true_end(F.col("before"), point)["level"]
     low, high = F.least("low", "low_before"), F.greatest("high", "high_before")
-    return local.join(carried, slice_key).select(
+    return local.join(carried, ["series", "_slice"]).select(
         "series.*", time, value, F.greatest(low, F.least(high, level)).alias("smoothed")
     )
 
 
 def flatlines(points: DataFrame, min_points: int = 6) -> DataFrame:
     """Stuck counters: runs of at least ``min_points`` exactly equal values."""
-    return (
-        runs(points, SERIES, "value")
-        .where(F.col("n_points") >= min_points)
-        .select(*SERIES, "start_ts", "end_ts", "n_points", "value", F.isnull("next_ts").alias("ongoing"))
+    return runs(points, SERIES, "value", min_points).select(
+        *SERIES, "start_ts", "end_ts", "n_points", "value", F.isnull("next_ts").alias("ongoing")
     )
 
 
@@ -240,8 +238,8 @@ def saturation_episodes(
         }
     )
     return (
-        runs(loads, SERIES, "saturated", max_gap, {"total": F.sum, "top": F.max})
-        .where(F.col("saturated") & (F.col("n_points") >= min_points))
+        runs(loads, SERIES, "saturated", min_points, max_gap, {"total": F.sum, "top": F.max})
+        .where("saturated")
         .select(
             *SERIES,
             "start_ts",

@@ -38,6 +38,14 @@ STREAM_RECORD = _record(
     payload=StringType(),
 )
 
+FEED_LINE = _record(
+    file_id=LongType(), line_no=IntegerType(), arrival_ts=TimestampType(), payload=StringType()
+)
+
+INDEX_DOCUMENT = _record(
+    doc_id=LongType(), index_name=StringType(), indexed_ts=TimestampType(), body=StringType()
+)
+
 ARCHIVED_SAMPLE = _record(
     fields=_record(usage_average=DoubleType()),
     name=StringType(),

@@ -15,6 +15,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Samples compress to a few bytes each, so even a small file is worth splitting over cores.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A job's micro-batches repeat the same plans; keep their compiled code and build them fast.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

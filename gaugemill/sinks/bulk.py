@@ -100,10 +100,9 @@ def deliver(documents: DataFrame, client: Client, policy: BulkPolicy = BulkPolic
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counter = _RequestCounter(policy)
             attempts, statuses = [], []
-            for _, request in groupby(batch.to_pylist(), lambda doc: counter.place(doc["bytes"])[0]):
-                tries, answers = _send_request(list(request), client, policy)
+            for request in _requests(batch.to_pylist(), policy):
+                tries, answers = send_request(request, client, policy)
                 attempts += tries
                 statuses += answers
             yield batch.append_column("attempts", pa.array(attempts, pa.int32())).append_column(
@@ -122,10 +121,16 @@ def deliver(documents: DataFrame, client: Client, policy: BulkPolicy = BulkPolic
     return receipts.withColumn("outcome", outcome)
 
 
-def _send_request(
+def _requests(documents: Sequence[Document], policy: BulkPolicy) -> Iterator[list[Document]]:
+    counter = _RequestCounter(policy)
+    for _, request in groupby(documents, lambda document: counter.place(document["bytes"])[0]):
+        yield list(request)
+
+
+def send_request(
     request: Sequence[Document], client: Client, policy: BulkPolicy
 ) -> tuple[list[int], list[int]]:
-    """Send a request, then again only its documents that met a full queue."""
+    """Send a request, resending what met a full queue; give each document's tries and status."""
     attempts, statuses = [0] * len(request), [0] * len(request)
     waiting = list(range(len(request)))
     for attempt in range(1, policy.max_attempts + 1):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from gaugemill import files
 from gaugemill.session import task_count
 
-MAX_ROWS_PER_FILE = 10_000_000
+MAX_ROWS_PER_FILE = 2_000_000
 
 WHOLE_INPUT = "full"
 
@@ -44,6 +44,13 @@ def write_batch(
     rows.write.save(f"{path}/batch={batch}", file_format, "overwrite", list(folders))
 
 
+def write_batch_if_any(
+    rows: DataFrame, path: str, batch: str, file_format: str = "parquet"
+) -> None:
+    """Like :func:`write_batch`, but an empty batch leaves no folder behind."""
+    write_folders(rows.withColumn("batch", F.lit(batch)), path, ["batch"], file_format)
+
+
 def save(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Store a job's whole result as Parquet, in place of its last one, and return it as stored."""
     write_batch(rows, path, folders=folders)

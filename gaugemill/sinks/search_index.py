@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gaugemill.schemas import INDEX_FIELD_TYPES, INDEX_NAME, WINDOW_SUMMARY
 from gaugemill.session import cached
 from gaugemill.sinks.bulk import CREATED, QUEUE_FULL, BulkPolicy, Client, Document, deliver
-from gaugemill.sinks.folders import read_dataset, write_batch
+from gaugemill.sinks.folders import read_dataset, write_batch_if_any
 
 _STORED_DOCUMENT = (
     "index_name string, type string, doc_id string, body string, attempts int, stored_us long"
@@ -60,7 +60,7 @@ class FolderIndex:
             return
         with cached(receipts):
             self._store(receipts, batch)
-            write_batch(_dead_letters(receipts), self.dead_letters, batch)
+            write_batch_if_any(_dead_letters(receipts), self.dead_letters, batch)
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """What a search for everything would find: the latest version of each document."""
@@ -86,7 +86,7 @@ class FolderIndex:
             "attempts",
             F.unix_micros(F.current_timestamp()).alias("stored_us"),
         )
-        write_batch(stored, self.path, batch, "json")
+        write_batch_if_any(stored, self.path, batch, "json")
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ class HttpIndex:
         if self.policy.strict:
             receipts.write.format("noop").mode("append").save()
         else:
-            write_batch(_dead_letters(receipts), self.dead_letters, batch)
+            write_batch_if_any(_dead_letters(receipts), self.dead_letters, batch)
 
     def send(self, request: Sequence[Document], attempt: int) -> list[int]:
         """Post one bulk request and return each document's status."""

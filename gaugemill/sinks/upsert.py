@@ -19,6 +19,12 @@ from gaugemill.sinks.folders import balanced_by_folder, write_folders
 # With three copies, a reader has the length of two merges to finish.
 _COPIES = 3
 
+# Up to this many folders, a file per task and folder costs less than another shuffle.
+_FEW_FOLDERS = 8
+
+# The one folder of a table without folder columns.
+_WHOLE_TABLE = ""
+
 # Manifests alternate between two files, so a torn write leaves the one before intact.
 _MANIFESTS = ("_manifest_even.json", "_manifest_odd.json")
 
@@ -116,16 +122,19 @@ class UpsertTable:
 
     def _touched_folders(self, changes: DataFrame) -> list[str]:
         if not self.folders:
-            return [""]
+            return [_WHOLE_TABLE]
         names = changes.select(*self.folders).distinct().select(self._folder_name())
         return [row[0] for row in names.collect()]
 
     def _write(self, rows: DataFrame, copies: Mapping[str, int]) -> None:
+        if not self.folders:
+            rows.write.mode("overwrite").parquet(f"{self.path}/copy={copies[_WHOLE_TABLE]}")
+            return
         target = F.lit(0)
         for copy in range(1, _COPIES):
             folders = [folder for folder in copies if copies[folder] == copy]
             target = F.when(self._folder_name().isin(folders), copy).otherwise(target)
-        arranged = balanced_by_folder(rows, self.folders) if len(copies) > 1 else rows
+        arranged = balanced_by_folder(rows, self.folders) if len(copies) > _FEW_FOLDERS else rows
         write_folders(arranged.withColumn("copy", target), self.path, (*self.folders, "copy"))
 
     def _read(self, manifest: _Manifest, folders: Iterable[str]) -> DataFrame:

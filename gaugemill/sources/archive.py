@@ -5,8 +5,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
+from gaugemill import files
 from gaugemill.operators.columns import type_at
 from gaugemill.schemas import ARCHIVED_SAMPLE, HOUR_FOLDERS, VALUE
+from gaugemill.sinks.folders import read_dataset
+
+FILE_FORMATS = ("json", "parquet", "orc")
 
 _NEEDED_PATHS = {"name": StringType, "timestamp": IntegralType, f"fields.{VALUE}": NumericType}
 
@@ -16,14 +20,21 @@ _HOUR_FOLDER = re.compile("".join(rf"/{name}=(\d+)" for name in HOUR_FOLDERS) +
 def register_archive(
     spark: SparkSession, table: str, path: str, file_format: str = "json"
 ) -> DataFrame:
-    """Declare the hourly folders at ``path`` as a table, or add new folders to it, and scan it."""
-    if file_format not in ("json", "parquet", "orc"):
+    """Declare the hourly folders at ``path`` as a table, or add new folders to it, and scan it.
+
+    An archive that a stream writes lists its own complete files, which the catalog's folder list
+    cannot replace. It is given the name as a view for this session.
+    """
+    if file_format not in FILE_FORMATS:
         raise ValueError(f"An archive cannot be stored as {file_format}")
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        read_dataset(spark, path, ARCHIVED_SAMPLE, file_format).createOrReplaceTempView(table)
+        return spark.table(table)
     if not spark.catalog.tableExists(table):
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({ARCHIVED_SAMPLE.toDDL()}) USING {file_format} "
             f"PARTITIONED BY ({', '.join(HOUR_FOLDERS)}) LOCATION :path",
-            args={"table": table, "path": path},
+            args={"table": table, "path": files.qualified(spark, path)},
         )
     spark.catalog.recoverPartitions(table)
     return spark.table(table)

@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.operators.partitions import spread_over_cores
 from gaugemill.operators.samples import flatten
+from gaugemill.schemas import FEED_LINE, INDEX_DOCUMENT, STREAM_RECORD
+
+# These have a fixed shape. The others, the archive among them, are read as their files declare.
+_SCHEMAS = {
+    "stream_records": STREAM_RECORD,
+    "feed_lines": FEED_LINE,
+    "index_documents": INDEX_DOCUMENT,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def archived_samples(spark: SparkSession, data_dir: str) -> DataFrame:

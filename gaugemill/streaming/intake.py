@@ -11,13 +11,16 @@ from gaugemill.operators import ingest
 from gaugemill.operators.windows import WINDOW_SECONDS
 from gaugemill.schemas import VALUE
 from gaugemill.session import cached
-from gaugemill.sinks.folders import read_dataset, write_batch
+from gaugemill.sinks.folders import read_dataset, write_batch_if_any
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.shards import ShardLedger, with_lateness
 
 # The file feed has no shards; its records are counted under this name.
 _UNSHARDED = "lines"
 
+# A record at or before its shard's position, as when a segment is delivered again.
+_ALREADY_READ = "already_read"
+
 _LATE_RECORD = (
     "seq long, shard string, name string, timestamp long, window_end long, shard_clock long, "
     "arrival_ts timestamp, payload string"
@@ -26,7 +29,7 @@ _LATE_RECORD = (
 
 @dataclass(frozen=True)
 class EventClock:
-    """Windows on the samples' own time, which stay open ``allowed_delay`` seconds past their end."""
+    """Windows on the samples' own time, open until ``allowed_delay`` seconds past their end."""
 
     window_seconds: int = WINDOW_SECONDS
     allowed_delay: int = 0
@@ -51,7 +54,7 @@ def start_intake(
         raise ValueError("The event clock needs a sharded stream, whose records have an order")
 
     ledger = ShardLedger(run.spark, run.checkpoint)
-    demands = {"already_read": F.col("unread")} if sharded else {}
+    demands = {_ALREADY_READ: F.col("unread")} if sharded else {}
     figures = {"n_rejected": F.count("reason")}
     accepted = F.col("reason").isNull()
     if event_clock:
@@ -71,11 +74,11 @@ def start_intake(
         with ExitStack() as caches:
             samples = caches.enter_context(cached(judged))
             rejects = samples.where(~accepted).select(*rows.columns, "reason")
-            write_batch(_checked(rejects, strict), f"{quarantine}/rejected", batch)
+            write_batch_if_any(_checked(rejects, strict), f"{quarantine}/rejected", batch)
             usable = accepted
             if event_clock:
                 samples = caches.enter_context(cached(_timed(samples, event_clock)))
-                write_batch(_late_records(samples, rows), f"{quarantine}/late", batch)
+                write_batch_if_any(_late_records(samples, rows), f"{quarantine}/late", batch)
                 usable = accepted & ~F.col("late")
             if consume:
                 consume(samples.where(usable), batch)
@@ -112,7 +115,7 @@ def read_late_records(spark: SparkSession, quarantine: str) -> DataFrame:
 
 
 def _checked(rejects: DataFrame, strict: bool) -> DataFrame:
-    return ingest.fail_on_rejects(rejects) if strict else rejects
+    return ingest.fail_on_rejects(rejects, [_ALREADY_READ]) if strict else rejects
 
 
 def _as_one_shard(rows: DataFrame) -> DataFrame:

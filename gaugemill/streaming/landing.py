@@ -35,7 +35,8 @@ def start_distinct_samples(
     """Merge feeds into one table that has each sample once, however often it was delivered.
 
     A sample is written in the batch that first brings it. It is remembered until the slowest
-    feed is so far past it that another copy would be rejected as stale.
+    feed is so far past it that another copy would be rejected as stale. A feed that falls
+    silent therefore holds back the forgetting.
     """
     tags = ["source", "cpu"]
     complete = names_a_series() & is_finite(F.col(VALUE)) & F.col("timestamp").isNotNull()

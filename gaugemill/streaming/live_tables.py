@@ -121,7 +121,7 @@ class MergedSamples:
             self._table.merge(self._changes(archived), self._LOAD, self._surviving)
 
     def start(self, run: StreamRun, records: DataFrame) -> None:
-        """Upsert ``records``, rewriting only the days that a batch touches. The highest seq wins."""
+        """Upsert ``records``, rewriting only the days a batch touches. The highest seq wins."""
 
         def upsert(rows: DataFrame, batch: str) -> None:
             with cached(rows):

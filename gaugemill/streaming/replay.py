@@ -1,59 +1,67 @@
 """Run a streaming job over recorded feeds, to reprocess history or to try out a change."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from gaugemill.operators.partitions import spread_over_cores
 from gaugemill.streaming.run import StreamRun
 
+# Windows that an instalment closes are written with the next one, not in a batch of their own.
+_MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def replay(
     recordings: Sequence[DataFrame],
     start_job: Callable[..., None],
     folder: str,
     order: str = "arrival_ts",
-    instalments: int = 2,
+    min_instalments: int = 2,
+    records_per_instalment: int = 1_000_000_000,
 ) -> StreamRun:
     """Feed recordings to a job in instalments, stopping it after each and resuming it.
 
     ``start_job`` gets a run and one stream per recording. Each instalment covers an equal stretch
-    of the ``order`` column and is one micro-batch, so more instalments mean less state at a time
-    and less work to redo after a failure. The last one ends the stream, which closes all windows.
-    Returns the last run.
+    of the ``order`` column and is one micro-batch. A longer recording gets more of them, which
+    bounds the job's state and the work to redo after a failure. The last one ends the stream and
+    so closes all windows. Returns the last run.
     """
     spark = recordings[0].sparkSession
-    inboxes = [f"{folder}/feed-{number}" for number in range(len(recordings))]
-    parts = [_instalments(recording, order, instalments) for recording in recordings]
-    for number, deliveries in enumerate(zip(*parts, strict=True), start=1):
+    feeds = [_Recording(rows, order) for rows in recordings]
+    count = max(min_instalments, sum(feed.size for feed in feeds) // records_per_instalment + 1)
+    for number in range(count):
         streams = []
-        for delivery, inbox in zip(deliveries, inboxes, strict=True):
+        for place, feed in enumerate(feeds):
+            inbox, delivery = f"{folder}/feed-{place}", feed.instalment(number, count)
             spread_over_cores(delivery).write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(delivery.schema).parquet(inbox))
-        run = StreamRun(spark, f"{folder}/checkpoint")
-        if number == instalments:
+        is_last = number == count - 1
+        run = StreamRun(spark, f"{folder}/checkpoint", settings={} if is_last else _MORE_TO_COME)
+        if is_last:
             run.mark_end()
         start_job(run, *streams)
         run.wait()
     return run
 
 
-def _instalments(recording: DataFrame, order: str, count: int) -> list[DataFrame]:
-    if count < 1:
-        raise ValueError("A replay needs at least one instalment")
-    if count == 1:
-        return [recording]
-    position = F.col(order)
-    span = recording.agg(F.min(position).cast("long"), F.max(position).cast("long"))
-    lowest, highest = span.first()
-    is_time = isinstance(recording.schema[order].dataType, TimestampType)
+class _Recording:
+    """Recorded rows that can be cut into stretches of an integer or timestamp column."""
+
+    def __init__(self, rows: DataFrame, order: str) -> None:
+        self._rows, self._order = rows, order
+        span = rows.agg(F.count("*"), F.min(order).cast("long"), F.max(order).cast("long"))
+        self.size, self._lowest, self._highest = (figure or 0 for figure in span.first())
 
-    def cut(step: int) -> Column:
-        value = F.lit(0 if lowest is None else lowest + (highest - lowest) * step // count)
-        return F.timestamp_seconds(value) if is_time else value
+    def instalment(self, number: int, count: int) -> DataFrame:
+        """One of ``count`` stretches, by filters that reach the scan."""
+        rows = self._rows
+        if number > 0:
+            rows = rows.where(F.col(self._order) >= self._cut(number, count))
+        if number + 1 < count:
+            rows = rows.where(F.col(self._order) < self._cut(number + 1, count))
+        return rows
 
-    reached = [F.lit(True), *(position >= cut(step) for step in range(1, count)), F.lit(False)]
-    return [recording.where(start & ~end) for start, end in pairwise(reached)]
+    def _cut(self, number: int, count: int) -> Column:
+        value = F.lit(self._lowest + (self._highest - self._lowest) * number // count)
+        return value.cast(self._rows.schema[self._order].dataType)

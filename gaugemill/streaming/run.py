@@ -35,12 +35,17 @@ class StreamRun:
             and stops, which suits a scheduler.
         max_disorder_seconds: How far a record's arrival time may lie behind those read before
             it, as when one shard is read later than another. Results wait this long.
+        allow_drops: Whether to carry on when records were even further out of order and so are
+            missing from the results. By default the run stops and says so.
+        settings: Spark settings for this run's queries alone, such as the state store to use.
     """
 
     spark: SparkSession
     checkpoint: str
     trigger_seconds: float | None = None
     max_disorder_seconds: int = 60
+    allow_drops: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def watermarked(self, rows: DataFrame, time: str, spread_seconds: int = 0) -> DataFrame:
@@ -114,6 +119,15 @@ class StreamRun:
         for query in self.queries:
             query.stop()
 
+    def recent_drops(self) -> int:
+        """How many rows, after any pre-aggregation, recent batches found behind a watermark."""
+        return sum(
+            operator.numRowsDroppedByWatermark
+            for query in self.queries
+            for progress in query.recentProgress
+            for operator in progress.stateOperators
+        )
+
     @property
     def _end_folder(self) -> str:
         return f"{self.checkpoint}/end"
@@ -124,7 +138,7 @@ class StreamRun:
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with session_settings(self.spark, {**state_partitions, **settings}):
+        with session_settings(self.spark, {**state_partitions, **settings, **self.settings}):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
         self.queries.append(query)
         _log.info("Started query %s (%s) from %s", name, query.id, self.checkpoint)
@@ -133,13 +147,8 @@ class StreamRun:
         for query in self.queries:
             if error := query.exception():
                 raise error
-            dropped = sum(
-                operator.numRowsDroppedByWatermark
-                for progress in query.recentProgress
-                for operator in progress.stateOperators
+        if not self.allow_drops and (dropped := self.recent_drops()):
+            raise RecordsDroppedError(
+                f"At least {dropped} record(s) were more than {self.max_disorder_seconds} "
+                "seconds out of order and are missing from the results"
             )
-            if dropped:
-                raise RecordsDroppedError(
-                    f"At least {dropped} record(s) were more than {self.max_disorder_seconds} "
-                    "seconds out of order and are missing from the results"
-                )

@@ -12,14 +12,17 @@ from gaugemill.streaming.run import StreamRun
 
 COUNTERS = ("n_read", "n_rejected", "n_late")
 
-_ENTRY = "shard string, position long, clock long, n_read long, n_rejected long, n_late long"
+_MARKS = ("start", "position", "clock")
+_ENTRY = ", ".join(["shard string", *(f"{name} long" for name in (*_MARKS, *COUNTERS))])
 _ATTACHED = "attached"
 
 
 class ShardLedger:
-    """Per shard: the last ``position`` read, the highest sample time (``clock``) and counters.
+    """A consumer's marks and counters per shard.
 
-    A job records each batch here last, so a batch that is in the ledger is complete.
+    The marks are the seq after which it was to ``start``, the ``position`` of the last record
+    read, and the highest sample time so far, the shard's ``clock``. A job records each batch here
+    last, so a batch that is in the ledger is complete.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
@@ -44,13 +47,24 @@ class ShardLedger:
         On later starts this does nothing, so what arrived during a stop is not skipped.
         """
         if self._table.is_new():
-            self._merge(backlog.groupBy("shard").agg(F.max("seq").alias("position")), _ATTACHED)
+            self._merge(backlog.groupBy("shard").agg(F.max("seq").alias("start")), _ATTACHED)
 
     def locate(self, records: DataFrame) -> DataFrame:
-        """Add ``unread`` and the ``saved_clock`` of each record's shard."""
-        saved = self.entries().select("shard", "position", F.col("clock").alias("saved_clock"))
-        unread = F.col("position").isNull() | (F.col("seq") > F.col("position"))
-        return records.join(saved, "shard", "left").withColumn("unread", unread).drop("position")
+        """The records after their shard's start, with ``unread`` and its ``saved_clock``."""
+
+        def is_past(mark: str) -> Column:
+            return F.col(mark).isNull() | (F.col("seq") > F.col(mark))
+
+        return (
+            records.join(self.entries().select("shard", *_MARKS), "shard", "left")
+            .where(is_past("start"))
+            .withColumns({"unread": is_past("position"), "saved_clock": F.col("clock")})
+            .drop(*_MARKS)
+        )
+
+    def after_start(self, records: DataFrame) -> DataFrame:
+        """The records without the backlog that the consumer attached after, if it did."""
+        return records if self._table.is_new() else self.locate(records).select(*records.columns)
 
     def record(self, records: DataFrame, batch: str, **figures: Column) -> None:
         """Move past ``records``. ``figures`` are aggregates for ``clock`` and further counters."""
@@ -64,12 +78,11 @@ class ShardLedger:
     def _merge(self, advances: DataFrame, batch: str) -> None:
         def combine(rows: DataFrame) -> DataFrame:
             return rows.groupBy("shard").agg(
-                F.max("position").alias("position"),
-                F.max("clock").alias("clock"),
+                *(F.max(name).alias(name) for name in _MARKS),
                 *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTERS),
             )
 
-        missing = [name for name in ("clock", *COUNTERS) if name not in advances.columns]
+        missing = [name for name in (*_MARKS, *COUNTERS) if name not in advances.columns]
         complete = advances.withColumns(dict.fromkeys(missing, F.lit(None).cast("long")))
         self._table.merge(complete, batch, combine)
 

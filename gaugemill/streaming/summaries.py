@@ -29,6 +29,7 @@ from gaugemill.sinks.search_index import SearchIndex
 from gaugemill.sinks.upsert import UpsertTable
 from gaugemill.streaming.intake import EventClock, start_intake, start_quarantine
 from gaugemill.streaming.run import StreamRun
+from gaugemill.streaming.shards import ShardLedger
 
 CLOCKS = ("arrival", "event", "wall")
 
@@ -78,8 +79,9 @@ def start_summaries(
     Records that are not summarised are kept under ``quarantine``.
     """
     if options.clock == "wall":
-        _start_on_wall_clock(run, records, index, options)
-        start_quarantine(run, records, quarantine, strict=options.strict)
+        wanted = ShardLedger(run.spark, run.checkpoint).after_start(records)
+        _start_on_wall_clock(run, wanted, index, options)
+        start_quarantine(run, wanted, quarantine, strict=options.strict)
         return
 
     on_event_time = options.clock == "event"

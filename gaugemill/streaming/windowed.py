@@ -14,6 +14,9 @@ from gaugemill.session import cached
 from gaugemill.sinks.folders import write_batch
 from gaugemill.streaming.run import StreamRun
 
+# A task may hold this many sketches, 64 MB at worst, before it falls back to sorting its rows.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def start_first_samples(
     run: StreamRun, records: DataFrame, path: str, window_seconds: int = WINDOW_SECONDS
@@ -124,4 +127,4 @@ def start_tag_cardinality(
         )
         .select("name", "tag_key", window_end_ms().alias("window_end"), "n", "n_distinct")
     )
-    run.append("tag-cardinality", figures, path)
+    run.append("tag-cardinality", figures, path, settings=_SKETCHES_IN_MEMORY)

@@ -3,15 +3,17 @@ import os
 import pytest
 
 from gaugemill.session import build_session
+from tests.building import Feed
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session in a zone with an odd offset and daylight saving, so that reliance on UTC shows."""
+def spark(tmp_path_factory):
+    """A session in a zone with an odd offset and daylight saving, so reliance on UTC shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("gaugemill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -33,3 +35,8 @@ def data_dir(data_root):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def feed(spark, folder):
+    return Feed(spark, folder)
