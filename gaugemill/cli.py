@@ -45,6 +45,7 @@ def _keeping(table: type) -> LiveJob:
 # The streaming jobs that need nothing but the stream and one output.
 LIVE_JOBS: dict[str, LiveJob] = {
     "capture": start_capture,
+    "final-summaries": windowed.start_final_summaries,
     "first-samples": windowed.start_first_samples,
     "field-summaries": windowed.start_field_summaries,
     "sliding-figures": windowed.start_sliding_figures,

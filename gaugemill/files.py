@@ -1,7 +1,5 @@
 """Small files on any file system that the session's Hadoop configuration can reach."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there already."""
     file_system, location = _locate(spark, path)

@@ -43,9 +43,10 @@ def join_as_of(
     in_slice = Window.partitionBy("_key", "_period_slice").orderBy("_from")
     periods = inherited.unionByName(changes).withColumn("_until", F.lead("_from").over(in_slice))
 
+    # The null-safe comparison gives the periods a new shuffle, which lets Spark split a hot slice.
     in_force = [
         F.col(key) == F.col("_key"),
-        F.col("_slice") == F.col("_period_slice"),
+        F.col("_slice").eqNullSafe(F.col("_period_slice")),
         F.col("_time") >= F.col("_from"),
         F.col("_until").isNull() | (F.col("_time") < F.col("_until")),
     ]

@@ -55,7 +55,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equal keys, where null equals null, keeping the left side's key columns."""
+    """Join on equal keys, where null equals null, keeping the left side's key columns.
+
+    Use it also to join rows back to their own group's figures. A plain join would reuse the
+    partitioning of the aggregate, and Spark then cannot split a hot key among tasks.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

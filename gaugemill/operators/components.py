@@ -8,6 +8,7 @@ per node joined back to the edges, so a node with very many neighbours is never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugemill.operators.columns import join_null_safe
 from gaugemill.session import cut_lineage
 
 
@@ -26,22 +27,22 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "root")
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add ``lowest``, the lowest node in the neighbourhood of one ``end`` of each link."""
+    lowest = links.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    return join_null_safe(links, lowest, [end], "left").withColumn("lowest", F.least("lowest", end))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to the lowest node in its neighbourhood."""
-    return links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
+    return _with_lowest_neighbour(links, "low").select("high", F.col("lowest").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
+        _with_lowest_neighbour(links, "high")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

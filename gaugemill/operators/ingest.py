@@ -89,6 +89,11 @@ def fail_on_rejects(rejects: DataFrame, tolerated: Sequence[str] = ()) -> DataFr
     )
 
 
+def may_be_named(name: str) -> Column:
+    """A quick look at a raw payload that spares parsing most samples of other metrics."""
+    return F.col("payload").contains(name) | F.col("payload").contains("\\")
+
+
 def has_usable_time() -> Column:
     """Whether a sample's time is neither negative nor too far ahead of its arrival."""
     return F.col("timestamp").between(0, F.unix_seconds("arrival_ts") + MAX_AHEAD)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugemill import files
 from gaugemill.operators.columns import join_null_safe
 from gaugemill.session import cut_lineage
 
@@ -18,11 +17,9 @@ _MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Give every core a share of a file scan too small to be split. Others are left alone."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) > cores or sum(files.size(spark, path) for path in paths) > cores * _SMALL_SPLIT:
-        return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scanned_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if scanned_bytes < cores * _SMALL_SPLIT else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

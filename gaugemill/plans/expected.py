@@ -11,13 +11,13 @@ _DEFINITIONS = _FOLDER / "definitions"
 _USES = re.compile(r"\A-- uses: (.+)\n")
 
 
-def reference_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Each plan's name with one self-contained DuckDB query over the data folder's tables."""
     paths = sorted(path for path in _FOLDER.glob("*/*.sql") if path.parent != _DEFINITIONS)
     return {path.stem: _assembled(path) for path in paths}
 
 
-def definition(name: str) -> str:
+def _definition(name: str) -> str:
     """One of the shared definitions as a self-contained query."""
     return _assembled(_DEFINITIONS / f"{name}.sql")
 
@@ -27,5 +27,5 @@ def _assembled(path: Path) -> str:
     uses = _USES.match(text)
     if not uses:
         return text
-    named = ",\n".join(f"{name} AS (\n{definition(name)})" for name in uses[1].split(", "))
+    named = ",\n".join(f"{name} AS (\n{_definition(name)})" for name in uses[1].split(", "))
     return f"WITH {named}\nSELECT * FROM (\n{text[uses.end() :]})\n"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.jobs import indexing
 from gaugemill.operators.documents import conform, with_summary
-from gaugemill.reports.index import minute_chart, missing_summaries
+from gaugemill.reports.index import minute_chart, missing_summaries, truncation_losses
 from gaugemill.schemas import WINDOW_SUMMARY
 from gaugemill.session import new_work_folder
 from gaugemill.sinks.bulk import BulkPolicy
@@ -72,6 +72,11 @@ def index_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return minute_chart(index_dump(spark, data_dir))
 
 
+def index_truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each metric loses in charts because the index keeps only whole numbers."""
+    return truncation_losses(index_dump(spark, data_dir))
+
+
 def index_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which an index got no summaries for a metric."""
     return missing_summaries(index_dump(spark, data_dir))

@@ -69,6 +69,11 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.delivery_lag(recorded_stream(spark, data_dir))
 
 
+def allowed_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each producer's samples the event clock would lose under each allowed delay."""
+    return feeds.losses_by_allowed_delay(recorded_stream(spark, data_dir))
+
+
 def shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot shards and the producers behind them, to size the stream."""
     return feeds.shard_load(read_table(spark, data_dir, "stream_records"))

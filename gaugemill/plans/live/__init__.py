@@ -1,7 +1,5 @@
 """Live figures, tables and alerts, replayed over the recorded feeds."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.functions.epochs import epoch_seconds
@@ -15,7 +13,7 @@ from gaugemill.streaming.anomalies import start_anomaly_flags
 from gaugemill.streaming.landing import start_distinct_samples
 from gaugemill.streaming.live_tables import LatestValues, LiveHourlyFigures, TeamUsage
 from gaugemill.streaming.pressure import start_pressure_pairs
-from gaugemill.streaming.replay import replay
+from gaugemill.streaming.replay import replay, replay_to_dataset
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.sessions import read_reporting_sessions, start_reporting_sessions
 
@@ -25,7 +23,7 @@ def stream_union_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "distinct-samples")
     path, quarantine = f"{folder}/samples", f"{folder}/quarantine"
     replay(
-        [read_table(spark, data_dir, "stream_records"), read_table(spark, data_dir, "feed_lines")],
+        [_stream(spark, data_dir), read_table(spark, data_dir, "feed_lines")],
         lambda run, *feeds: start_distinct_samples(run, feeds, path, quarantine),
         folder,
     )
@@ -34,7 +32,8 @@ def stream_union_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute figures per cluster and metric, refreshed every minute of event time."""
-    return read_batches(spark, _replay_to_dataset(spark, data_dir, windowed.start_sliding_figures))
+    path = replay_to_dataset(_stream(spark, data_dir), windowed.start_sliding_figures)
+    return read_batches(spark, path)
 
 
 def stream_minute_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def stream_minute_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "minute-cascade")
     windows, minutes = f"{folder}/windows", f"{folder}/minutes"
     replay(
-        [read_table(spark, data_dir, "stream_records")],
+        [_stream(spark, data_dir)],
         lambda run, records: windowed.start_minute_cascade(run, records, windows, minutes),
         folder,
     )
@@ -51,17 +50,19 @@ def stream_minute_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values per metric, tag and ten minutes."""
-    return read_batches(spark, _replay_to_dataset(spark, data_dir, windowed.start_tag_cardinality))
+    path = replay_to_dataset(_stream(spark, data_dir), windowed.start_tag_cardinality)
+    return read_batches(spark, path)
 
 
 def stream_cpu_mem_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's CPU samples with its memory samples from the same moment."""
-    return read_batches(spark, _replay_to_dataset(spark, data_dir, start_pressure_pairs))
+    path = replay_to_dataset(_stream(spark, data_dir), start_pressure_pairs)
+    return read_batches(spark, path)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each host or guest was reporting and when it fell silent."""
-    path = _replay_to_dataset(spark, data_dir, start_reporting_sessions)
+    path = replay_to_dataset(_stream(spark, data_dir), start_reporting_sessions)
     return read_reporting_sessions(spark, path, stream_ended=True)
 
 
@@ -75,14 +76,15 @@ def stream_baseline_anomalies(
     def start(run: StreamRun, records: DataFrame, path: str) -> None:
         start_anomaly_flags(run, records, baselines, path)
 
-    return read_batches(spark, _replay_to_dataset(spark, data_dir, start))
+    path = replay_to_dataset(_stream(spark, data_dir), start)
+    return read_batches(spark, path)
 
 
 def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rollup kept straight from the stream, with late samples updating their hour."""
     folder = new_work_folder(spark, "live-hourly")
     figures = LiveHourlyFigures(spark, f"{folder}/hourly")
-    replay([read_table(spark, data_dir, "stream_records")], figures.start, folder)
+    replay([_stream(spark, data_dir)], figures.start, folder)
     return figures.read()
 
 
@@ -90,7 +92,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every series."""
     folder = new_work_folder(spark, "latest-values")
     values = LatestValues(spark, f"{folder}/values")
-    replay([read_table(spark, data_dir, "stream_records")], values.start, folder)
+    replay([_stream(spark, data_dir)], values.start, folder)
     return values.read()
 
 
@@ -98,7 +100,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on sustained high CPU or memory use, raised and cleared without flapping."""
     folder = new_work_folder(spark, "alerts")
     alerts = ThresholdAlerts(spark, f"{folder}/alerts")
-    replay([read_table(spark, data_dir, "stream_records")], alerts.start, folder, order="seq")
+    replay([_stream(spark, data_dir)], alerts.start, folder, order="seq")
     return alerts.read()
 
 
@@ -108,19 +110,12 @@ def stream_team_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = TeamUsage(spark, f"{folder}/usage")
     inventory = read_table(spark, data_dir, "host_inventory")
     replay(
-        [read_table(spark, data_dir, "stream_records")],
+        [_stream(spark, data_dir)],
         lambda run, records: usage.start(run, records, lambda: inventory),
         folder,
     )
     return usage.read()
 
 
-def _replay_to_dataset(
-    spark: SparkSession, data_dir: str, start_job: Callable[[StreamRun, DataFrame, str], None]
-) -> str:
-    """Replay the stream through a job with one output, and return that output's path."""
-    folder = new_work_folder(spark, "replay")
-    path = f"{folder}/output"
-    stream = read_table(spark, data_dir, "stream_records")
-    replay([stream], lambda run, records: start_job(run, records, path), folder)
-    return path
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stream_records")

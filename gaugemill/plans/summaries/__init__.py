@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.functions.epochs import HOUR
+from gaugemill.operators.documents import summary_documents, with_bulk_action
+from gaugemill.operators.ingest import flat_samples
 from gaugemill.operators.samples import samples_from_events
-from gaugemill.operators.windows import window_summaries
+from gaugemill.operators.windows import WINDOW_SECONDS, window_summaries
 from gaugemill.reports.feeds import suppressed_windows
 from gaugemill.session import new_work_folder
 from gaugemill.sinks.folders import read_batches
@@ -14,7 +16,7 @@ from gaugemill.sources.feeds import read_shard_stream
 from gaugemill.sources.tables import read_table, recorded_stream
 from gaugemill.streaming import windowed
 from gaugemill.streaming.intake import EventClock, read_late_records, start_intake
-from gaugemill.streaming.replay import replay
+from gaugemill.streaming.replay import replay, replay_to_dataset
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.shards import ShardLedger
 from gaugemill.streaming.summaries import (
@@ -71,28 +73,30 @@ def stream_late_records(spark: SparkSession, data_dir: str, allowed_delay: int =
     return read_late_records(spark, quarantine).drop("arrival_ts", "payload")
 
 
+def stream_final_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time summaries that are written once, when the watermark closes their window."""
+    stream = read_table(spark, data_dir, "stream_records")
+    return read_batches(spark, replay_to_dataset(stream, windowed.start_final_summaries))
+
+
 def window_first_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sample of each published five-second window."""
-    folder = new_work_folder(spark, "first-samples")
-    replay(
-        [read_table(spark, data_dir, "stream_records")],
-        lambda run, records: windowed.start_first_samples(run, records, f"{folder}/firsts"),
-        folder,
-        min_instalments=1,
-    )
-    return read_batches(spark, f"{folder}/firsts")
+    stream = read_table(spark, data_dir, "stream_records")
+    path = replay_to_dataset(stream, windowed.start_first_samples, min_instalments=1)
+    return read_batches(spark, path)
 
 
 def window_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second summaries of every numeric field that samples carry."""
-    folder = new_work_folder(spark, "field-summaries")
-    replay(
-        [read_table(spark, data_dir, "stream_records")],
-        lambda run, records: windowed.start_field_summaries(run, records, f"{folder}/fields"),
-        folder,
-        min_instalments=1,
-    )
-    return read_batches(spark, f"{folder}/fields")
+    stream = read_table(spark, data_dir, "stream_records")
+    path = replay_to_dataset(stream, windowed.start_field_summaries, min_instalments=1)
+    return read_batches(spark, path)
+
+
+def summary_bulk_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the main job: the bulk action and JSON body of each document it would leave."""
+    summaries = window_summaries(flat_samples(recorded_stream(spark, data_dir)), "arrival_ts")
+    return with_bulk_action(summary_documents(summaries, WINDOW_SECONDS))
 
 
 def window_suppression_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugemill.operators.columns import join_null_safe
 from gaugemill.operators.samples import hourly_host_cpu
 from gaugemill.session import cut_lineage, task_count
 
@@ -49,7 +50,7 @@ def correlated_hosts(
     )
     tile = ["clustername", "low_block", "high_block"]
     tiles = (
-        hosts.join(blocks, "clustername")
+        join_null_safe(hosts, blocks, ["clustername"])
         .withColumn("block", F.pmod(F.xxhash64("source"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugemill.operators.columns import join_null_safe
 from gaugemill.operators.components import component_roots
 from gaugemill.operators.ordered import runs
 from gaugemill.operators.quantiles import percentile_rank, values_at_ranks
@@ -75,7 +76,7 @@ def object_identities(samples: DataFrame) -> DataFrame:
 
     # Linking each source to the first one of its object id connects them all without pairing them.
     first_sources = aliases.groupBy("vcenter", "moid").agg(F.min(node).alias("b"))
-    links = aliases.join(first_sources, ["vcenter", "moid"]).select(node.alias("a"), "b")
+    links = join_null_safe(aliases, first_sources, ["vcenter", "moid"]).select(node.alias("a"), "b")
     named = (
         aliases.withColumn("node", node)
         .join(component_roots(links), "node", "left")
@@ -84,6 +85,6 @@ def object_identities(samples: DataFrame) -> DataFrame:
     objects = named.groupBy("vcenter", "object_source").agg(
         F.count("*").alias("n_aliases"), F.sum("count").alias("n_rows")
     )
-    return named.join(objects, ["vcenter", "object_source"]).select(
+    return join_null_safe(named, objects, ["vcenter", "object_source"]).select(
         *alias, "object_source", "n_aliases", "n_rows"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import utc_date
 from gaugemill.functions.figures import if_finite
+from gaugemill.operators.columns import join_null_safe
 from gaugemill.operators.inventory import with_inventory_entry
 from gaugemill.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from gaugemill.operators.samples import (
@@ -95,7 +96,7 @@ def peer_deviation(samples: DataFrame, max_distance: float = 20.0, min_hosts: in
     distance = F.round(F.abs(F.col("avg") - F.col("cluster_median")), 6)
     outlier = (F.col("n_hosts") >= min_hosts) & (distance > max_distance)
     return (
-        hosts.join(medians, peers)
+        join_null_safe(hosts, medians, peers)
         .select("clustername", "source", "hour_start", "avg", "n_hosts", "cluster_median")
         .withColumn("outlier", outlier)
     )

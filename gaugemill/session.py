@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_RESIZE_CACHED_SHUFFLES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,7 +68,8 @@ def task_count(spark: SparkSession) -> int:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk for the length of a block that reads them repeatedly."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _RESIZE_CACHED_SHUFFLES):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import MINUTE, whole_steps
 from gaugemill.functions.figures import is_finite
-from gaugemill.operators.ingest import TIMELY_SPREAD, flat_samples, is_timely
+from gaugemill.operators.ingest import TIMELY_SPREAD, flat_samples, is_timely, may_be_named
 from gaugemill.operators.samples import is_host_cpu_total
 from gaugemill.schemas import VALUE
 from gaugemill.streaming.run import StreamRun
@@ -26,11 +26,15 @@ def start_pressure_pairs(
     compared only with those of its minute, and a host that floods one minute with CPU records is
     shared among ``salts`` tasks, each of which gets a copy of the memory records.
     """
-    samples = flat_samples(records, ["source", "cpu"]).where(
-        F.col("source").isNotNull() & is_finite(F.col(VALUE)) & is_timely()
-    )
+
+    def samples_of(metric: str) -> DataFrame:
+        samples = flat_samples(records.where(may_be_named(metric)), ["source", "cpu"])
+        usable = F.col("source").isNotNull() & is_finite(F.col(VALUE)) & is_timely()
+        return samples.where(usable & (F.col("name") == metric))
+
     time = F.col("timestamp")
-    cpu = samples.where(is_host_cpu_total()).select(
+    whole_hosts = samples_of("host_cpu").where(is_host_cpu_total())
+    cpu = whole_hosts.select(
         "source",
         (whole_steps(time, MINUTE) * salts + F.pmod(F.xxhash64("seq"), salts)).alias("cpu_cell"),
         F.timestamp_seconds(time).alias("cpu_time"),
@@ -41,7 +45,7 @@ def start_pressure_pairs(
         whole_steps(time - tolerance_seconds, MINUTE) * salts,
         (whole_steps(time + tolerance_seconds, MINUTE) + 1) * salts - 1,
     )
-    memory = samples.where(F.col("name") == "host_mem").select(
+    memory = samples_of("host_mem").select(
         F.col("source").alias("mem_source"),
         F.explode(reachable_cells).alias("mem_cell"),
         F.timestamp_seconds(time).alias("mem_time"),

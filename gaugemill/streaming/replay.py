@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.operators.partitions import spread_over_cores
+from gaugemill.session import new_work_folder
 from gaugemill.streaming.run import StreamRun
 
 # Windows that an instalment closes are written with the next one, not in a batch of their own.
@@ -45,6 +46,23 @@ def replay(
     return run
 
 
+def replay_to_dataset(
+    recording: DataFrame,
+    start_job: Callable[[StreamRun, DataFrame, str], None],
+    min_instalments: int = 2,
+) -> str:
+    """Replay one recording through a job with one output, and return that output's new path."""
+    folder = new_work_folder(recording.sparkSession, "replay")
+    path = f"{folder}/output"
+    replay(
+        [recording],
+        lambda run, records: start_job(run, records, path),
+        folder,
+        min_instalments=min_instalments,
+    )
+    return path
+
+
 class _Recording:
     """Recorded rows that can be cut into stretches of an integer or timestamp column."""
 

@@ -1,6 +1,7 @@
 """Starting, watermarking and waiting for the queries of one streaming job."""
 
 import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,6 +18,9 @@ _log = logging.getLogger(__name__)
 
 _END_OF_TIME = epoch_seconds("9999-01-01")
 
+# A query copies the session's settings as it starts, so two must not start at the same time.
+_starting = threading.Lock()
+
 # Gets a micro-batch and its name, which is unique but the same when the batch is run again.
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -138,7 +142,8 @@ class StreamRun:
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with session_settings(self.spark, {**state_partitions, **settings, **self.settings}):
+        own_settings = {**state_partitions, **settings, **self.settings}
+        with _starting, session_settings(self.spark, own_settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
         self.queries.append(query)
         _log.info("Started query %s (%s) from %s", name, query.id, self.checkpoint)

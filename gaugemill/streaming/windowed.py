@@ -18,6 +18,23 @@ from gaugemill.streaming.run import StreamRun
 _SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
+def start_final_summaries(
+    run: StreamRun, records: DataFrame, path: str, window_seconds: int = WINDOW_SECONDS
+) -> None:
+    """Append each event-time summary once, for consumers that cannot take corrections.
+
+    The watermark holds a window back until no timely sample can reach it any more.
+    """
+    samples = (
+        flat_samples(records)
+        .where(is_timely())
+        .select("name", VALUE, F.timestamp_seconds("timestamp").alias("event_time"))
+    )
+    closing = run.watermarked(samples, "event_time", TIMELY_SPREAD)
+    summaries = windows.window_summaries(closing, "event_time", window_seconds)
+    run.append("final-summaries", summaries, path)
+
+
 def start_first_samples(
     run: StreamRun, records: DataFrame, path: str, window_seconds: int = WINDOW_SECONDS
 ) -> None:

@@ -6,6 +6,8 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
+from gaugemill.operators.asof import join_as_of
+from gaugemill.operators.columns import join_null_safe
 from gaugemill.operators.hourly import formatted_hourly_figures
 from gaugemill.operators.ingest import flat_samples, is_timely
 from gaugemill.operators.ordered import with_previous, with_running_total
@@ -72,3 +74,24 @@ def test_one_key_with_all_the_rows_is_shared_among_tasks(spark, walk):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = walk(rows).withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert max(tasks.value_counts().field("counts").to_pylist()) < 0.4 * 80_000
+
+
+def joined_to_group_sizes(rows):
+    return join_null_safe(rows, rows.groupBy("key").count(), ["key"])
+
+
+def joined_as_of(rows):
+    log = rows.where("id < 50").selectExpr("key", "id AS time", "id AS entry")
+    return join_as_of(rows, "key", F.col("id"), log, slice_length=10**9)
+
+
+@pytest.mark.parametrize("join", [joined_to_group_sizes, joined_as_of])
+def test_a_hot_join_key_is_split_when_nothing_can_be_broadcast(spark, executed_plan, join):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id % 99) key", "id")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, as_if_large):
+        assert "skew=true" in executed_plan(join(rows))

@@ -2,15 +2,25 @@
 
 import pytest
 
+from gaugemill.operators.documents import with_summary
 from gaugemill.plans.catalog import all_plans
-from gaugemill.plans.reference_sql import reference_queries
+from gaugemill.plans.expected import expected_sql
+from gaugemill.schemas import WINDOW_SUMMARY
 from tests.comparing import assert_matches_sql
 
 PLANS = all_plans()
-QUERIES = reference_queries()
+QUERIES = expected_sql()
 
 
 @pytest.mark.plans
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(PLANS[name](spark, data_dir), QUERIES[name], data_dir)
+
+
+@pytest.mark.plans
+def test_the_previewed_documents_are_those_of_the_main_job(spark, data_dir):
+    preview = PLANS["summary_bulk_preview"](spark, data_dir)
+    summaries = with_summary(preview).select(*WINDOW_SUMMARY.names)
+    assert_matches_sql(summaries, QUERIES["shard_stream_to_index"], data_dir)
+    assert preview.select("action").distinct().count() == preview.count()
