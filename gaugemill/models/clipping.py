@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.operators.columns import join_null_safe
-from gaugemill.operators.partitions import MAX_POINTS_PER_TASK, broadcast_if_small
-from gaugemill.operators.samples import short_and_long_series
+from gaugemill.operators.partitions import broadcast_if_small
+from gaugemill.operators.samples import MAX_POINTS_PER_TASK, short_and_long_series
 from gaugemill.schemas import SERIES
 from gaugemill.session import cut_lineage
 

@@ -1,9 +1,9 @@
 """Group hosts by the shape of their daily CPU load, to plan placement and maintenance."""
 
-from concurrent.futures import ThreadPoolExecutor
+import json
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from gaugemill.session import cut_lineage
 
 _HOURS_PER_DAY = DAY // HOUR
 
+_FINE_CLUSTERS_PER_GROUP = 20
+_MAX_PASSES = 50
+
 
 def daily_profiles(samples: DataFrame) -> DataFrame:
     """Each host's 24 mean loads by UTC hour, less their average. Hosts lacking one are left out."""
@@ -34,28 +37,36 @@ def daily_profiles(samples: DataFrame) -> DataFrame:
     )
 
 
-def group_profiles(profiles: DataFrame, groups: int = 5, attempts: int = 8) -> DataFrame:
+def group_profiles(profiles: DataFrame, groups: int = 5, attempts: int = 200) -> DataFrame:
     """Add a ``group_id`` by k-means, or one per distinct profile if there are no more than that.
 
-    K-means can settle in a poor local optimum, so the best of several attempts is kept.
+    K-means often settles in a poor local optimum, and every restart would read all hosts again.
+    So the hosts are first condensed into a fixed number of fine clusters. The ``attempts`` are
+    made on those, and the best one is refined on all hosts.
     """
     profiles = cut_lineage(profiles)
     shapes = sorted(row[0] for row in profiles.select("profile").distinct().take(groups + 1))
     if len(shapes) <= groups:
-        place = F.array_position(F.lit(shapes).cast("array<array<double>>"), F.col("profile"))
-        return profiles.withColumn("group_id", (place - 1).cast("int"))
-
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-
-    def fit(seed: int) -> KMeansModel:
-        estimator = KMeans(k=groups, initSteps=groups, maxIter=100, seed=seed)
-        return estimator.setPredictionCol("group_id").fit(vectors)
-
-    with ThreadPoolExecutor(attempts) as pool:
-        in_callers_job_group = inheritable_thread_target(profiles.sparkSession)
-        fits = [pool.submit(in_callers_job_group(fit), seed) for seed in range(attempts)]
-    best = min((each.result() for each in fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("features")
+        return _with_nearest(profiles, shapes)
+
+    condenser = KMeans(k=groups * _FINE_CLUSTERS_PER_GROUP, initSteps=groups, maxIter=5, seed=0)
+    fine = condenser.fit(profiles.select(array_to_vector("profile").alias("features")))
+    centres = np.array(fine.clusterCenters())
+    sizes = np.array(fine.summary.clusterSizes[: len(centres)])
+    fits = (_weighted_k_means(centres, sizes, groups, seed) for seed in range(attempts))
+    means = min(fits, key=lambda fit: fit[0])[1].tolist()
+
+    grouped = _with_nearest(profiles, means)
+    for _ in range(_MAX_PASSES):
+        regrouped = _with_nearest(profiles, means)
+        moved = [group.mean_profile for group in sorted(mean_profiles(regrouped).collect())]
+        if len(moved) < len(means):
+            break
+        grouped = regrouped
+        if np.allclose(moved, means):
+            break
+        means = moved
+    return grouped
 
 
 def mean_profiles(grouped: DataFrame) -> DataFrame:
@@ -68,15 +79,48 @@ def mean_profiles(grouped: DataFrame) -> DataFrame:
 
 def distances_to_groups(grouped: DataFrame, means: DataFrame) -> DataFrame:
     """Each host's daily ``swing`` and squared ``distance`` from its group's mean profile."""
-    squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     return grouped.join(means, "group_id").select(
         "source",
         (F.array_max("profile") - F.array_min("profile")).alias("swing"),
         "group_id",
-        _sum_of(squares).alias("distance"),
+        _distance_to(F.col("mean_profile")).alias("distance"),
     )
 
 
+def _weighted_k_means(
+    points: np.ndarray, weights: np.ndarray, groups: int, seed: int
+) -> tuple[float, np.ndarray]:
+    """The cost and the means of one k-means++ run."""
+
+    def distances_to(means: np.ndarray) -> np.ndarray:
+        return np.square(points[:, None] - means).sum(axis=2)
+
+    chance = np.random.default_rng(seed)
+    means, odds = points[:0], weights
+    while len(means) < groups and odds.any():
+        means = np.vstack([means, chance.choice(points, p=odds / odds.sum())])
+        odds = weights * distances_to(means).min(axis=1)
+    for _ in range(_MAX_PASSES):
+        members = weights * (distances_to(means).argmin(axis=1) == np.arange(len(means))[:, None])
+        sizes = members.sum(axis=1, keepdims=True)
+        if not sizes.all() or np.allclose(members @ points / sizes, means):
+            break
+        means = members @ points / sizes
+    return weights @ distances_to(means).min(axis=1), means
+
+
+def _with_nearest(profiles: DataFrame, means: list[list[float]]) -> DataFrame:
+    all_means = F.from_json(F.lit(json.dumps(means)), "array<array<double>>")
+    ranked = F.transform(
+        all_means, lambda mean, place: F.struct(_distance_to(mean), place.alias("group_id"))
+    )
+    return profiles.withColumn("group_id", F.array_min(ranked)["group_id"])
+
+
+def _distance_to(mean: Column) -> Column:
+    return _sum_of(F.zip_with("profile", mean, lambda own, other: (own - other) * (own - other)))
+
+
 def _sum_of(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from gaugemill.operators.columns import join_null_safe
 from gaugemill.session import cut_lineage
 
-# The most points of one series that a task takes at once: 16 MB of times and values.
-MAX_POINTS_PER_TASK = 1_000_000
-
 _SMALL_SPLIT = 2 * 1024 * 1024
 _MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a scan, as Spark's planner knows it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Give every core a share of a file scan too small to be split. Others are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scanned_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if scanned_bytes < cores * _SMALL_SPLIT else rows
+    return rows.repartition(cores) if scanned_bytes(rows) < cores * _SMALL_SPLIT else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

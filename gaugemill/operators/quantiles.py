@@ -1,4 +1,4 @@
-"""Exact order statistics per group, without sorting any group's rows in one task."""
+"""Exact order statistics per group, however large a group is."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import whole_steps
 from gaugemill.operators.columns import join_null_safe
+from gaugemill.operators.partitions import split_off_large_groups
 
 Rank = Callable[[Column], Column]
 
@@ -34,19 +35,59 @@ def values_at_ranks(
     value: str,
     ranks: Mapping[str, Rank],
     conditions: Mapping[str, Column] | None = None,
+    max_rows_per_task: int = 100_000,
 ) -> DataFrame:
     """Per group, its size ``n`` and the values at the given ascending ranks, counted from 1.
 
     ``ranks`` maps each output column to a function of ``n``. ``conditions`` adds columns that
-    count the rows meeting them. ``value`` must be a finite number that is the same whenever
-    ``rows`` is computed, so checkpoint means before ranking them.
+    count the rows meeting them. ``value`` must be a finite number. ``rows`` is read more than
+    once, so checkpoint it if it is costly or holds means, whose last digits can vary.
+
+    A group that fits a task is sorted there. Larger ones are narrowed down by histograms.
+    """
+    small, large = split_off_large_groups(rows, keys, max_rows_per_task)
+    found = _by_sorting(small, keys, value, ranks, conditions or {})
+    if large is None:
+        return found
+    return found.unionByName(_by_histograms(large, keys, value, ranks, conditions or {}))
+
+
+def _by_sorting(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Rank],
+    conditions: Mapping[str, Column],
+) -> DataFrame:
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = rows.withColumns(
+        {"_rank": F.row_number().over(ascending), "_size": F.count("*").over(whole)}
+    )
+    return placed.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        *(
+            F.max(F.when(F.col("_rank") == rank(F.col("_size")), F.col(value))).alias(name)
+            for name, rank in ranks.items()
+        ),
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
+    )
+
+
+def _by_histograms(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Rank],
+    conditions: Mapping[str, Column],
+) -> DataFrame:
+    """Find each rank without bringing a group's rows together.
 
     Equal values are counted first. A coarse logarithmic histogram then shows which bin holds each
     rank, a fine one narrows that bin to values that agree in their first seven digits, and only
-    those are ordered. Every step combines rows before its shuffle, so a task sees a group's bins
-    and never its rows.
+    those are ordered. Every step combines rows before its shuffle.
     """
-    counted = {"n": F.lit(True), **(conditions or {})}
+    counted = {"n": F.lit(True), **conditions}
     binned = (
         rows.groupBy(*keys, F.col(value).alias("_value"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
@@ -73,7 +114,7 @@ def values_at_ranks(
     values = found.groupBy(*keys, "_all").agg(
         *(F.max(F.when(F.col("_label") == name, F.col("_value"))).alias(name) for name in ranks)
     )
-    return values.select(*keys, "_all.n", *ranks, *(f"_all.{name}" for name in conditions or ()))
+    return values.select(*keys, "_all.n", *ranks, *(f"_all.{name}" for name in conditions))
 
 
 def _log_bin(bins_per_doubling: float) -> Column:

@@ -15,8 +15,8 @@ from gaugemill.sinks.folders import read_dataset, write_batch_if_any
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.shards import ShardLedger, with_lateness
 
-# The file feed has no shards; its records are counted under this name.
-_UNSHARDED = "lines"
+# The records of a feed without shards are counted under this name.
+_UNSHARDED = "all"
 
 # A record at or before its shard's position, as when a segment is delivered again.
 _ALREADY_READ = "already_read"

@@ -1,11 +1,12 @@
 """Run a streaming job over recorded feeds, to reprocess history or to try out a change."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugemill.operators.partitions import spread_over_cores
+from gaugemill.operators.partitions import scanned_bytes, spread_over_cores
 from gaugemill.session import new_work_folder
 from gaugemill.streaming.run import StreamRun
 
@@ -19,22 +20,22 @@ def replay(
     folder: str,
     order: str = "arrival_ts",
     min_instalments: int = 2,
-    records_per_instalment: int = 1_000_000_000,
+    bytes_per_instalment: int = 64 * 1024**3,
 ) -> StreamRun:
     """Feed recordings to a job in instalments, stopping it after each and resuming it.
 
-    ``start_job`` gets a run and one stream per recording. Each instalment covers an equal stretch
-    of the ``order`` column and is one micro-batch. A longer recording gets more of them, which
-    bounds the job's state and the work to redo after a failure. The last one ends the stream and
-    so closes all windows. Returns the last run.
+    ``start_job`` gets a run and one stream per recording, which must be scans of files. Each
+    instalment is a stretch of the ``order`` column and makes one micro-batch. A larger recording
+    gets more of them, which bounds the job's state and the work to redo after a failure. The last
+    one ends the stream and so closes all windows. Returns the last run.
     """
     spark = recordings[0].sparkSession
-    feeds = [_Recording(rows, order) for rows in recordings]
-    count = max(min_instalments, sum(feed.size for feed in feeds) // records_per_instalment + 1)
-    for number in range(count):
+    count = max(min_instalments, sum(map(scanned_bytes, recordings)) // bytes_per_instalment + 1)
+    feeds = [_instalments(recording, order, count) for recording in recordings]
+    for number, deliveries in enumerate(zip(*feeds, strict=True)):
         streams = []
-        for place, feed in enumerate(feeds):
-            inbox, delivery = f"{folder}/feed-{place}", feed.instalment(number, count)
+        for place, delivery in enumerate(deliveries):
+            inbox = f"{folder}/feed-{place}"
             spread_over_cores(delivery).write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(delivery.schema).parquet(inbox))
         is_last = number == count - 1
@@ -63,23 +64,14 @@ def replay_to_dataset(
     return path
 
 
-class _Recording:
-    """Recorded rows that can be cut into stretches of an integer or timestamp column."""
-
-    def __init__(self, rows: DataFrame, order: str) -> None:
-        self._rows, self._order = rows, order
-        span = rows.agg(F.count("*"), F.min(order).cast("long"), F.max(order).cast("long"))
-        self.size, self._lowest, self._highest = (figure or 0 for figure in span.first())
-
-    def instalment(self, number: int, count: int) -> DataFrame:
-        """One of ``count`` stretches, by filters that reach the scan."""
-        rows = self._rows
-        if number > 0:
-            rows = rows.where(F.col(self._order) >= self._cut(number, count))
-        if number + 1 < count:
-            rows = rows.where(F.col(self._order) < self._cut(number + 1, count))
-        return rows
-
-    def _cut(self, number: int, count: int) -> Column:
-        value = F.lit(self._lowest + (self._highest - self._lowest) * number // count)
-        return value.cast(self._rows.schema[self._order].dataType)
+def _instalments(recording: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """Cut at quantiles of an integer or timestamp column, by filters that reach the scan."""
+    if count == 1:
+        return [recording]
+    positions = recording.select(F.col(order).cast("long"))
+    shares = [number / count for number in range(1, count)]
+    cuts = positions.approxQuantile(order, shares, 0.1 / count) or [0] * len(shares)
+    order_type = recording.schema[order].dataType
+    reached = [F.col(order) >= F.lit(cut).cast(order_type) for cut in cuts]
+    stretches = pairwise([F.lit(True), *reached, F.lit(False)])
+    return [recording.where(start & ~end) for start, end in stretches]

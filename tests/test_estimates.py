@@ -5,18 +5,66 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-
+from pyspark.sql import functions as F
+
+from gaugemill.operators.ingest import typed_samples
+from gaugemill.operators.samples import dated, hour_start, measured
+from gaugemill.plans.estate import approx_active_sources
+from gaugemill.plans.ingest import approx_frequent_tags
+from gaugemill.plans.live import stream_approx_cardinality
+from gaugemill.plans.rollups import approx_hourly_percentiles
 from gaugemill.reports import estate
 from gaugemill.reports.feeds import frequent_tags
 from gaugemill.sinks.folders import read_batches
+from gaugemill.sources.tables import archived_samples, recorded_stream
 from gaugemill.streaming.windowed import start_tag_cardinality
 from tests.building import NAN, START, instant, millis, payload, record, records, sample, samples
+from tests.comparing import rows_of
 
 
 def is_near(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+def assert_percentiles_are_near(row, values):
+    values = sorted(values)
+    assert row.n == len(values)
+    for share, estimate in [(0.5, row.p50), (0.95, row.p95), (0.99, row.p99)]:
+        lowest = max(1, math.floor((share - 0.005) * row.n))
+        highest = min(row.n, math.ceil((share + 0.005) * row.n) + 1)
+        assert values[lowest - 1] <= estimate <= values[highest - 1]
+
+
+def assert_frequent_tags_are_found(report, tag_sets):
+    exact = Counter((k, str(v)) for tags in tag_sets for k, v in tags.items() if v is not None)
+    found, total = {row[:2]: row for row in report.collect()}, len(tag_sets)
+    assert found.keys() >= {pair for pair, count in exact.items() if count >= 0.01 * total}
+    for pair, row in found.items():
+        assert row.n_total == total
+        assert exact[pair] >= 0.005 * total
+        assert abs(row.n_estimate - exact[pair]) <= 0.0025 * total
+
+
+def assert_distinct_counts_are_near(report, exact):
+    """Rows of three keys, a count and an estimate describe the lists that ``exact`` holds."""
+    found = {row[:3]: row[3:] for row in report.collect()}
+    assert found.keys() == exact.keys()
+    for key, (count, estimate) in found.items():
+        assert count == len(exact[key])
+        assert is_near(estimate, len(set(exact[key])))
+
+
+def sources_by_scope(sightings):
+    scopes = defaultdict(list)
+    for cluster, time, source in sightings:
+        date = instant(time - START).date()
+        scopes["cluster_day", cluster, date].append(source)
+        scopes["cluster", cluster, None].append(source)
+        scopes["day", None, date].append(source)
+        scopes["all", None, None].append(source)
+    return scopes
+
+
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark):
     chance = random.Random(1)
     long_tailed = [chance.lognormvariate(0, 2) for _ in range(60_000)]
@@ -25,34 +73,20 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark):
     found = estate.hourly_percentiles(samples(spark, rows).repartition(5)).collect()
     assert {(row.name, row.hour_start) for row in found} == {(name, START) for name in groups}
     for row in found:
-        values = sorted(groups[row.name])
-        assert row.n == len(values)
-        for share, estimate in [(0.5, row.p50), (0.95, row.p95), (0.99, row.p99)]:
-            lowest = max(1, math.floor((share - 0.005) * row.n))
-            highest = min(row.n, math.ceil((share + 0.005) * row.n) + 1)
-            assert values[lowest - 1] <= estimate <= values[highest - 1]
+        assert_percentiles_are_near(row, groups[row.name])
 
 
 def test_stored_sketches_combine_without_counting_a_source_twice(spark):
     seen = [("big", day, f"s{n}") for day in (0, 1) for n in range(day * 10_000, 30_000)]
     seen += [(None, 0, ""), (None, 0, ""), (None, 1, "s1")]
     rows = [sample(day * 86_400, None, source=source, clustername=c) for c, day, source in seen]
-    exact = defaultdict(list)
-    for cluster, day, source in seen:
-        date = instant(day * 86_400).date()
-        exact["cluster_day", cluster, date].append(source)
-        exact["cluster", cluster, None].append(source)
-        exact["day", None, date].append(source)
-        exact["all", None, None].append(source)
-
     sketches = estate.source_sketches(samples(spark, [*rows, sample(0, 1, source=None)]))
     assert max(len(row.sources) for row in sketches.collect()) < 17_000
-    found = {row[:3]: row for row in estate.active_sources(sketches).collect()}
-    assert found.keys() == exact.keys()
-    for scope, sources in exact.items():
-        assert found[scope].n == len(sources)
-        assert is_near(found[scope].n_sources, len(set(sources)))
-    assert found["cluster", None, None].n_sources == 2
+
+    report = estate.active_sources(sketches)
+    sightings = [(row["clustername"], row["timestamp"], row["source"]) for row in rows]
+    assert_distinct_counts_are_near(report, sources_by_scope(sightings))
+    assert report.where("scope = 'cluster' AND clustername IS NULL").first().n_sources == 2
 
 
 @pytest.mark.parametrize("expected_tags", [0.01, 10, 1000])
@@ -63,16 +97,8 @@ def test_frequent_tags_are_all_found_and_rare_ones_left_out(spark, expected_tags
         for n in range(20_000)
     ] + [{}] * 1000
     rows = [record(seq, 0, payload(**tags)) for seq, tags in enumerate(tag_sets)]
-    exact = Counter((k, str(v)) for tags in tag_sets for k, v in tags.items() if v is not None)
-    total = len(tag_sets)
-
     stream = records(spark, [*rows, record(-1, 0, "")]).repartition(2)
-    found = {row[:2]: row for row in frequent_tags(stream, 0.01, expected_tags).collect()}
-    assert found.keys() >= {pair for pair, count in exact.items() if count >= 0.01 * total}
-    for pair, row in found.items():
-        assert row.n_total == total
-        assert exact[pair] >= 0.005 * total
-        assert abs(row.n_estimate - exact[pair]) <= 0.0025 * total
+    assert_frequent_tags_are_found(frequent_tags(stream, 0.01, expected_tags), tag_sets)
 
 
 def test_tag_cardinality_is_estimated_across_a_restart(spark, folder, feed):
@@ -87,3 +113,30 @@ def test_tag_cardinality_is_estimated_across_a_restart(spark, folder, feed):
     assert windows == {(None, millis(600), 40_000)}
     assert is_near(found["id"].n_distinct, 30_000)
     assert (found["rack"].n_distinct, found["empty"].n_distinct) == (7, 1)
+
+
+@pytest.mark.plans
+def test_estimates_of_the_archive_are_near_exact_figures(spark, data_dir):
+    archive = archived_samples(spark, data_dir)
+    hours = measured(archive).groupBy("name", hour_start()).agg(F.collect_list("usage_average"))
+    values = {row[:2]: row[2] for row in hours.collect()}
+    for row in approx_hourly_percentiles(spark, data_dir).collect():
+        assert_percentiles_are_near(row, values.pop(row[:2]))
+    assert not values
+
+    sightings = dated(archive).dropna(subset="source").select("clustername", "timestamp", "source")
+    exact = sources_by_scope(rows_of(sightings))
+    assert_distinct_counts_are_near(approx_active_sources(spark, data_dir), exact)
+
+
+@pytest.mark.plans
+def test_estimates_of_the_stream_are_near_exact_figures(spark, data_dir):
+    typed = typed_samples(recorded_stream(spark, data_dir))
+    rows = typed.select("name", F.unix_millis("arrival_ts"), "tags").collect()
+    assert_frequent_tags_are_found(approx_frequent_tags(spark, data_dir), [r.tags for r in rows])
+
+    exact = defaultdict(list)
+    for name, arrival, tags in rows:
+        for key, value in tags.items():
+            exact[name, key, (arrival // 600_000 + 1) * 600_000].append(value)
+    assert_distinct_counts_are_near(stream_approx_cardinality(spark, data_dir), exact)

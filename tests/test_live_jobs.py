@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugemill.operators.ingest import flat_samples
+from gaugemill.operators.partitions import scanned_bytes
 from gaugemill.operators.samples import flatten
 from gaugemill.operators.windows import window_summaries
 from gaugemill.schemas import ARCHIVED_SAMPLE
 from gaugemill.sinks.folders import read_batches, read_dataset
-from gaugemill.sources.feeds import read_shard_stream
+from gaugemill.sources.feeds import read_shard_backlog, read_shard_stream
 from gaugemill.streaming import live_tables, windowed
 from gaugemill.streaming.alerts import ThresholdAlerts
 from gaugemill.streaming.landing import start_archiving, start_distinct_samples
@@ -35,16 +36,19 @@ def rows_in_state(run):
     return run.queries[0].lastProgress.stateOperators[0].numRowsTotal
 
 
-def test_a_replay_delivers_every_record_once_and_in_order(spark, folder):
-    recording = building.records(spark, [record(seq * seq, 0, "") for seq in range(10)])
+def test_a_replay_delivers_every_record_once_in_even_and_ordered_instalments(spark, folder, feed):
+    seqs = [*range(89), 2**62]
+    feed.deliver(*(record(seq, 0, "") for seq in reversed(seqs)))
+    recording = read_shard_backlog(spark, feed.path)
     batches = []
 
     def start(run, stream):
         run.for_each_batch("keep", stream, lambda rows, _: batches.append(rows.collect()))
 
-    assert replay([recording], start, folder, "seq", records_per_instalment=4).has_ended()
-    seqs = [sorted(row.seq for row in batch) for batch in batches]
-    assert seqs == [[0, 1, 4, 9, 16, 25], [36, 49], [64, 81]]
+    two_fifths = scanned_bytes(recording) * 2 // 5
+    assert replay([recording], start, folder, "seq", bytes_per_instalment=two_fifths).has_ended()
+    assert [row.seq for batch in batches for row in sorted(batch)] == seqs
+    assert list(map(len, batches)) == pytest.approx([30, 30, 30], abs=6)
 
 
 def test_a_watermark_closes_windows_and_a_record_behind_it_is_reported(spark, feed, output):

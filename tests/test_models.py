@@ -150,6 +150,17 @@ def test_load_groups_are_stable_and_nearly_the_best(spark, data_dir):
     assert found.distance.sum() <= 1.25 * best_cost_of_many_starts(profiles, 5)
 
 
+def test_far_outliers_and_many_copies_still_give_five_good_groups(spark):
+    profiles = np.random.default_rng(1).normal(size=(12, 24))
+    profiles[:2, 3] += [1e5, 1e2]
+    profiles = np.concatenate([profiles, np.repeat(profiles[-1:], 30, axis=0)])
+    rows = frame(spark, [(profile,) for profile in profiles.tolist()], "profile array<double>")
+    groups = load_profiles.group_profiles(rows).toPandas().groupby("group_id").profile
+    assert len(groups) == 5
+    cost = sum(np.stack(members).var(axis=0).sum() * len(members) for _, members in groups)
+    assert cost <= 1.05 * best_cost_of_many_starts(profiles, 5)
+
+
 def test_few_shapes_get_a_group_each_whatever_their_level(spark):
     hosts = {"a": (1, 0.1), "b": (1, 33.3), "c": (0, 7), "gappy": (2, 0)}
     rows = [

@@ -42,11 +42,16 @@ def test_a_payload_is_parsed_once_however_many_filters_follow(spark, data_dir, e
     assert (plan.count("from_json"), plan.count("FileScan")) == (1, 1)
 
 
+def test_lags_are_ranked_without_parsing_payloads_again(spark, data_dir, executed_plan):
+    plan = executed_plan(all_plans()["delivery_lag"](spark, data_dir))
+    assert not re.search("FileScan|from_json|Python|SinglePartition", plan)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "busiest_hosts",
-        "delivery_lag",
+        "guest_rightsizing",
         "index_gap_report",
         "series_flatlines",
         "series_gaps",

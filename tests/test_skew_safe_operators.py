@@ -94,15 +94,17 @@ def test_running_totals_cover_strictly_earlier_rows(keyed, histories):
 FINITE = st.floats(allow_nan=False, allow_infinity=False)
 
 
+@pytest.mark.parametrize("max_rows_per_task", [3, 1000])
 @settings(max_examples=4, deadline=None, database=None, phases=[Phase.explicit, Phase.generate])
 @given(st.lists(st.lists(FINITE, min_size=1, max_size=40), min_size=5, max_size=20))
 @example([[1e9 + step / 7 for step in range(500)], [2.0] * 99 + [3.0]])
 @example([[-0.0, 0.0, 5e-324, -5e-324]])
-def test_ranked_values_are_those_of_a_sorted_list(spark, groups):
+def test_ranked_values_are_those_of_a_sorted_list(spark, max_rows_per_task, groups):
     rows = [(key or None, value) for key, values in enumerate(groups) for value in values]
     ranks = {"p1": percentile_rank(1), "p95": percentile_rank(95), "upper": upper_middle_rank}
     values = frame(spark, rows, "key long, value double")
-    found = values_at_ranks(values, ["key"], "value", ranks, {"negative": F.col("value") < 0})
+    conditions = {"negative": F.col("value") < 0}
+    found = values_at_ranks(values, ["key"], "value", ranks, conditions, max_rows_per_task)
     expected = {}
     for key, group in enumerate(map(sorted, groups)):
         n = len(group)
