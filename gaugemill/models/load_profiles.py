@@ -49,7 +49,10 @@ def group_profiles(profiles: DataFrame, groups: int = 5, attempts: int = 200) ->
     if len(shapes) <= groups:
         return _with_nearest(profiles, shapes)
 
-    condenser = KMeans(k=groups * _FINE_CLUSTERS_PER_GROUP, initSteps=groups, maxIter=5, seed=0)
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    condenser = KMeans(
+        k=groups * _FINE_CLUSTERS_PER_GROUP, initSteps=groups, maxIter=5, seed=0, solver="row"
+    )
     fine = condenser.fit(profiles.select(array_to_vector("profile").alias("features")))
     centres = np.array(fine.clusterCenters())
     sizes = np.array(fine.summary.clusterSizes[: len(centres)])

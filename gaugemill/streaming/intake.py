@@ -1,5 +1,6 @@
 """The front of a streaming job: tell usable samples from the rest, and account for every record."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from gaugemill.sinks.folders import read_dataset, write_batch_if_any
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.shards import ShardLedger, with_lateness
 
+_log = logging.getLogger(__name__)
+
 # The records of a feed without shards are counted under this name.
 _UNSHARDED = "all"
 
@@ -83,6 +86,8 @@ def start_intake(
             if consume:
                 consume(samples.where(usable), batch)
             ledger.record(samples, batch, **figures)
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("After batch %s: %s", batch, ledger.totals())
 
     run.for_each_batch("intake", records, take_in)
 

@@ -150,10 +150,11 @@ def test_load_groups_are_stable_and_nearly_the_best(spark, data_dir):
     assert found.distance.sum() <= 1.25 * best_cost_of_many_starts(profiles, 5)
 
 
-def test_far_outliers_and_many_copies_still_give_five_good_groups(spark):
-    profiles = np.random.default_rng(1).normal(size=(12, 24))
+@pytest.mark.parametrize(("distinct", "copies"), [(6, 6), (12, 30)])
+def test_far_outliers_and_many_copies_still_give_five_good_groups(spark, distinct, copies):
+    profiles = np.random.default_rng(1).normal(size=(distinct, 24))
     profiles[:2, 3] += [1e5, 1e2]
-    profiles = np.concatenate([profiles, np.repeat(profiles[-1:], 30, axis=0)])
+    profiles = np.concatenate([profiles, np.repeat(profiles[-1:], copies, axis=0)])
     rows = frame(spark, [(profile,) for profile in profiles.tolist()], "profile array<double>")
     groups = load_profiles.group_profiles(rows).toPandas().groupby("group_id").profile
     assert len(groups) == 5
