@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugemill.jobs.archive import write_flat_archive
+from gaugemill.functions.epochs import epoch_seconds
+from gaugemill.jobs import archive
 from gaugemill.jobs.hourly_rollup import IncrementalRollup, publish_hourly_rollup
 from gaugemill.jobs.indexing import backfill_index
 from gaugemill.operators.samples import flatten
@@ -118,14 +119,30 @@ def rollup_new_folders(arguments: Namespace) -> None:
 
 def flatten_archive(arguments: Namespace) -> None:
     """Append the archive as flat, compacted Parquet in hourly folders."""
-    archive = _session_with_archive(arguments).table(arguments.table)
-    write_flat_archive(archive, arguments.output, arguments.max_rows_per_file)
+    nested = _session_with_archive(arguments).table(arguments.table)
+    archive.write_flat_archive(nested, arguments.output, arguments.max_rows_per_file)
+
+
+def compact_archive(arguments: Namespace) -> None:
+    """Write the archive without repeats, each sample under the hour in which it was measured."""
+    archive.compact_archive(_samples(arguments), arguments.output, arguments.quarantine)
+
+
+def repair_times(arguments: Namespace) -> None:
+    """Write the archive with all times in seconds, and show which collectors send another unit."""
+    units = archive.repair_epoch_units(_samples(arguments), arguments.output, arguments.quarantine)
+    units.where("unit <> 'seconds'").orderBy("n", ascending=False).show(truncate=40)
+
+
+def shrink_archive(arguments: Namespace) -> None:
+    """Write the archive in retention tiers: raw samples, hourly figures and daily figures."""
+    retention = archive.Retention(arguments.daily_before, arguments.hourly_before)
+    archive.write_retention_tiers(_samples(arguments), arguments.output, retention)
 
 
 def backfill(arguments: Namespace) -> None:
     """Publish window summaries of the archive to a search index."""
-    samples = flatten(read_archive(_session_with_archive(arguments), arguments.table))
-    index = _index(arguments)
+    samples, index = _samples(arguments), _index(arguments)
     backfill_index(samples, index, arguments.index_name, arguments.window_seconds, arguments.table)
 
 
@@ -148,8 +165,7 @@ def plan(arguments: Namespace) -> None:
 
 def plans(arguments: Namespace) -> None:
     """List the ready-made plans."""
-    for name, function in all_plans().items():
-        print(f"{name:28} {inspect.getdoc(function)}")
+    print("\n".join(f"{name:28} {inspect.getdoc(each)}" for name, each in all_plans().items()))
 
 
 def _session() -> SparkSession:
@@ -163,6 +179,10 @@ def _session_with_archive(arguments: Namespace) -> SparkSession:
     return spark
 
 
+def _samples(arguments: Namespace) -> DataFrame:
+    return flatten(read_archive(_session_with_archive(arguments), arguments.table))
+
+
 def _stream_run(arguments: Namespace) -> StreamRun:
     trigger = None if arguments.once else arguments.trigger_seconds
     return StreamRun(_session(), arguments.checkpoint, trigger, arguments.max_disorder_seconds)
@@ -248,6 +268,13 @@ def _parser() -> ArgumentParser:
     command = add(flatten_archive, _archive, _output)
     command.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
 
+    add(compact_archive, _archive, _output, _quarantine)
+    add(repair_times, _archive, _output, _quarantine)
+
+    command = add(shrink_archive, _archive, _output)
+    command.add_argument("--daily-before", type=epoch_seconds, required=True, help="ISO time")
+    command.add_argument("--hourly-before", type=epoch_seconds, required=True, help="ISO time")
+
     command = add(backfill, _archive, _delivery)
     command.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
 

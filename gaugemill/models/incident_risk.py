@@ -26,7 +26,8 @@ def risk_examples(samples: DataFrame, incidents: DataFrame) -> DataFrame:
 
     The label is 1 if a ticket for that host was opened in the following hour. Per load, the
     features are its ``excess`` over the same hour of the past week, that excess against the past
-    day's (``surge``), and against the hour before (``rise``).
+    day's (``surge``), and against the hour before (``rise``). Samples are reduced to hourly means
+    first, so a task sees 24 rows per host and day however often the host reports.
     """
     hour = F.col("hour_start")
     by_time = Window.partitionBy("source").orderBy(hour)

@@ -64,12 +64,14 @@ def write_folders(
     file_format: str = "parquet",
     append: bool = False,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    **format_options: str,
 ) -> None:
     """Replace the folders that ``rows`` fall in, or append to them. Other folders stay."""
     (
         rows.write.mode("append" if append else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_rows_per_file)
+        .options(**format_options)
         .partitionBy(*folders)
         .format(file_format)
         .save(path)
@@ -83,6 +85,8 @@ def one_task_per_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 def balanced_by_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Arrange rows by folder and let Spark cut large folders into pieces of its advisory size."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return one_task_per_folder(rows, folders)
     return rows.hint("rebalance", *folders)
 
 

@@ -64,6 +64,7 @@ def start_intake(
         demands["unusable_time"] = ingest.has_usable_time()
         figures["clock"] = F.max(F.when(accepted, F.col("timestamp")))
         figures["n_late"] = F.count_if("late")
+    reason = ingest.rejection(demands)
 
     def take_in(rows: DataFrame, batch: str) -> None:
         if ledger.has_recorded(batch):
@@ -71,7 +72,7 @@ def start_intake(
         located = ledger.locate(rows) if sharded else _as_one_shard(rows)
         judged = (
             ingest.checked_samples(located)
-            .withColumn("reason", ingest.rejection(demands))
+            .withColumn("reason", reason)
             .withColumn("payload", F.when(~accepted, F.col("payload")))
         )
         with ExitStack() as caches:

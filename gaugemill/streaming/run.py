@@ -113,11 +113,22 @@ class StreamRun:
         try:
             while active := [query for query in self.queries if query.isActive]:
                 active[0].awaitTermination(5)
-                self._check()
-            self._check()
+                self.check()
+            self.check()
         finally:
             self.stop()
 
+    def check(self) -> None:
+        """Raise if a query has failed, or has dropped records without being allowed to."""
+        for query in self.queries:
+            if error := query.exception():
+                raise error
+        if not self.allow_drops and (dropped := self.recent_drops()):
+            raise RecordsDroppedError(
+                f"At least {dropped} record(s) were more than {self.max_disorder_seconds} "
+                "seconds out of order and are missing from the results"
+            )
+
     def stop(self) -> None:
         """Stop all queries. A batch that is cut short is run again by the next run."""
         for query in self.queries:
@@ -147,13 +158,3 @@ class StreamRun:
             query = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
         self.queries.append(query)
         _log.info("Started query %s (%s) from %s", name, query.id, self.checkpoint)
-
-    def _check(self) -> None:
-        for query in self.queries:
-            if error := query.exception():
-                raise error
-        if not self.allow_drops and (dropped := self.recent_drops()):
-            raise RecordsDroppedError(
-                f"At least {dropped} record(s) were more than {self.max_disorder_seconds} "
-                "seconds out of order and are missing from the results"
-            )

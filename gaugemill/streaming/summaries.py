@@ -117,9 +117,9 @@ def stop_when_idle(run: StreamRun, options: SummaryOptions, poll_seconds: float
         while summaries.isActive and not _has_published_all(summaries, options.window_seconds):
             time.sleep(poll_seconds)
         quarantine.processAllAvailable()
+        run.check()
     finally:
         run.stop()
-    run.wait()
 
 
 def _start_on_wall_clock(

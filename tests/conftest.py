@@ -6,6 +6,10 @@ from gaugemill.session import build_session
 from tests.building import Feed
 
 
+def pytest_addoption(parser):
+    parser.addoption("--data-folder", default="sf0.01", help="the data folder that plans run on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with an odd offset and daylight saving, so reliance on UTC shows."""
@@ -28,8 +32,8 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+def data_dir(data_root, pytestconfig):
+    return os.path.join(data_root, pytestconfig.getoption("data_folder"))
 
 
 @pytest.fixture

@@ -51,12 +51,18 @@ def test_the_batch_jobs_run_on_what_the_stream_has_landed(spark, folder, feed):
     run("rollup-new-folders", output=f"{folder}/tallies", **archive)
     run("flatten-archive", output=f"{folder}/flat", **archive)
     run("backfill", index=f"{folder}/index", **archive)
+    run("compact-archive", output=f"{folder}/compact", quarantine=f"{folder}/q3", **archive)
+    run("repair-times", output=f"{folder}/repaired", quarantine=f"{folder}/q4", **archive)
+    cuts = {"daily_before": "2024-01-01", "hourly_before": "2024-01-01T01:00"}
+    run("shrink-archive", output=f"{folder}/tiers", **cuts, **archive)
     assert read_hourly_rollup(spark, f"{folder}/hourly").first().avg == "1,500.00"
     assert IncrementalRollup(spark, f"{folder}/tallies").read().first().avg == 1500
-    assert spark.read.parquet(f"{folder}/flat").count() == 2
+    written = ("flat", "compact", "repaired", "tiers")
+    assert [spark.read.parquet(f"{folder}/{name}").count() for name in written] == [2, 1, 2, 1]
     assert FolderIndex(f"{folder}/index").summaries(spark).first().avgCPU == 1500
 
 
+@pytest.mark.plans
 def test_plans_are_listed_and_take_options(spark, folder, data_dir, capsys):
     run("plans")
     assert "hourly_local_zone" in capsys.readouterr().out

@@ -28,6 +28,7 @@ def executed_plan(spark, capsys):
     return explain
 
 
+@pytest.mark.plans
 def test_the_rollup_reads_three_columns_and_shuffles_once(spark, data_dir, executed_plan):
     plan = executed_plan(formatted_hourly_figures(archived_samples(spark, data_dir)))
     assert plan.count("Exchange") == 1
@@ -36,17 +37,20 @@ def test_the_rollup_reads_three_columns_and_shuffles_once(spark, data_dir, execu
     assert "struct<fields:struct<usage_average:double>,name:string,timestamp:bigint>" in plan
 
 
+@pytest.mark.plans
 def test_a_payload_is_parsed_once_however_many_filters_follow(spark, data_dir, executed_plan):
     samples = flat_samples(read_table(spark, data_dir, "stream_records"), ["source"])
     plan = executed_plan(samples.where(is_timely() & (F.col("name") != F.col("source"))))
     assert (plan.count("from_json"), plan.count("FileScan")) == (1, 1)
 
 
+@pytest.mark.plans
 def test_lags_are_ranked_without_parsing_payloads_again(spark, data_dir, executed_plan):
     plan = executed_plan(all_plans()["delivery_lag"](spark, data_dir))
     assert not re.search("FileScan|from_json|Python|SinglePartition", plan)
 
 
+@pytest.mark.plans
 @pytest.mark.parametrize(
     "name",
     [
