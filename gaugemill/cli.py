@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -114,7 +115,9 @@ def rollup_hourly(arguments: Namespace) -> None:
 def rollup_new_folders(arguments: Namespace) -> None:
     """Add the archive's new folders to a table of hourly figures."""
     spark = _session_with_archive(arguments)
-    IncrementalRollup(spark, arguments.output).catch_up(read_archive(spark, arguments.table))
+    rollup = IncrementalRollup(spark, arguments.output)
+    complete_until = int(time.time()) - arguments.settle_seconds
+    rollup.catch_up(read_archive(spark, arguments.table), complete_until)
 
 
 def flatten_archive(arguments: Namespace) -> None:
@@ -211,6 +214,7 @@ def _summarize(run: StreamRun, records: DataFrame, arguments: Namespace) -> None
         clock=arguments.clock,
         allowed_delay=arguments.allowed_delay,
         strict=arguments.strict,
+        skip_redelivered=arguments.skip_redelivered,
         index_name=arguments.index_name,
     )
     start_summaries(run, records, _index(arguments), arguments.quarantine, options)
@@ -248,11 +252,16 @@ def _parser() -> ArgumentParser:
     command.add_argument("--clock", choices=CLOCKS, default="arrival")
     command.add_argument("--allowed-delay", type=int, default=0, help="seconds, on the event clock")
     command.add_argument("--start", choices=["earliest", "latest"], default="earliest")
+    command.add_argument(
+        "--skip-redelivered", action="store_true", help="skip records behind a shard's position"
+    )
 
     command = add(summarize_lines, _restart, _quarantine, _delivery, _summaries)
     command.add_argument("--input", required=True, help="folder into which files are dropped")
     command.add_argument("--clock", choices=["arrival", "wall"], default="arrival")
-    command.set_defaults(window_seconds=LINE_WINDOW_SECONDS, allowed_delay=0)
+    command.set_defaults(
+        window_seconds=LINE_WINDOW_SECONDS, allowed_delay=0, skip_redelivered=False
+    )
 
     command = add(archive_stream, _stream, _restart, _output, _quarantine)
     command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
@@ -263,7 +272,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--zone", default="UTC", help="time zone of the hours")
     command.add_argument("--append", action="store_true", help="keep the rows of earlier runs")
 
-    add(rollup_new_folders, _archive, _output)
+    command = add(rollup_new_folders, _archive, _output)
+    command.add_argument(
+        "--settle-seconds", type=int, default=900, help="how long past its hour a folder may grow"
+    )
 
     command = add(flatten_archive, _archive, _output)
     command.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)

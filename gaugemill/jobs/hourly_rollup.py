@@ -1,6 +1,8 @@
 """The hourly rollup: publishing it, keeping it current and condensing it to days."""
 
+from collections import defaultdict
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +40,8 @@ def publish_hourly_rollup(
     """Roll the archive ``table`` up per metric and hour, into JSON lines in hourly folders.
 
     Every hour that the archive covers is replaced whole and other hours stay, so a rerun, also
-    after a failure, leaves each row once. Rows without a usable time go to ``quarantine``.
-    Returns the labels of the hours written.
+    after a failure, leaves each row once. The table must therefore hold all samples of the hours
+    it touches. Rows without a usable time go to ``quarantine``. Returns the hours' labels.
     """
     samples = flatten(read_archive(spark, table))
     write_batch(undated(samples), quarantine)
@@ -91,15 +93,19 @@ class IncrementalRollup:
 
     A folder may hold samples of any earlier hour; they are added to that hour's stored tally.
     The folders done are committed together with the result, so a run that is repeated or cut
-    short counts nothing twice. Folders must be complete when a run sees them.
+    short counts nothing twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = UpsertTable(spark, path, ["epoch_day"])
 
-    def catch_up(self, archive: DataFrame) -> int:
-        """Process the new folders, in one run per delivery day, and return the number of runs."""
-        runs = self._new_folders(archive)
+    def catch_up(self, archive: DataFrame, complete_until: int | None = None) -> int:
+        """Process the new folders, in one run per delivery day, and return the number of runs.
+
+        A folder is read only once. If deliveries are still coming, give the time up to which they
+        are complete, in epoch seconds; folders that end after it are left for a later run.
+        """
+        runs = self._new_folders(archive, complete_until)
         for day, hours in sorted(runs.items()):
             delivered = F.col("hour").isin(hours)
             for column, value in zip(DAY_FOLDERS, day, strict=True):
@@ -114,12 +120,17 @@ class IncrementalRollup:
             "name", "hour_start", "n", "n_values", "min", "max", tally_mean().alias("avg"), "n_runs"
         )
 
-    def _new_folders(self, archive: DataFrame) -> Mapping[tuple[str, ...], list[str]]:
-        done = set(self._table.progress())
-        hours_by_day: dict[tuple[str, ...], list[str]] = {}
-        for folder in list_folders(archive):
-            if "/".join(folder) not in done:
-                hours_by_day.setdefault(folder[:3], []).append(folder[3])
+    def _new_folders(
+        self, archive: DataFrame, complete_until: int | None
+    ) -> Mapping[tuple[str, ...], list[str]]:
+        done = {tuple(folder.split("/")) for folder in self._table.progress()}
+        folders = list_folders(archive) - done
+        if complete_until is not None:
+            first_open = datetime.fromtimestamp(complete_until, UTC).strftime("%Y/%m/%d/%H")
+            folders = {folder for folder in folders if "/".join(folder) < first_open}
+        hours_by_day = defaultdict(list)
+        for *day, hour in folders:
+            hours_by_day[tuple(day)].append(hour)
         return hours_by_day
 
     def _add(self, samples: DataFrame, folders: list[str]) -> None:

@@ -30,7 +30,7 @@ from gaugemill.streaming.summaries import (
 def shard_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the sharded stream every five seconds of arrival time and return the index."""
     stream = read_table(spark, data_dir, "stream_records")
-    return _replay_into_index(stream, "seq", SummaryOptions())
+    return _replay_into_index(stream, "seq", SummaryOptions(skip_redelivered=True))
 
 
 def line_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,12 +30,16 @@ def register_archive(
     if files.exists(spark, f"{path}/_spark_metadata"):
         read_dataset(spark, path, ARCHIVED_SAMPLE, file_format).createOrReplaceTempView(table)
         return spark.table(table)
-    if not spark.catalog.tableExists(table):
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({ARCHIVED_SAMPLE.toDDL()}) USING {file_format} "
-            f"PARTITIONED BY ({', '.join(HOUR_FOLDERS)}) LOCATION :path",
-            args={"table": table, "path": files.qualified(spark, path)},
-        )
+    names = {"table": table, "path": files.qualified(spark, path)}
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ARCHIVED_SAMPLE.toDDL()}) "
+        f"USING {file_format} PARTITIONED BY ({', '.join(HOUR_FOLDERS)}) LOCATION :path",
+        args=names,
+    )
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", args={"table": table})
+    locations = [row.data_type for row in details.where("col_name = 'Location'").collect()]
+    if [files.qualified(spark, location) for location in locations] != [names["path"]]:
+        raise ValueError(f"{table} already names something other than {path}")
     spark.catalog.recoverPartitions(table)
     return spark.table(table)
 

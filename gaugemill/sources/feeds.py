@@ -13,8 +13,8 @@ def read_shard_stream(
     """Follow a sharded stream that is delivered as Parquet segments into a folder.
 
     Segments may lie in ``shard=`` subfolders. They are read in the order in which they were
-    written, and a shard's segments must be written in ``seq`` order. Spark splits the reading by
-    file and row group, so a hot shard is not tied to one task.
+    written, which for jobs that follow a shard's order must be that of ``seq``. Spark splits the
+    reading by file and row group, so a hot shard is not tied to one task.
     """
     return _reader(spark, max_batch_bytes).schema(STREAM_RECORD).parquet(path)
 

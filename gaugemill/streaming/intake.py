@@ -45,19 +45,21 @@ def start_intake(
     consume: Callable[[DataFrame, str], None] | None = None,
     strict: bool = False,
     event_clock: EventClock | None = None,
+    skip_redelivered: bool = False,
 ) -> None:
     """Parse each batch once, hand its accepted samples to ``consume`` and keep the rest.
 
     Rejects go to ``<quarantine>/rejected`` or, if ``strict``, stop the job before their batch has
     any effect. With an ``event_clock``, samples without a usable time are rejects too, and late
     ones go to ``<quarantine>/late``. The run's :class:`ShardLedger` keeps positions and counts.
+    With ``skip_redelivered``, a record at or before its shard's position is set aside as well.
     """
     sharded = "shard" in records.columns
-    if event_clock and not sharded:
-        raise ValueError("The event clock needs a sharded stream, whose records have an order")
+    if (event_clock or skip_redelivered) and not sharded:
+        raise ValueError("Only a sharded stream has the order that clocks and positions need")
 
     ledger = ShardLedger(run.spark, run.checkpoint)
-    demands = {_ALREADY_READ: F.col("unread")} if sharded else {}
+    demands = {_ALREADY_READ: F.col("unread")} if skip_redelivered else {}
     figures = {"n_rejected": F.count("reason")}
     accepted = F.col("reason").isNull()
     if event_clock:

@@ -10,6 +10,9 @@ from gaugemill.operators.partitions import scanned_bytes, spread_over_cores
 from gaugemill.session import new_work_folder
 from gaugemill.streaming.run import StreamRun
 
+# Parsing costs far more than reading, so segments should be easy to split among tasks.
+_ROW_GROUP = 1024 * 1024
+
 # Windows that an instalment closes are written with the next one, not in a batch of their own.
 _MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -36,7 +39,8 @@ def replay(
         streams = []
         for place, delivery in enumerate(deliveries):
             inbox = f"{folder}/feed-{place}"
-            spread_over_cores(delivery).write.mode("append").parquet(inbox)
+            writer = spread_over_cores(delivery).write.option("parquet.block.size", _ROW_GROUP)
+            writer.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(delivery.schema).parquet(inbox))
         is_last = number == count - 1
         run = StreamRun(spark, f"{folder}/checkpoint", settings={} if is_last else _MORE_TO_COME)

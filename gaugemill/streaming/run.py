@@ -1,5 +1,6 @@
 """Starting, watermarking and waiting for the queries of one streaming job."""
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
@@ -52,6 +53,15 @@ class StreamRun:
     settings: Mapping[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
+    def pin(self, **options: str | int) -> None:
+        """Refuse to resume state that was built with other values of these options."""
+        path = f"{self.checkpoint}/options.json"
+        text = files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
+        if not text:
+            files.write_text(self.spark, path, json.dumps(options))
+        elif json.loads(text) != options:
+            raise ValueError(f"{self.checkpoint} was started with {text}; use a new checkpoint")
+
     def watermarked(self, rows: DataFrame, time: str, spread_seconds: int = 0) -> DataFrame:
         """Let windows on the ``time`` column close, and their state go, as that time advances.
 

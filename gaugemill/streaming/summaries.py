@@ -47,6 +47,8 @@ class SummaryOptions:
         clock: One of ``CLOCKS``.
         allowed_delay: On the event clock, the seconds for which a window stays open past its end.
         strict: Whether a record that cannot be used stops the job instead of being quarantined.
+        skip_redelivered: Whether to set aside records at or before their shard's position. It
+            guards against a producer that repeats segments, but needs them in ``seq`` order.
         index_name: The index that gets the documents.
         windows_per_folder: How many consecutive windows share a folder of the tally table. A
             batch rewrites the folders it touches.
@@ -57,6 +59,7 @@ class SummaryOptions:
     clock: str = "arrival"
     allowed_delay: int = 0
     strict: bool = False
+    skip_redelivered: bool = False
     index_name: str = INDEX_NAME
     windows_per_folder: int = 120
 
@@ -78,6 +81,11 @@ def start_summaries(
 
     Records that are not summarised are kept under ``quarantine``.
     """
+    run.pin(
+        clock=options.clock,
+        window_seconds=options.window_seconds,
+        windows_per_folder=options.windows_per_folder,
+    )
     if options.clock == "wall":
         wanted = ShardLedger(run.spark, run.checkpoint).after_start(records)
         _start_on_wall_clock(run, wanted, index, options)
@@ -106,7 +114,13 @@ def start_summaries(
 
     event_clock = EventClock(options.window_seconds, options.allowed_delay)
     start_intake(
-        run, records, quarantine, summarise, options.strict, event_clock if on_event_time else None
+        run,
+        records,
+        quarantine,
+        summarise,
+        strict=options.strict,
+        event_clock=event_clock if on_event_time else None,
+        skip_redelivered=options.skip_redelivered,
     )
 
 

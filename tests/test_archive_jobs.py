@@ -69,8 +69,11 @@ def test_the_hour_that_repeats_in_autumn_is_one_row(spark):
 def test_a_registered_archive_keeps_its_rows_and_prunes_folders(spark, folder):
     flat = samples(spark, [sample(0, NAN, ""), sample(2**40, None, None, 'é"\n', hour="07")])
     archive.write_json_archive(nest(flat), folder)
-    table = register_archive(spark, new_name(), folder)
+    name = new_name()
+    table = register_archive(spark, name, folder)
     assert_rows(flatten(table), rows_of(flat))
+    with pytest.raises(ValueError, match="already names something other"):
+        register_archive(spark, name, f"{folder}-elsewhere")
 
     # A made-up damaged file: reading its folder would fail.
     Path(folder, "year=2024/month=01/day=01/hour=00/damaged.json.gz").write_text("not gzip")
@@ -95,6 +98,14 @@ def test_each_run_reads_only_new_folders_and_corrects_earlier_hours(spark, folde
     )
 
 
+def test_a_folder_that_may_still_grow_is_left_for_a_later_run(spark, folder):
+    delivered = nest(samples(spark, [sample(0, 1), sample(1, 3, hour="01")]))
+    rollup = hourly_rollup.IncrementalRollup(spark, folder)
+    for complete_until, mean in [(START + 7199, 1.0), (START + 7200, 2.0)]:
+        rollup.catch_up(delivered, complete_until)
+        assert_rows(rollup.read().select("avg"), [(mean,)])
+
+
 def test_the_flat_archive_gains_one_file_per_folder_and_run(spark, folder):
     nested = nest(samples(spark, [sample(at, 1, hour=f"0{at // 6}") for at in range(8)]))
 

@@ -42,7 +42,7 @@ def test_a_shard_that_is_read_days_late_still_completes_its_windows(
     assert_rows(index.summaries(spark), [("host_cpu", 20.0, 10.0, 15.0, millis(5))])
 
     feed.deliver(record(1, 4.999, payload(60), "slow"), segment[0])
-    feed.run(start_summaries, index, quarantine)
+    feed.run(start_summaries, index, quarantine, SummaryOptions(skip_redelivered=True))
     assert_rows(index.summaries(spark), [("host_cpu", 60.0, 10.0, 30.0, millis(5))])
     rejects = read_batches(spark, f"{quarantine}/rejected").select("seq", "reason", "payload")
     assert_rows(rejects, [(4, "malformed", "{"), (1, "already_read", payload(10))])
@@ -50,6 +50,18 @@ def test_a_shard_that_is_read_days_late_still_completes_its_windows(
     assert ledger.totals() == {"n_read": 6, "n_rejected": 2, "n_late": 0}
 
 
+def test_segments_may_come_in_any_order_on_the_arrival_clock(spark, feed, index, quarantine):
+    feed.deliver(record(9, 4, payload(3))).deliver(record(1, 0, payload(1)))
+    feed.run(start_summaries, index, quarantine, batch_per_segment=True)
+    assert_rows(index.summaries(spark), [("host_cpu", 3.0, 1.0, 2.0, millis(5))])
+
+
+def test_a_checkpoint_cannot_be_resumed_with_other_windows(feed, index, quarantine):
+    feed.run(start_summaries, index, quarantine)
+    with pytest.raises(ValueError, match="use a new checkpoint"):
+        feed.run(start_summaries, index, quarantine, SummaryOptions(window_seconds=10))
+
+
 def test_crashes_before_and_after_publishing_lose_and_repeat_nothing(
     spark, feed, index, quarantine, ledger
 ):
