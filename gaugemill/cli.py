@@ -48,13 +48,13 @@ def _keeping(table: type) -> LiveJob:
 LIVE_JOBS: dict[str, LiveJob] = {
     "capture": start_capture,
     "final-summaries": windowed.start_final_summaries,
-    "first-samples": windowed.start_first_samples,
-    "field-summaries": windowed.start_field_summaries,
     "sliding-figures": windowed.start_sliding_figures,
     "tag-cardinality": windowed.start_tag_cardinality,
     "pressure-pairs": start_pressure_pairs,
     "reporting-sessions": start_reporting_sessions,
     "ingest-counters": _keeping(live_tables.IngestCounters),
+    "first-samples": _keeping(live_tables.FirstSamples),
+    "field-summaries": _keeping(live_tables.FieldSummaries),
     "hourly-figures": _keeping(live_tables.LiveHourlyFigures),
     "latest-values": _keeping(live_tables.LatestValues),
     "alerts": _keeping(ThresholdAlerts),

@@ -49,7 +49,9 @@ def as_long(value: Column) -> Column:
 
 def as_double(value: Column) -> Column:
     """The variant's number if it is a number, a number in quotes or ``"NaN"``, else null."""
-    readable = (json_type(value) == "number") | as_string(value).rlike(rf"\A(?:{NUMBER}|NaN)\z")
+    # The cast alone would also take booleans and loosely written numbers.
+    needs_no_check = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    readable = needs_no_check | value.try_cast("string").rlike(rf"\A(?:{NUMBER}|NaN)\z")
     return F.when(readable, value.try_cast("double"))
 
 

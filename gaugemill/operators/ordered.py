@@ -89,36 +89,6 @@ def runs(
     results again, such as ``sum`` or ``max``.
     """
     measures = {"start_ts": F.min, "end_ts": F.max, "n_points": F.sum, **(measures or {})}
-
-    def joined_up(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
-        """Merge pieces of runs. Only one with ``_open_start`` has yet to meet its forerunner."""
-        in_order = Window.partitionBy(*scope).orderBy("start_ts")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        is_open, state_before = F.col("_open_start"), F.lag(state).over(in_order)
-        gap = F.col("start_ts") - F.lag("end_ts").over(in_order)
-        continues = is_open & gap.isNotNull() & F.col(state).eqNullSafe(state_before)
-        if max_gap is not None:
-            continues &= gap <= max_gap
-        linked = pieces.withColumns(
-            {
-                "_starts_run": ~continues,
-                "_open_start": gap.isNull(),
-                "previous_state": F.when(is_open, state_before).otherwise(F.col("previous_state")),
-                "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(in_order)),
-            }
-        )
-        opening = F.when(F.col("_starts_run"), F.struct("start_ts", "previous_state"))
-        run = F.last(opening, ignorenulls=True).over(so_far)
-        return (
-            linked.withColumns({"_run": run["start_ts"], "previous_state": run["previous_state"]})
-            .groupBy(*scope, "_run", state, "previous_state")
-            .agg(
-                *(combine(F.col(name)).alias(name) for name, combine in measures.items()),
-                F.max_by("next_ts", "start_ts").alias("next_ts"),
-                F.bool_or("_open_start").alias("_open_start"),
-            )
-        )
-
     time = F.col("timestamp")
     single_rows = sliced(rows, keys, floor_to(time, slice_length)).withColumns(
         {
@@ -130,17 +100,53 @@ def runs(
             "_open_start": F.lit(True),
         }
     )
-    pieces = joined_up(single_rows, [*SLICE_COLUMNS, *keys])
+    pieces = _joined_up(single_rows, [*SLICE_COLUMNS, *keys], state, max_gap, measures)
     at_a_cut = F.col("_open_start") | F.col("next_ts").isNull()
     long_enough = F.col("n_points") >= min_points
     # Only the two outer pieces of a slice meet the key's other slices. The inner ones are final.
     to_stitch = pieces.where(at_a_cut | long_enough).withColumn(
         "_slice", F.when(~at_a_cut, F.col("_slice"))
     )
-    stitched = joined_up(to_stitch, [*keys, "_slice"]).where(long_enough)
+    stitched = _joined_up(to_stitch, [*keys, "_slice"], state, max_gap, measures).where(long_enough)
     return stitched.select(*keys, state, *measures, "previous_state", "next_ts")
 
 
+def _joined_up(
+    pieces: DataFrame,
+    scope: Sequence[str],
+    state: str,
+    max_gap: int | None,
+    measures: Mapping[str, Aggregate],
+) -> DataFrame:
+    """Merge pieces of runs. Only one with ``_open_start`` has yet to meet its forerunner."""
+    in_order = Window.partitionBy(*scope).orderBy("start_ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_open, state_before = F.col("_open_start"), F.lag(state).over(in_order)
+    gap = F.col("start_ts") - F.lag("end_ts").over(in_order)
+    continues = is_open & gap.isNotNull() & F.col(state).eqNullSafe(state_before)
+    if max_gap is not None:
+        continues &= gap <= max_gap
+    linked = pieces.withColumns(
+        {
+            "_starts_run": ~continues,
+            "_open_start": gap.isNull(),
+            "previous_state": F.when(is_open, state_before).otherwise(F.col("previous_state")),
+            "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(in_order)),
+        }
+    )
+    opening = F.when(F.col("_starts_run"), F.struct("start_ts", "previous_state"))
+    run = F.last(opening, ignorenulls=True).over(so_far)
+    return (
+        linked.withColumns({"_run": run["start_ts"], "previous_state": run["previous_state"]})
+        .groupBy(*scope, "_run", state, "previous_state")
+        .agg(
+            *(combine(F.col(name)).alias(name) for name, combine in measures.items()),
+            F.max_by("next_ts", "start_ts").alias("next_ts"),
+            F.bool_or("_open_start").alias("_open_start"),
+        )
+    )
+
+
 def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],
@@ -151,7 +157,7 @@ def with_running_total(
 
     ``totals`` maps each new column to an aggregate (``sum``, ``min`` or ``max``) and its input.
     They are null on a key's first row. The slices are cut at quantiles of ``order``, so they are
-    even whatever its distribution. Finding the quantiles reads ``rows`` an extra time.
+    even whatever its distribution. ``rows`` is read three times; cache it if it is costly.
     """
     inputs = {name: value for name, (_, value) in totals.items()}
     combined = {name: combine(F.col(name)) for name, (combine, _) in totals.items()}

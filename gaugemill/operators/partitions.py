@@ -17,10 +17,14 @@ def scanned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan too small to be split. Others are left alone."""
+def spread_over_cores(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Give every core a share of a file scan too small to be split. Others are left alone.
+
+    A stream does not know its ``size`` in bytes, so it must be given.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scanned_bytes(rows) < cores * _SMALL_SPLIT else rows
+    size = scanned_bytes(rows) if size is None else size
+    return rows.repartition(cores) if size < cores * _SMALL_SPLIT else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugemill.functions.epochs import floor_to
 from gaugemill.functions.figures import tally, tally_mean, tally_min_or_nan
 from gaugemill.operators.columns import join_null_safe
 from gaugemill.schemas import VALUE
@@ -67,24 +68,29 @@ def window_summaries(
     return summaries_of(window_tallies(samples, clock, seconds, keys), min_samples, keys)
 
 
-def first_samples(
-    samples: DataFrame, seconds: int = WINDOW_SECONDS, min_samples: int = MIN_SAMPLES
-) -> DataFrame:
-    """The sample that opened each published window: the first to arrive, then the lowest seq."""
+def with_period(windows: DataFrame, seconds: int) -> DataFrame:
+    """Add ``period``: the start, in epoch milliseconds, of the longer span a window ends in."""
+    return windows.withColumn("period", floor_to(F.col("timestamp") - 1, seconds * 1000))
+
+
+def window_openers(samples: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Each window's size and ``first`` sample, by arrival and then seq. Merge by sum and min."""
+    first = F.struct(F.unix_micros("arrival_ts").alias("arrival_us"), "seq", VALUE)
     return (
         samples.groupBy("name", tumbling("arrival_ts", seconds))
-        .agg(
-            F.count("*").alias("n"),
-            F.min(F.struct(F.unix_micros("arrival_ts"), "seq", VALUE)).alias("first"),
-        )
-        .where(F.col("n") >= min_samples)
-        .select(
-            "name",
-            window_end_ms().alias("timestamp"),
-            "n",
-            F.col("first.seq").alias("first_seq"),
-            F.col("first")[VALUE].alias("first_value"),
-        )
+        .agg(F.count("*").alias("n"), F.min(first).alias("first"))
+        .select("name", window_end_ms().alias("timestamp"), "n", "first")
+    )
+
+
+def first_samples(openers: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """The first sample of each of the :func:`window_openers` that holds enough samples."""
+    return openers.where(F.col("n") >= min_samples).select(
+        "name",
+        "timestamp",
+        "n",
+        F.col("first.seq").alias("first_seq"),
+        F.col("first")[VALUE].alias("first_value"),
     )
 
 

@@ -2,7 +2,7 @@
 
 A plan is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. Whatever it
 writes goes to a new folder under ``spark.checkpoint.dir``. Plans of streaming jobs replay the
-recorded feeds, stopping the job midway and resuming it.
+recorded feeds; most stop the job midway and resume it.
 
 Where SQL can state a plan's result, a ``.sql`` file of the same name lies beside the plan, in
 DuckDB's dialect. The tests hold each plan to it.

@@ -1,5 +1,7 @@
 """Live figures, tables and alerts, replayed over the recorded feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.functions.epochs import epoch_seconds
@@ -107,13 +109,9 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_team_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use per owning team and minute, from live samples and the inventory."""
     folder = new_work_folder(spark, "team-usage")
-    usage = TeamUsage(spark, f"{folder}/usage")
-    inventory = read_table(spark, data_dir, "host_inventory")
-    replay(
-        [_stream(spark, data_dir)],
-        lambda run, records: usage.start(run, records, lambda: inventory),
-        folder,
-    )
+    read_inventory = partial(read_table, spark, data_dir, "host_inventory")
+    usage = TeamUsage(spark, f"{folder}/usage", read_inventory)
+    replay([_stream(spark, data_dir)], usage.start, folder)
     return usage.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.functions.epochs import epoch_seconds
 from gaugemill.operators.samples import series_points
-from gaugemill.reports import series
+from gaugemill.reports import moving, series
 from gaugemill.sources.tables import archived_samples
 
 
@@ -30,12 +30,12 @@ def series_hourly_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its trailing three-hour mean and peak and its rate of change."""
-    return series.rolling_stats(_points(spark, data_dir))
+    return moving.rolling_stats(_points(spark, data_dir))
 
 
 def series_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series smoothed with a memory that halves each hour."""
-    return series.smooth(_points(spark, data_dir))
+    return moving.smooth(_points(spark, data_dir))
 
 
 def series_flatlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from gaugemill.session import new_work_folder
 from gaugemill.sinks.folders import read_batches
 from gaugemill.sinks.run_report import report_figures
 from gaugemill.sinks.search_index import FolderIndex
-from gaugemill.sources.feeds import read_shard_stream
-from gaugemill.sources.tables import read_table, recorded_stream
+from gaugemill.sources.tables import read_table, recorded_stream, streamed_recording
 from gaugemill.streaming import windowed
 from gaugemill.streaming.intake import EventClock, read_late_records, start_intake
+from gaugemill.streaming.live_tables import FieldSummaries, FirstSamples, LiveTable
 from gaugemill.streaming.replay import replay, replay_to_dataset
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.shards import ShardLedger
@@ -51,10 +51,8 @@ def wall_clock_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stream by the time it is read, waiting for the last window to close."""
     folder = new_work_folder(spark, "wall-clock-summaries")
     index, options = FolderIndex(f"{folder}/index"), SummaryOptions(clock="wall")
-    recorded_stream(spark, data_dir).write.parquet(f"{folder}/stream")
-
     run = StreamRun(spark, f"{folder}/checkpoint", trigger_seconds=0.25)
-    records = read_shard_stream(spark, f"{folder}/stream")
+    records = streamed_recording(spark, data_dir)
     start_summaries(run, records, index, f"{folder}/quarantine", options)
     stop_when_idle(run, options)
     return index.summaries(spark)
@@ -81,16 +79,12 @@ def stream_final_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_first_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sample of each published five-second window."""
-    stream = read_table(spark, data_dir, "stream_records")
-    path = replay_to_dataset(stream, windowed.start_first_samples, min_instalments=1)
-    return read_batches(spark, path)
+    return _stream_into(spark, data_dir, FirstSamples)
 
 
 def window_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second summaries of every numeric field that samples carry."""
-    stream = read_table(spark, data_dir, "stream_records")
-    path = replay_to_dataset(stream, windowed.start_field_summaries, min_instalments=1)
-    return read_batches(spark, path)
+    return _stream_into(spark, data_dir, FieldSummaries)
 
 
 def summary_bulk_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +119,11 @@ def _replay_into_index(recording: DataFrame, order: str, options: SummaryOptions
     )
     report_figures(spark, folder, "records", ShardLedger(spark, last_run.checkpoint).totals())
     return index.summaries(spark)
+
+
+def _stream_into(spark: SparkSession, data_dir: str, kind: type[LiveTable]) -> DataFrame:
+    folder = new_work_folder(spark, "live-table")
+    table, run = kind(spark, f"{folder}/table"), StreamRun(spark, f"{folder}/checkpoint")
+    table.start(run, streamed_recording(spark, data_dir))
+    run.wait()
+    return table.read()

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import DAY, HOUR, floor_to, utc_date, whole_steps
 from gaugemill.operators.columns import join_null_safe
-from gaugemill.operators.ordered import SLICE_COLUMNS, runs, sliced, with_next, with_previous
+from gaugemill.operators.ordered import runs, with_next, with_previous
 from gaugemill.schemas import LOAD_METRICS, SERIES
 
-# After this many half-lives a weight is below the smallest double.
-_HALF_LIVES_TO_ZERO = 1100
-
 
 def chart_points(points: DataFrame, bucket_seconds: int = 6 * HOUR) -> DataFrame:
     """Thin each series to the first, last, lowest and highest point of every bucket.
@@ -29,10 +26,8 @@ def chart_points(points: DataFrame, bucket_seconds: int = 6 * HOUR) -> DataFrame
             for mark, rank in ranking.items()
         )
     )
-    return (
-        buckets.select(*SERIES, F.inline(F.array_distinct(F.array(*ranking))), *ranking)
-        .withColumns({mark: F.col(mark)["timestamp"] == time for mark in ranking})
-    )
+    chosen = buckets.select(*SERIES, F.inline(F.array_distinct(F.array(*ranking))), *ranking)
+    return chosen.withColumns({mark: F.col(mark)["timestamp"] == time for mark in ranking})
 
 
 def series_catalog(points: DataFrame, report_day: int) -> DataFrame:
@@ -106,118 +101,6 @@ def fill_grid(points: DataFrame, step: int = HOUR, max_gap: int = 6 * HOUR) -> D
     )
 
 
-def rolling_stats(points: DataFrame, span: int = 3 * HOUR) -> DataFrame:
-    """Each point with its rate of change and the count, mean and peak of its trailing ``span``.
-
-    A sliding frame is recomputed for every row, which is quadratic on dense series. With time
-    cut into blocks of one span, a trailing span is the start of the point's own block plus the
-    end of the block before, and both are running totals. To supply the second, each point has an
-    echo one span later.
-    """
-    time, value, echo = F.col("timestamp"), F.col("value"), F.col("echo")
-    rate = (value - F.col("previous.value")) / (time - F.col("previous.timestamp"))
-    doubled = (
-        with_previous(points, SERIES, ["value"])
-        .select(*SERIES, time, value, rate.alias("rate"))
-        .withColumn("echo", F.explode(F.lit([False, True])))
-        .withColumn("timestamp", F.when(echo, time + span).otherwise(time))
-    )
-    block = Window.partitionBy(*SLICE_COLUMNS, *SERIES).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    later_echoes, so_far = block.orderBy(time.desc(), echo), block.orderBy(time)
-    echoed = F.when(echo, value)
-    n = F.col("n_before") + F.count("*").over(so_far)
-    total = F.coalesce("total_before", F.lit(0.0)) + F.sum(value).over(so_far)
-    return (
-        sliced(doubled, SERIES, floor_to(time, span))
-        .withColumns(
-            {
-                "n_before": F.count(echoed).over(later_echoes),
-                "total_before": F.sum(echoed).over(later_echoes),
-                "max_before": F.max(echoed).over(later_echoes),
-            }
-        )
-        .where(~echo)
-        .select(
-            *SERIES,
-            time,
-            value,
-            n.alias("n"),
-            (total / n).alias("rolling_avg"),
-            F.greatest("max_before", F.max(value).over(so_far)).alias("rolling_max"),
-            "rate",
-        )
-    )
-
-
-def smooth(points: DataFrame, half_life: int = HOUR) -> DataFrame:
-    """Each point with an exponential moving average whose memory fades with elapsed time.
-
-    Every day is first smoothed as if its series began there. That misses only the difference
-    between the true level before the day and the day's first value, which fades like any other
-    memory and is added afterwards.
-    """
-    time, value = F.col("timestamp"), F.col("value")
-
-    def fading(seconds: Column) -> Column:
-        return F.pow(0.5, seconds / half_life)
-
-    # Slices of at most 24 half-lives keep the scale factors of the running sum moderate.
-    length = min(DAY, 24 * half_life)
-    in_order = Window.partitionBy(*SLICE_COLUMNS, "series").orderBy(time)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kept = F.coalesce(fading(time - F.lag(time).over(in_order)), F.lit(0.0))
-    scale = F.col("scale")
-    keyed = points.select(F.struct(*SERIES).alias("series"), time, value)
-    local = (
-        sliced(keyed, ["series"], floor_to(time, length))
-        .withColumns({"new": (1 - kept) * value, "scale": fading(length - F.pmod(time, length))})
-        .withColumns(
-            {
-                "level": F.sum(F.col("new") * scale).over(so_far) / scale,
-                "low": F.min(value).over(so_far),
-                "high": F.max(value).over(so_far),
-            }
-        )
-    )
-
-    def true_end(before: Column, part: Column) -> Column:
-        missed = fading(part["time"] - before["time"]) * (before["level"] - part["opening"])
-        return part.withField("level", part["level"] + F.coalesce(missed, F.lit(0.0)))
-
-    slices = Window.partitionBy("series").orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    remembered = slices.rangeBetween(-_HALF_LIVES_TO_ZERO * half_life - length, -1)
-    nothing = F.lit(None).cast("struct<time: long, level: double, opening: double>")
-    history = F.collect_list(F.struct("time", "level", "opening")).over(remembered)
-    carried = (
-        local.groupBy("series", "_slice")
-        .agg(
-            F.max(time).alias("time"),
-            F.max_by("level", time).alias("level"),
-            F.min_by(value, time).alias("opening"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        .select(
-            "series",
-            "_slice",
-            "opening",
-            F.aggregate(history, nothing, true_end).alias("before"),
-            F.min("low").over(earlier).alias("low_before"),
-            F.max("high").over(earlier).alias("high_before"),
-        )
-    )
-
-    point = F.struct(time.alias("time"), "level", "opening")
-    level = true_end(F.col("before"), point)["level"]
-    low, high = F.least("low", "low_before"), F.greatest("high", "high_before")
-    return local.join(carried, ["series", "_slice"]).select(
-        "series.*", time, value, F.greatest(low, F.least(high, level)).alias("smoothed")
-    )
-
-
 def flatlines(points: DataFrame, min_points: int = 6) -> DataFrame:
     """Stuck counters: runs of at least ``min_points`` exactly equal values."""
     return runs(points, SERIES, "value", min_points).select(

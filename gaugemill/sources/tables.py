@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugemill.operators.partitions import spread_over_cores
+from gaugemill.operators.partitions import scanned_bytes, spread_over_cores
 from gaugemill.operators.samples import flatten
 from gaugemill.schemas import FEED_LINE, INDEX_DOCUMENT, STREAM_RECORD
+from gaugemill.sources.feeds import read_shard_stream
 
 # These have a fixed shape. The others, the archive among them, are read as their files declare.
 _SCHEMAS = {
@@ -30,6 +31,16 @@ def recorded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "stream_records"))
 
 
+def streamed_recording(
+    spark: SparkSession, data_dir: str, max_batch_bytes: int = 64 * 1024**3
+) -> DataFrame:
+    """That recording as a stream, read where it lies, for a job that takes any order."""
+    size = scanned_bytes(read_table(spark, data_dir, "stream_records"))
+    # Only as a pattern may a stream's path name a single file as well as a folder.
+    pattern = f"{data_dir}/{{stream_records}}.parquet"
+    return spread_over_cores(read_shard_stream(spark, pattern, max_batch_bytes), size)
+
+
 def index_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the search indexes, for a job that parses or sends their bodies."""
     return spread_over_cores(read_table(spark, data_dir, "index_documents"))

@@ -1,9 +1,6 @@
-"""Tables that the stream keeps current. No record is too late for them.
-
-Each batch is reduced to one row per key before it is merged, so a busy key costs no more than a
-quiet one.
-"""
+"""Tables that the stream keeps current. Records may come in any order, and none is too late."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gaugemill.functions import epochs
 from gaugemill.functions.figures import is_finite, merged_tally, tally, tally_mean
+from gaugemill.operators import windows
 from gaugemill.operators.hourly import hourly_tallies
-from gaugemill.operators.ingest import checked_samples, flat_samples, has_usable_time
+from gaugemill.operators.ingest import checked_samples, flat_samples, has_usable_time, typed_samples
 from gaugemill.operators.inventory import with_inventory_entry
 from gaugemill.operators.samples import measured, names_a_series
 from gaugemill.schemas import HOUR_FOLDERS, SERIES, VALUE
@@ -20,6 +18,9 @@ from gaugemill.session import cached
 from gaugemill.sinks.upsert import UpsertTable
 from gaugemill.streaming.run import StreamRun
 
+# Rows of short windows are filed in folders of this many seconds; a batch rewrites whole folders.
+_PERIOD = 10 * epochs.MINUTE
+
 
 class IngestCounters:
     """Running counts of records and bytes per metric name. Invalid payloads share one row."""
@@ -46,89 +47,145 @@ class IngestCounters:
         return self._table.read()
 
 
-class LiveHourlyFigures:
-    """The hourly rollup, kept straight from the stream. Late samples correct their hour."""
+class LiveTable(ABC):
+    """A table of mergeable rows, into which each batch is merged exactly once.
+
+    A batch is reduced to one row per key first, so a busy key costs no more than a quiet one.
+    """
+
+    _QUERY: str
+    _FOLDERS: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, HOUR_FOLDERS)
+        self._table = UpsertTable(spark, path, self._FOLDERS)
 
     def start(self, run: StreamRun, records: DataFrame) -> None:
-        """Add each batch of ``records`` to the hours it touches."""
-        run.for_each_batch("hourly-figures", flat_samples(records), self._add)
+        """Start merging ``records`` into the table."""
+        run.for_each_batch(self._QUERY, self._samples(records), self._merge)
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        """Counts and the figures of the finite values, per metric and hour."""
-        return self._table.read().select(
-            "name",
-            epochs.hour_label(F.col("hour_start")).alias("hour_label"),
-            "n",
-            "n_values",
-            "min",
-            "max",
-            tally_mean().alias("avg"),
-        )
+        """The table's current content."""
 
-    def _add(self, samples: DataFrame, batch: str) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("name", "hour_start", *HOUR_FOLDERS).agg(*merged_tally())
+    @abstractmethod
+    def _samples(self, records: DataFrame) -> DataFrame:
+        """The parsed records that the table uses."""
 
-        additions = hourly_tallies(samples).withColumns(epochs.calendar_parts(F.col("hour_start")))
-        with cached(additions):
-            self._table.merge(additions, batch, combine)
+    @abstractmethod
+    def _reduce(self, samples: DataFrame) -> DataFrame:
+        """One batch of samples as rows of the table."""
 
+    @abstractmethod
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """Rows of the table, reduced to one per key."""
 
-class LatestValues:
-    """The current value of every series. A late or resent sample cannot set it back."""
+    def _merge(self, samples: DataFrame, batch: str) -> None:
+        with cached(self._reduce(samples)) as changes:
+            self._table.merge(changes, batch, self._combine)
 
-    _READING = ("timestamp", "seq", VALUE, "esxhostname")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path)
+class FirstSamples(LiveTable):
+    """The first sample of every published five-second window."""
 
-    def start(self, run: StreamRun, records: DataFrame) -> None:
-        """Upsert the series that each batch of ``records`` advances."""
-        samples = flat_samples(records, ["source", "cpu", "esxhostname"]).where(
-            names_a_series() & is_finite(F.col(VALUE)) & has_usable_time()
+    _QUERY = "first-samples"
+    _FOLDERS = ("period",)
+
+    def read(self) -> DataFrame:
+        """Each window's size, and the seq and value of the sample that arrived first."""
+        return windows.first_samples(self._table.read())
+
+    def _samples(self, records: DataFrame) -> DataFrame:
+        return flat_samples(records).select("name", "arrival_ts", "seq", VALUE)
+
+    def _reduce(self, samples: DataFrame) -> DataFrame:
+        return windows.with_period(windows.window_openers(samples), _PERIOD)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("period", "name", "timestamp").agg(
+            F.sum("n").alias("n"), F.min("first").alias("first")
         )
 
-        def upsert(rows: DataFrame, batch: str) -> None:
-            self._table.merge(rows, batch, self._latest)
 
-        run.for_each_batch("latest-values", samples.select(*SERIES, *self._READING), upsert)
+class FieldSummaries(LiveTable):
+    """Five-second summaries of every numeric field that samples carry, whatever it is called."""
+
+    _QUERY = "field-summaries"
+    _FOLDERS = ("period",)
+
+    def read(self) -> DataFrame:
+        """Figures per metric, field and published window."""
+        return windows.field_summaries(self._table.read())
+
+    def _samples(self, records: DataFrame) -> DataFrame:
+        return typed_samples(records).select("name", "arrival_ts", "fields")
+
+    def _reduce(self, samples: DataFrame) -> DataFrame:
+        return windows.with_period(windows.field_tallies(samples), _PERIOD)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("period", "name", "field", "timestamp").agg(*merged_tally())
+
+
+class LiveHourlyFigures(LiveTable):
+    """The hourly rollup, kept straight from the stream. Late samples correct their hour."""
+
+    _QUERY = "hourly-figures"
+    _FOLDERS = HOUR_FOLDERS
+
+    def read(self) -> DataFrame:
+        """Counts and the figures of the finite values, per metric and hour."""
+        label = epochs.hour_label(F.col("hour_start")).alias("hour_label")
+        mean = tally_mean().alias("avg")
+        return self._table.read().select("name", label, "n", "n_values", "min", "max", mean)
+
+    def _samples(self, records: DataFrame) -> DataFrame:
+        return flat_samples(records).select("name", "timestamp", VALUE)
+
+    def _reduce(self, samples: DataFrame) -> DataFrame:
+        return hourly_tallies(samples).withColumns(epochs.calendar_parts(F.col("hour_start")))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("name", "hour_start", *HOUR_FOLDERS).agg(*merged_tally())
+
+
+class LatestValues(LiveTable):
+    """The current value of every series. A late or resent sample cannot set it back."""
+
+    _QUERY = "latest-values"
+    _READING = ("timestamp", "seq", VALUE, "esxhostname")
 
     def read(self) -> DataFrame:
         """Per series, its record with the highest timestamp and then the highest seq."""
         return self._table.read().select(*SERIES, "seq", "timestamp", VALUE, "esxhostname")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _samples(self, records: DataFrame) -> DataFrame:
+        usable = names_a_series() & is_finite(F.col(VALUE)) & has_usable_time()
+        samples = flat_samples(records, ["source", "cpu", "esxhostname"]).where(usable)
+        return samples.select(*SERIES, *self._READING)
+
+    def _reduce(self, samples: DataFrame) -> DataFrame:
+        return self._combine(samples)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
         latest = rows.groupBy(*SERIES).agg(F.max(F.struct(*self._READING)).alias("latest"))
         return latest.select(*SERIES, "latest.*")
 
 
-class MergedSamples:
-    """One row per series and timestamp, loaded from the archive and corrected by the stream."""
+class MergedSamples(LiveTable):
+    """One row per series and timestamp, loaded from the archive and corrected by the stream.
 
-    _KEY = (*SERIES, "timestamp")
-    _LOAD = "archive"
+    Among the stream's records the highest seq wins. A batch rewrites only the days it touches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, ["epoch_day"])
+    _QUERY = "merged-samples"
+    _FOLDERS = ("epoch_day",)
+    _KEY = (*SERIES, "timestamp")
 
     def load(self, samples: DataFrame) -> None:
         """Fill a new table with each key's highest archived value. A filled table is left alone."""
         if self._table.is_new():
-            archived = samples.withColumn("seq", F.lit(None).cast("long"))
-            self._table.merge(self._changes(archived), self._LOAD, self._surviving)
-
-    def start(self, run: StreamRun, records: DataFrame) -> None:
-        """Upsert ``records``, rewriting only the days a batch touches. The highest seq wins."""
-
-        def upsert(rows: DataFrame, batch: str) -> None:
-            with cached(rows):
-                self._table.merge(rows, batch, self._surviving)
-
-        samples = flat_samples(records, ["source", "cpu"])
-        run.for_each_batch("merged-samples", self._changes(samples), upsert)
+            archived = self._as_rows(samples.withColumn("seq", F.lit(None).cast("long")))
+            self._table.merge(archived, "archive", self._combine)
 
     def read(self) -> DataFrame:
         """The samples, each with its ``action``: kept, inserted or matched."""
@@ -140,7 +197,20 @@ class MergedSamples:
         value = F.coalesce("streamed", "archived")
         return self._table.read().select(*self._KEY, value.alias(VALUE), action.alias("action"))
 
-    def _changes(self, samples: DataFrame) -> DataFrame:
+    def _samples(self, records: DataFrame) -> DataFrame:
+        return self._as_rows(flat_samples(records, ["source", "cpu"]))
+
+    def _reduce(self, samples: DataFrame) -> DataFrame:
+        return self._combine(samples)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._KEY, "epoch_day").agg(
+            F.max("archived").alias("archived"),
+            F.max_by("streamed", "seq").alias("streamed"),
+            F.max("seq").alias("seq"),
+        )
+
+    def _as_rows(self, samples: DataFrame) -> DataFrame:
         from_stream = F.col("seq").isNotNull()
         return (
             measured(samples)
@@ -154,46 +224,35 @@ class MergedSamples:
             )
         )
 
-    def _surviving(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._KEY, "epoch_day").agg(
-            F.max("archived").alias("archived"),
-            F.max_by("streamed", "seq").alias("streamed"),
-            F.max("seq").alias("seq"),
-        )
 
+class TeamUsage(LiveTable):
+    """Use per owning team, metric and minute, by the inventory as it was when a sample arrived.
 
-class TeamUsage:
-    """Use per owning team, metric and minute, by the inventory as it was when a sample arrived."""
+    ``read_inventory`` is called for each batch, so new scans count without a restart.
+    """
 
+    _QUERY = "team-usage"
+    _FOLDERS = ("hour_start",)
     _KEY = ("known", "team", "name", "minute_start")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, ["hour_start"])
-
-    def start(
-        self, run: StreamRun, records: DataFrame, read_inventory: Callable[[], DataFrame]
+    def __init__(
+        self, spark: SparkSession, path: str, read_inventory: Callable[[], DataFrame]
     ) -> None:
-        """Add each batch of ``records`` to its minutes, reading the inventory anew for each."""
-
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self._KEY, "hour_start").agg(*merged_tally())
-
-        def add(rows: DataFrame, batch: str) -> None:
-            with cached(rows), cached(self._tallies(rows, read_inventory())) as additions:
-                self._table.merge(additions, batch, combine)
-
-        samples = flat_samples(records, ["esxhostname"]).where(is_finite(F.col(VALUE)))
-        narrow = samples.select("esxhostname", "name", "arrival_ts", VALUE)
-        run.for_each_batch("team-usage", narrow, add)
+        super().__init__(spark, path)
+        self._read_inventory = read_inventory
 
     def read(self) -> DataFrame:
         """The figures. ``known`` is false for samples of hosts that had not been scanned yet."""
         return self._table.read().select(*self._KEY, "n", tally_mean().alias("avg"), "max")
 
-    def _tallies(self, samples: DataFrame, inventory: DataFrame) -> DataFrame:
+    def _samples(self, records: DataFrame) -> DataFrame:
+        samples = flat_samples(records, ["esxhostname"]).where(is_finite(F.col(VALUE)))
+        return samples.select("esxhostname", "name", "arrival_ts", VALUE)
+
+    def _reduce(self, samples: DataFrame) -> DataFrame:
         arrival = F.col("arrival_ts")
         return (
-            with_inventory_entry(samples, "esxhostname", arrival, inventory, ["team"])
+            with_inventory_entry(samples, "esxhostname", arrival, self._read_inventory(), ["team"])
             .groupBy(
                 F.col("entry").isNotNull().alias("known"),
                 F.col("entry.team").alias("team"),
@@ -203,3 +262,11 @@ class TeamUsage:
             .agg(*tally(F.col(VALUE)))
             .withColumn("hour_start", epochs.floor_to(F.col("minute_start"), epochs.HOUR))
         )
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._KEY, "hour_start").agg(*merged_tally())
+
+    def _merge(self, samples: DataFrame, batch: str) -> None:
+        # The inventory lookup reads the samples twice, and they should be parsed once.
+        with cached(samples):
+            super()._merge(samples, batch)

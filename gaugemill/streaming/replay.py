@@ -22,18 +22,17 @@ def replay(
     start_job: Callable[..., None],
     folder: str,
     order: str = "arrival_ts",
-    min_instalments: int = 2,
     bytes_per_instalment: int = 64 * 1024**3,
 ) -> StreamRun:
     """Feed recordings to a job in instalments, stopping it after each and resuming it.
 
     ``start_job`` gets a run and one stream per recording, which must be scans of files. Each
-    instalment is a stretch of the ``order`` column and makes one micro-batch. A larger recording
-    gets more of them, which bounds the job's state and the work to redo after a failure. The last
-    one ends the stream and so closes all windows. Returns the last run.
+    instalment is a stretch of the ``order`` column and makes one micro-batch. There are at least
+    two, and more for a large recording, which bounds the job's state and the work to redo after a
+    failure. The last one ends the stream and so closes all windows. Returns the last run.
     """
     spark = recordings[0].sparkSession
-    count = max(min_instalments, sum(map(scanned_bytes, recordings)) // bytes_per_instalment + 1)
+    count = max(2, sum(map(scanned_bytes, recordings)) // bytes_per_instalment + 1)
     feeds = [_instalments(recording, order, count) for recording in recordings]
     for number, deliveries in enumerate(zip(*feeds, strict=True)):
         streams = []
@@ -52,26 +51,17 @@ def replay(
 
 
 def replay_to_dataset(
-    recording: DataFrame,
-    start_job: Callable[[StreamRun, DataFrame, str], None],
-    min_instalments: int = 2,
+    recording: DataFrame, start_job: Callable[[StreamRun, DataFrame, str], None]
 ) -> str:
     """Replay one recording through a job with one output, and return that output's new path."""
     folder = new_work_folder(recording.sparkSession, "replay")
     path = f"{folder}/output"
-    replay(
-        [recording],
-        lambda run, records: start_job(run, records, path),
-        folder,
-        min_instalments=min_instalments,
-    )
+    replay([recording], lambda run, records: start_job(run, records, path), folder)
     return path
 
 
 def _instalments(recording: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Cut at quantiles of an integer or timestamp column, by filters that reach the scan."""
-    if count == 1:
-        return [recording]
     positions = recording.select(F.col(order).cast("long"))
     shares = [number / count for number in range(1, count)]
     cuts = positions.approxQuantile(order, shares, 0.1 / count) or [0] * len(shares)

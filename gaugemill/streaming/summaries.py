@@ -18,11 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugemill.functions.epochs import epoch_seconds, floor_to
+from gaugemill.functions.epochs import epoch_seconds
 from gaugemill.functions.figures import merged_tally
 from gaugemill.operators.documents import summary_documents
 from gaugemill.operators.ingest import flat_samples
-from gaugemill.operators.windows import MIN_SAMPLES, WINDOW_SECONDS, summaries_of, window_tallies
+from gaugemill.operators.windows import (
+    MIN_SAMPLES,
+    WINDOW_SECONDS,
+    summaries_of,
+    window_tallies,
+    with_period,
+)
 from gaugemill.schemas import INDEX_NAME, VALUE
 from gaugemill.session import cached
 from gaugemill.sinks.search_index import SearchIndex
@@ -81,6 +87,8 @@ def start_summaries(
 
     Records that are not summarised are kept under ``quarantine``.
     """
+    if options.clock == "wall" and run.trigger_seconds is None:
+        raise ValueError("The wall clock needs a run with a trigger interval")
     run.pin(
         clock=options.clock,
         window_seconds=options.window_seconds,
@@ -90,17 +98,34 @@ def start_summaries(
         wanted = ShardLedger(run.spark, run.checkpoint).after_start(records)
         _start_on_wall_clock(run, wanted, index, options)
         start_quarantine(run, wanted, quarantine, strict=options.strict)
-        return
+    else:
+        _start_on_stored_clock(run, records, index, quarantine, options)
+
+
+def stop_when_idle(run: StreamRun, options: SummaryOptions, poll_seconds: float = 0.1) -> None:
+    """Stop a run on the wall clock once input has paused and its last window is published."""
+    summaries, quarantine = run.queries
+    try:
+        while summaries.isActive and not _has_published_all(summaries, options.window_seconds):
+            time.sleep(poll_seconds)
+        quarantine.processAllAvailable()
+        run.check()
+    finally:
+        run.stop()
+
 
+def _start_on_stored_clock(
+    run: StreamRun, records: DataFrame, index: SearchIndex, quarantine: str, options: SummaryOptions
+) -> None:
+    """Add each batch to the stored tallies, and publish the windows that it changed."""
     on_event_time = options.clock == "event"
     clock = F.timestamp_seconds("timestamp") if on_event_time else F.col("arrival_ts")
-    period_ms = options.windows_per_folder * options.window_seconds * 1000
+    period = options.windows_per_folder * options.window_seconds
     table = UpsertTable(run.spark, f"{run.checkpoint}/tallies", ["period"])
 
     def summarise(samples: DataFrame, batch: str) -> None:
-        additions = window_tallies(samples, clock, options.window_seconds).withColumns(
-            {"period": floor_to(F.col("timestamp") - 1, period_ms), "changed_by": F.lit(batch)}
-        )
+        own_tallies = window_tallies(samples, clock, options.window_seconds)
+        additions = with_period(own_tallies, period).withColumn("changed_by", F.lit(batch))
         changed_now = F.col("changed_by") == batch
 
         def combine(rows: DataFrame) -> DataFrame:
@@ -124,18 +149,6 @@ def start_summaries(
     )
 
 
-def stop_when_idle(run: StreamRun, options: SummaryOptions, poll_seconds: float = 0.1) -> None:
-    """Stop a run on the wall clock once input has paused and its last window is published."""
-    summaries, quarantine = run.queries
-    try:
-        while summaries.isActive and not _has_published_all(summaries, options.window_seconds):
-            time.sleep(poll_seconds)
-        quarantine.processAllAvailable()
-        run.check()
-    finally:
-        run.stop()
-
-
 def _start_on_wall_clock(
     run: StreamRun, records: DataFrame, index: SearchIndex, options: SummaryOptions
 ) -> None:
@@ -145,8 +158,6 @@ def _start_on_wall_clock(
     while the feed is silent. Spark logs each batch's time, so a batch that is run again falls
     into the same window.
     """
-    if run.trigger_seconds is None:
-        raise ValueError("The wall clock needs a run with a trigger interval")
     samples = flat_samples(records).select("name", VALUE, F.lit(False).alias("heartbeat"))
     ticks = run.spark.readStream.format("rate").option("numPartitions", 1).load()
     stamped = (

@@ -35,29 +35,6 @@ def start_final_summaries(
     run.append("final-summaries", summaries, path)
 
 
-def start_first_samples(
-    run: StreamRun, records: DataFrame, path: str, window_seconds: int = WINDOW_SECONDS
-) -> None:
-    """Write the first sample of every published window."""
-    samples = flat_samples(records).select("name", "arrival_ts", "seq", VALUE)
-    firsts = windows.first_samples(run.watermarked(samples, "arrival_ts"), window_seconds)
-    run.append("first-samples", firsts, path)
-
-
-def start_field_summaries(
-    run: StreamRun, records: DataFrame, path: str, window_seconds: int = WINDOW_SECONDS
-) -> None:
-    """Summarise every numeric field that samples carry, whatever it is called."""
-    samples = typed_samples(records).select("name", "arrival_ts", "fields")
-    tallies = windows.field_tallies(run.watermarked(samples, "arrival_ts"), window_seconds)
-
-    def write(closed: DataFrame, batch: str) -> None:
-        with cached(closed):
-            write_batch(windows.field_summaries(closed), path, batch)
-
-    run.for_each_batch("field-summaries", tallies, write)
-
-
 def start_sliding_figures(
     run: StreamRun,
     records: DataFrame,

@@ -78,6 +78,16 @@ def test_counters_are_published_after_each_batch_and_never_doubled(spark, feed,
     assert_rows(counters.read(), expected)
 
 
+def test_window_tables_take_records_in_any_order(spark, folder, feed):
+    firsts = live_tables.FirstSamples(spark, f"{folder}/firsts")
+    fields = live_tables.FieldSummaries(spark, f"{folder}/fields")
+    feed.deliver(reading(1, 3, 7), reading(2, 900_000, 1)).deliver(reading(3, 2, None))
+    for table in (firsts, fields):
+        feed.run(table.start, batch_per_segment=True)
+    assert_rows(firsts.read(), [("host_cpu", millis(5), 2, 3, None)])
+    assert_rows(fields.read(), [("host_cpu", "usage_average", millis(5), 1, 7.0, 7.0, 7.0)])
+
+
 def test_a_late_sample_corrects_its_hour_and_keeps_the_hour_s_other_names(spark, feed, output):
     figures = live_tables.LiveHourlyFigures(spark, output)
     feed.deliver(reading(1, 0, 1, "a"), reading(2, 0, "NaN", "b")).run(figures.start)
@@ -116,9 +126,9 @@ def test_use_goes_to_the_team_that_owned_the_host_on_arrival(spark, feed, output
         [(entry, "h1", instant(at), team) for entry, at, team in scans],
         "entry_id long, esxhostname string, seen_ts timestamp, team string",
     )
-    usage = live_tables.TeamUsage(spark, output)
+    usage = live_tables.TeamUsage(spark, output, lambda: inventory)
     feed.deliver(*(reading(at, at, at) for at in (9, 10, 19, 20)))
-    feed.run(usage.start, lambda: inventory)
+    feed.run(usage.start)
     assert_rows(
         usage.read().select("known", "team", "n", "avg"),
         [(False, None, 1, 9.0), (True, "red", 2, 14.5), (True, None, 1, 20.0)],

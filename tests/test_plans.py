@@ -1,12 +1,16 @@
 """Every plan that SQL can state returns what that SQL does."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugemill.operators.documents import with_summary
+from gaugemill.operators.ingest import flat_samples
+from gaugemill.operators.windows import window_summaries
 from gaugemill.plans.catalog import all_plans
 from gaugemill.plans.expected import expected_sql
 from gaugemill.schemas import WINDOW_SUMMARY
-from tests.comparing import assert_matches_sql
+from gaugemill.sources.tables import recorded_stream
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 PLANS = all_plans()
 QUERIES = expected_sql()
@@ -24,3 +28,12 @@ def test_the_previewed_documents_are_those_of_the_main_job(spark, data_dir):
     summaries = with_summary(preview).select(*WINDOW_SUMMARY.names)
     assert_matches_sql(summaries, QUERIES["shard_stream_to_index"], data_dir)
     assert preview.select("action").distinct().count() == preview.count()
+
+
+@pytest.mark.plans
+def test_a_recording_that_is_read_at_once_fills_one_wall_clock_window(spark, data_dir):
+    published = PLANS["wall_clock_stream_to_index"](spark, data_dir)
+    [window_end] = {row.timestamp for row in published.collect()}
+    samples = flat_samples(recorded_stream(spark, data_dir))
+    expected = window_summaries(samples, F.timestamp_millis(F.lit(window_end - 1)))
+    assert_rows(published, rows_of(expected))

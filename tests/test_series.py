@@ -8,7 +8,7 @@ from statistics import fmean, median_low
 
 import pytest
 
-from gaugemill.reports import series
+from gaugemill.reports import moving, series
 from tests.building import POINT, START, frame
 from tests.comparing import assert_rows, rows_of
 
@@ -42,7 +42,7 @@ def test_rolling_stats(points, histories):
             span = [each for at, each in own if time - 10_800 < at <= time]
             rate = before and (value - before[1]) / (time - before[0])
             expected.append((*key, time, value, len(span), fmean(span), max(span), rate))
-    assert_rows(series.rolling_stats(points), expected)
+    assert_rows(moving.rolling_stats(points), expected)
 
 
 @pytest.mark.parametrize("half_life", [60, 3600, 30 * 86_400])
@@ -54,11 +54,11 @@ def test_smoothing(points, histories, half_life):
             kept = 0.5 ** ((time - last_time) / half_life)
             last_time, level = time, kept * level + (1 - kept) * value
             expected.append((*key, time, value, level))
-    assert_rows(series.smooth(points, half_life), expected)
+    assert_rows(moving.smooth(points, half_life), expected)
 
 
 def test_a_constant_series_is_smoothed_to_exactly_its_value(points):
-    smoothed = series.smooth(points.where("value = 0.1"))
+    smoothed = moving.smooth(points.where("value = 0.1"))
     assert rows_of(smoothed.select("smoothed").distinct()) == [(0.1,)]
 
 

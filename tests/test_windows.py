@@ -42,7 +42,7 @@ def test_missing_values_count_as_samples_and_nan_spoils_all_figures(spark):
 
 def test_the_first_sample_is_the_first_to_arrive_even_without_a_value(spark):
     rows = [record(1, 2, payload(5)), record(9, 1, payload(6)), record(8, 1, payload(None))]
-    firsts = windows.first_samples(flat_samples(records(spark, rows)))
+    firsts = windows.first_samples(windows.window_openers(flat_samples(records(spark, rows))))
     assert_rows(firsts, [("host_cpu", millis(5), 3, 8, None)])
 
 
