@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugemill import files
+from gaugemill.operators.columns import with_column_once
 from gaugemill.session import task_count
 
 MAX_ROWS_PER_FILE = 2_000_000
@@ -95,14 +96,26 @@ def compacted_by_folder(
 ) -> DataFrame:
     """Arrange rows to give exactly one file per folder, except where that would pass the limit.
 
-    Folders above the limit are shared among tasks. Finding them takes a count of the folder
-    columns, and there is at most one of them per ``max_rows_per_file`` rows.
+    Folders above the limit are shared among tasks. If the scan already delivers such a folder in
+    pieces of half a file or more, as for most of a large archive, it is written without a shuffle.
+    Finding them takes a count of the folder columns and gives at most one per full file.
     """
     folder = F.xxhash64(*folders)
-    sizes = rows.groupBy(folder.alias("folder")).count()
-    large = [row.folder for row in sizes.where(F.col("count") > max_rows_per_file).collect()]
-    if not large:
-        return one_task_per_folder(rows, folders)
-    return one_task_per_folder(rows.where(~folder.isin(large)), folders).unionByName(
-        balanced_by_folder(rows.where(folder.isin(large)), folders)
+    # Directly on in-memory rows, the optimizer would work out partition ids itself, all as 0.
+    in_tasks = with_column_once(rows, "folder", folder)
+    pieces = in_tasks.groupBy("folder", F.spark_partition_id()).count()
+    sizeable = F.avg("count") >= max_rows_per_file / 2
+    large = (
+        pieces.groupBy("folder")
+        .agg(F.sum("count").alias("size"), sizeable.alias("sizeable"))
+        .where(F.col("size") > max_rows_per_file)
+        .collect()
     )
+    small_folders = rows.where(~folder.isin([each.folder for each in large]))
+    arranged = one_task_per_folder(small_folders, folders)
+    if as_scanned := [each.folder for each in large if each.sizeable]:
+        arranged = arranged.unionByName(rows.where(folder.isin(as_scanned)))
+    if scattered := [each.folder for each in large if not each.sizeable]:
+        gathered = balanced_by_folder(rows.where(folder.isin(scattered)), folders)
+        arranged = arranged.unionByName(gathered)
+    return arranged

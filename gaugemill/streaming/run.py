@@ -18,6 +18,7 @@ from gaugemill.session import session_settings, task_count
 _log = logging.getLogger(__name__)
 
 _END_OF_TIME = epoch_seconds("9999-01-01")
+_GRACE_SECONDS = 10
 
 # A query copies the session's settings as it starts, so two must not start at the same time.
 _starting = threading.Lock()
@@ -52,6 +53,7 @@ class StreamRun:
     allow_drops: bool = False
     settings: Mapping[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
+    _handling: list = field(default_factory=list, init=False, repr=False)
 
     def pin(self, **options: str | int) -> None:
         """Refuse to resume state that was built with other values of these options."""
@@ -111,10 +113,13 @@ class StreamRun:
         self, name: str, rows: DataFrame, handler: BatchHandler, mode: str = "append"
     ) -> None:
         """Start a query that hands each micro-batch to ``handler``, which must be idempotent."""
+        handling = threading.Lock()
+        self._handling.append(handling)
 
         def handle(batch: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handler(batch, f"{query_id}-{number}")
+            with handling:
+                handler(batch, f"{query_id}-{number}")
 
         self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle), {})
 
@@ -140,7 +145,13 @@ class StreamRun:
             )
 
     def stop(self) -> None:
-        """Stop all queries. A batch that is cut short is run again by the next run."""
+        """Stop all queries. A batch that is cut short is run again by the next run.
+
+        Handlers get a moment to return first, since Spark reports an interrupted one as a crash.
+        """
+        for handling in self._handling:
+            if handling.acquire(timeout=_GRACE_SECONDS):
+                handling.release()
         for query in self.queries:
             query.stop()
 

@@ -10,7 +10,7 @@ from gaugemill.session import session_settings
 from gaugemill.sinks import folders
 from gaugemill.sinks.upsert import UpsertTable
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 COUNTS = "day int, key string, n long"
 
@@ -87,11 +87,14 @@ def test_writing_a_batch_again_replaces_only_that_batch(spark, folder):
     assert not Path(folder, "batch=c").exists()
 
 
-def test_a_hot_folder_is_shared_among_tasks_and_others_get_one_file(spark, folder):
+@pytest.mark.parametrize(("limit", "file_counts"), [(4000, [20]), (5000, range(2, 20))])
+def test_a_hot_folder_is_shared_among_tasks_and_others_get_one_file(
+    spark, folder, limit, file_counts
+):
     day = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 20 + 1)
-    rows = spark.range(60_000, numPartitions=8).withColumn("day", day)
+    rows = spark.range(60_000, numPartitions=20).withColumn("day", day)
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
-        folders.write_folders(folders.compacted_by_folder(rows, ["day"], 5000), folder, ["day"])
-    assert len(data_files(f"{folder}/day=0")) > 1
+        folders.write_folders(folders.compacted_by_folder(rows, ["day"], limit), folder, ["day"])
+    assert len(data_files(f"{folder}/day=0")) in file_counts
     assert {len(data_files(f"{folder}/day={day}")) for day in range(1, 21)} == {1}
-    assert spark.read.parquet(folder).distinct().count() == 60_000
+    assert_rows(spark.read.parquet(folder), rows_of(rows))
