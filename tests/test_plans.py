@@ -1,5 +1,8 @@
 """Every plan that SQL can state returns what that SQL does."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,17 +14,36 @@ from gaugemill.plans.expected import expected_sql
 from gaugemill.schemas import WINDOW_SUMMARY
 from gaugemill.sources.tables import recorded_stream
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.roughening import write_rough_copy
 
 PLANS = all_plans()
 QUERIES = expected_sql()
 
 
+def test_the_documentation_lists_every_plan():
+    listing = (Path(__file__).parents[1] / "docs/plans.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == PLANS.keys()
+
+
 @pytest.mark.plans
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(PLANS[name](spark, data_dir), QUERIES[name], data_dir)
 
 
+@pytest.fixture(scope="module")
+def rough_dir(data_root, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("rough"))
+    write_rough_copy(f"{data_root}/sf0.001", folder)
+    return folder
+
+
+@pytest.mark.plans
+@pytest.mark.parametrize("name", QUERIES)
+def test_plan_matches_its_sql_on_damaged_and_skewed_tables(spark, rough_dir, name):
+    assert_matches_sql(PLANS[name](spark, rough_dir), QUERIES[name], rough_dir)
+
+
 @pytest.mark.plans
 def test_the_previewed_documents_are_those_of_the_main_job(spark, data_dir):
     preview = PLANS["summary_bulk_preview"](spark, data_dir)
