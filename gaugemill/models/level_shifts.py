@@ -13,7 +13,7 @@ from gaugemill.operators.ordered import with_running_total
 from gaugemill.operators.partitions import broadcast_if_small, split_off_large_groups
 from gaugemill.operators.samples import MAX_POINTS_PER_TASK, short_and_long_series
 from gaugemill.schemas import SERIES
-from gaugemill.session import cut_lineage
+from gaugemill.session import cut_lineage, store_pass
 
 # Cuts are scored by the share of variance they explain, in steps this fine, so that equally good
 # cuts tie despite rounding noise.
@@ -53,7 +53,7 @@ def level_segments(
         finished.append(cuts.where(cut_at.isNull()).select(*SERIES, *_FIGURES))
         side = F.when(F.col("timestamp") >= cut_at, cut_at).otherwise(F.col("segment"))
         shifts = broadcast_if_small(cuts.where(cut_at.isNotNull()))
-        halves = cut_lineage(
+        halves = store_pass(
             join_null_safe(too_long, shifts, _SEGMENT).select(
                 *SERIES, "timestamp", "value", side.alias("segment")
             )

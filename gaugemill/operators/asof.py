@@ -4,28 +4,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import floor_to
+from gaugemill.operators.ordered import with_running_total
 
 
 def join_as_of(
-    rows: DataFrame, key: str, time: Column, log: DataFrame, slice_length: int
+    rows: DataFrame,
+    key: str,
+    time: Column,
+    log: DataFrame,
+    slice_length: int,
+    max_changes_per_slice: int = 100,
 ) -> DataFrame:
     """Add ``entry`` from the latest row of ``log`` with the same key at or before ``time``.
 
     ``log`` has the columns ``key``, ``time`` and ``entry``; of several entries for one key and
-    instant the greatest counts. Times are integers in any one unit. Every row comes out exactly
-    once, with a null entry if there is none.
+    instant the greatest counts. Times are non-null integers in any one unit. Every row comes out
+    exactly once, with a null entry if there is none. ``rows`` is read more than once.
 
-    Time is cut into slices, and the log into validity periods within the slices that ``rows``
-    use. A row is thus compared only with its key's changes in its own slice, and a busy key is
-    spread over its slices. ``rows`` is read twice.
+    Usually a key changes only a few times per slice of time. Rows are then joined to validity
+    periods, and need no shuffle if those are few. A log with bursts of changes would make that
+    join quadratic, so it is sorted in among the rows instead.
     """
-    timed = rows.withColumns({"_time": time, "_slice": floor_to(time, slice_length)})
+    timed = rows.withColumns({"_time": time, "_row_slice": floor_to(time, slice_length)})
     changes = (
-        log.groupBy(F.col("key").alias("_key"), F.col("time").alias("_from"))
+        log.where(F.col("key").isNotNull())
+        .groupBy(F.col("key").alias("_key"), F.col("time").alias("_from"))
         .agg(F.max("entry").alias("entry"))
         .withColumn("_period_slice", floor_to(F.col("_from"), slice_length))
     )
-    used_slices = timed.select(F.col(key).alias("_key"), F.col("_slice").alias("_period_slice"))
+    per_slice = changes.groupBy("_key", "_period_slice").count()
+    is_calm = per_slice.where(F.col("count") > max_changes_per_slice).isEmpty()
+    look_up = _by_periods if is_calm else _by_sorting
+    return look_up(timed, key, changes).select(*rows.columns, "entry")
+
+
+def _by_sorting(timed: DataFrame, key: str, changes: DataFrame) -> DataFrame:
+    # Doubled times put an entry just ahead of the rows of its own instant.
+    entries = changes.select(
+        F.col("_key").alias(key),
+        (2 * F.col("_from")).alias("_order"),
+        F.struct("_from", "entry").alias("_change"),
+    )
+    both = timed.withColumn("_order", 2 * F.col("_time") + 1).unionByName(
+        entries, allowMissingColumns=True
+    )
+    return (
+        with_running_total(both, [key], "_order", {"_latest": (F.max, F.col("_change"))})
+        .where(F.col("_time").isNotNull())
+        .withColumn("entry", F.col("_latest.entry"))
+    )
+
+
+def _by_periods(timed: DataFrame, key: str, changes: DataFrame) -> DataFrame:
+    """Compare each row with what its slice inherited and with the changes within that slice."""
+    used_slices = timed.select(F.col(key).alias("_key"), F.col("_row_slice").alias("_period_slice"))
 
     earlier_slices = (
         Window.partitionBy("_key")
@@ -46,8 +78,8 @@ def join_as_of(
     # The null-safe comparison gives the periods a new shuffle, which lets Spark split a hot slice.
     in_force = [
         F.col(key) == F.col("_key"),
-        F.col("_slice").eqNullSafe(F.col("_period_slice")),
+        F.col("_row_slice").eqNullSafe(F.col("_period_slice")),
         F.col("_time") >= F.col("_from"),
         F.col("_until").isNull() | (F.col("_time") < F.col("_until")),
     ]
-    return timed.join(periods, in_force, "left").select(*rows.columns, "entry")
+    return timed.join(periods, in_force, "left")

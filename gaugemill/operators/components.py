@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.operators.columns import join_null_safe
-from gaugemill.session import cut_lineage
+from gaugemill.session import store_pass
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``, of any one orderable type.
     """
-    links = cut_lineage(
+    links = store_pass(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
     while not _are_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = store_pass(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

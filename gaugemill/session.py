@@ -59,6 +59,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_pass(rows: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, but as a written table, for loops that join a result to itself.
+
+    A checkpoint keeps the planner's size estimate. Each join multiplies estimates, so their digits
+    would double pass after pass until planning stalls. A table has its true size.
+    """
+    path = new_work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle that Spark cannot resize: as configured, else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -113,8 +113,8 @@ def test_ranked_values_are_those_of_a_sorted_list(spark, max_rows_per_task, grou
     assert {row[0]: row[1:] for row in found.collect()} == expected
 
 
-@pytest.mark.parametrize("slice_length", [1, 16, 1000])
-def test_each_row_gets_the_entry_in_force(spark, slice_length):
+@pytest.mark.parametrize(("slice_length", "max_changes"), [(1, 99), (16, 99), (1000, 99), (16, 1)])
+def test_each_row_gets_the_entry_in_force(spark, slice_length, max_changes):
     chance = random.Random(9)
     log = [(chance.choice(["a", "b", None]), chance.randrange(-20, 60), n) for n in range(60)]
     rows = [(chance.choice(["a", "b", "c", None]), chance.randrange(-40, 200)) for _ in range(400)]
@@ -129,6 +129,7 @@ def test_each_row_gets_the_entry_in_force(spark, slice_length):
         F.col("at"),
         frame(spark, log, "key string, time long, entry long"),
         slice_length,
+        max_changes,
     )
     assert_rows(joined, [(*row, in_force(*row)) for row in rows])
 
@@ -146,6 +147,11 @@ def test_components_span_long_chains_stars_and_cycles(spark):
     assert_rows(component_roots(frame(spark, edges, "a long, b long")), expected)
 
 
+def test_planning_keeps_up_over_the_many_passes_of_a_very_long_chain(spark):
+    roots = component_roots(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert_rows(roots.groupBy("root").count(), [(0, 20_000)])
+
+
 def test_large_groups_are_split_off_whole(keyed):
     small, large = split_off_large_groups(keyed, ["key"], 24)
     assert Counter(row.key for row in large.collect()) == {None: 25, "hot": 300, "stuck": 60}
