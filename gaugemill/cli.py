@@ -81,7 +81,8 @@ def summarize_stream(arguments: Namespace) -> None:
 def summarize_lines(arguments: Namespace) -> None:
     """Summarise arriving files of JSON lines per metric and window into a search index."""
     run = _stream_run(arguments)
-    lines = read_line_feed(run.spark, arguments.input, arguments.max_batch_bytes)
+    number_lines = not arguments.large_files
+    lines = read_line_feed(run.spark, arguments.input, arguments.max_batch_bytes, number_lines)
     _summarize(run, lines, arguments)
 
 
@@ -258,6 +259,7 @@ def _parser() -> ArgumentParser:
 
     command = add(summarize_lines, _restart, _quarantine, _delivery, _summaries)
     command.add_argument("--input", required=True, help="folder into which files are dropped")
+    command.add_argument("--large-files", action="store_true", help="split files among tasks")
     command.add_argument("--clock", choices=["arrival", "wall"], default="arrival")
     command.set_defaults(
         window_seconds=LINE_WINDOW_SECONDS, allowed_delay=0, skip_redelivered=False

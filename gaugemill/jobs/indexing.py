@@ -9,6 +9,7 @@ from gaugemill.operators.documents import names_a_window, stable_id, summary_doc
 from gaugemill.operators.samples import dated
 from gaugemill.operators.windows import WINDOW_SECONDS, window_summaries
 from gaugemill.schemas import INDEX_NAME
+from gaugemill.session import task_count
 from gaugemill.sinks.bulk import CREATED, BulkPolicy, Document, pack
 from gaugemill.sinks.folders import WHOLE_INPUT, save, write_batch
 from gaugemill.sinks.search_index import FolderIndex, SearchIndex, read_dead_letters
@@ -69,7 +70,7 @@ def export_bulk_requests(
     packed = save(pack(documents.select("index_name", "doc_id", "body"), policy), f"{path}/packed")
     two_lines = F.concat_ws("\n", "action", F.translate("body", "\r\n", "  "))
     lines = (
-        packed.repartition("writer")
+        packed.repartitionById(task_count(documents.sparkSession), F.col("writer").cast("int"))
         .sortWithinPartitions("writer", "request_no", "position")
         .select("writer", two_lines)
     )

@@ -15,7 +15,7 @@ from gaugemill.operators.hourly import hourly_figures
 from gaugemill.reports.estate import hourly_percentiles
 from gaugemill.schemas import HOUR_FOLDERS
 from gaugemill.session import new_work_folder
-from gaugemill.sinks.folders import one_task_per_folder, write_folders
+from gaugemill.sinks.folders import compacted_by_folder, write_folders
 from gaugemill.sources.tables import archived_samples, read_table
 
 
@@ -29,7 +29,7 @@ def archive_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the rollup over earlier output, replacing the hours it covers and keeping the rest."""
     folder = new_work_folder(spark, "hourly-republish")
-    earlier = one_task_per_folder(read_table(spark, data_dir, "hourly_published"), HOUR_FOLDERS)
+    earlier = compacted_by_folder(read_table(spark, data_dir, "hourly_published"), HOUR_FOLDERS)
     write_folders(earlier, f"{folder}/hourly", HOUR_FOLDERS, "json", append=True)
     replaced = _publish(spark, data_dir, folder)
     figures = read_hourly_rollup(spark, f"{folder}/hourly")

@@ -24,20 +24,26 @@ def read_shard_backlog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STREAM_RECORD).parquet(path)
 
 
-def read_line_feed(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
+def read_line_feed(
+    spark: SparkSession, path: str, max_batch_bytes: int | None = None, number_lines: bool = True
+) -> DataFrame:
     """Follow a folder into which sites drop text files with one payload per line.
 
-    A line arrives when its file does. Each file is read by one task in order to number its
-    lines, which suits the small files that sites drop every few minutes.
+    A line arrives when its file does. To number its lines a file must be read by one task, which
+    suits the small files that sites drop every few minutes. Without ``number_lines``, large files
+    are split among tasks and a line is located by its file alone.
     """
-    dropped = _reader(spark, max_batch_bytes).text(path, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return dropped.select(
+    dropped = _reader(spark, max_batch_bytes).text(path, wholetext=number_lines)
+    origin = (
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrival_ts"),
-        F.posexplode(lines).alias("line_no", "payload"),
-    ).withColumn("line_no", F.col("line_no") + 1)
+    )
+    if not number_lines:
+        return dropped.select(*origin, F.col("value").alias("payload"))
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    numbered = dropped.select(*origin, F.posexplode(lines).alias("line_no", "payload"))
+    return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 
 def records_from_kafka(messages: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class StreamRun:
     allow_drops: bool = False
     settings: Mapping[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
-    _handling: list = field(default_factory=list, init=False, repr=False)
+    _handling: list[threading.Lock] = field(default_factory=list, init=False, repr=False)
 
     def pin(self, **options: str | int) -> None:
         """Refuse to resume state that was built with other values of these options."""

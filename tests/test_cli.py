@@ -39,6 +39,15 @@ def test_the_main_job_starts_at_the_latest_records_and_reports_its_counts(spark,
     assert counts == {"n_read": 3, "n_rejected": 1, "n_late": 0}
 
 
+def test_a_large_file_is_summarised_without_line_numbers(spark, folder):
+    Path(folder, "input").mkdir()
+    Path(folder, "input/lines").write_text("".join(f"{payload(n)}\n" for n in range(9001)))
+    places = {name: f"{folder}/{name}" for name in ("input", "index", "checkpoint", "quarantine")}
+    run("summarize-lines", "--once", "--large-files", **places)
+    summaries = FolderIndex(f"{folder}/index").summaries(spark)
+    assert_rows(summaries.drop("timestamp"), [("host_cpu", 9000.0, 0.0, 4500.0)])
+
+
 def test_the_batch_jobs_run_on_what_the_stream_has_landed(spark, folder, feed):
     feed.deliver(record(1, 0, payload(1000, source="a")), record(2, 9, payload(2000, source="a")))
     stream = {"stream": feed.path, "checkpoint": feed.checkpoint}
