@@ -102,8 +102,9 @@ class IncrementalRollup:
     def catch_up(self, archive: DataFrame, complete_until: int | None = None) -> int:
         """Process the new folders, in one run per delivery day, and return the number of runs.
 
-        A folder is read only once. If deliveries are still coming, give the time up to which they
-        are complete, in epoch seconds; folders that end after it are left for a later run.
+        A folder is read only once, so pass the archive unfiltered. If deliveries are still coming,
+        give the time up to which they are complete, in epoch seconds; folders that end after it
+        are left for a later run.
         """
         runs = self._new_folders(archive, complete_until)
         for day, hours in sorted(runs.items()):

@@ -10,6 +10,9 @@ from gaugemill.schemas import SERIES, VALUE
 
 MAX_DEVIATIONS = 3.0
 
+# Keeps the order of summation from deciding about a value that lies exactly on the limit.
+_SLACK = 1e-9
+
 
 def learn_baselines(samples: DataFrame, before: int, min_values: int = 5) -> DataFrame:
     """The ``expected`` value and sample ``stddev`` per series and UTC hour of the day.
@@ -42,6 +45,6 @@ def outside_baselines(
     offset = F.col("value") - F.col("expected")
     return (
         join_null_safe(usable, baselines, [*SERIES, "hour_of_day"])
-        .where(F.abs(offset) > max_deviations * F.col("stddev"))
+        .where(F.abs(offset) > (max_deviations + _SLACK) * F.col("stddev"))
         .withColumn("score", F.try_divide(offset, F.col("stddev")))
     )

@@ -26,30 +26,8 @@ def fit_forecast_models(
     ``usual`` and ``latest`` (the last mean seen) have one entry per hour of the day, and
     ``shift`` is the recent offset. A host brings at most ``24 * history_days`` rows.
     """
-    training = hourly_host_cpu(
-        samples.where(F.col("timestamp").between(start - history_days * DAY, start - 1))
-    ).withColumn("hour_of_day", hour_of_day(F.col("hour_start")))
-    age = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("hour_start")))
-    hosts = (
-        training.withColumn("recent", F.when(age <= recent_hours, F.struct("hour_of_day", "avg")))
-        .groupBy("source", "hour_of_day")
-        .agg(
-            F.count("*").alias("n"),
-            F.median("avg").alias("median"),
-            F.max_by("avg", "hour_start").alias("latest"),
-            F.collect_list("recent").alias("recent"),
-        )
-        .groupBy("source")
-        .agg(
-            F.sum("n").alias("n_hours"),
-            F.median("median").alias("overall"),
-            F.map_from_entries(
-                F.collect_list(F.struct("hour_of_day", F.struct("median", "latest")))
-            ).alias("by_hour"),
-            F.flatten(F.collect_list("recent")).alias("recent"),
-        )
-        .where(F.col("n_hours") >= min_hours)
-    )
+    training = samples.where(F.col("timestamp").between(start - history_days * DAY, start - 1))
+    hosts = _histories(hourly_host_cpu(training), recent_hours).where(F.col("n_hours") >= min_hours)
 
     def seen_at(hour: Column) -> Column:
         return F.try_element_at("by_hour", F.pmod(hour, _HOURS_PER_DAY))
@@ -101,3 +79,26 @@ def mean_absolute_errors(tested: DataFrame) -> dict[str, float | None]:
         F.avg(F.abs(F.col(name) - F.col("actual"))).alias(name) for name in ("forecast", "naive")
     )
     return tested.dropna(subset=["actual", "naive"]).agg(*errors).first().asDict()
+
+
+def _histories(hours: DataFrame, recent_hours: int) -> DataFrame:
+    """Per host: its median and latest mean ``by_hour`` of the day, and its ``recent`` means."""
+    age = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("hour_start")))
+    per_hour_of_day = (
+        hours.withColumn("hour_of_day", hour_of_day(F.col("hour_start")))
+        .withColumn("recent", F.when(age <= recent_hours, F.struct("hour_of_day", "avg")))
+        .groupBy("source", "hour_of_day")
+        .agg(
+            F.count("*").alias("n"),
+            F.median("avg").alias("median"),
+            F.max_by("avg", "hour_start").alias("latest"),
+            F.collect_list("recent").alias("recent"),
+        )
+    )
+    entries = F.collect_list(F.struct("hour_of_day", F.struct("median", "latest")))
+    return per_hour_of_day.groupBy("source").agg(
+        F.sum("n").alias("n_hours"),
+        F.median("median").alias("overall"),
+        F.map_from_entries(entries).alias("by_hour"),
+        F.flatten(F.collect_list("recent")).alias("recent"),
+    )

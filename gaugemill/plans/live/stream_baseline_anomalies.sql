@@ -12,4 +12,4 @@ SELECT seq, s.name, s.source, s.cpu, usage_average AS value, expected, stddev,
 FROM streamed s JOIN baselines b
   ON b.name = s.name AND b.source = s.source AND b.cpu IS NOT DISTINCT FROM s.cpu
      AND hour_of_day = timestamp // 3600 % 24
-WHERE dated AND finite AND abs(usage_average - expected) > 3 * stddev
+WHERE dated AND finite AND round(abs(score), 9) > 3

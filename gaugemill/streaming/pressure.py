@@ -26,33 +26,7 @@ def start_pressure_pairs(
     compared only with those of its minute, and a host that floods one minute with CPU records is
     shared among ``salts`` tasks, each of which gets a copy of the memory records.
     """
-
-    def samples_of(metric: str) -> DataFrame:
-        samples = flat_samples(records.where(may_be_named(metric)), ["source", "cpu"])
-        usable = F.col("source").isNotNull() & is_finite(F.col(VALUE)) & is_timely()
-        return samples.where(usable & (F.col("name") == metric))
-
-    time = F.col("timestamp")
-    whole_hosts = samples_of("host_cpu").where(is_host_cpu_total())
-    cpu = whole_hosts.select(
-        "source",
-        (whole_steps(time, MINUTE) * salts + F.pmod(F.xxhash64("seq"), salts)).alias("cpu_cell"),
-        F.timestamp_seconds(time).alias("cpu_time"),
-        F.col("seq").alias("cpu_seq"),
-        F.col(VALUE).alias("cpu_usage"),
-    )
-    reachable_cells = F.sequence(
-        whole_steps(time - tolerance_seconds, MINUTE) * salts,
-        (whole_steps(time + tolerance_seconds, MINUTE) + 1) * salts - 1,
-    )
-    memory = samples_of("host_mem").select(
-        F.col("source").alias("mem_source"),
-        F.explode(reachable_cells).alias("mem_cell"),
-        F.timestamp_seconds(time).alias("mem_time"),
-        F.col("seq").alias("mem_seq"),
-        F.col(VALUE).alias("mem_usage"),
-    )
-
+    cpu, memory = _cpu_side(records, salts), _memory_side(records, salts, tolerance_seconds)
     tolerance = F.expr(f"INTERVAL {tolerance_seconds:d} SECONDS")
     same_moment = [
         F.col("source") == F.col("mem_source"),
@@ -73,3 +47,38 @@ def start_pressure_pairs(
         pressured.eqNullSafe(True).alias("pressured"),
     )
     run.append("pressure-pairs", report, path)
+
+
+def _cpu_side(records: DataFrame, salts: int) -> DataFrame:
+    """Each CPU record in one cell: that of its minute and salt."""
+    cell = whole_steps(F.col("timestamp"), MINUTE) * salts + F.pmod(F.xxhash64("seq"), salts)
+    whole_hosts = _samples_of(records, "host_cpu").where(is_host_cpu_total())
+    return whole_hosts.select(
+        "source",
+        cell.alias("cpu_cell"),
+        F.timestamp_seconds("timestamp").alias("cpu_time"),
+        F.col("seq").alias("cpu_seq"),
+        F.col(VALUE).alias("cpu_usage"),
+    )
+
+
+def _memory_side(records: DataFrame, salts: int, tolerance_seconds: int) -> DataFrame:
+    """Each memory record in every cell that can hold a partner."""
+    time = F.col("timestamp")
+    cells = F.sequence(
+        whole_steps(time - tolerance_seconds, MINUTE) * salts,
+        (whole_steps(time + tolerance_seconds, MINUTE) + 1) * salts - 1,
+    )
+    return _samples_of(records, "host_mem").select(
+        F.col("source").alias("mem_source"),
+        F.explode(cells).alias("mem_cell"),
+        F.timestamp_seconds(time).alias("mem_time"),
+        F.col("seq").alias("mem_seq"),
+        F.col(VALUE).alias("mem_usage"),
+    )
+
+
+def _samples_of(records: DataFrame, metric: str) -> DataFrame:
+    samples = flat_samples(records.where(may_be_named(metric)), ["source", "cpu"])
+    usable = F.col("source").isNotNull() & is_finite(F.col(VALUE)) & is_timely()
+    return samples.where(usable & (F.col("name") == metric))

@@ -43,7 +43,7 @@ def read_reporting_sessions(spark: SparkSession, path: str, stream_ended: bool)
     """The sessions written so far.
 
     While the stream runs, all of them ended in silence. Its end also writes out the open ones,
-    whose deadline the last record of all has not passed.
+    whose deadline the last record of all has not passed. ``StreamRun.has_ended`` tells which holds.
     """
     sessions = read_dataset(spark, path, _SESSION)
     last_arrival = sessions.select(F.max("last_ts")).scalar()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugemill.models import cpu_forecast, incident_risk, load_profiles
+from gaugemill.models.baselines import learn_baselines, outside_baselines
 from gaugemill.models.clipping import clipped_baselines
 from gaugemill.models.level_shifts import level_segments
 from gaugemill.plans import learning
@@ -124,6 +125,23 @@ def test_correlated_hosts_are_the_best_of_all_pairs(spark, hosts_per_block):
     assert_rows(correlated_hosts(samples(spark, rows), hosts_per_block=hosts_per_block), expected)
 
 
+def test_a_value_exactly_three_deviations_away_is_never_flagged(spark):
+    """Each host's five values have a sample deviation of exactly 0.06 around its level."""
+    levels = {f"h{hundredths}": hundredths for hundredths in range(100, 300)}
+
+    def at_offsets(offsets):
+        rows = [
+            sample(day * DAY, (level + offset) / 100, source=host)
+            for host, level in levels.items()
+            for day, offset in enumerate(offsets)
+        ]
+        return samples(spark, rows)
+
+    baselines = learn_baselines(at_offsets([-6, -6, 0, 6, 6]), START + 9 * DAY)
+    flagged = outside_baselines(at_offsets([18, -18, 19]), baselines)
+    assert_rows(flagged.select("source", "score"), [(host, 19 / 6) for host in levels])
+
+
 def best_cost_of_many_starts(profiles, groups):
     chance, best = np.random.default_rng(0), math.inf
     for _ in range(300):
