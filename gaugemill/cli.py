@@ -96,9 +96,18 @@ def archive_stream(arguments: Namespace) -> None:
 
 def follow(arguments: Namespace) -> None:
     """Run one of the other streaming jobs on the sharded stream."""
-    run = _stream_run(arguments)
-    LIVE_JOBS[arguments.job](run, _shard_records(run, arguments), arguments.output)
-    run.wait()
+    if arguments.end_stream and not arguments.once:
+        raise SystemExit("--end-stream needs --once")
+
+    def run_job(run: StreamRun) -> None:
+        LIVE_JOBS[arguments.job](run, _shard_records(run, arguments), arguments.output)
+        run.wait()
+
+    run_job(_stream_run(arguments))
+    if arguments.end_stream:
+        last_run = _stream_run(arguments)
+        last_run.mark_end()
+        run_job(last_run)
 
 
 def rollup_hourly(arguments: Namespace) -> None:
@@ -188,8 +197,13 @@ def _samples(arguments: Namespace) -> DataFrame:
 
 
 def _stream_run(arguments: Namespace) -> StreamRun:
-    trigger = None if arguments.once else arguments.trigger_seconds
-    return StreamRun(_session(), arguments.checkpoint, trigger, arguments.max_disorder_seconds)
+    return StreamRun(
+        _session(),
+        arguments.checkpoint,
+        trigger_seconds=None if arguments.once else arguments.trigger_seconds,
+        max_disorder_seconds=arguments.max_disorder_seconds,
+        allow_drops=arguments.allow_drops,
+    )
 
 
 def _shard_records(run: StreamRun, arguments: Namespace) -> DataFrame:
@@ -268,7 +282,11 @@ def _parser() -> ArgumentParser:
     command = add(archive_stream, _stream, _restart, _output, _quarantine)
     command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
 
-    add(follow, _stream, _restart, _output).add_argument("job", choices=LIVE_JOBS)
+    command = add(follow, _stream, _restart, _output)
+    command.add_argument("job", choices=LIVE_JOBS)
+    command.add_argument("--max-disorder-seconds", type=int)
+    command.add_argument("--allow-drops", action="store_true", help="go on despite later records")
+    command.add_argument("--end-stream", action="store_true", help="close all windows for good")
 
     command = add(rollup_hourly, _archive, _output, _quarantine)
     command.add_argument("--zone", default="UTC", help="time zone of the hours")
@@ -313,7 +331,7 @@ def _restart(command: ArgumentParser) -> None:
     command.add_argument("--trigger-seconds", type=float, default=1.0, help="poll interval")
     command.add_argument("--once", action="store_true", help="take what is there, then stop")
     command.add_argument("--max-batch-bytes", type=int, help="most input per micro-batch")
-    command.add_argument("--max-disorder-seconds", type=int, default=StreamRun.max_disorder_seconds)
+    command.set_defaults(max_disorder_seconds=StreamRun.max_disorder_seconds, allow_drops=False)
 
 
 def _output(command: ArgumentParser) -> None:

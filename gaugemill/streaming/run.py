@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from gaugemill import files
 from gaugemill.functions.epochs import epoch_seconds
@@ -70,27 +70,22 @@ class StreamRun:
         ``spread_seconds`` is how much ``time`` can vary among records that arrive together.
         Once :meth:`mark_end` is called, every window closes.
         """
-        files.make_folder(self.spark, self._end_folder)
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
-        # The mark carries zeros, as a join would discard null keys ahead of the watermark.
-        zeros = [
-            F.lit(0).cast(column.dataType).alias(column.name)
-            for column in rows.schema
-            if isinstance(column.dataType, StringType | NumericType)
-        ]
-        marks = self.spark.readStream.text(self._end_folder)
-        end_mark = marks.select(end_of_time.alias(time), *zeros)
+        # A batch may hold only rows, only the mark or both. Its state must look the same each time,
+        # so the rows' columns are made nullable like the mark's.
+        has_time = F.col(time).isNotNull()
+        nullable = {name: F.when(has_time, F.col(name)) for name in rows.columns}
         # Spark also drops a row that lies exactly on the watermark, hence the extra second.
         delay = spread_seconds + self.max_disorder_seconds + 1
         return (
-            rows.unionByName(end_mark, allowMissingColumns=True)
+            rows.withColumns(nullable)
+            .unionByName(self._end_mark(rows.schema, time), allowMissingColumns=True)
             .withWatermark(time, f"{delay} seconds")
-            .where(F.col(time) < end_of_time)
+            .where(F.col(time) < F.timestamp_seconds(F.lit(_END_OF_TIME)))
         )
 
     def mark_end(self) -> None:
         """Declare that the next batch is the stream's last, so that all open results come out."""
-        files.write_text(self.spark, f"{self._end_folder}/mark", "end")
+        files.write_text(self.spark, f"{self._end_folder}/mark", "0")
 
     def has_ended(self) -> bool:
         """Whether this or an earlier run has marked the end of the stream."""
@@ -168,6 +163,20 @@ class StreamRun:
     def _end_folder(self) -> str:
         return f"{self.checkpoint}/end"
 
+    def _end_mark(self, schema: StructType, time: str) -> DataFrame:
+        """A stream that gives one row at the end of time, once the end has been marked.
+
+        Its other columns are zeros, as a join would discard null keys ahead of the watermark. They
+        are read from its file, because the optimizer would fold literals into the aggregates.
+        """
+        files.make_folder(self.spark, self._end_folder)
+        zero = F.col("value")
+        plain = [each for each in schema if isinstance(each.dataType, StringType | NumericType)]
+        return self.spark.readStream.text(self._end_folder).select(
+            F.timestamp_seconds(zero.cast("long") + _END_OF_TIME).alias(time),
+            *(zero.cast(column.dataType).alias(column.name) for column in plain),
+        )
+
     def _start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)

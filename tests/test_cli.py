@@ -48,6 +48,14 @@ def test_a_large_file_is_summarised_without_line_numbers(spark, folder):
     assert_rows(summaries.drop("timestamp"), [("host_cpu", 9000.0, 0.0, 4500.0)])
 
 
+def test_ending_the_stream_first_takes_every_batch_and_then_closes_all_windows(spark, folder, feed):
+    for seq in range(3):
+        feed.deliver(record(seq, 0, payload(seq)))
+    places = {"stream": feed.path, "checkpoint": feed.checkpoint, "output": f"{folder}/out"}
+    run("follow", "final-summaries", "--once", "--end-stream", max_batch_bytes=1, **places)
+    assert_rows(spark.read.parquet(f"{folder}/out"), [("host_cpu", 2.0, 0.0, 1.0, millis(5))])
+
+
 def test_the_batch_jobs_run_on_what_the_stream_has_landed(spark, folder, feed):
     feed.deliver(record(1, 0, payload(1000, source="a")), record(2, 9, payload(2000, source="a")))
     stream = {"stream": feed.path, "checkpoint": feed.checkpoint}

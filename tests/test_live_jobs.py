@@ -19,7 +19,7 @@ from gaugemill.streaming.run import RecordsDroppedError
 from gaugemill.streaming.sessions import read_reporting_sessions, start_reporting_sessions
 from tests import building
 from tests.building import START, Feed, frame, instant, millis, payload, record
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -68,6 +68,29 @@ def test_a_watermark_closes_windows_and_a_record_behind_it_is_reported(spark, fe
     assert_rows(read_batches(spark, output), first_window)
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        windowed.start_sliding_figures,
+        windowed.start_tag_cardinality,
+        start_reporting_sessions,
+        start_pressure_pairs,
+        lambda run, records, path: windowed.start_minute_cascade(run, records, f"{path}-2", path),
+        lambda run, records, path: start_distinct_samples(run, [records], path, f"{path}-2"),
+    ],
+)
+def test_the_end_may_be_marked_with_the_last_records_or_after_them(spark, folder, start):
+    rows = [reading(1, 0, 1), reading(2, 3, 5), reading(3, 30, 3), reading(4, 1, 90, "host_mem")]
+    together, apart = (Feed(spark, f"{folder}/{name}").deliver(*rows) for name in "ab")
+    together.run(start, f"{folder}/together", end=True)
+    apart.run(start, f"{folder}/apart")
+    apart.run(start, f"{folder}/apart", end=True)
+
+    expected = rows_of(read_batches(spark, f"{folder}/together"))
+    assert expected
+    assert_rows(read_batches(spark, f"{folder}/apart"), expected)
+
+
 def test_counters_are_published_after_each_batch_and_never_doubled(spark, feed, output):
     counters = live_tables.IngestCounters(spark, output)
     feed.deliver(record(1, 0, '{"name":"é"}'), record(2, 1.0005, "broken")).run(counters.start)
