@@ -11,8 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _TOXIC_AT_FIRST = 0.1
-_MAX_STEPS = 200
-_SETTLED = 1e-7
+_LABEL_WEIGHTS = (1, 10, 100)
+_MAX_STEPS = 100
+_SETTLED = 1e-5
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,19 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit to patterns of ``votes`` seen ``counts`` times, with ``labels`` that are NaN if unknown."""
+    """Fit to patterns of ``votes`` seen ``counts`` times. ``labels`` are NaN where unknown.
+
+    Left to themselves, the unlabelled texts can pull the classes towards another division, such as
+    abuse in one language against all else. So labelled texts are given the least extra weight at
+    which the model explains their labels about as well as it can.
+    """
+    known = ~np.isnan(labels)
+    models = [_settled(votes, counts * np.where(known, w, 1), labels) for w in _LABEL_WEIGHTS]
+    errors = [counts[known] @ (m.posterior(votes[known]) - labels[known]) ** 2 for m in models]
+    return models[np.argmax(np.array(errors) <= 1.1 * min(errors))]
+
+
+def _settled(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     belief = np.where(np.isnan(labels), 1 - 0.5 ** (votes.sum(axis=1) * 2), labels)
     for _ in range(_MAX_STEPS):
         model = _maximised(votes, np.stack([1 - belief, belief]) * counts)
