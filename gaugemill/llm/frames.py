@@ -12,7 +12,11 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and release the shuffles behind them."""
+    """Compute ``rows`` into a table in the shared folder, and release the shuffles behind them.
+
+    Store a group's figures before joining them back to its rows. The join would otherwise inherit
+    the partitioning of the aggregate, and Spark could not split a hot key among tasks.
+    """
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return store_pass(rows)
 
@@ -58,5 +62,5 @@ def linked_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     others = component_roots(links)
     members = others.union(others.select("root", "root").distinct())
     members = stored(nodes.select("node", "first").join(members, "node"))
-    lowest = members.groupBy("root").agg(F.min("first").alias("lowest"))
+    lowest = stored(members.groupBy("root").agg(F.min("first").alias("lowest")))
     return members.join(lowest, "root").select("node", "root", "lowest")

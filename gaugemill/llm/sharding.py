@@ -24,7 +24,7 @@ def equal_text_links(documents: DataFrame) -> DataFrame:
     texts = documents.where(F.col("text").isNotNull())
     members = stored(texts.select(F.col("doc_id").alias("a"), digest("text").alias("digest")))
     firsts = members.groupBy("digest").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    shared = firsts.where(F.col("b") != F.col("last"))
+    shared = stored(firsts.where(F.col("b") != F.col("last")))
     return members.join(shared, "digest").where(F.col("a") != F.col("b")).select("a", "b")
 
 

@@ -57,7 +57,7 @@ def near_duplicate_documents(
     give no rows.
     """
     prints = stored(documents.select("doc_id", fingerprint("text", shingle_words).alias("node")))
-    groups = _groups(prints, F.col("doc_id"), max_bits)
+    groups = stored(_groups(prints, F.col("doc_id"), max_bits))
     return prints.join(groups, "node").select(
         "doc_id", F.col("node").alias("fingerprint"), F.col("lowest").alias("component_id")
     )

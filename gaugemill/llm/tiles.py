@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.llm.arrays import portions, run_starts, united
+from gaugemill.llm.frames import stored
 
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -52,7 +53,7 @@ def map_tiles(
 
     The ``bucket`` columns and ``node``, which identifies a row in its bucket, are whole numbers.
     """
-    sizes = rows.groupBy(*bucket).count().where(F.col("count") > 1)
+    sizes = stored(rows.groupBy(*bucket).count().where(F.col("count") > 1))
     blocks = F.ceil(F.col("count") / block_rows)
     tile = [*bucket, "low", "high"]
     dealt = (
