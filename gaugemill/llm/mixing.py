@@ -68,13 +68,12 @@ def mix_sources(
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
     draw = F.shiftrightunsigned("identity", 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     count = F.col("least") + F.size(F.filter("cumulative", lambda chance: chance <= draw))
+    # The rows' own columns travel under neutral names, which cannot clash with those used here.
+    own = {f"_{place}": name for place, name in enumerate(documents.columns)}
+    rows = documents.select("source", identity, "*").toDF("source", "identity", *own)
     drawn = (
-        join_null_safe(
-            documents.select("source", identity.alias("identity"), F.struct("*").alias("row")),
-            broadcast_if_small(tables),
-            ["source"],
-        )
-        .select("row", "identity", "rate", "target_weight", count.alias("n_copies"))
+        join_null_safe(rows, broadcast_if_small(tables), ["source"])
+        .select(*own, "identity", "rate", "target_weight", count.alias("n_copies"))
         .withColumn("from", F.explode(_steps(F.lit(0), F.col("n_copies"), _COPIES_PER_ROW)))
     )
     if not tables.where(F.col("rate") > _COPIES_PER_ROW).isEmpty():
@@ -85,10 +84,9 @@ def mix_sources(
         .withColumn("shuffle_key", F.xxhash64("identity", "copy"))
         .orderBy("shuffle_key")
     )
-    if not details:
-        return shuffled.select("row.*")
-    own = [F.col("row")[name].alias(name) for name in documents.drop(*_DETAILS).columns]
-    return shuffled.select(*own, *_DETAILS)
+    added = _DETAILS if details else ()
+    kept = (F.col(neutral).alias(name) for neutral, name in own.items() if name.lower() not in added)
+    return shuffled.select(*kept, *added)
 
 
 def _steps(start: Column, end: Column, step: int) -> Column:
