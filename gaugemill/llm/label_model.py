@@ -7,13 +7,14 @@ only how often each pattern of votes occurs, and patterns with a known label anc
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
 _TOXIC_AT_FIRST = 0.1
 _LABEL_WEIGHTS = (1, 10, 100)
 _MAX_STEPS = 100
-_SETTLED = 1e-5
+_SETTLED = 1e-4
 
 
 @dataclass(frozen=True)
@@ -51,27 +52,39 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     which the model explains their labels about as well as it can.
     """
     known = ~np.isnan(labels)
-    models = [_settled(votes, counts * np.where(known, w, 1), labels) for w in _LABEL_WEIGHTS]
+    models = [_grown(votes, counts * np.where(known, w, 1), labels) for w in _LABEL_WEIGHTS]
     errors = [counts[known] @ (m.posterior(votes[known]) - labels[known]) ** 2 for m in models]
     return models[np.argmax(np.array(errors) <= 1.1 * min(errors))]
 
 
-def _settled(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    belief = np.where(np.isnan(labels), 1 - 0.5 ** (votes.sum(axis=1) * 2), labels)
+def _grown(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
+    """Allow one more link at a time. Links admitted early would take credit that is the class's."""
+    for links in count():
+        model, weights = _settled(votes, counts, labels, links)
+        parents = _maximised(votes, weights, links + 1).parents
+        if np.count_nonzero(parents != np.arange(len(parents))) <= links:
+            return model
+
+
+def _settled(
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, links: int
+) -> tuple[LabelModel, np.ndarray]:
+    belief = np.where(np.isnan(labels), 1 - 0.25 ** votes.sum(axis=1), labels)
     for _ in range(_MAX_STEPS):
-        model = _maximised(votes, np.stack([1 - belief, belief]) * counts)
+        weights = np.stack([1 - belief, belief]) * counts
+        model = _maximised(votes, weights, links)
         before, belief = belief, np.where(np.isnan(labels), model.posterior(votes), labels)
         if np.abs(belief - before).max(initial=0) < _SETTLED:
             break
-    return model
+    return model, weights
 
 
-def _maximised(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _maximised(votes: np.ndarray, weights: np.ndarray, links: int) -> LabelModel:
     """The likeliest model, given the weight of each pattern in the clean and in the toxic class."""
     voters = np.arange(votes.shape[1])
-    sides = np.stack([~votes, votes]).astype(float)
+    sides = np.hstack([~votes, votes]).astype(float)
     # joint[c, a, b, i, j]: the weight in class c of voter i doing a while voter j does b.
-    joint = np.einsum("cn,ani,bnj->cabij", weights, sides, sides, optimize=True)
+    joint = ((weights[:, None] * sides.T) @ sides).reshape(2, 2, len(voters), 2, -1).swapaxes(2, 3)
     sizes, fired = weights.sum(axis=1), weights @ votes
 
     overall = (fired.sum(axis=0) + 0.01) / (sizes.sum() + 1)
@@ -80,13 +93,14 @@ def _maximised(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     telling = alone[1] > alone[0]
     alone = np.where(telling, alone, overall)
 
-    parents = _dependency_tree(_dependence(joint) * np.outer(telling, telling), sizes.sum())
+    expected = np.einsum("ci,cj->cij", fired, fired) / np.maximum(sizes, 1e-9)[:, None, None]
+    covariance = (joint[:, 1, 1] - expected).sum(axis=0)
+    echoes = np.outer(telling, telling) & (covariance > 0)
+    parents = _dependency_tree(_dependence(joint) * echoes, sizes.sum(), links)
     given = joint[:, :, :, voters, parents].transpose(1, 0, 3, 2)
     rates = (given[1] + alone[:, :, None]) / (given.sum(axis=0) + 1)
     rates = np.where((parents == voters)[:, None], alone[:, :, None], rates).clip(1e-12, 1 - 1e-12)
 
-    expected = np.einsum("ci,cj->cij", fired, fired) / np.maximum(sizes, 1e-9)[:, None, None]
-    covariance = (joint[:, 1, 1] - expected).sum(axis=0)
     spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
     return LabelModel(
         prior=(sizes[1] + _TOXIC_AT_FIRST) / (sizes.sum() + 1),
@@ -105,8 +119,8 @@ def _dependence(joint: np.ndarray) -> np.ndarray:
     return (joint * np.log(joint / independent)).sum(axis=(0, 1, 2))
 
 
-def _dependency_tree(gain: np.ndarray, texts: float) -> np.ndarray:
-    """Each voter's parent in the heaviest forest of links that gain more than their cost."""
+def _dependency_tree(gain: np.ndarray, texts: float, links: int) -> np.ndarray:
+    """Each voter's parent in the heaviest forest of up to ``links`` that are worth their cost."""
     cost = np.log(texts + 1)
     parents, best = np.arange(len(gain)), np.full(len(gain), cost)
     waiting = np.ones(len(gain), bool)
@@ -115,4 +129,6 @@ def _dependency_tree(gain: np.ndarray, texts: float) -> np.ndarray:
         waiting[voter] = False
         closer = waiting & (gain[voter] > best)
         parents[closer], best[closer] = voter, gain[voter, closer]
+    spare = np.argsort(-best, kind="stable")[links:]
+    parents[spare] = spare
     return parents
