@@ -3,8 +3,8 @@
 1. Lexicons and patterns vote on every text. Labelled texts, if any, add lexicons of their own.
 2. A generative label model learns how accurate and how correlated the voters are, and turns each
    text's votes into the chance that it is toxic.
-3. Logistic regression is trained on those chances, over the votes and the words and stems that go
-   with them. It weighs single terms, where a voter can only be trusted as a whole.
+3. Logistic regression is trained on those chances, over the votes and the words that go with
+   them. It weighs single words, where a voter can only be trusted as a whole.
 
 See Ratner et al., "Data Programming: Creating Large Training Sets, Quickly" (2016).
 """
@@ -39,7 +39,8 @@ _MAX_BALLOTS = 1 << 18
 # A term is mined if this share of the labelled texts with it are toxic, beyond chance.
 _MINED_PRECISION = 0.8
 # The log-likelihood ratio from which a term is taken to go with toxicity.
-_LEAST_EVIDENCE = 7.0
+_LEAST_EVIDENCE = 6.0
+_SEVERAL = 3
 
 Beliefs = Callable[[pa.RecordBatch], Iterator[tuple[Terms, np.ndarray]]]
 
@@ -152,7 +153,7 @@ def _mined_lexicons(labelled: DataFrame, limit: int) -> dict[str, np.ndarray]:
     """Lexicons of the terms that mark the labelled toxic texts.
 
     A much-copied toxic text makes all its rare words look guilty. So each text blames only its most
-    significant term, and a term that is never blamed is let go.
+    significant term. One that is never blamed is let go, unless it keeps company with several that are.
     """
     base_rate = labelled.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
@@ -169,11 +170,15 @@ def _mined_lexicons(labelled: DataFrame, limit: int) -> dict[str, np.ndarray]:
         for batch in batches:
             for _, terms in terms_in(batch["text"]):
                 owners, numbers = vocabulary.found_in(terms)
-                ranks = np.minimum.reduceat(rank_of[numbers], run_starts(owners))
-                yield pa.record_batch({"rank": np.unique(ranks)})
+                ranks, starts = rank_of[numbers], run_starts(owners)
+                sizes = np.diff(starts, append=len(ranks))
+                culprits = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
+                yield pa.record_batch({"rank": ranks, "culprit": culprits})
 
     toxic = labelled.where(F.col("label") >= 0.5).select("text")
-    ranks = sorted(row.rank for row in toxic.mapInArrow(blamed, "rank long").distinct().collect())
+    company = toxic.mapInArrow(blamed, "rank long, culprit long").distinct().groupBy("rank")
+    guilty = F.bool_or(F.col("rank") == F.col("culprit")) | (F.count("*") >= _SEVERAL)
+    ranks = sorted(row.rank for row in company.agg(guilty.alias("guilty")).where("guilty").collect())
     shares = range(min(_MINED_LEXICONS, len(ranks)))
     return {f"mined_{share}": suspects[ranks[share::_MINED_LEXICONS]] for share in shares}
 

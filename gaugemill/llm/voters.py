@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gaugemill.llm.arrays import GOLDEN
 from gaugemill.llm.texts import TextBlock, every_character, in_blocks, shortened
 
 # Common abusive words, by theme and language. They are seeds, not a complete list.
@@ -30,22 +29,17 @@ PATTERNS = {
     "shouting": r"\b[A-Z]{3,} [A-Z]{3,} [A-Z]{3,}!",
 }
 
-_STEM_LENGTH = 4
 _SIEVE_BITS = 18
 
 
 class Terms:
-    """The hashed words of a block of texts, and their first letters as stems, in lower case."""
+    """The ``hashes`` of a block's words in lower case, and the texts that are their ``owners``."""
 
     def __init__(self, texts: Sequence[str], in_word: np.ndarray):
         block = TextBlock([text.lower() for text in texts])
         starts, ends = block.runs(in_word.take(block.codes))
-        owners = block.owners(starts)
-        stemmed = ends - starts >= _STEM_LENGTH
-        stems = block.hashes(starts[stemmed], starts[stemmed] + _STEM_LENGTH) * GOLDEN
-        self.words = len(starts)
-        self.hashes = shortened(np.concatenate([block.hashes(starts, ends), stems]))
-        self.owners = np.concatenate([owners, owners[stemmed]])
+        self.hashes = shortened(block.hashes(starts, ends))
+        self.owners = block.owners(starts)
 
 
 def terms_in(texts: pa.Array) -> Iterator[tuple[slice, Terms]]:
@@ -63,22 +57,29 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.hashes)
 
-    def found_in(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and the number of a term in it, in that order."""
+    def matches(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the term's number for every occurrence of a term."""
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[self.hashes >> 64 - _SIEVE_BITS] = True
         likely = np.flatnonzero(sieve.take((terms.hashes >> 64 - _SIEVE_BITS).view(np.int64)))
         numbers = np.searchsorted(self.hashes, terms.hashes[likely]).clip(max=len(self) - 1)
         held = self.hashes[numbers] == terms.hashes[likely]
-        pairs = terms.owners[likely[held]] * len(self) + numbers[held]
-        return np.divmod(np.unique(pairs), max(len(self), 1))
+        return terms.owners[likely[held]], numbers[held]
+
+    def found_in(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and the number of a term in it, in that order."""
+        owners, numbers = self.matches(terms)
+        return np.divmod(np.unique(owners * len(self) + numbers), max(len(self), 1))
 
 
 class Voters:
-    """Named sets of hashed terms, and named patterns. Each votes if it occurs anywhere in a text."""
+    """Named sets of hashed terms, and named patterns. Each votes if it occurs anywhere in a text.
+
+    One word may be innocent, so a last voter, ``repeated``, votes if the lexicons match several.
+    """
 
     def __init__(self, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]):
-        self.names = (*lexicons, *patterns)
+        self.names = (*lexicons, *patterns, "repeated")
         self._patterns = dict(enumerate(patterns.values(), len(lexicons)))
         self._terms = Vocabulary(np.concatenate([np.zeros(0, np.uint64), *lexicons.values()]))
         self._holders = np.zeros(len(self._terms), np.int64)
@@ -92,8 +93,10 @@ class Voters:
             matches = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
             ballots[matches] |= 1 << bit
         for rows, terms in terms_in(texts):
-            owners, numbers = self._terms.found_in(terms)
+            owners, numbers = self._terms.matches(terms)
             np.bitwise_or.at(ballots[rows], owners, self._holders[numbers])
+            repeated = np.flatnonzero(np.bincount(owners) > 1)
+            ballots[rows][repeated] |= 1 << len(self.names) - 1
             yield rows, terms, ballots[rows]
 
     def votes(self, ballots: np.ndarray) -> np.ndarray:
@@ -104,4 +107,4 @@ class Voters:
 def hashed_words(words: str) -> np.ndarray:
     """The terms that stand for the words of a lexicon."""
     _, terms = next(terms_in(pa.array([words])))
-    return terms.hashes[: terms.words]
+    return terms.hashes
