@@ -5,28 +5,32 @@ import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.functions.epochs import epoch_seconds
-from gaugemill.jobs import archive
+from gaugemill.jobs import archive, recovery
 from gaugemill.jobs.hourly_rollup import IncrementalRollup, publish_hourly_rollup
 from gaugemill.jobs.indexing import backfill_index
+from gaugemill.operators.ingest import TIME_UNITS, flat_samples
 from gaugemill.operators.samples import flatten
-from gaugemill.operators.windows import MIN_SAMPLES, WINDOW_SECONDS
+from gaugemill.operators.windows import MIN_SAMPLES, WINDOW_SECONDS, window_summaries
 from gaugemill.plans.catalog import all_plans
-from gaugemill.schemas import DOCUMENT_TYPE, INDEX_NAME
+from gaugemill.reports.index import audit_summaries
+from gaugemill.schemas import DOCUMENT_TYPE, INDEX_NAME, RESHARDED_RECORD
 from gaugemill.session import build_session
 from gaugemill.sinks.bulk import BulkPolicy
 from gaugemill.sinks.folders import MAX_ROWS_PER_FILE
 from gaugemill.sinks.run_report import report_figures
-from gaugemill.sinks.search_index import HttpIndex, SearchIndex, open_index
+from gaugemill.sinks.search_index import FolderIndex, HttpIndex, SearchIndex, open_index
 from gaugemill.sources.archive import FILE_FORMATS, read_archive, register_archive
-from gaugemill.sources.feeds import read_line_feed, read_shard_backlog, read_shard_stream
+from gaugemill.sources.feeds import ShardSource, file_stream, read_line_feed
 from gaugemill.streaming import live_tables, windowed
 from gaugemill.streaming.alerts import ThresholdAlerts
 from gaugemill.streaming.landing import start_archiving
 from gaugemill.streaming.pressure import start_pressure_pairs
+from gaugemill.streaming.resharding import ReshardedCapture
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.sessions import start_reporting_sessions
 from gaugemill.streaming.shards import ShardLedger, start_capture
@@ -35,6 +39,8 @@ from gaugemill.streaming.summaries import (
     LINE_WINDOW_SECONDS,
     SummaryOptions,
     start_summaries,
+    stop_when_idle,
+    wall_clock_batch_bytes,
 )
 
 LiveJob = Callable[[StreamRun, DataFrame, str], None]
@@ -72,17 +78,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def summarize_stream(arguments: Namespace) -> None:
     """Summarise the sharded stream per metric and window into a search index."""
     run = _stream_run(arguments)
-    if arguments.start == "latest":
-        backlog = read_shard_backlog(run.spark, arguments.stream)
-        ShardLedger(run.spark, run.checkpoint).attach_after(backlog)
-    _summarize(run, _shard_records(run, arguments), arguments)
+    _summarize(run, _attached_stream(run, arguments), arguments)
 
 
 def summarize_lines(arguments: Namespace) -> None:
     """Summarise arriving files of JSON lines per metric and window into a search index."""
     run = _stream_run(arguments)
     number_lines = not arguments.large_files
-    lines = read_line_feed(run.spark, arguments.input, arguments.max_batch_bytes, number_lines)
+    lines = read_line_feed(run.spark, arguments.input, _batch_bytes(arguments), number_lines)
     _summarize(run, lines, arguments)
 
 
@@ -100,7 +103,10 @@ def follow(arguments: Namespace) -> None:
         raise SystemExit("--end-stream needs --once")
 
     def run_job(run: StreamRun) -> None:
-        LIVE_JOBS[arguments.job](run, _shard_records(run, arguments), arguments.output)
+        job = LIVE_JOBS[arguments.job]
+        # The capture keeps the run's ledger itself, and counts the backlog that it skips.
+        records = _attached_stream if job is start_capture else _shard_records
+        job(run, records(run, arguments), arguments.output)
         run.wait()
 
     run_job(_stream_run(arguments))
@@ -110,6 +116,53 @@ def follow(arguments: Namespace) -> None:
         run_job(last_run)
 
 
+def capture_resharded(arguments: Namespace) -> None:
+    """Capture a stream whose shards split and merge, releasing children after their parents."""
+    run = _stream_run(arguments)
+    reader = file_stream(run.spark, arguments.max_batch_bytes).schema(RESHARDED_RECORD)
+    lineage = partial(run.spark.read.parquet, arguments.lineage)
+    ReshardedCapture(run.spark, arguments.output, lineage).start(run, reader.load(arguments.stream))
+    run.wait()
+
+
+def ledger(arguments: Namespace) -> None:
+    """Show where a running or stopped consumer stands in each shard, and what it has counted."""
+    accounts = ShardLedger(_session(), arguments.checkpoint).accounts()
+    accounts.orderBy("shard").show(arguments.rows, truncate=False)
+
+
+def replay_late(arguments: Namespace) -> None:
+    """Fold the late records of a stopped event-time job into the summaries it has published."""
+    options = SummaryOptions(
+        arguments.window_seconds, arguments.min_samples, "event", index_name=arguments.index_name
+    )
+    places = arguments.checkpoint, arguments.quarantine
+    recovery.replay_late_records(_session(), *places, _index(arguments), options)
+
+
+def redrive(arguments: Namespace) -> None:
+    """Recover the quarantined samples that had unknown members or another time unit."""
+    places = arguments.quarantine, arguments.output
+    recovery.redrive_quarantine(_session(), *places, arguments.time_unit)
+    recovery.redrive_outcomes(_session(), *places).groupBy("reason", "recovered").count().show()
+
+
+def dump_index(arguments: Namespace) -> None:
+    """Write all documents of a folder index as the table that the index reports read."""
+    FolderIndex(arguments.index).dump(_session()).write.parquet(arguments.output)
+
+
+def audit_index(arguments: Namespace) -> None:
+    """Check a dump of arrival-clock summaries against the stream that is retained."""
+    spark = _session()
+    documents = spark.read.parquet(arguments.dump)
+    documents = documents.where(documents["index_name"] == arguments.index_name)
+    samples = flat_samples(ShardSource(arguments.stream).backlog(spark))
+    due = window_summaries(samples, "arrival_ts", arguments.window_seconds, arguments.min_samples)
+    audit_summaries(documents, due).write.parquet(arguments.output)
+    spark.read.parquet(arguments.output).groupBy("status").count().show()
+
+
 def rollup_hourly(arguments: Namespace) -> None:
     """Publish the archive's hourly figures as JSON lines in hourly folders."""
     publish_hourly_rollup(
@@ -197,17 +250,37 @@ def _samples(arguments: Namespace) -> DataFrame:
 
 
 def _stream_run(arguments: Namespace) -> StreamRun:
+    # On the wall clock even a single run needs a timer, to close its last window.
+    on_timer = not arguments.once or arguments.clock == "wall"
     return StreamRun(
         _session(),
         arguments.checkpoint,
-        trigger_seconds=None if arguments.once else arguments.trigger_seconds,
+        trigger_seconds=arguments.trigger_seconds if on_timer else None,
+        shards=arguments.shards,
         max_disorder_seconds=arguments.max_disorder_seconds,
-        allow_drops=arguments.allow_drops,
+        max_lag_seconds=arguments.max_lag_seconds,
+        side_tables=arguments.quarantine,
     )
 
 
+def _batch_bytes(arguments: Namespace) -> int | None:
+    if arguments.clock == "wall" and not arguments.max_batch_bytes:
+        return wall_clock_batch_bytes(_session(), arguments.window_seconds)
+    return arguments.max_batch_bytes
+
+
+def _attached_stream(run: StreamRun, arguments: Namespace) -> DataFrame:
+    """The whole stream, after its start has been settled in the run's ledger."""
+    source = ShardSource(arguments.stream, arguments.source_format, dict(arguments.source_option))
+    start = arguments.start or ("latest" if arguments.clock == "wall" else "earliest")
+    if start == "latest":
+        ShardLedger(run.spark, run.checkpoint).attach_after(source.backlog(run.spark))
+    return source.stream(run.spark, _batch_bytes(arguments), start)
+
+
 def _shard_records(run: StreamRun, arguments: Namespace) -> DataFrame:
-    return read_shard_stream(run.spark, arguments.stream, arguments.max_batch_bytes)
+    records = _attached_stream(run, arguments)
+    return ShardLedger(run.spark, run.checkpoint).after_start(records)
 
 
 def _index(arguments: Namespace) -> SearchIndex:
@@ -229,14 +302,15 @@ def _summarize(run: StreamRun, records: DataFrame, arguments: Namespace) -> None
         clock=arguments.clock,
         allowed_delay=arguments.allowed_delay,
         strict=arguments.strict,
-        skip_redelivered=arguments.skip_redelivered,
+        time_unit=arguments.time_unit,
         index_name=arguments.index_name,
     )
     start_summaries(run, records, _index(arguments), arguments.quarantine, options)
+    if options.clock == "wall" and arguments.once:
+        stop_when_idle(run, options)
     run.wait()
-    if options.clock != "wall":
-        totals = ShardLedger(run.spark, run.checkpoint).totals()
-        report_figures(run.spark, run.checkpoint, "records", totals)
+    totals = ShardLedger(run.spark, run.checkpoint).totals()
+    report_figures(run.spark, run.checkpoint, "records", totals)
 
 
 def _plan_options(function: Callable, settings: Sequence[str]) -> dict:
@@ -266,28 +340,45 @@ def _parser() -> ArgumentParser:
     command = add(summarize_stream, _stream, _restart, _quarantine, _delivery, _summaries)
     command.add_argument("--clock", choices=CLOCKS, default="arrival")
     command.add_argument("--allowed-delay", type=int, default=0, help="seconds, on the event clock")
-    command.add_argument("--start", choices=["earliest", "latest"], default="earliest")
-    command.add_argument(
-        "--skip-redelivered", action="store_true", help="skip records behind a shard's position"
-    )
+    command.add_argument("--time-unit", choices=TIME_UNITS, default="seconds")
 
     command = add(summarize_lines, _restart, _quarantine, _delivery, _summaries)
     command.add_argument("--input", required=True, help="folder into which files are dropped")
     command.add_argument("--large-files", action="store_true", help="split files among tasks")
     command.add_argument("--clock", choices=["arrival", "wall"], default="arrival")
-    command.set_defaults(
-        window_seconds=LINE_WINDOW_SECONDS, allowed_delay=0, skip_redelivered=False
-    )
+    command.set_defaults(window_seconds=LINE_WINDOW_SECONDS, allowed_delay=0, time_unit="seconds")
 
     command = add(archive_stream, _stream, _restart, _output, _quarantine)
     command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
 
     command = add(follow, _stream, _restart, _output)
     command.add_argument("job", choices=LIVE_JOBS)
-    command.add_argument("--max-disorder-seconds", type=int)
-    command.add_argument("--allow-drops", action="store_true", help="go on despite later records")
+    command.add_argument("--shards", type=int, help="close no window until so many were heard")
+    command.add_argument("--max-disorder-seconds", type=int, help="of arrivals within a shard")
+    command.add_argument("--max-lag-seconds", type=int, help="wait no longer for a slow shard")
+    command.add_argument("--quarantine", help="folder for records that are too late or unusable")
     command.add_argument("--end-stream", action="store_true", help="close all windows for good")
 
+    command = add(capture_resharded, _restart, _output)
+    command.add_argument("--stream", required=True, help="folder of the fetched Parquet segments")
+    command.add_argument("--lineage", required=True, help="Parquet table of splits and merges")
+
+    command = add(ledger, _checkpoint)
+    command.add_argument("--rows", type=int, default=100, help="the most shards to show")
+
+    add(replay_late, _checkpoint, _quarantine, _delivery, _windows)
+
+    command = add(redrive, _quarantine, _output)
+    command.add_argument("--time-unit", choices=TIME_UNITS, default="by-size")
+
+    command = add(dump_index, _output)
+    command.add_argument("--index", required=True, help="folder that stands in for the index")
+
+    command = add(audit_index, _output, _windows)
+    command.add_argument("--dump", required=True, help="table written by dump-index")
+    command.add_argument("--stream", required=True, help="folder of the stream's Parquet segments")
+    command.add_argument("--index-name", default=INDEX_NAME)
+
     command = add(rollup_hourly, _archive, _output, _quarantine)
     command.add_argument("--zone", default="UTC", help="time zone of the hours")
     command.add_argument("--append", action="store_true", help="keep the rows of earlier runs")
@@ -323,15 +414,31 @@ def _parser() -> ArgumentParser:
 
 
 def _stream(command: ArgumentParser) -> None:
-    command.add_argument("--stream", required=True, help="folder of the stream's Parquet segments")
+    def option(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    command.add_argument("--stream", required=True, help="folder of segments, or Kafka's topics")
+    command.add_argument("--source-format", default="parquet", help="any source that Spark has")
+    command.add_argument(
+        "--source-option", type=option, action="append", default=[], metavar="NAME=VALUE"
+    )
+    command.add_argument(
+        "--start", choices=["earliest", "latest"], help="latest by default only on the wall clock"
+    )
+
+
+def _checkpoint(command: ArgumentParser) -> None:
+    command.add_argument("--checkpoint", required=True, help="shared folder of the job's state")
 
 
 def _restart(command: ArgumentParser) -> None:
-    command.add_argument("--checkpoint", required=True, help="shared folder to resume from")
+    _checkpoint(command)
     command.add_argument("--trigger-seconds", type=float, default=1.0, help="poll interval")
     command.add_argument("--once", action="store_true", help="take what is there, then stop")
     command.add_argument("--max-batch-bytes", type=int, help="most input per micro-batch")
-    command.set_defaults(max_disorder_seconds=StreamRun.max_disorder_seconds, allow_drops=False)
+    command.set_defaults(clock=None, quarantine=None, max_lag_seconds=None)
+    command.set_defaults(shards=StreamRun.shards, max_disorder_seconds=StreamRun.max_disorder_seconds)
 
 
 def _output(command: ArgumentParser) -> None:
@@ -363,7 +470,11 @@ def _delivery(command: ArgumentParser) -> None:
     command.add_argument("--dead-letters", help="keep refused documents here instead of failing")
 
 
-def _summaries(command: ArgumentParser) -> None:
+def _windows(command: ArgumentParser) -> None:
     command.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
     command.add_argument("--min-samples", type=int, default=MIN_SAMPLES)
+
+
+def _summaries(command: ArgumentParser) -> None:
+    _windows(command)
     command.add_argument("--strict", action="store_true", help="stop at an unusable record")

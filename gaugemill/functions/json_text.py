@@ -1,11 +1,30 @@
 """Strict reading of JSON text of any shape."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON number (RFC 8259).
 NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
+# Spark's parser gives up on a whole text for one very long number or key. Texts up to this many
+# bytes can hold neither.
+ALWAYS_PARSABLE = 1000
+
+_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_STRING = rf'"(?:[^"\\]|\\.){{0,{ALWAYS_PARSABLE - 1}}}+"'
+# These match from the end of the last match, so they never lose track of what is inside a string.
+LONG_KEY = rf'\G((?:[^"]++|{_SHORT_STRING}|{_ANY_STRING}(?!\s*:))*+)({_ANY_STRING})'
+LONG_NUMBER = rf'\G((?:{_ANY_STRING}|[^"0-9-]++|[-+.0-9eE]{{1,999}}+(?![-+.0-9eE]))*+)({NUMBER})'
+# Beyond 320 digits a whole number is infinite as a double, and a fraction does not change it.
+_SURPLUS_DIGITS = rf'\G((?:{_ANY_STRING}|[^"0-9]++|[0-9]{{1,320}}+(?![0-9]))*+[0-9]{{320}})[0-9]++'
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _TYPE_NAMES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean"}
 
 
@@ -23,6 +42,25 @@ def parse_strictly(text: Column) -> Column:
     )
 
 
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null.
+
+    Only the members ``keys`` are sure to be in it. Where a repeated key or an enormous number keeps
+    the whole from being built, they are read one by one and the others are only checked.
+    """
+    seal = F.xxhash64(text)
+    tamed = F.regexp_replace(F.regexp_replace(text, _SURPLUS_DIGITS, "$1"), LONG_KEY, '$1""')
+    members = ", ".join(f"`{key}`: variant" for key in (*keys, "_seal"))
+    parsed = F.from_json(
+        F.format_string('{"pair":[%s,{"_seal":%d}]}', tamed, seal),
+        f"pair array<struct<{members}>>, corrupt string",
+        _STANDARD_JSON,
+    )
+    whole = parsed["corrupt"].isNull() & (F.get(parsed["pair"], 1)["_seal"].try_cast("long") == seal)
+    one_by_one = F.when(whole, F.to_variant_object(F.get(parsed["pair"], 0)))
+    return F.when(text.rlike(r"\A\s*\{"), F.coalesce(parse_strictly(text), one_by_one))
+
+
 def member(value: Column, key: str) -> Column:
     """One member of a variant object, or null if it is absent or the variant is no object."""
     return F.variant_get(value, f"$.{key}", "variant")

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugemill.functions import json_text
-from gaugemill.functions.json_text import NUMBER
+from gaugemill.functions.json_text import ALWAYS_PARSABLE, LONG_KEY, LONG_NUMBER, NUMBER
 
 _SPACE = r"[ \t\r\n]*"
 _PLAIN_TEXT = r'[^"\\\x00-\x1f]*'
@@ -94,6 +94,50 @@ def reject_reason(payload: Column) -> Column:
     return F.when(payload.isNull() | payload.rlike(rf"\A{_SPACE}\z"), "empty").otherwise(fault)
 
 
+def without_unknown_members(payload: Column) -> Column:
+    """A payload that is one JSON object, with only the members that a sample has; else null."""
+
+    def rebuilt(root: Column) -> Column:
+        timestamp = json_text.member(root, "timestamp")
+        members = F.struct(*(json_text.member(root, key).alias(key) for key in _MEMBERS))
+        # Printing would turn a timestamp like 1.0 into a whole number.
+        time_is_whole = ~json_text.is_given(timestamp) | json_text.as_long(timestamp).isNotNull()
+        return F.when(root.isNotNull() & time_is_whole, F.to_json(members))
+
+    mended = F.transform(F.array(json_text.parse_object(payload, list(_MEMBERS))), rebuilt)[0]
+    return F.when(is_valid_payload(payload), payload).otherwise(mended)
+
+
+def parsable(payload: Column) -> Column:
+    """A valid payload in a form that ``from_json`` is sure to read.
+
+    Very long numbers are put in quotes. A member with a very long key becomes a pair of key and
+    value under a stand-in key, which :func:`with_long_keys` undoes.
+    """
+    quoted = F.regexp_replace(payload, LONG_NUMBER, '$1"$2"')
+    long_member = rf"{LONG_KEY}{_SPACE}:{_SPACE}({_STRING}|[^,}}]++)"
+    paired = F.regexp_replace(quoted, long_member, f'$1"{"_" * ALWAYS_PARSABLE}":[$2,$3]')
+    return F.when(F.octet_length(payload) > ALWAYS_PARSABLE, paired).otherwise(payload)
+
+
+def with_long_keys(members: Column, payload: Column) -> Column:
+    """The fields or tags read from a :func:`parsable` payload, under their own keys again."""
+
+    def restored(entry: Column) -> Column:
+        pair = F.from_json(entry["value"], "array<string>")
+        original = F.struct(pair[0].alias("key"), pair[1].alias("value"))
+        return F.when(F.length(entry["key"]) < ALWAYS_PARSABLE, entry).otherwise(original)
+
+    def without_repeats(entries: Column) -> Column:
+        keys = entries["key"]
+        return F.filter(entries, lambda entry, i: F.array_position(keys, entry["key"]) == i + 1)
+
+    entries = F.transform(F.array(F.transform(F.map_entries(members), restored)), without_repeats)
+    is_long = F.octet_length(payload) > ALWAYS_PARSABLE
+    has_stand_in = F.exists(F.map_keys(members), lambda key: F.length(key) >= ALWAYS_PARSABLE)
+    return F.when(is_long & has_stand_in, F.map_from_entries(entries[0])).otherwise(members)
+
+
 def field_value(text: Column) -> Column:
     """A field of a valid payload, which ``from_json`` read as text, as a double."""
     # A number beyond the range of doubles comes back as "Infinity" with its quotes.

@@ -83,12 +83,12 @@ def conform(documents: DataFrame) -> DataFrame:
         **{figure: cut_to_long(F.col(figure)) for figure in SUMMARY_FIGURES},
         "timestamp": F.when(_is_index_time(F.col("timestamp")), F.timestamp_millis("timestamp")),
     }
-    conforms = F.col("_tree").isNotNull() & F.col("body").rlike(r"\A\s*\{")
+    conforms = F.col("_tree").isNotNull()
     for name, value in indexed.items():
         conforms &= value.isNotNull() | ~json_text.is_given(json_text.member(F.col("_tree"), name))
     return (
         _with_tree(documents)
-        .select("doc_id", "body", "_tree", *_summary_members())
+        .select("doc_id", "_tree", *_summary_members())
         .withColumn("conforms", conforms)
         .select(
             "doc_id",
@@ -99,7 +99,8 @@ def conform(documents: DataFrame) -> DataFrame:
 
 
 def _with_tree(documents: DataFrame) -> DataFrame:
-    return with_column_once(documents, "_tree", json_text.parse_strictly(F.col("body")))
+    tree = json_text.parse_object(F.col("body"), WINDOW_SUMMARY.names)
+    return with_column_once(documents, "_tree", tree)
 
 
 def _summary_members() -> list[Column]:

@@ -9,8 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugemill.functions.epochs import whole_steps
-from gaugemill.functions.payloads import field_value, is_valid_payload, reject_reason
+from gaugemill.functions.epochs import LAST_SECOND, whole_steps
+from gaugemill.functions.payloads import (
+    field_value,
+    is_valid_payload,
+    parsable,
+    reject_reason,
+    with_long_keys,
+)
 from gaugemill.operators.columns import with_column_once
 from gaugemill.schemas import VALUE
 
@@ -19,6 +25,8 @@ MAX_AHEAD = 60
 MAX_AGE = 900
 TIMELY_SPREAD = MAX_AGE + MAX_AHEAD
 
+TIME_UNITS = ("seconds", "milliseconds", "by-size")
+
 _POSITION_COLUMNS = ("shard", "seq", "file_id", "line_no")
 _MICROS_PER_SECOND = 1_000_000
 
@@ -26,10 +34,11 @@ _MICROS_PER_SECOND = 1_000_000
 def typed_samples(records: DataFrame) -> DataFrame:
     """Valid records with ``name``, ``timestamp`` and their non-null ``fields`` and ``tags``."""
     schema = "name string, timestamp long, fields map<string,string>, tags map<string,string>"
-    parsed = with_column_once(_valid(records), "_sample", F.from_json("payload", schema))
+    payload = F.col("payload")
+    parsed = with_column_once(_valid(records), "_sample", F.from_json(parsable(payload), schema))
 
     def given(entries: str) -> Column:
-        entries_or_none = F.coalesce(F.col(entries), F.create_map())
+        entries_or_none = F.coalesce(with_long_keys(F.col(entries), payload), F.create_map())
         return F.map_filter(entries_or_none, lambda _, value: value.isNotNull())
 
     return parsed.select(
@@ -75,18 +84,15 @@ def rejection(demands: Mapping[str, Column]) -> Column:
     return reason
 
 
-def fail_on_rejects(rejects: DataFrame, tolerated: Sequence[str] = ()) -> DataFrame:
-    """Strict mode: fail at the first reject whose reason is not tolerated, and name it."""
+def fail_on_rejects(rejects: DataFrame) -> DataFrame:
+    """Strict mode: fail at the first reject, and name it."""
     position = [
         F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
         for name in _POSITION_COLUMNS
         if name in rejects.columns
     ]
     message = F.format_string("Rejected record at %s: %s", F.concat_ws(" ", *position), "reason")
-    reason = F.col("reason")
-    return rejects.withColumn(
-        "reason", F.when(reason.isin(list(tolerated)), reason).otherwise(F.raise_error(message))
-    )
+    return rejects.withColumn("reason", F.coalesce(F.raise_error(message), "reason"))
 
 
 def may_be_named(name: str) -> Column:
@@ -94,6 +100,17 @@ def may_be_named(name: str) -> Column:
     return F.col("payload").contains(name) | F.col("payload").contains("\\")
 
 
+def in_seconds(timestamp: Column, unit: str) -> Column:
+    """A timestamp in one of the ``TIME_UNITS`` as whole seconds, rounded down.
+
+    By size, a number that would lie after 2099 as seconds is taken for milliseconds. Negative
+    milliseconds give null.
+    """
+    from_milliseconds = F.when(timestamp >= 0, whole_steps(timestamp, 1000))
+    by_size = F.when(timestamp > LAST_SECOND, from_milliseconds).otherwise(timestamp)
+    return dict(zip(TIME_UNITS, (timestamp, from_milliseconds, by_size), strict=True))[unit]
+
+
 def has_usable_time() -> Column:
     """Whether a sample's time is neither negative nor too far ahead of its arrival."""
     return F.col("timestamp").between(0, F.unix_seconds("arrival_ts") + MAX_AHEAD)
@@ -115,7 +132,7 @@ def _with_sample(records: DataFrame, payload: Column, tags: Sequence[str]) -> Da
     schema = f"name string, timestamp long, fields struct<{VALUE}: string>"
     if tags:
         schema += f", tags struct<{', '.join(f'`{tag}`: string' for tag in tags)}>"
-    return with_column_once(records, "_sample", F.from_json(payload, schema)).select(
+    return with_column_once(records, "_sample", F.from_json(parsable(payload), schema)).select(
         *records.columns,
         "_sample.name",
         "_sample.timestamp",

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugemill.functions.epochs import floor_to
 from gaugemill.functions.figures import tally, tally_mean, tally_min_or_nan
 from gaugemill.operators.columns import join_null_safe
 from gaugemill.schemas import VALUE
@@ -68,11 +67,6 @@ def window_summaries(
     return summaries_of(window_tallies(samples, clock, seconds, keys), min_samples, keys)
 
 
-def with_period(windows: DataFrame, seconds: int) -> DataFrame:
-    """Add ``period``: the start, in epoch milliseconds, of the longer span a window ends in."""
-    return windows.withColumn("period", floor_to(F.col("timestamp") - 1, seconds * 1000))
-
-
 def window_openers(samples: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Each window's size and ``first`` sample, by arrival and then seq. Merge by sum and min."""
     first = F.struct(F.unix_micros("arrival_ts").alias("arrival_us"), "seq", VALUE)

@@ -7,11 +7,6 @@ WITH records AS (
     SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM records
 )
 SELECT *, CASE
-    WHEN regexp_full_match(payload, '[ \t\r\n]*') THEN 'empty'
-    WHEN doc IS NULL THEN 'malformed'
-    WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-    WHEN NOT list_has_all(['name', 'timestamp', 'fields', 'tags'], json_keys(doc))
-        THEN 'unknown_key'
     WHEN json_type(doc, '$.name') NOT IN ('VARCHAR', 'NULL') THEN 'bad_name'
     WHEN json_type(doc, '$.timestamp') <> 'NULL'
          AND (json_type(doc, '$.timestamp') NOT IN ('BIGINT', 'UBIGINT')
@@ -24,5 +19,12 @@ SELECT *, CASE
     WHEN json_type(doc, '$.tags') NOT IN ('OBJECT', 'NULL')
          OR list_has_any(json_type(doc, '$.tags.*'), ['OBJECT', 'ARRAY'])
         THEN 'bad_tags'
+    END AS member_fault, CASE
+    WHEN regexp_full_match(payload, '[ \t\r\n]*') THEN 'empty'
+    WHEN doc IS NULL THEN 'malformed'
+    WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
+    WHEN NOT list_has_all(['name', 'timestamp', 'fields', 'tags'], json_keys(doc))
+        THEN 'unknown_key'
+    ELSE member_fault
     END AS reason
 FROM parsed

@@ -1,17 +1,18 @@
 """Reading, validating and monitoring the feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugemill.functions.epochs import epoch_seconds
 from gaugemill.jobs.ingest import quarantine_feeds, store_typed_samples
 from gaugemill.reports import feeds
 from gaugemill.session import new_work_folder
 from gaugemill.sinks.folders import read_batches
-from gaugemill.sources.tables import read_table, recorded_stream
+from gaugemill.sources.tables import backlog_at, read_table, recorded_stream
 from gaugemill.streaming.live_tables import IngestCounters
 from gaugemill.streaming.replay import replay
-from gaugemill.streaming.run import StreamRun
+from gaugemill.streaming.resharding import ReshardedCapture
 from gaugemill.streaming.shards import ShardLedger, start_capture
 
 
@@ -20,20 +21,27 @@ def shard_scan_from_latest(
 ) -> DataFrame:
     """Attach a consumer at the stream's latest position and capture every later record once."""
     folder = new_work_folder(spark, "capture")
-    stream = read_table(spark, data_dir, "stream_records")
-    attach_time = F.timestamp_seconds(F.lit(epoch_seconds(attach_at)))
-
-    def start(run: StreamRun, records: DataFrame) -> None:
-        backlog = stream.where(F.col("arrival_ts") < attach_time)
-        ShardLedger(spark, run.checkpoint).attach_after(backlog)
-        start_capture(run, records, f"{folder}/records")
-
-    replay([stream], start, folder, order="seq")
+    ShardLedger(spark, f"{folder}/checkpoint").attach_after(backlog_at(spark, data_dir, attach_at))
+    replay(
+        [read_table(spark, data_dir, "stream_records")],
+        lambda run, records: start_capture(run, records, f"{folder}/records"),
+        folder,
+        order="seq",
+    )
     return read_batches(spark, f"{folder}/records").select(
         "seq", "shard", F.unix_millis("arrival_ts").alias("arrival_ms"), "payload"
     )
 
 
+def stream_reshard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture a stream whose shards split and merge, once and in each producer's order."""
+    folder = new_work_folder(spark, "resharded")
+    read_lineage = partial(read_table, spark, data_dir, "shard_lineage")
+    capture = ReshardedCapture(spark, f"{folder}/records", read_lineage)
+    replay([read_table(spark, data_dir, "reshard_records")], capture.start, folder, "fetched_ts")
+    return capture.released().unionByName(capture.held().drop("batch"), allowMissingColumns=True)
+
+
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types that producers really send, to reveal schema drift."""
     return feeds.json_paths(recorded_stream(spark, data_dir))

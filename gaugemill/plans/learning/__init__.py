@@ -66,9 +66,9 @@ def incident_risk(spark: SparkSession, data_dir: str, score_from: str = "2021-10
     folder, cut = new_work_folder(spark, "incident-risk"), epoch_seconds(score_from)
     incidents = read_table(spark, data_dir, "host_incidents")
     examples = cut_lineage(risk_examples(archived_samples(spark, data_dir), incidents))
-    fit_risk_model(examples, cut).save(f"{folder}/model")
-
-    model = LogisticRegressionModel.load(f"{folder}/model")
+    if model := fit_risk_model(examples, cut):
+        model.save(f"{folder}/model")
+        model = LogisticRegressionModel.load(f"{folder}/model")
     scored = score_risk(examples.where(F.col("hour_start") >= cut), model)
     report_figures(spark, folder, "held_out", {"area_under_roc": area_under_roc(scored)})
     return scored

@@ -14,7 +14,7 @@ from gaugemill.streaming.alerts import ThresholdAlerts
 from gaugemill.streaming.anomalies import start_anomaly_flags
 from gaugemill.streaming.landing import start_distinct_samples
 from gaugemill.streaming.live_tables import LatestValues, LiveHourlyFigures, TeamUsage
-from gaugemill.streaming.pressure import start_pressure_pairs
+from gaugemill.streaming.pressure import flooding_hosts, start_pressure_pairs
 from gaugemill.streaming.replay import replay, replay_to_dataset
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.sessions import read_reporting_sessions, start_reporting_sessions
@@ -58,7 +58,9 @@ def stream_approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cpu_mem_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's CPU samples with its memory samples from the same moment."""
-    path = replay_to_dataset(_stream(spark, data_dir), start_pressure_pairs)
+    stream = _stream(spark, data_dir)
+    start = partial(start_pressure_pairs, hot_hosts=flooding_hosts(stream))
+    path = replay_to_dataset(stream, start)
     return read_batches(spark, path)
 
 

@@ -1,22 +1,27 @@
 """Window summaries: the main job on each feed and clock, and its variations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import HOUR
+from gaugemill.jobs import recovery
 from gaugemill.operators.documents import summary_documents, with_bulk_action
 from gaugemill.operators.ingest import flat_samples
 from gaugemill.operators.samples import samples_from_events
 from gaugemill.operators.windows import WINDOW_SECONDS, window_summaries
 from gaugemill.reports.feeds import suppressed_windows
+from gaugemill.reports.index import audit_summaries
+from gaugemill.schemas import VALUE
 from gaugemill.session import new_work_folder
-from gaugemill.sinks.folders import read_batches
+from gaugemill.sinks.folders import read_batches, save
 from gaugemill.sinks.run_report import report_figures
 from gaugemill.sinks.search_index import FolderIndex
-from gaugemill.sources.tables import read_table, recorded_stream, streamed_recording
+from gaugemill.sources.tables import backlog_at, read_table, recorded_stream, streamed_recording
 from gaugemill.streaming import windowed
 from gaugemill.streaming.intake import EventClock, read_late_records, start_intake
 from gaugemill.streaming.live_tables import FieldSummaries, FirstSamples, LiveTable
-from gaugemill.streaming.replay import replay, replay_to_dataset
+from gaugemill.streaming.pacing import count_left_out
+from gaugemill.streaming.replay import replay, replay_live
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.shards import ShardLedger
 from gaugemill.streaming.summaries import (
@@ -24,13 +29,14 @@ from gaugemill.streaming.summaries import (
     SummaryOptions,
     start_summaries,
     stop_when_idle,
+    wall_clock_batch_bytes,
 )
 
 
 def shard_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the sharded stream every five seconds of arrival time and return the index."""
     stream = read_table(spark, data_dir, "stream_records")
-    return _replay_into_index(stream, "seq", SummaryOptions(skip_redelivered=True))
+    return _replay_into_index(stream, "seq", SummaryOptions())
 
 
 def line_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,31 +56,69 @@ def event_time_stream_to_index(
 def wall_clock_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stream by the time it is read, waiting for the last window to close."""
     folder = new_work_folder(spark, "wall-clock-summaries")
-    index, options = FolderIndex(f"{folder}/index"), SummaryOptions(clock="wall")
-    run = StreamRun(spark, f"{folder}/checkpoint", trigger_seconds=0.25)
-    records = streamed_recording(spark, data_dir)
-    start_summaries(run, records, index, f"{folder}/quarantine", options)
-    stop_when_idle(run, options)
-    return index.summaries(spark)
+    return _replay_on_wall_clock(spark, data_dir, folder).summaries(spark)
+
+
+def live_consumer_ledger(
+    spark: SparkSession, data_dir: str, attach_at: str = "2021-11-01 23:05"
+) -> DataFrame:
+    """Attach the wall-clock job to the running stream, and account for each shard's records."""
+    folder = new_work_folder(spark, "live-consumer")
+    ledger = ShardLedger(spark, f"{folder}/checkpoint")
+    ledger.attach_after(backlog_at(spark, data_dir, attach_at))
+    _replay_on_wall_clock(spark, data_dir, folder)
+    return ledger.accounts()
+
+
+def index_publish_audit(
+    spark: SparkSession, data_dir: str, attach_at: str = "2021-11-01 23:08:08"
+) -> DataFrame:
+    """Attach the main job late, dump what it published and check that against the whole stream."""
+    folder = new_work_folder(spark, "publish-audit")
+    ShardLedger(spark, f"{folder}/checkpoint").attach_after(backlog_at(spark, data_dir, attach_at))
+    stream = read_table(spark, data_dir, "stream_records")
+    dump = save(_publish(stream, "seq", SummaryOptions(), folder).dump(spark), f"{folder}/dump")
+    expected = window_summaries(flat_samples(recorded_stream(spark, data_dir)), "arrival_ts")
+    return audit_summaries(dump, expected)
+
+
+def late_records_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the event-time summaries, then fold the late records back into their windows."""
+    folder, options = new_work_folder(spark, "late-replay"), SummaryOptions(clock="event")
+    index = _publish(read_table(spark, data_dir, "stream_records"), "seq", options, folder)
+    checkpoint = f"{folder}/checkpoint"
+    recovery.replay_late_records(spark, checkpoint, f"{folder}/quarantine", index, options)
+    return recovery.replay_outcomes(index.summaries(spark), checkpoint)
+
+
+def quarantine_redrive(spark: SparkSession, data_dir: str, time_unit: str = "by-size") -> DataFrame:
+    """Fill the event clock's quarantine, then recover the samples that mending makes usable."""
+    folder = new_work_folder(spark, "redrive")
+    quarantine, recovered = _set_aside(spark, data_dir, EventClock(), folder), f"{folder}/recovered"
+    recovery.redrive_quarantine(spark, quarantine, recovered, time_unit)
+    reason = F.when(F.col("reason") == "unusable_time", "bad_time").otherwise("invalid")
+    return recovery.redrive_outcomes(spark, quarantine, recovered).select(
+        "seq", reason.alias("reason"), "recovered", "name", "timestamp", f"fields.{VALUE}"
+    )
 
 
 def stream_late_records(spark: SparkSession, data_dir: str, allowed_delay: int = 0) -> DataFrame:
     """Divert the records that event-time windows would drop as late, to audit and replay them."""
     folder = new_work_folder(spark, "late-records")
-    quarantine, clock = f"{folder}/quarantine", EventClock(allowed_delay=allowed_delay)
-    replay(
-        [read_table(spark, data_dir, "stream_records")],
-        lambda run, records: start_intake(run, records, quarantine, event_clock=clock),
-        folder,
-        order="seq",
-    )
+    quarantine = _set_aside(spark, data_dir, EventClock(allowed_delay=allowed_delay), folder)
     return read_late_records(spark, quarantine).drop("arrival_ts", "payload")
 
 
 def stream_final_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time summaries that are written once, when the watermark closes their window."""
-    stream = read_table(spark, data_dir, "stream_records")
-    return read_batches(spark, replay_to_dataset(stream, windowed.start_final_summaries))
+    """Event-time summaries of the timely samples, each written once, when its window closes."""
+    folder = new_work_folder(spark, "final-summaries")
+    last_run = replay(
+        [read_table(spark, data_dir, "stream_records")],
+        lambda run, records: windowed.start_final_summaries(run, records, f"{folder}/summaries"),
+        folder,
+    )
+    report_figures(spark, folder, "left_out", count_left_out(spark, last_run.side_table()))
+    return read_batches(spark, f"{folder}/summaries")
 
 
 def window_first_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +153,11 @@ def mapped_events_summary(
 
 def _replay_into_index(recording: DataFrame, order: str, options: SummaryOptions) -> DataFrame:
     spark = recording.sparkSession
-    folder = new_work_folder(spark, "summaries")
+    return _publish(recording, order, options, new_work_folder(spark, "summaries")).summaries(spark)
+
+
+def _publish(recording: DataFrame, order: str, options: SummaryOptions, folder: str) -> FolderIndex:
+    spark = recording.sparkSession
     index = FolderIndex(f"{folder}/index")
     last_run = replay(
         [recording],
@@ -118,7 +166,31 @@ def _replay_into_index(recording: DataFrame, order: str, options: SummaryOptions
         order,
     )
     report_figures(spark, folder, "records", ShardLedger(spark, last_run.checkpoint).totals())
-    return index.summaries(spark)
+    return index
+
+
+def _replay_on_wall_clock(spark: SparkSession, data_dir: str, folder: str) -> FolderIndex:
+    index, options = FolderIndex(f"{folder}/index"), SummaryOptions(clock="wall")
+
+    def run_job(run: StreamRun, records: DataFrame) -> None:
+        start_summaries(run, records, index, f"{folder}/quarantine", options)
+        stop_when_idle(run, options)
+
+    stream = read_table(spark, data_dir, "stream_records")
+    replay_live(stream, run_job, folder, wall_clock_batch_bytes(spark))
+    return index
+
+
+def _set_aside(spark: SparkSession, data_dir: str, clock: EventClock, folder: str) -> str:
+    """Run only the intake of the event-time job, and return its quarantine."""
+    quarantine = f"{folder}/quarantine"
+    replay(
+        [read_table(spark, data_dir, "stream_records")],
+        lambda run, records: start_intake(run, records, quarantine, event_clock=clock),
+        folder,
+        order="seq",
+    )
+    return quarantine
 
 
 def _stream_into(spark: SparkSession, data_dir: str, kind: type[LiveTable]) -> DataFrame:

@@ -38,6 +38,15 @@ STREAM_RECORD = _record(
     payload=StringType(),
 )
 
+# A record as fetched from a stream whose shards split and merge.
+RESHARDED_RECORD = _record(
+    shard_id=LongType(),
+    seq=LongType(),
+    partition_key=StringType(),
+    fetched_ts=TimestampType(),
+    payload=StringType(),
+)
+
 FEED_LINE = _record(
     file_id=LongType(), line_no=IntegerType(), arrival_ts=TimestampType(), payload=StringType()
 )

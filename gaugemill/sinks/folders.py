@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugemill import files
-from gaugemill.operators.columns import with_column_once
-from gaugemill.session import task_count
+from gaugemill.operators.columns import join_null_safe
+from gaugemill.operators.partitions import broadcast_if_small
+from gaugemill.session import cut_lineage, task_count
 
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -94,28 +95,24 @@ def balanced_by_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 def compacted_by_folder(
     rows: DataFrame, folders: Sequence[str], max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
-    """Arrange rows to give exactly one file per folder, except where that would pass the limit.
+    """Arrange rows to give one file per folder, or as few more as the limit demands.
 
-    Folders above the limit are shared among tasks. If the scan already delivers such a folder in
-    pieces of half a file or more, as for most of a large archive, it is written without a shuffle.
-    Finding them takes a count of the folder columns and gives at most one per full file.
+    The folder columns are counted first. A folder above the limit is then dealt by hash into one
+    piece per file, so the rows are scanned once and a hot folder is written by many tasks.
     """
-    folder = F.xxhash64(*folders)
-    # Directly on in-memory rows, the optimizer would work out partition ids itself, all as 0.
-    in_tasks = with_column_once(rows, "folder", folder)
-    pieces = in_tasks.groupBy("folder", F.spark_partition_id()).count()
-    sizeable = F.avg("count") >= max_rows_per_file / 2
-    large = (
-        pieces.groupBy("folder")
-        .agg(F.sum("count").alias("size"), sizeable.alias("sizeable"))
-        .where(F.col("size") > max_rows_per_file)
-        .collect()
+    size = F.col("count")
+    # Hashing deals unevenly; with four standard deviations to spare, no piece passes the limit.
+    pieces = F.ceil(size / max_rows_per_file * (1 + 4 / max_rows_per_file**0.5))
+    sizes = rows.groupBy(*folders).count().where(size > max_rows_per_file)
+    large = cut_lineage(sizes.select(*folders, pieces.alias("_pieces")))
+    all_pieces = large.agg(F.sum("_pieces")).first()[0]
+    if not all_pieces:
+        return one_task_per_folder(rows, folders)
+    # The task's number parts copies of one row, and is the same when the task is run again.
+    piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_pieces")
+    return (
+        join_null_safe(rows, broadcast_if_small(large), folders, "left")
+        .withColumn("_piece", piece)
+        .repartition(task_count(rows.sparkSession) + all_pieces, *folders, "_piece")
+        .select(*rows.columns)
     )
-    small_folders = rows.where(~folder.isin([each.folder for each in large]))
-    arranged = one_task_per_folder(small_folders, folders)
-    if as_scanned := [each.folder for each in large if each.sizeable]:
-        arranged = arranged.unionByName(rows.where(folder.isin(as_scanned)))
-    if scattered := [each.folder for each in large if not each.sizeable]:
-        gathered = balanced_by_folder(rows.where(folder.isin(scattered)), folders)
-        arranged = arranged.unionByName(gathered)
-    return arranged

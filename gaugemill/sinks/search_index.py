@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugemill.schemas import INDEX_FIELD_TYPES, INDEX_NAME, WINDOW_SUMMARY
 from gaugemill.session import cached
 from gaugemill.sinks.bulk import CREATED, QUEUE_FULL, BulkPolicy, Client, Document, deliver
+from gaugemill.sinks.connection import KeptConnection
 from gaugemill.sinks.folders import read_dataset, write_batch_if_any
 
 _STORED_DOCUMENT = (
@@ -66,10 +67,24 @@ class FolderIndex:
         """What a search for everything would find: the latest version of each document."""
         versions = read_dataset(spark, self.path, _STORED_DOCUMENT, "json")
         latest = F.max_by(F.struct("type", "body", "attempts"), "stored_us")
+        stored = F.timestamp_micros(F.max("stored_us")).alias("indexed_ts")
         return (
             versions.groupBy("doc_id", "index_name")
-            .agg(latest.alias("latest"))
-            .select("index_name", "doc_id", "latest.*")
+            .agg(latest.alias("latest"), stored)
+            .select("index_name", "doc_id", "latest.*", "indexed_ts")
+        )
+
+    def dump(self, spark: SparkSession) -> DataFrame:
+        """All documents in the form that the index reports read, with each one's ``id``.
+
+        Those reports know a document by a number, so ``doc_id`` is a 64-bit hash of index and id.
+        """
+        return self.documents(spark).select(
+            F.xxhash64("index_name", "doc_id").alias("doc_id"),
+            "index_name",
+            "indexed_ts",
+            "body",
+            F.col("doc_id").alias("id"),
         )
 
     def summaries(self, spark: SparkSession, index_name: str = INDEX_NAME) -> DataFrame:
@@ -94,7 +109,7 @@ class HttpIndex:
     """An index server that speaks the ``_bulk`` protocol. Executors write to it in parallel.
 
     ``headers`` go with every request, for example to authenticate. ``open_url`` performs a
-    request; replace it to sign requests or to use a proxy.
+    request, by default over one connection per task; replace it to sign requests or to use a proxy.
     """
 
     endpoint: str
@@ -102,7 +117,7 @@ class HttpIndex:
     dead_letters: str | None = None
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60.0
-    open_url: Callable = urllib.request.urlopen
+    open_url: Callable = field(default_factory=KeptConnection)
 
     def __post_init__(self) -> None:
         _check_nothing_is_lost(self.policy, self.dead_letters)

@@ -3,9 +3,11 @@
 Overwriting a folder in place loses it if the job dies halfway, and cannot record that a batch
 was applied. So each folder rotates through a few ``copy=`` subfolders: a merge writes the next
 copy of the folders it touches, and then one small manifest makes them current together.
+
+This suits tables whose folders stay small, such as hourly figures. For others there is
+:class:`~gaugemill.sinks.change_log.ChangeLog`.
 """
 
-import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -13,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugemill import files
 from gaugemill.sinks.folders import balanced_by_folder, write_folders
+from gaugemill.sinks.manifest import read_manifest, write_manifest
 
 # With three copies, a reader has the length of two merges to finish.
 _COPIES = 3
@@ -25,9 +27,6 @@ _FEW_FOLDERS = 8
 # The one folder of a table without folder columns.
 _WHOLE_TABLE = ""
 
-# Manifests alternate between two files, so a torn write leaves the one before intact.
-_MANIFESTS = ("_manifest_even.json", "_manifest_odd.json")
-
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -113,8 +112,7 @@ class UpsertTable:
             copies={**before.copies, **copies},
             progress=[*before.progress, *progress],
         )
-        path = f"{self.path}/{_MANIFESTS[after.version % 2]}"
-        files.write_text(self.spark, path, json.dumps(asdict(after)))
+        write_manifest(self.spark, self.path, asdict(after))
         return after
 
     def _folder_name(self) -> Column:
@@ -146,12 +144,4 @@ class UpsertTable:
         return rows.select(*schema.names)
 
     def _manifest(self) -> _Manifest:
-        found = [_Manifest()]
-        for name in _MANIFESTS:
-            path = f"{self.path}/{name}"
-            if files.exists(self.spark, path):
-                try:
-                    found.append(_Manifest(**json.loads(files.read_text(self.spark, path))))
-                except json.JSONDecodeError:
-                    continue
-        return max(found, key=lambda manifest: manifest.version)
+        return _Manifest(**read_manifest(self.spark, self.path))

@@ -1,11 +1,54 @@
 """The live feeds, as streaming records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugemill.schemas import STREAM_RECORD
 
+# Unless told otherwise, Spark skips a file that is a week older than the newest.
+_ANY_AGE = "1000000d"
+
+_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+_KAFKA = "kafka"
+
+
+@dataclass(frozen=True)
+class ShardSource:
+    """The sharded stream, from any source that Spark can read.
+
+    ``location`` is a folder, or Kafka's topics, and ``options`` go to the source as they are. Any
+    source but Kafka must give the columns of a stream record.
+    """
+
+    location: str | None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def stream(
+        self, spark: SparkSession, max_batch_bytes: int | None = None, start: str = "earliest"
+    ) -> DataFrame:
+        """The records as they come. Only a broker knows how to ``start`` at the ``latest``."""
+        if self.format == _KAFKA:
+            own = {"subscribe": self.location, "startingOffsets": start, **self.options}
+            return records_from_kafka(spark.readStream.format(_KAFKA).options(**own).load())
+        is_files = self.format in _FILE_FORMATS
+        return self._load(file_stream(spark, max_batch_bytes) if is_files else spark.readStream)
+
+    def backlog(self, spark: SparkSession) -> DataFrame:
+        """The records that a consumer must skip to start at the latest; none for a broker."""
+        if self.format == _KAFKA:
+            return spark.createDataFrame([], STREAM_RECORD).limit(0)
+        return self._load(spark.read)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        schema = STREAM_RECORD if self.format in _FILE_FORMATS else None
+        rows = reader.options(**self.options).load(self.location, self.format, schema)
+        return rows.select(*STREAM_RECORD.names)
+
 
 def read_shard_stream(
     spark: SparkSession, path: str, max_batch_bytes: int | None = None
@@ -16,12 +59,12 @@ def read_shard_stream(
     written, which for jobs that follow a shard's order must be that of ``seq``. Spark splits the
     reading by file and row group, so a hot shard is not tied to one task.
     """
-    return _reader(spark, max_batch_bytes).schema(STREAM_RECORD).parquet(path)
+    return ShardSource(path).stream(spark, max_batch_bytes)
 
 
 def read_shard_backlog(spark: SparkSession, path: str) -> DataFrame:
     """The records that a sharded stream holds right now."""
-    return spark.read.schema(STREAM_RECORD).parquet(path)
+    return ShardSource(path).backlog(spark)
 
 
 def read_line_feed(
@@ -33,7 +76,7 @@ def read_line_feed(
     suits the small files that sites drop every few minutes. Without ``number_lines``, large files
     are split among tasks and a line is located by its file alone.
     """
-    dropped = _reader(spark, max_batch_bytes).text(path, wholetext=number_lines)
+    dropped = file_stream(spark, max_batch_bytes).text(path, wholetext=number_lines)
     origin = (
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -57,6 +100,7 @@ def records_from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def _reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream
+def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file of a folder, however old its time stamp."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader

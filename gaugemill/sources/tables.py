@@ -1,7 +1,9 @@
 """A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugemill.functions.epochs import epoch_seconds
 from gaugemill.operators.partitions import scanned_bytes, spread_over_cores
 from gaugemill.operators.samples import flatten
 from gaugemill.schemas import FEED_LINE, INDEX_DOCUMENT, STREAM_RECORD
@@ -31,6 +33,12 @@ def recorded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "stream_records"))
 
 
+def backlog_at(spark: SparkSession, data_dir: str, moment: str) -> DataFrame:
+    """The recorded stream as it stood at an ISO time."""
+    arrived = F.col("arrival_ts") < F.timestamp_seconds(F.lit(epoch_seconds(moment)))
+    return read_table(spark, data_dir, "stream_records").where(arrived)
+
+
 def streamed_recording(
     spark: SparkSession, data_dir: str, max_batch_bytes: int = 64 * 1024**3
 ) -> DataFrame:

@@ -2,20 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugemill.functions.epochs import DAY, whole_steps
+from gaugemill.functions.epochs import HOUR, floor_to
 from gaugemill.functions.figures import is_finite
-from gaugemill.operators.columns import join_null_safe
 from gaugemill.operators.ingest import flat_samples, is_timely
 from gaugemill.schemas import LOAD_METRICS, SERIES, VALUE
-from gaugemill.session import cached
-from gaugemill.sinks.upsert import UpsertTable
+from gaugemill.session import cached, cut_lineage
+from gaugemill.sinks.change_log import ChangeLog
 from gaugemill.streaming.run import StreamRun
+from gaugemill.streaming.shards import ShardLedger
 
-_ALERT = "struct<opened_ts: long, cleared_ts: long, peak: double>"
-_WATCH = f"name string, source string, cpu string, last_ts long, streak int, alert {_ALERT}"
+_SERIES = "series struct<name: string, source: string, cpu: string>"
+_WATCH = f"{_SERIES}, last_ts long, streak long, opened_ts long, peak double"
+_ALERT = ("opened_ts", "cleared_ts", "peak")
+_SLICE = ["series", "hour"]
+_BEFORE_ALL = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,10 @@ class AlertRule:
     streak: int = 3
     metrics: tuple[str, ...] = LOAD_METRICS
 
+    def __post_init__(self) -> None:
+        if self.streak < 1 or self.clear_below > self.raise_at:
+            raise ValueError("An alert needs a streak, and cannot clear above where it is raised")
+
 
 class ThresholdAlerts:
     """A table of alerts, published when they open and updated until they clear.
@@ -39,86 +46,164 @@ class ThresholdAlerts:
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: AlertRule = AlertRule()) -> None:
-        self._alerts = UpsertTable(spark, path, ["epoch_day"])
+        self._alerts = ChangeLog(spark, path, _latest_alerts, ["opened_ts"])
         self._rule = rule
 
     def start(self, run: StreamRun, records: DataFrame) -> None:
         """Follow each series in ``seq`` order, skipping records that do not advance its time."""
-        watches = UpsertTable(run.spark, f"{run.checkpoint}/watches")
-
-        def follow(readings: DataFrame, batch: str) -> None:
-            if watches.has_applied(batch):
-                return
-            with cached(self._advance(readings, watches.read(_WATCH))) as advanced:
-                self._alerts.merge(_changed_alerts(advanced), batch, _latest_alerts)
-                watches.merge(advanced.drop("cleared"), batch, _latest_watches)
-
-        samples = flat_samples(records, ["source", "cpu"]).where(
+        ledger = ShardLedger(run.spark, f"{run.checkpoint}/feed")
+        watches = ChangeLog(run.spark, f"{run.checkpoint}/watches", _latest_watches)
+        watched = (
             F.col("name").isin(*self._rule.metrics)
             & F.col("source").isNotNull()
             & is_finite(F.col(VALUE))
             & is_timely()
         )
-        run.for_each_batch("alerts", samples.select(*SERIES, "seq", "timestamp", VALUE), follow)
+
+        def follow(rows: DataFrame, batch: str) -> None:
+            if ledger.has_recorded(batch):
+                return
+            receipt = ledger.receive(rows, batch, in_order=True)
+            if watches.last_batch() != batch:
+                samples = flat_samples(receipt.records, ["source", "cpu"]).where(watched)
+                before = _latest_watches(watches.changes(_WATCH))
+                with cached(alert_spells(samples, self._rule, before).where("is_new")) as spells:
+                    alerts = spells.where(F.col("opened_ts").isNotNull())
+                    self._alerts.append(alerts.select("series", *_ALERT), batch)
+                    watches.append(_latest_watches(_as_watches(spells)), batch)
+            ledger.record(receipt, receipt.records)
+
+        run.for_each_batch("alerts", records, follow)
 
     def read(self) -> DataFrame:
         """All alerts; ``cleared_ts`` is null for those still open."""
-        return self._alerts.read().select(*SERIES, "opened_ts", "cleared_ts", "peak")
-
-    def _advance(self, readings: DataFrame, watches: DataFrame) -> DataFrame:
-        """Run the rule over a batch, giving each series' new watch and the alerts it ``cleared``.
-
-        Only the first record of a series and second can count, so the rest go before the shuffle.
-        A series then has at most one reading for each second that the batch spans.
-        """
-        in_order = (
-            readings.groupBy(*SERIES, "timestamp")
-            .agg(F.min("seq").alias("seq"), F.min_by(VALUE, "seq").alias("value"))
-            .groupBy(*SERIES)
-            .agg(F.sort_array(F.collect_list(F.struct("seq", "timestamp", "value"))).alias("new"))
-        )
-        before = F.struct(
-            "last_ts",
-            F.coalesce("streak", F.lit(0)).alias("streak"),
-            "alert",
-            F.array().cast(f"array<{_ALERT}>").alias("cleared"),
+        return self._alerts.read().select("series.*", *_ALERT)
+
+
+def alert_spells(samples: DataFrame, rule: AlertRule, watches: DataFrame | None = None) -> DataFrame:
+    """Cut each ``series`` after every value that would clear an alert, and give a row per spell.
+
+    A spell holds at most one alert: ``opened_ts``, ``cleared_ts`` and ``peak``. A task gets an hour
+    of a series, and only a row or two per hour crosses between hours, so the work is linear and a
+    busy series is shared among tasks.
+    """
+    readings = _advancing(samples, watches, rule)
+    in_spell = _so_far(Window.partitionBy(*_SLICE, "spell").orderBy("timestamp"))
+    opened = F.min(F.when(F.col("streak") >= rule.streak, F.col("opens_at"))).over(in_spell)
+    value = F.col("value")
+    pieces = (
+        _with_streaks(readings, rule)
+        .withColumn("opened_ts", opened)
+        .groupBy(*_SLICE, "spell")
+        .agg(
+            F.min("opened_ts").alias("opened_ts"),
+            F.max(F.when(value < rule.clear_below, F.col("timestamp"))).alias("cleared_ts"),
+            F.max(F.when(F.col("opened_ts").isNotNull(), value)).alias("peak"),
+            F.max(value).alias("highest"),
+            F.max("timestamp").alias("last_ts"),
+            F.max_by("streak", "timestamp").alias("streak"),
+            F.bool_or(F.col("seq") > _BEFORE_ALL).alias("is_new"),
         )
-        after = F.aggregate("new", before, self._step)
-        return join_null_safe(in_order, watches, SERIES, "left").select(
-            *SERIES, F.inline(F.array(after))
+    )
+    earlier = _before(Window.partitionBy("series", "spell").orderBy("hour"))
+    was_open = F.count("opened_ts").over(earlier) > 0
+    return (
+        pieces.withColumn("peak", F.when(was_open, F.col("highest")).otherwise(F.col("peak")))
+        .groupBy("series", "spell")
+        .agg(
+            F.min("opened_ts").alias("opened_ts"),
+            *(F.max(name).alias(name) for name in ("cleared_ts", "peak", "last_ts", "is_new")),
+            F.max_by("streak", "last_ts").alias("streak"),
         )
+    )
 
-    def _step(self, watch: Column, reading: Column) -> Column:
-        time, value, alert = reading["timestamp"], reading["value"], watch["alert"]
-        streak = F.when(alert.isNull() & (value >= self._rule.raise_at), watch["streak"] + 1)
-        opens = streak >= self._rule.streak
-        clears = alert.isNotNull() & (value < self._rule.clear_below)
-
-        new_alert = F.struct(time, F.lit(None), value).cast(_ALERT)
-        ongoing_alert = alert.withField("peak", F.greatest(alert["peak"], value))
-        with_cleared = F.array_append(watch["cleared"], alert.withField("cleared_ts", time))
-        advanced = F.struct(
-            time.alias("last_ts"),
-            F.coalesce(streak, F.lit(0)).alias("streak"),
-            F.when(opens, new_alert).when(~clears, ongoing_alert).alias("alert"),
-            F.when(clears, with_cleared).otherwise(watch["cleared"]).alias("cleared"),
-        )
-        return F.when(time <= watch["last_ts"], watch).otherwise(advanced)
 
+def _advancing(samples: DataFrame, watches: DataFrame | None, rule: AlertRule) -> DataFrame:
+    """The readings whose seq is below that of all others of their series from their time onwards.
 
-def _changed_alerts(advanced: DataFrame) -> DataFrame:
-    alerts = F.array_compact(F.array_append("cleared", F.col("alert")))
-    return advanced.select(*SERIES, F.inline(alerts)).withColumn(
-        "epoch_day", whole_steps(F.col("opened_ts"), DAY)
+    A watch comes first, as a high reading whose ``weight`` is the streak so far.
+    """
+    readings = samples.select(
+        F.struct(*SERIES).alias("series"),
+        "timestamp",
+        "seq",
+        F.col(VALUE).alias("value"),
+        F.lit(1).alias("weight"),
+        F.col("timestamp").alias("opens_at"),
     )
+    if watches is not None:
+        weight = F.when(F.col("opened_ts").isNull(), F.col("streak")).otherwise(rule.streak)
+        value = F.coalesce("peak", F.lit(rule.raise_at))
+        saved = watches.select("series", "last_ts", F.lit(_BEFORE_ALL), value, weight, "opened_ts")
+        readings = readings.union(saved)
+
+    of_first = (F.min_by(name, "seq").alias(name) for name in ("value", "weight", "opens_at"))
+    seconds = (
+        readings.groupBy("series", "timestamp")
+        .agg(F.min("seq").alias("seq"), *of_first)
+        .withColumn("hour", floor_to(F.col("timestamp"), HOUR))
+    )
+    seconds = cut_lineage(seconds)
+    later_hours = _before(Window.partitionBy("series").orderBy(F.desc("hour")))
+    hours = seconds.groupBy(*_SLICE).agg(F.min("seq").alias("lowest"))
+    hours = hours.withColumn("lowest", F.min("lowest").over(later_hours))
+    later = _before(Window.partitionBy(*_SLICE).orderBy(F.desc("timestamp")))
+    return (
+        seconds.join(hours, _SLICE)
+        .withColumn("lowest", F.least("lowest", F.min("seq").over(later)))
+        .where(F.col("lowest").isNull() | (F.col("seq") < F.col("lowest")))
+    )
+
+
+def _with_streaks(readings: DataFrame, rule: AlertRule) -> DataFrame:
+    """Add the ``streak`` of high values up to each reading, and the start of its ``spell``."""
+    in_hour = Window.partitionBy(*_SLICE).orderBy("timestamp")
+    calm = F.when(F.col("value") < rule.clear_below, F.col("timestamp"))
+    broken = F.when(F.col("value") < rule.raise_at, F.col("count"))
+    counted = (
+        readings.withColumn("count", F.sum("weight").over(_so_far(in_hour)))
+        .withColumn("broken_at", F.max(broken).over(_so_far(in_hour)))
+        .withColumn("spell", F.max(calm).over(_before(in_hour)))
+    )
+    earlier = _before(Window.partitionBy("series").orderBy("hour"))
+    broken_at = F.col("offset") + F.col("broken_at")
+    carried = (
+        counted.groupBy(*_SLICE)
+        .agg(F.max("count").alias("count"), F.max(broken).alias("broken_at"), F.max(calm).alias("calm"))
+        .withColumn("offset", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+        .select(
+            *_SLICE,
+            "offset",
+            F.max(broken_at).over(earlier).alias("broken_before"),
+            F.max("calm").over(earlier).alias("spell_before"),
+        )
+    )
+    streak = F.col("offset") + F.col("count") - F.greatest(broken_at, "broken_before", F.lit(0))
+    return counted.join(carried, _SLICE).withColumns(
+        {"streak": streak, "spell": F.coalesce("spell", "spell_before")}
+    )
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _as_watches(spells: DataFrame) -> DataFrame:
+    still_open = F.col("cleared_ts").isNull()
+    alert = (F.when(still_open, F.col(name)).alias(name) for name in ("opened_ts", "peak"))
+    return spells.select("series", "last_ts", "streak", *alert)
 
 
 def _latest_alerts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SERIES, "opened_ts", "epoch_day").agg(
+    return rows.groupBy("series", "opened_ts").agg(
         F.max("cleared_ts").alias("cleared_ts"), F.max("peak").alias("peak")
     )
 
 
 def _latest_watches(rows: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("last_ts", "streak", "alert"), "last_ts")
-    return rows.groupBy(*SERIES).agg(latest.alias("latest")).select(*SERIES, "latest.*")
+    latest = (F.max_by(name, "last_ts").alias(name) for name in rows.columns[1:])
+    return rows.groupBy("series").agg(*latest)

@@ -18,12 +18,6 @@ from gaugemill.streaming.shards import ShardLedger, with_lateness
 
 _log = logging.getLogger(__name__)
 
-# The records of a feed without shards are counted under this name.
-_UNSHARDED = "all"
-
-# A record at or before its shard's position, as when a segment is delivered again.
-_ALREADY_READ = "already_read"
-
 _LATE_RECORD = (
     "seq long, shard string, name string, timestamp long, window_end long, shard_clock long, "
     "arrival_ts timestamp, payload string"
@@ -32,10 +26,14 @@ _LATE_RECORD = (
 
 @dataclass(frozen=True)
 class EventClock:
-    """Windows on the samples' own time, open until ``allowed_delay`` seconds past their end."""
+    """Windows on the samples' own time, open until ``allowed_delay`` seconds past their end.
+
+    ``time_unit`` is one of :data:`~gaugemill.operators.ingest.TIME_UNITS`.
+    """
 
     window_seconds: int = WINDOW_SECONDS
     allowed_delay: int = 0
+    time_unit: str = "seconds"
 
 
 def start_intake(
@@ -45,24 +43,23 @@ def start_intake(
     consume: Callable[[DataFrame, str], None] | None = None,
     strict: bool = False,
     event_clock: EventClock | None = None,
-    skip_redelivered: bool = False,
 ) -> None:
     """Parse each batch once, hand its accepted samples to ``consume`` and keep the rest.
 
     Rejects go to ``<quarantine>/rejected`` or, if ``strict``, stop the job before their batch has
     any effect. With an ``event_clock``, samples without a usable time are rejects too, and late
     ones go to ``<quarantine>/late``. The run's :class:`ShardLedger` keeps positions and counts.
-    With ``skip_redelivered``, a record at or before its shard's position is set aside as well.
+    A record that is delivered again is passed over. An event clock needs each shard in order.
     """
-    sharded = "shard" in records.columns
-    if (event_clock or skip_redelivered) and not sharded:
-        raise ValueError("Only a sharded stream has the order that clocks and positions need")
+    if event_clock and "shard" not in records.columns:
+        raise ValueError("Only a sharded stream has the order that an event clock needs")
 
     ledger = ShardLedger(run.spark, run.checkpoint)
-    demands = {_ALREADY_READ: F.col("unread")} if skip_redelivered else {}
+    demands, time = {}, F.col("timestamp")
     figures = {"n_rejected": F.count("reason")}
     accepted = F.col("reason").isNull()
     if event_clock:
+        time = ingest.in_seconds(time, event_clock.time_unit)
         demands["unusable_time"] = ingest.has_usable_time()
         figures["clock"] = F.max(F.when(accepted, F.col("timestamp")))
         figures["n_late"] = F.count_if("late")
@@ -71,9 +68,10 @@ def start_intake(
     def take_in(rows: DataFrame, batch: str) -> None:
         if ledger.has_recorded(batch):
             return
-        located = ledger.locate(rows) if sharded else _as_one_shard(rows)
+        receipt = ledger.receive(rows, batch, in_order=event_clock is not None)
         judged = (
-            ingest.checked_samples(located)
+            ingest.checked_samples(receipt.records)
+            .withColumn("timestamp", time)
             .withColumn("reason", reason)
             .withColumn("payload", F.when(~accepted, F.col("payload")))
         )
@@ -84,11 +82,12 @@ def start_intake(
             usable = accepted
             if event_clock:
                 samples = caches.enter_context(cached(_timed(samples, event_clock)))
-                write_batch_if_any(_late_records(samples, rows), f"{quarantine}/late", batch)
+                late = _late_records(samples, receipt.records)
+                write_batch_if_any(late, f"{quarantine}/late", batch)
                 usable = accepted & ~F.col("late")
             if consume:
                 consume(samples.where(usable), batch)
-            ledger.record(samples, batch, **figures)
+            ledger.record(receipt, samples, **figures)
         if _log.isEnabledFor(logging.INFO):
             _log.info("After batch %s: %s", batch, ledger.totals())
 
@@ -123,11 +122,7 @@ def read_late_records(spark: SparkSession, quarantine: str) -> DataFrame:
 
 
 def _checked(rejects: DataFrame, strict: bool) -> DataFrame:
-    return ingest.fail_on_rejects(rejects, [_ALREADY_READ]) if strict else rejects
-
-
-def _as_one_shard(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"shard": F.lit(_UNSHARDED), "seq": F.lit(None).cast("long")})
+    return ingest.fail_on_rejects(rejects) if strict else rejects
 
 
 def _timed(samples: DataFrame, clock: EventClock) -> DataFrame:

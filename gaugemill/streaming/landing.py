@@ -1,18 +1,19 @@
 """Land live samples in datasets for batch work."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import folder_parts
 from gaugemill.functions.figures import is_finite
-from gaugemill.operators.ingest import TIMELY_SPREAD, flat_samples, is_timely
+from gaugemill.operators.ingest import flat_samples, is_timely
 from gaugemill.operators.samples import names_a_series, nest
 from gaugemill.schemas import HOUR_FOLDERS, SERIES, TAGS, VALUE
 from gaugemill.sinks.folders import write_batch
 from gaugemill.streaming.intake import start_quarantine
+from gaugemill.streaming.pacing import PacedFeed
 from gaugemill.streaming.run import StreamRun
 
 
@@ -41,15 +42,20 @@ def start_distinct_samples(
     tags = ["source", "cpu"]
     complete = names_a_series() & is_finite(F.col(VALUE)) & F.col("timestamp").isNotNull()
 
-    def usable(feed: DataFrame) -> DataFrame:
-        samples = flat_samples(feed, tags).where(complete & is_timely())
+    paced = [
+        PacedFeed(run, feed, on_sample_time=True, name=f"feed-{place}")
+        for place, feed in enumerate(feeds)
+    ]
+
+    def usable(feed: PacedFeed) -> DataFrame:
+        samples = flat_samples(feed.records, tags).where(complete & is_timely())
         timed = samples.select(*SERIES, VALUE, F.timestamp_seconds("timestamp").alias("event_time"))
-        return run.watermarked(timed, "event_time", TIMELY_SPREAD)
+        return feed.watermarked(timed, "event_time")
 
     # An aggregate stands in for dropDuplicates, which would shuffle all copies of a sample to one
     # task. Batches have distinct times, so a sample is new if only one batch has brought it.
     new_samples = (
-        reduce(DataFrame.unionByName, map(usable, feeds))
+        reduce(DataFrame.unionByName, map(usable, paced))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*SERIES, VALUE, "event_time")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -61,5 +67,6 @@ def start_distinct_samples(
         write_batch(rows, path, batch)
 
     run.for_each_batch("distinct-samples", new_samples, append, mode="update")
-    records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
+    together = partial(DataFrame.unionByName, allowMissingColumns=True)
+    records = reduce(together, (feed.records for feed in paced))
     start_quarantine(run, records, quarantine, {"incomplete": complete, "stale": is_timely()}, tags)

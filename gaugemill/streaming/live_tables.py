@@ -15,12 +15,10 @@ from gaugemill.operators.inventory import with_inventory_entry
 from gaugemill.operators.samples import measured, names_a_series
 from gaugemill.schemas import HOUR_FOLDERS, SERIES, VALUE
 from gaugemill.session import cached
+from gaugemill.sinks.change_log import ChangeLog
 from gaugemill.sinks.upsert import UpsertTable
 from gaugemill.streaming.run import StreamRun
 
-# Rows of short windows are filed in folders of this many seconds; a batch rewrites whole folders.
-_PERIOD = 10 * epochs.MINUTE
-
 
 class IngestCounters:
     """Running counts of records and bytes per metric name. Invalid payloads share one row."""
@@ -51,13 +49,14 @@ class LiveTable(ABC):
     """A table of mergeable rows, into which each batch is merged exactly once.
 
     A batch is reduced to one row per key first, so a busy key costs no more than a quiet one.
+    Only those rows are written, however large the table has grown.
     """
 
     _QUERY: str
-    _FOLDERS: tuple[str, ...] = ()
+    _ORDER: tuple[str, ...] = ("timestamp",)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, self._FOLDERS)
+        self._table = ChangeLog(spark, path, self._combine, self._ORDER)
 
     def start(self, run: StreamRun, records: DataFrame) -> None:
         """Start merging ``records`` into the table."""
@@ -80,15 +79,13 @@ class LiveTable(ABC):
         """Rows of the table, reduced to one per key."""
 
     def _merge(self, samples: DataFrame, batch: str) -> None:
-        with cached(self._reduce(samples)) as changes:
-            self._table.merge(changes, batch, self._combine)
+        self._table.append(self._reduce(samples), batch)
 
 
 class FirstSamples(LiveTable):
     """The first sample of every published five-second window."""
 
     _QUERY = "first-samples"
-    _FOLDERS = ("period",)
 
     def read(self) -> DataFrame:
         """Each window's size, and the seq and value of the sample that arrived first."""
@@ -98,10 +95,10 @@ class FirstSamples(LiveTable):
         return flat_samples(records).select("name", "arrival_ts", "seq", VALUE)
 
     def _reduce(self, samples: DataFrame) -> DataFrame:
-        return windows.with_period(windows.window_openers(samples), _PERIOD)
+        return windows.window_openers(samples)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("period", "name", "timestamp").agg(
+        return rows.groupBy("name", "timestamp").agg(
             F.sum("n").alias("n"), F.min("first").alias("first")
         )
 
@@ -110,7 +107,6 @@ class FieldSummaries(LiveTable):
     """Five-second summaries of every numeric field that samples carry, whatever it is called."""
 
     _QUERY = "field-summaries"
-    _FOLDERS = ("period",)
 
     def read(self) -> DataFrame:
         """Figures per metric, field and published window."""
@@ -120,17 +116,22 @@ class FieldSummaries(LiveTable):
         return typed_samples(records).select("name", "arrival_ts", "fields")
 
     def _reduce(self, samples: DataFrame) -> DataFrame:
-        return windows.with_period(windows.field_tallies(samples), _PERIOD)
+        return windows.field_tallies(samples)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("period", "name", "field", "timestamp").agg(*merged_tally())
+        return rows.groupBy("name", "field", "timestamp").agg(*merged_tally())
 
 
 class LiveHourlyFigures(LiveTable):
-    """The hourly rollup, kept straight from the stream. Late samples correct their hour."""
+    """The hourly rollup, kept straight from the stream. Late samples correct their hour.
+
+    Like the published rollup it lies in hourly folders, and a batch rewrites those it touches.
+    """
 
     _QUERY = "hourly-figures"
-    _FOLDERS = HOUR_FOLDERS
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = UpsertTable(spark, path, HOUR_FOLDERS)
 
     def read(self) -> DataFrame:
         """Counts and the figures of the finite values, per metric and hour."""
@@ -147,11 +148,16 @@ class LiveHourlyFigures(LiveTable):
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("name", "hour_start", *HOUR_FOLDERS).agg(*merged_tally())
 
+    def _merge(self, samples: DataFrame, batch: str) -> None:
+        with cached(self._reduce(samples)) as changes:
+            self._table.merge(changes, batch, self._combine)
+
 
 class LatestValues(LiveTable):
     """The current value of every series. A late or resent sample cannot set it back."""
 
     _QUERY = "latest-values"
+    _ORDER = ()
     _READING = ("timestamp", "seq", VALUE, "esxhostname")
 
     def read(self) -> DataFrame:
@@ -174,18 +180,17 @@ class LatestValues(LiveTable):
 class MergedSamples(LiveTable):
     """One row per series and timestamp, loaded from the archive and corrected by the stream.
 
-    Among the stream's records the highest seq wins. A batch rewrites only the days it touches.
+    Among the stream's records the highest seq wins. A batch writes only its own samples.
     """
 
     _QUERY = "merged-samples"
-    _FOLDERS = ("epoch_day",)
     _KEY = (*SERIES, "timestamp")
 
     def load(self, samples: DataFrame) -> None:
         """Fill a new table with each key's highest archived value. A filled table is left alone."""
-        if self._table.is_new():
+        if self._table.last_batch() is None:
             archived = self._as_rows(samples.withColumn("seq", F.lit(None).cast("long")))
-            self._table.merge(archived, "archive", self._combine)
+            self._table.append(self._combine(archived), "archive")
 
     def read(self) -> DataFrame:
         """The samples, each with its ``action``: kept, inserted or matched."""
@@ -204,7 +209,7 @@ class MergedSamples(LiveTable):
         return self._combine(samples)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._KEY, "epoch_day").agg(
+        return rows.groupBy(*self._KEY).agg(
             F.max("archived").alias("archived"),
             F.max_by("streamed", "seq").alias("streamed"),
             F.max("seq").alias("seq"),
@@ -217,7 +222,6 @@ class MergedSamples(LiveTable):
             .where(names_a_series())
             .select(
                 *self._KEY,
-                epochs.whole_steps(F.col("timestamp"), epochs.DAY).alias("epoch_day"),
                 F.when(~from_stream, F.col(VALUE)).alias("archived"),
                 F.when(from_stream, F.col(VALUE)).alias("streamed"),
                 "seq",
@@ -232,7 +236,7 @@ class TeamUsage(LiveTable):
     """
 
     _QUERY = "team-usage"
-    _FOLDERS = ("hour_start",)
+    _ORDER = ("minute_start",)
     _KEY = ("known", "team", "name", "minute_start")
 
     def __init__(
@@ -260,11 +264,10 @@ class TeamUsage(LiveTable):
                 epochs.floor_to(F.unix_seconds(arrival), epochs.MINUTE).alias("minute_start"),
             )
             .agg(*tally(F.col(VALUE)))
-            .withColumn("hour_start", epochs.floor_to(F.col("minute_start"), epochs.HOUR))
         )
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._KEY, "hour_start").agg(*merged_tally())
+        return rows.groupBy(*self._KEY).agg(*merged_tally())
 
     def _merge(self, samples: DataFrame, batch: str) -> None:
         # The inventory lookup reads the samples twice, and they should be parsed once.

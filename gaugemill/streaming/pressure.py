@@ -1,13 +1,16 @@
 """Pair each host's live CPU samples with its memory samples, to spot combined pressure."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import MINUTE, whole_steps
 from gaugemill.functions.figures import is_finite
-from gaugemill.operators.ingest import TIMELY_SPREAD, flat_samples, is_timely, may_be_named
+from gaugemill.operators.ingest import flat_samples, is_timely, may_be_named
 from gaugemill.operators.samples import is_host_cpu_total
 from gaugemill.schemas import VALUE
+from gaugemill.streaming.pacing import PacedFeed
 from gaugemill.streaming.run import StreamRun
 
 
@@ -17,24 +20,28 @@ def start_pressure_pairs(
     path: str,
     tolerance_seconds: int = 10,
     pressure_at: float = 80.0,
-    salts: int = 4,
+    hot_hosts: Sequence[str] = (),
+    salts: int = 16,
 ) -> None:
     """Append each CPU record with every memory record of its host and moment, or alone.
 
     A record leaves the join's state once no timely partner can come any more, and that is when a
-    CPU record without a partner is written. State is keyed by host, minute and salt: a record is
-    compared only with those of its minute, and a host that floods one minute with CPU records is
-    shared among ``salts`` tasks, each of which gets a copy of the memory records.
+    CPU record without a partner is written. State is keyed by host and minute, so a record is
+    compared only with those of its minute. The CPU records of ``hot_hosts`` are further shared among
+    ``salts`` tasks, each of which gets a copy of their memory records.
     """
-    cpu, memory = _cpu_side(records, salts), _memory_side(records, salts, tolerance_seconds)
+    run.pin(hot_hosts=sorted(hot_hosts), salts=salts)
+    feed = PacedFeed(run, records, on_sample_time=True)
+    ways = F.when(F.col("source").isin(list(hot_hosts)), salts).otherwise(1)
+    cpu, memory = _cpu_side(feed.records, ways), _memory_side(feed.records, ways, tolerance_seconds)
     tolerance = F.expr(f"INTERVAL {tolerance_seconds:d} SECONDS")
     same_moment = [
         F.col("source") == F.col("mem_source"),
         F.col("cpu_cell") == F.col("mem_cell"),
         F.col("mem_time").between(F.col("cpu_time") - tolerance, F.col("cpu_time") + tolerance),
     ]
-    pairs = run.watermarked(cpu, "cpu_time", TIMELY_SPREAD).join(
-        run.watermarked(memory, "mem_time", TIMELY_SPREAD), same_moment, "left"
+    pairs = feed.watermarked(cpu, "cpu_time").join(
+        feed.watermarked(memory, "mem_time"), same_moment, "left"
     )
     pressured = (F.col("cpu_usage") >= pressure_at) & (F.col("mem_usage") >= pressure_at)
     report = pairs.select(
@@ -49,7 +56,15 @@ def start_pressure_pairs(
     run.append("pressure-pairs", report, path)
 
 
-def _cpu_side(records: DataFrame, salts: int) -> DataFrame:
+def flooding_hosts(records: DataFrame, per_minute: int = 10_000, most: int = 100) -> list[str]:
+    """The hosts, up to the ``most`` worst, that sent over ``per_minute`` CPU records in a minute."""
+    minute = whole_steps(F.col("timestamp"), MINUTE)
+    minutes = _samples_of(records, "host_cpu").groupBy("source", minute).count()
+    peaks = minutes.where(F.col("count") > per_minute).groupBy("source").max("count")
+    return [row.source for row in peaks.orderBy(F.desc("max(count)"), "source").take(most)]
+
+
+def _cpu_side(records: DataFrame, salts: Column) -> DataFrame:
     """Each CPU record in one cell: that of its minute and salt."""
     cell = whole_steps(F.col("timestamp"), MINUTE) * salts + F.pmod(F.xxhash64("seq"), salts)
     whole_hosts = _samples_of(records, "host_cpu").where(is_host_cpu_total())
@@ -62,7 +77,7 @@ def _cpu_side(records: DataFrame, salts: int) -> DataFrame:
     )
 
 
-def _memory_side(records: DataFrame, salts: int, tolerance_seconds: int) -> DataFrame:
+def _memory_side(records: DataFrame, salts: Column, tolerance_seconds: int) -> DataFrame:
     """Each memory record in every cell that can hold a partner."""
     time = F.col("timestamp")
     cells = F.sequence(

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from gaugemill.operators.partitions import scanned_bytes, spread_over_cores
 from gaugemill.session import new_work_folder
+from gaugemill.sources.feeds import file_stream
 from gaugemill.streaming.run import StreamRun
 
 # Parsing costs far more than reading, so segments should be easy to split among tasks.
-_ROW_GROUP = 1024 * 1024
+_SEGMENTS = {"parquet.block.size": 1024 * 1024, "maxRecordsPerFile": 100_000}
+
+_LIVE_TRIGGER_SECONDS = 0.25
 
 # Windows that an instalment closes are written with the next one, not in a batch of their own.
 _MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -35,12 +38,7 @@ def replay(
     count = max(2, sum(map(scanned_bytes, recordings)) // bytes_per_instalment + 1)
     feeds = [_instalments(recording, order, count) for recording in recordings]
     for number, deliveries in enumerate(zip(*feeds, strict=True)):
-        streams = []
-        for place, delivery in enumerate(deliveries):
-            inbox = f"{folder}/feed-{place}"
-            writer = spread_over_cores(delivery).write.option("parquet.block.size", _ROW_GROUP)
-            writer.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(delivery.schema).parquet(inbox))
+        streams = [_deliver(rows, f"{folder}/feed-{place}") for place, rows in enumerate(deliveries)]
         is_last = number == count - 1
         run = StreamRun(spark, f"{folder}/checkpoint", settings={} if is_last else _MORE_TO_COME)
         if is_last:
@@ -50,6 +48,22 @@ def replay(
     return run
 
 
+def replay_live(
+    recording: DataFrame,
+    run_job: Callable[[StreamRun, DataFrame], None],
+    folder: str,
+    max_batch_bytes: int,
+) -> None:
+    """Like :func:`replay`, for a job that follows the wall clock and so runs on a timer.
+
+    ``run_job`` starts the job and returns once it has stopped it. It is called for each half of the
+    recording, which it gets in batches of at most ``max_batch_bytes``.
+    """
+    for half in _instalments(recording, "seq", 2):
+        run = StreamRun(recording.sparkSession, f"{folder}/checkpoint", _LIVE_TRIGGER_SECONDS)
+        run_job(run, _deliver(half, f"{folder}/feed", max_batch_bytes))
+
+
 def replay_to_dataset(
     recording: DataFrame, start_job: Callable[[StreamRun, DataFrame, str], None]
 ) -> str:
@@ -60,6 +74,12 @@ def replay_to_dataset(
     return path
 
 
+def _deliver(rows: DataFrame, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Add rows to a folder of segments, and return that folder as a stream."""
+    spread_over_cores(rows).write.options(**_SEGMENTS).mode("append").parquet(inbox)
+    return file_stream(rows.sparkSession, max_batch_bytes).schema(rows.schema).parquet(inbox)
+
+
 def _instalments(recording: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Cut at quantiles of an integer or timestamp column, by filters that reach the scan."""
     positions = recording.select(F.col(order).cast("long"))

@@ -1,4 +1,4 @@
-"""Starting, watermarking and waiting for the queries of one streaming job."""
+"""Starting and waiting for the queries of one streaming job."""
 
 import json
 import logging
@@ -7,17 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import NumericType, StringType, StructType
 
 from gaugemill import files
-from gaugemill.functions.epochs import epoch_seconds
 from gaugemill.session import session_settings, task_count
 
 _log = logging.getLogger(__name__)
 
-_END_OF_TIME = epoch_seconds("9999-01-01")
 _GRACE_SECONDS = 10
 
 # A query copies the session's settings as it starts, so two must not start at the same time.
@@ -27,10 +23,6 @@ _starting = threading.Lock()
 BatchHandler = Callable[[DataFrame, str], None]
 
 
-class RecordsDroppedError(RuntimeError):
-    """Records came so far out of order that their windows had been closed."""
-
-
 @dataclass
 class StreamRun:
     """One run of a streaming job. A later run with the same ``checkpoint`` resumes it.
@@ -39,23 +31,29 @@ class StreamRun:
         checkpoint: The shared folder for the job's offsets and state.
         trigger_seconds: How often to look for records. With None, the run takes what is there
             and stops, which suits a scheduler.
-        max_disorder_seconds: How far a record's arrival time may lie behind those read before
-            it, as when one shard is read later than another. Results wait this long.
-        allow_drops: Whether to carry on when records were even further out of order and so are
-            missing from the results. By default the run stops and says so.
+        shards: Jobs that write a window once wait for the slowest shard that they know of. They
+            close no window before they have heard from this many.
+        max_disorder_seconds: How much longer they wait, since arrival times within a shard are
+            only roughly in order.
+        max_lag_seconds: If given, they stop waiting for a shard that is this far behind the
+            fastest, such as one that was retired.
+        side_tables: Where they keep what they cannot use, such as records that come after all
+            this waiting. By default it is in the checkpoint.
         settings: Spark settings for this run's queries alone, such as the state store to use.
     """
 
     spark: SparkSession
     checkpoint: str
     trigger_seconds: float | None = None
+    shards: int = 1
     max_disorder_seconds: int = 60
-    allow_drops: bool = False
+    max_lag_seconds: int | None = None
+    side_tables: str | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
     _handling: list[threading.Lock] = field(default_factory=list, init=False, repr=False)
 
-    def pin(self, **options: str | int) -> None:
+    def pin(self, **options: str | int | list[str]) -> None:
         """Refuse to resume state that was built with other values of these options."""
         path = f"{self.checkpoint}/options.json"
         text = files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
@@ -64,32 +62,17 @@ class StreamRun:
         elif json.loads(text) != options:
             raise ValueError(f"{self.checkpoint} was started with {text}; use a new checkpoint")
 
-    def watermarked(self, rows: DataFrame, time: str, spread_seconds: int = 0) -> DataFrame:
-        """Let windows on the ``time`` column close, and their state go, as that time advances.
-
-        ``spread_seconds`` is how much ``time`` can vary among records that arrive together.
-        Once :meth:`mark_end` is called, every window closes.
-        """
-        # A batch may hold only rows, only the mark or both. Its state must look the same each time,
-        # so the rows' columns are made nullable like the mark's.
-        has_time = F.col(time).isNotNull()
-        nullable = {name: F.when(has_time, F.col(name)) for name in rows.columns}
-        # Spark also drops a row that lies exactly on the watermark, hence the extra second.
-        delay = spread_seconds + self.max_disorder_seconds + 1
-        return (
-            rows.withColumns(nullable)
-            .unionByName(self._end_mark(rows.schema, time), allowMissingColumns=True)
-            .withWatermark(time, f"{delay} seconds")
-            .where(F.col(time) < F.timestamp_seconds(F.lit(_END_OF_TIME)))
-        )
+    def side_table(self, name: str = "") -> str:
+        """The path of one of the job's side tables or, without a name, of their folder."""
+        return f"{self.side_tables or f'{self.checkpoint}/side-tables'}/{name}".rstrip("/")
 
     def mark_end(self) -> None:
-        """Declare that the next batch is the stream's last, so that all open results come out."""
-        files.write_text(self.spark, f"{self._end_folder}/mark", "0")
+        """Declare that this run takes the stream's last records, so all open results come out."""
+        files.write_text(self.spark, f"{self.checkpoint}/ended", "")
 
     def has_ended(self) -> bool:
         """Whether this or an earlier run has marked the end of the stream."""
-        return files.exists(self.spark, f"{self._end_folder}/mark")
+        return files.exists(self.spark, f"{self.checkpoint}/ended")
 
     def append(
         self,
@@ -106,7 +89,7 @@ class StreamRun:
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handler: BatchHandler, mode: str = "append"
-    ) -> None:
+    ) -> StreamingQuery:
         """Start a query that hands each micro-batch to ``handler``, which must be idempotent."""
         handling = threading.Lock()
         self._handling.append(handling)
@@ -117,6 +100,7 @@ class StreamRun:
                 handler(batch, f"{query_id}-{number}")
 
         self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle), {})
+        return self.queries[-1]
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise."""
@@ -129,15 +113,10 @@ class StreamRun:
             self.stop()
 
     def check(self) -> None:
-        """Raise if a query has failed, or has dropped records without being allowed to."""
+        """Raise if a query has failed."""
         for query in self.queries:
             if error := query.exception():
                 raise error
-        if not self.allow_drops and (dropped := self.recent_drops()):
-            raise RecordsDroppedError(
-                f"At least {dropped} record(s) were more than {self.max_disorder_seconds} "
-                "seconds out of order and are missing from the results"
-            )
 
     def stop(self) -> None:
         """Stop all queries. A batch that is cut short is run again by the next run.
@@ -150,33 +129,6 @@ class StreamRun:
         for query in self.queries:
             query.stop()
 
-    def recent_drops(self) -> int:
-        """How many rows, after any pre-aggregation, recent batches found behind a watermark."""
-        return sum(
-            operator.numRowsDroppedByWatermark
-            for query in self.queries
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
-        )
-
-    @property
-    def _end_folder(self) -> str:
-        return f"{self.checkpoint}/end"
-
-    def _end_mark(self, schema: StructType, time: str) -> DataFrame:
-        """A stream that gives one row at the end of time, once the end has been marked.
-
-        Its other columns are zeros, as a join would discard null keys ahead of the watermark. They
-        are read from its file, because the optimizer would fold literals into the aggregates.
-        """
-        files.make_folder(self.spark, self._end_folder)
-        zero = F.col("value")
-        plain = [each for each in schema if isinstance(each.dataType, StringType | NumericType)]
-        return self.spark.readStream.text(self._end_folder).select(
-            F.timestamp_seconds(zero.cast("long") + _END_OF_TIME).alias(time),
-            *(zero.cast(column.dataType).alias(column.name) for column in plain),
-        )
-
     def _start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)

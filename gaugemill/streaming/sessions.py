@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugemill.operators.ingest import checked_samples
 from gaugemill.sinks.folders import read_dataset
+from gaugemill.streaming.pacing import PacedFeed
 from gaugemill.streaming.run import StreamRun
 
 SILENCE_SECONDS = 600
@@ -25,9 +26,10 @@ def start_reporting_sessions(
     Any record moves the stream on, so a silence is reported without waiting for the source.
     Records without a source, invalid ones too, form sessions under a null source.
     """
-    arrivals = checked_samples(records, ["source"]).select("source", "arrival_ts")
+    feed = PacedFeed(run, records)
+    arrivals = checked_samples(feed.records, ["source"]).select("source", "arrival_ts")
     sessions = (
-        run.watermarked(arrivals, "arrival_ts")
+        feed.watermarked(arrivals, "arrival_ts")
         .groupBy("source", F.session_window("arrival_ts", f"{silence_seconds} seconds"))
         .agg(
             F.min("arrival_ts").alias("first_ts"),

@@ -1,41 +1,75 @@
 """Where a consumer stands in each shard, and how far each shard's own clock has come."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import floor_to
 from gaugemill.operators.ordered import with_running_total
-from gaugemill.session import cached
-from gaugemill.sinks.folders import write_batch
+from gaugemill.sinks.folders import read_dataset, write_batch
 from gaugemill.sinks.upsert import UpsertTable
 from gaugemill.streaming.run import StreamRun
 
-COUNTERS = ("n_read", "n_rejected", "n_late")
+COUNTERS = ("n_read", "n_skipped", "n_rejected", "n_late")
 
 _MARKS = ("start", "position", "clock")
 _ENTRY = ", ".join(["shard string", *(f"{name} long" for name in (*_MARKS, *COUNTERS))])
+_IDENTITY = ["shard", "seq"]
 _ATTACHED = "attached"
 
+# The records of a feed without shards are counted under this name.
+_UNSHARDED = "all"
+
+
+class ShardOrderError(RuntimeError):
+    """A job that follows each shard in order got a record from before its position."""
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """What is new in a batch: the ``records`` to read, and any that are ``skipped`` as backlog."""
+
+    batch: str
+    records: DataFrame
+    skipped: DataFrame | None = None
+
 
 class ShardLedger:
-    """A consumer's marks and counters per shard.
+    """A consumer's marks and counters per shard, and the identity of every record it has had.
 
-    The marks are the seq after which it was to ``start``, the ``position`` of the last record
-    read, and the highest sample time so far, the shard's ``clock``. A job records each batch here
-    last, so a batch that is in the ledger is complete.
+    The marks are the seq after which it was to ``start``, the ``position`` of the highest record
+    read, and the highest time so far, the shard's ``clock``. A job records each batch here last,
+    so a batch that is in the ledger is complete.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+        self._spark, self._received = spark, f"{checkpoint}/received"
         self._table = UpsertTable(spark, f"{checkpoint}/shards")
 
+    def is_new(self) -> bool:
+        """Whether the consumer has neither attached nor read anything."""
+        return self._table.is_new()
+
     def entries(self) -> DataFrame:
         """One row per shard seen so far."""
         return self._table.read(_ENTRY)
 
+    def accounts(self) -> DataFrame:
+        """Per shard: where the consumer began, where it stands and what it did with the records."""
+        return self.entries().select(
+            "shard",
+            F.col("start").alias("start_seq"),
+            F.coalesce("position", "start").alias("last_seq"),
+            "n_skipped",
+            "n_read",
+            "n_rejected",
+        )
+
     def totals(self) -> dict[str, int]:
         """The counters over all shards and runs."""
         sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTERS)
-        return self.entries().agg(*sums).first().asDict()
+        return self.entries().coalesce(1).agg(*sums).first().asDict()
 
     def has_recorded(self, batch: str) -> bool:
         """Whether a batch that is being run again had already been completed."""
@@ -46,34 +80,74 @@ class ShardLedger:
 
         On later starts this does nothing, so what arrived during a stop is not skipped.
         """
-        if self._table.is_new():
+        if self.is_new():
             self._merge(backlog.groupBy("shard").agg(F.max("seq").alias("start")), _ATTACHED)
 
-    def locate(self, records: DataFrame) -> DataFrame:
-        """The records after their shard's start, with ``unread`` and its ``saved_clock``."""
-
-        def is_past(mark: str) -> Column:
-            return F.col(mark).isNull() | (F.col("seq") > F.col(mark))
-
-        return (
-            records.join(self.entries().select("shard", *_MARKS), "shard", "left")
-            .where(is_past("start"))
-            .withColumns({"unread": is_past("position"), "saved_clock": F.col("clock")})
-            .drop(*_MARKS)
-        )
-
     def after_start(self, records: DataFrame) -> DataFrame:
-        """The records without the backlog that the consumer attached after, if it did."""
-        return records if self._table.is_new() else self.locate(records).select(*records.columns)
-
-    def record(self, records: DataFrame, batch: str, **figures: Column) -> None:
-        """Move past ``records``. ``figures`` are aggregates for ``clock`` and further counters."""
-        advances = records.groupBy("shard").agg(
+        """The records without the backlog, for a job that does not otherwise use this ledger."""
+        if self.is_new():
+            return records
+        return self._located(records).where(~F.col("is_backlog")).select(*records.columns)
+
+    def receive(self, rows: DataFrame, batch: str, in_order: bool = False) -> Receipt:
+        """Each record of a batch that no earlier one had, once, with its shard's ``saved_clock``.
+
+        A record is its shard and seq, and of its copies the first to arrive counts. Seqs have gaps
+        and segments may come in any order, so a position proves nothing about lower seqs: those are
+        looked up among the records received. If one is new and the job needs them ``in_order``,
+        this raises before the batch has any effect. An orderly batch's payloads are not shuffled.
+        """
+        if "shard" not in rows.columns:
+            as_shard = {"shard": F.lit(_UNSHARDED), "seq": F.lit(None).cast("long")}
+            return Receipt(batch, rows.withColumns(as_shard))
+
+        doubtful = F.when(F.col("is_behind") | F.col("is_backlog"), F.col("seq"))
+        copies, has_backlog, lowest, highest = (
+            self._located(rows.groupBy(*_IDENTITY).count())
+            .agg(F.max("count"), F.bool_or("is_backlog"), F.min(doubtful), F.max(doubtful))
+            .first()
+        )
+        if lowest is not None:
+            known = read_dataset(self._spark, self._received, "shard string, seq long, batch string")
+            known = known.where(F.col("seq").between(lowest, highest) & (F.col("batch") != batch))
+            rows = rows.join(known, _IDENTITY, "anti")
+        if (copies or 0) > 1:
+            first = F.min(F.struct("arrival_ts", *rows.drop(*_IDENTITY, "arrival_ts").columns))
+            rows = rows.groupBy(*_IDENTITY).agg(first.alias("first")).select(*_IDENTITY, "first.*")
+
+        located = self._located(rows)
+        records = located.where(~F.col("is_backlog"))
+        if in_order and lowest is not None and (stray := records.where("is_behind").first()):
+            raise ShardOrderError(f"Seq {stray.seq} of shard {stray.shard} came after a higher one")
+        write_batch(rows.select(*_IDENTITY), self._received, batch)
+        skipped = located.where("is_backlog") if has_backlog else None
+        return Receipt(batch, records.drop("is_backlog", "is_behind"), skipped)
+
+    def record(self, receipt: Receipt, outcomes: DataFrame, **figures: Column) -> None:
+        """Complete a batch. ``outcomes`` has one row for each of its records.
+
+        ``figures`` are aggregates over those rows, for further marks and counters.
+        """
+        advances = outcomes.groupBy("shard").agg(
             F.max("seq").alias("position"),
             F.count("*").alias("n_read"),
             *(figure.alias(name) for name, figure in figures.items()),
         )
-        self._merge(advances, batch)
+        if receipt.skipped is not None:
+            skipped = receipt.skipped.groupBy("shard").agg(F.count("*").alias("n_skipped"))
+            advances = advances.unionByName(skipped, allowMissingColumns=True)
+        self._merge(advances, receipt.batch)
+
+    def _located(self, records: DataFrame) -> DataFrame:
+        def is_up_to(mark: str) -> Column:
+            return (F.col("seq") <= F.col(mark)).eqNullSafe(True)
+
+        return records.join(self.entries().select("shard", *_MARKS), "shard", "left").select(
+            *records.columns,
+            is_up_to("start").alias("is_backlog"),
+            is_up_to("position").alias("is_behind"),
+            F.col("clock").alias("saved_clock"),
+        )
 
     def _merge(self, advances: DataFrame, batch: str) -> None:
         def combine(rows: DataFrame) -> DataFrame:
@@ -88,7 +162,7 @@ class ShardLedger:
 
 
 def with_lateness(samples: DataFrame, window_seconds: int, allowed_delay: int = 0) -> DataFrame:
-    """Add ``shard_clock``, ``window_end`` and ``late`` to located samples with a ``reason``.
+    """Add ``shard_clock``, ``window_end`` and ``late`` to received samples with a ``reason``.
 
     A record's shard clock is the highest time among the accepted records before it in its shard.
     It is late if that clock, less the allowed delay, has reached the end of its window. Spark's
@@ -107,7 +181,7 @@ def with_lateness(samples: DataFrame, window_seconds: int, allowed_delay: int =
 
 
 def start_capture(run: StreamRun, records: DataFrame, path: str) -> None:
-    """Copy every record past its shard's position to a table, once and in ``seq`` order.
+    """Copy every record to a table exactly once, in whatever order and however often it comes.
 
     Call :meth:`ShardLedger.attach_after` first to start at the latest records.
     """
@@ -116,8 +190,9 @@ def start_capture(run: StreamRun, records: DataFrame, path: str) -> None:
     def capture(rows: DataFrame, batch: str) -> None:
         if ledger.has_recorded(batch):
             return
-        with cached(ledger.locate(rows).where("unread").select(*rows.columns)) as unread:
-            write_batch(unread.sortWithinPartitions("shard", "seq"), path, batch)
-            ledger.record(unread, batch)
+        receipt = ledger.receive(rows, batch)
+        ordered = receipt.records.select(*rows.columns).sortWithinPartitions(*_IDENTITY)
+        write_batch(ordered, path, batch)
+        ledger.record(receipt, receipt.records)
 
     run.for_each_batch("capture", records, capture)

@@ -9,39 +9,47 @@ Windows follow one of three clocks:
 On the first two, a window's document is published as soon as it has enough samples and is
 replaced as more come. Window tallies live in a table and not in Spark's state store, so no
 watermark is needed to bound memory, and a shard may lag by any time without losing a record.
+
+On the wall clock, each batch is tallied and handed to a second query, which reads the clock and
+publishes a window once, when it closes. A batch gets one reading, so it should take less time than
+a window lasts; :func:`wall_clock_batch_bytes` gives a bound for the source.
 """
 
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugemill.functions.epochs import epoch_seconds
-from gaugemill.functions.figures import merged_tally
+from gaugemill.functions.figures import merged_tally, tally
 from gaugemill.operators.documents import summary_documents
-from gaugemill.operators.ingest import flat_samples
+from gaugemill.operators.ingest import TIME_UNITS
 from gaugemill.operators.windows import (
     MIN_SAMPLES,
     WINDOW_SECONDS,
     summaries_of,
+    tumbling,
+    window_end_ms,
     window_tallies,
-    with_period,
 )
 from gaugemill.schemas import INDEX_NAME, VALUE
 from gaugemill.session import cached
 from gaugemill.sinks.search_index import SearchIndex
-from gaugemill.sinks.upsert import UpsertTable
-from gaugemill.streaming.intake import EventClock, start_intake, start_quarantine
+from gaugemill.streaming.intake import EventClock, start_intake
+from gaugemill.streaming.relay import Relay
 from gaugemill.streaming.run import StreamRun
-from gaugemill.streaming.shards import ShardLedger
+from gaugemill.streaming.tallies import TALLY, WindowTallies
 
 CLOCKS = ("arrival", "event", "wall")
 
 # The file feed is summarised in longer windows than the sharded stream.
 LINE_WINDOW_SECONDS = 10
 
+# About half of the compressed input that one core parses in a second.
+_BYTES_PER_CORE_SECOND = 512 * 1024
+
 
 @dataclass(frozen=True)
 class SummaryOptions:
@@ -53,11 +61,8 @@ class SummaryOptions:
         clock: One of ``CLOCKS``.
         allowed_delay: On the event clock, the seconds for which a window stays open past its end.
         strict: Whether a record that cannot be used stops the job instead of being quarantined.
-        skip_redelivered: Whether to set aside records at or before their shard's position. It
-            guards against a producer that repeats segments, but needs them in ``seq`` order.
+        time_unit: On the event clock, the unit of the samples' timestamps, one of ``TIME_UNITS``.
         index_name: The index that gets the documents.
-        windows_per_folder: How many consecutive windows share a folder of the tally table. A
-            batch rewrites the folders it touches.
     """
 
     window_seconds: int = WINDOW_SECONDS
@@ -65,15 +70,21 @@ class SummaryOptions:
     clock: str = "arrival"
     allowed_delay: int = 0
     strict: bool = False
-    skip_redelivered: bool = False
+    time_unit: str = "seconds"
     index_name: str = INDEX_NAME
-    windows_per_folder: int = 120
 
     def __post_init__(self) -> None:
         if self.clock not in CLOCKS:
             raise ValueError(f"The clock must be one of {', '.join(CLOCKS)}, not {self.clock}")
         if self.window_seconds < 1 or self.allowed_delay < 0:
             raise ValueError("A window lasts at least a second, and a delay cannot be negative")
+        if self.time_unit not in TIME_UNITS:
+            raise ValueError(f"The time unit must be one of {', '.join(TIME_UNITS)}")
+
+    def documents(self, tallies: DataFrame) -> DataFrame:
+        """The documents of those window tallies that hold enough samples."""
+        summaries = summaries_of(tallies, self.min_samples)
+        return summary_documents(summaries, self.window_seconds, self.index_name)
 
 
 def start_summaries(
@@ -89,26 +100,25 @@ def start_summaries(
     """
     if options.clock == "wall" and run.trigger_seconds is None:
         raise ValueError("The wall clock needs a run with a trigger interval")
-    run.pin(
-        clock=options.clock,
-        window_seconds=options.window_seconds,
-        windows_per_folder=options.windows_per_folder,
-    )
-    if options.clock == "wall":
-        wanted = ShardLedger(run.spark, run.checkpoint).after_start(records)
-        _start_on_wall_clock(run, wanted, index, options)
-        start_quarantine(run, wanted, quarantine, strict=options.strict)
-    else:
-        _start_on_stored_clock(run, records, index, quarantine, options)
+    run.pin(clock=options.clock, window_seconds=options.window_seconds)
+    start = _start_on_wall_clock if options.clock == "wall" else _start_on_stored_clock
+    start(run, records, index, quarantine, options)
+
+
+def wall_clock_batch_bytes(spark: SparkSession, window_seconds: int = WINDOW_SECONDS) -> int:
+    """The most input that a batch should take for its work to fit well within a window."""
+    return spark.sparkContext.defaultParallelism * window_seconds * _BYTES_PER_CORE_SECOND
 
 
 def stop_when_idle(run: StreamRun, options: SummaryOptions, poll_seconds: float = 0.1) -> None:
     """Stop a run on the wall clock once input has paused and its last window is published."""
-    summaries, quarantine = run.queries
+    intake, windows = run.queries
     try:
-        while summaries.isActive and not _has_published_all(summaries, options.window_seconds):
+        intake.processAllAvailable()
+        # The batch after the one that is running now is sure to see all that was handed over.
+        settled = (windows.lastProgress.batchId if windows.lastProgress else -1) + 2
+        while windows.isActive and not _has_published(windows, settled, options.window_seconds):
             time.sleep(poll_seconds)
-        quarantine.processAllAvailable()
         run.check()
     finally:
         run.stop()
@@ -117,40 +127,26 @@ def stop_when_idle(run: StreamRun, options: SummaryOptions, poll_seconds: float
 def _start_on_stored_clock(
     run: StreamRun, records: DataFrame, index: SearchIndex, quarantine: str, options: SummaryOptions
 ) -> None:
-    """Add each batch to the stored tallies, and publish the windows that it changed."""
+    """Publish the windows that each batch changes, and add it to the stored tallies."""
     on_event_time = options.clock == "event"
     clock = F.timestamp_seconds("timestamp") if on_event_time else F.col("arrival_ts")
-    period = options.windows_per_folder * options.window_seconds
-    table = UpsertTable(run.spark, f"{run.checkpoint}/tallies", ["period"])
+    tallies = WindowTallies(run.spark, run.checkpoint)
 
     def summarise(samples: DataFrame, batch: str) -> None:
+        if tallies.on_time.last_batch() == batch:
+            return
         own_tallies = window_tallies(samples, clock, options.window_seconds)
-        additions = with_period(own_tallies, period).withColumn("changed_by", F.lit(batch))
-        changed_now = F.col("changed_by") == batch
-
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("period", "name", "timestamp").agg(
-                *merged_tally(), F.when(F.bool_or(changed_now), batch).alias("changed_by")
-            )
-
-        with cached(additions):
-            tallies = table.merge(additions, batch, combine)
-        index.publish(_documents(tallies.where(changed_now), options), batch)
-
-    event_clock = EventClock(options.window_seconds, options.allowed_delay)
-    start_intake(
-        run,
-        records,
-        quarantine,
-        summarise,
-        strict=options.strict,
-        event_clock=event_clock if on_event_time else None,
-        skip_redelivered=options.skip_redelivered,
-    )
+        with cached(own_tallies.withColumn("n_late", F.lit(0).cast("long"))) as additions:
+            index.publish(options.documents(tallies.plus(additions)), batch)
+            tallies.on_time.append(additions, batch)
+
+    event_clock = EventClock(options.window_seconds, options.allowed_delay, options.time_unit)
+    event_clock = event_clock if on_event_time else None
+    start_intake(run, records, quarantine, summarise, options.strict, event_clock)
 
 
 def _start_on_wall_clock(
-    run: StreamRun, records: DataFrame, index: SearchIndex, options: SummaryOptions
+    run: StreamRun, records: DataFrame, index: SearchIndex, quarantine: str, options: SummaryOptions
 ) -> None:
     """Publish each window once, when it closes.
 
@@ -158,34 +154,38 @@ def _start_on_wall_clock(
     while the feed is silent. Spark logs each batch's time, so a batch that is run again falls
     into the same window.
     """
-    samples = flat_samples(records).select("name", VALUE, F.lit(False).alias("heartbeat"))
-    ticks = run.spark.readStream.format("rate").option("numPartitions", 1).load()
-    stamped = (
-        samples.unionByName(ticks.select(F.lit(True).alias("heartbeat")), allowMissingColumns=True)
-        .withColumn("read_ts", F.current_timestamp())
-        .observe("intake", F.count_if(~F.col("heartbeat")).alias("n_samples"))
-        .withWatermark("read_ts", "0 seconds")
-    )
+    relay = Relay(run.spark, f"{run.checkpoint}/relay")
+
+    def hand_over(samples: DataFrame, batch: str) -> None:
+        relay.send(samples.groupBy("name").agg(*tally(F.col(VALUE))), batch)
 
     def publish(closed: DataFrame, batch: str) -> None:
-        with cached(_documents(closed.where(~F.col("heartbeat")), options)) as documents:
+        with cached(options.documents(closed.where(~F.col("heartbeat")))) as documents:
             if documents.count():
                 index.publish(documents, batch)
 
-    tallies = window_tallies(stamped, "read_ts", options.window_seconds, ("heartbeat", "name"))
+    ticks = run.spark.readStream.load(format="rate", numPartitions=1)
+    tallies = (
+        relay.stream(TALLY)
+        .withColumn("heartbeat", F.lit(False))
+        .unionByName(ticks.select(F.lit(True).alias("heartbeat")), allowMissingColumns=True)
+        .withColumn("read_ts", F.current_timestamp())
+        .observe("intake", F.sum("n").alias("n_samples"))
+        .withWatermark("read_ts", "0 seconds")
+        .groupBy("heartbeat", "name", tumbling("read_ts", options.window_seconds))
+        .agg(*merged_tally())
+        .withColumn("timestamp", window_end_ms())
+    )
+    start_intake(run, records, quarantine, hand_over, options.strict)
     run.for_each_batch("wall-clock", tallies, publish)
 
 
-def _has_published_all(query: StreamingQuery, window_seconds: int) -> bool:
+def _has_published(query: StreamingQuery, settled: int, window_seconds: int) -> bool:
+    """Whether the query has run batch number ``settled``, and closed every window with a sample."""
     batches = [progress for progress in query.recentProgress if progress.observedMetrics]
-    if not batches:
+    if len(batches) < 2 or batches[-1].batchId < settled:
         return False
     with_samples = [batch for batch in batches if batch.observedMetrics["intake"]["n_samples"]]
     last_input = epoch_seconds((with_samples[-1] if with_samples else batches[0]).timestamp)
     watermark = epoch_seconds(batches[-1].eventTime["watermark"])
     return watermark // window_seconds > last_input // window_seconds
-
-
-def _documents(tallies: DataFrame, options: SummaryOptions) -> DataFrame:
-    summaries = summaries_of(tallies, options.min_samples)
-    return summary_documents(summaries, options.window_seconds, options.index_name)

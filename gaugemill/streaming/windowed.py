@@ -7,11 +7,13 @@ from gaugemill.functions.epochs import MINUTE
 from gaugemill.functions.figures import is_finite, merged_tally, tally, tally_mean
 from gaugemill.functions.sketches import distinct_sketch
 from gaugemill.operators import windows
-from gaugemill.operators.ingest import TIMELY_SPREAD, flat_samples, is_timely, typed_samples
+from gaugemill.operators.ingest import flat_samples, is_timely, typed_samples
 from gaugemill.operators.windows import MIN_SAMPLES, WINDOW_SECONDS, tumbling, window_end_ms
 from gaugemill.schemas import VALUE
 from gaugemill.session import cached
 from gaugemill.sinks.folders import write_batch
+from gaugemill.streaming.intake import start_quarantine
+from gaugemill.streaming.pacing import PacedFeed
 from gaugemill.streaming.run import StreamRun
 
 # A task may hold this many sketches, 64 MB at worst, before it falls back to sorting its rows.
@@ -23,16 +25,20 @@ def start_final_summaries(
 ) -> None:
     """Append each event-time summary once, for consumers that cannot take corrections.
 
-    The watermark holds a window back until no timely sample can reach it any more.
+    The watermark holds a window back until no timely sample can reach it any more. A sample is timely
+    from 15 minutes before to one minute after its arrival. The records of other samples go to the
+    run's side table ``rejected`` as ``untimely``, along with invalid payloads.
     """
+    feed = PacedFeed(run, records, on_sample_time=True)
     samples = (
-        flat_samples(records)
+        flat_samples(feed.records)
         .where(is_timely())
         .select("name", VALUE, F.timestamp_seconds("timestamp").alias("event_time"))
     )
-    closing = run.watermarked(samples, "event_time", TIMELY_SPREAD)
+    closing = feed.watermarked(samples, "event_time")
     summaries = windows.window_summaries(closing, "event_time", window_seconds)
     run.append("final-summaries", summaries, path)
+    start_quarantine(run, feed.records, run.side_table(), {"untimely": is_timely()})
 
 
 def start_sliding_figures(
@@ -43,14 +49,15 @@ def start_sliding_figures(
     slide_seconds: int = MINUTE,
 ) -> None:
     """Write figures per cluster and metric over sliding windows of the samples' own clock."""
+    feed = PacedFeed(run, records, on_sample_time=True)
     samples = (
-        flat_samples(records, ["clustername"])
+        flat_samples(feed.records, ["clustername"])
         .where(is_finite(F.col(VALUE)) & is_timely())
         .select("clustername", "name", VALUE, F.timestamp_seconds("timestamp").alias("event_time"))
     )
     window = F.window("event_time", f"{window_seconds} seconds", f"{slide_seconds} seconds")
     figures = (
-        run.watermarked(samples, "event_time", TIMELY_SPREAD)
+        feed.watermarked(samples, "event_time")
         .groupBy("clustername", "name", window)
         .agg(*tally(F.col(VALUE)))
         .where(F.col("n") >= MIN_SAMPLES)
@@ -74,9 +81,10 @@ def start_minute_cascade(
     """
     if MINUTE % window_seconds:
         raise ValueError("Windows must divide a minute evenly")
-    samples = flat_samples(records).where(is_finite(F.col(VALUE)))
+    feed = PacedFeed(run, records)
+    samples = flat_samples(feed.records).where(is_finite(F.col(VALUE)))
     kept = (
-        run.watermarked(samples.select("name", "arrival_ts", VALUE), "arrival_ts")
+        feed.watermarked(samples.select("name", "arrival_ts", VALUE), "arrival_ts")
         .groupBy("name", tumbling("arrival_ts", window_seconds))
         .agg(*tally(F.col(VALUE)))
         .where(F.col("n") >= MIN_SAMPLES)
@@ -109,11 +117,12 @@ def start_tag_cardinality(
 
     The state of a row is one sketch of bounded size, however many values come.
     """
-    tags = typed_samples(records).select(
+    feed = PacedFeed(run, records)
+    tags = typed_samples(feed.records).select(
         "name", "arrival_ts", F.explode("tags").alias("tag_key", "tag_value")
     )
     figures = (
-        run.watermarked(tags, "arrival_ts")
+        feed.watermarked(tags, "arrival_ts")
         .groupBy("name", "tag_key", tumbling("arrival_ts", window_seconds))
         .agg(
             F.count("*").alias("n"),

@@ -89,5 +89,7 @@ _TABLES = {
     "index_refusals": (_one_of(attempt=[0, 1, 9], status=[400, 429]), False),
     "hourly_published": (_one_of(name=TEXTS, min=_FIGURES, avg=_FIGURES), False),
     "host_inventory": (_one_of(cores=[None, 0, -4], team=TEXTS, clustername=TEXTS), True),
+    "reshard_records": (_one_of(payload=TEXTS[:1], partition_key=["", "A"], seq=[1, 2]), False),
+    "shard_lineage": (_one_of(parent_empty=[True, False], closing_seq=[0]), False),
     "events": (_one_of(value=[NAN, INFINITY, None], ts=[None, datetime(1969, 12, 31)]), False),
 }

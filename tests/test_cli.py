@@ -5,9 +5,10 @@ import pytest
 
 from gaugemill.cli import main
 from gaugemill.jobs.hourly_rollup import IncrementalRollup, read_hourly_rollup
+from gaugemill.plans.index import index_read_back
 from gaugemill.sinks.search_index import FolderIndex
 from gaugemill.streaming.live_tables import LatestValues
-from tests.building import millis, payload, record
+from tests.building import START, millis, payload, record, records
 from tests.comparing import assert_rows
 
 
@@ -36,7 +37,55 @@ def test_the_main_job_starts_at_the_latest_records_and_reports_its_counts(spark,
     summaries = FolderIndex(f"{folder}/index").summaries(spark)
     assert_rows(summaries, [("host_cpu", 2.0, 1.0, 1.5, millis(5))])
     counts = json.loads(Path(folder, "checkpoint/records.json").read_text())
-    assert counts == {"n_read": 3, "n_rejected": 1, "n_late": 0}
+    assert counts == {"n_read": 3, "n_skipped": 1, "n_rejected": 1, "n_late": 0}
+
+
+def test_the_wall_clock_attaches_to_any_source_and_keeps_a_ledger(spark, folder, capsys):
+    def deliver_and_summarize(*rows):
+        records(spark, rows).write.csv(f"{folder}/stream", mode="append", sep="|")
+        places = {name: f"{folder}/{name}" for name in ("stream", "index", "checkpoint", "quarantine")}
+        source = {"source_format": "csv", "source_option": "sep=|"}
+        run("summarize-stream", "--once", clock="wall", window_seconds=1, **source, **places)
+
+    deliver_and_summarize(record(1, 0, payload(99)))
+    deliver_and_summarize(record(2, 0, payload(1)), record(3, 0, payload(2)), record(4, 0, "{"))
+    summaries = FolderIndex(f"{folder}/index").summaries(spark)
+    assert_rows(summaries.drop("timestamp"), [("host_cpu", 2.0, 1.0, 1.5)])
+    run("ledger", checkpoint=f"{folder}/checkpoint")
+    assert "|s0|1|4|1|3|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize("command", ["follow capture", "archive-stream"])
+def test_other_consumers_can_start_at_the_latest_records(spark, folder, feed, command):
+    places = {name: f"{folder}/{name}" for name in ("stream", "checkpoint", "output", "quarantine")}
+    for seq in (1, 2):
+        feed.deliver(record(seq, 0, payload(name=f"metric {seq}")))
+        run(*command.split(), "--once", start="latest", **places)
+    [row] = spark.read.parquet(places["output"]).collect()
+    assert "metric 2" in str(row)
+
+
+def test_what_was_published_can_be_dumped_audited_and_completed(spark, folder, feed):
+    def in_milliseconds(seq, at, **extra):
+        members = {"name": "m", "timestamp": millis(at), "fields": {"usage_average": seq}}
+        return record(seq, at, json.dumps(members | extra))
+
+    feed.deliver(*map(in_milliseconds, [1, 2, 3, 6], [0, 1, 9, 2]), in_milliseconds(7, 9, x=1))
+    places = {name: f"{folder}/{name}" for name in ("index", "checkpoint", "quarantine")}
+    options = {"clock": "event", "time_unit": "milliseconds"}
+    run("summarize-stream", "--once", stream=feed.path, **options, **places)
+
+    dump = f"{folder}/index_documents.parquet"
+    run("dump-index", index=places["index"], output=dump)
+    assert_rows(index_read_back(spark, folder).select("index_name", "avgCPU"), [("metrics", 1.5)])
+    run("audit-index", dump=dump, stream=feed.path, output=f"{folder}/audit")
+    audit = spark.read.parquet(f"{folder}/audit")
+    assert_rows(audit.select("status", "avgCPU", "expected_avg"), [("different", 1.5, 3.0)])
+
+    run("replay-late", **places)
+    assert FolderIndex(places["index"]).summaries(spark).first().avgCPU == 3
+    run("redrive", quarantine=places["quarantine"], output=f"{folder}/recovered")
+    assert spark.read.parquet(f"{folder}/recovered").first().timestamp == START + 9
 
 
 def test_a_large_file_is_summarised_without_line_numbers(spark, folder):

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugemill import files
-from gaugemill.session import session_settings
 from gaugemill.sinks import folders
+from gaugemill.sinks.change_log import ChangeLog
 from gaugemill.sinks.upsert import UpsertTable
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -87,14 +87,34 @@ def test_writing_a_batch_again_replaces_only_that_batch(spark, folder):
     assert not Path(folder, "batch=c").exists()
 
 
-@pytest.mark.parametrize(("limit", "file_counts"), [(4000, [20]), (5000, range(2, 20))])
-def test_a_hot_folder_is_shared_among_tasks_and_others_get_one_file(
+@pytest.mark.parametrize(("limit", "file_counts"), [(4000, [10, 11]), (25_000, [2])])
+def test_a_hot_folder_gets_the_files_it_needs_and_others_one_from_one_scan(
     spark, folder, limit, file_counts
 ):
     day = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 20 + 1)
     rows = spark.range(60_000, numPartitions=20).withColumn("day", day)
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
-        folders.write_folders(folders.compacted_by_folder(rows, ["day"], limit), folder, ["day"])
+    arranged = folders.compacted_by_folder(rows, ["day"], limit)
+    assert arranged._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+    folders.write_folders(arranged, folder, ["day"], max_rows_per_file=limit)
     assert len(data_files(f"{folder}/day=0")) in file_counts
     assert {len(data_files(f"{folder}/day={day}")) for day in range(1, 21)} == {1}
     assert_rows(spark.read.parquet(folder), rows_of(rows))
+
+
+def test_small_batches_neither_rewrite_a_large_log_nor_lengthen_its_manifest(spark, folder):
+    def keys(count):
+        return spark.range(0, count, 1, 1).selectExpr("1 AS day", "string(id) AS key", "1L AS n")
+
+    log = ChangeLog(spark, folder, add_up)
+    log.append(keys(200_000), "load")
+    loaded = data_files(folder)
+    log.append(keys(10), "0")
+    written = [str(path) for path in data_files(folder).keys() - loaded.keys()]
+    assert spark.read.parquet(*written).count() == 10
+
+    for number in range(32):
+        log.append(keys(10), str(number))
+    assert loaded.items() <= data_files(folder).items()
+    assert len(log.changes().inputFiles()) <= 9
+    assert len(list(Path(folder).glob("segment-*"))) <= 20
+    assert_rows(log.read().groupBy("n").count(), [(33, 10), (1, 199_990)])

@@ -1,25 +1,33 @@
 """The other streaming jobs: what they publish between runs, and what survives a restart."""
 
+import random
+from functools import partial
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gaugemill.operators.ingest import flat_samples
 from gaugemill.operators.partitions import scanned_bytes
 from gaugemill.operators.samples import flatten
 from gaugemill.operators.windows import window_summaries
-from gaugemill.schemas import ARCHIVED_SAMPLE
+from gaugemill.plans.expected import expected_sql
+from gaugemill.schemas import ARCHIVED_SAMPLE, RESHARDED_RECORD
 from gaugemill.sinks.folders import read_batches, read_dataset
 from gaugemill.sources.feeds import read_shard_backlog, read_shard_stream
+from gaugemill.sources.tables import read_table
 from gaugemill.streaming import live_tables, windowed
-from gaugemill.streaming.alerts import ThresholdAlerts
+from gaugemill.streaming.alerts import AlertRule, ThresholdAlerts, alert_spells
 from gaugemill.streaming.landing import start_archiving, start_distinct_samples
-from gaugemill.streaming.pressure import start_pressure_pairs
+from gaugemill.streaming.pacing import PacedFeed, count_left_out, read_too_late
+from gaugemill.streaming.pressure import flooding_hosts, start_pressure_pairs
 from gaugemill.streaming.replay import replay
-from gaugemill.streaming.run import RecordsDroppedError
+from gaugemill.streaming.resharding import ReshardedCapture
+from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.sessions import read_reporting_sessions, start_reporting_sessions
 from tests import building
 from tests.building import START, Feed, frame, instant, millis, payload, record
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -33,7 +41,8 @@ def reading(seq, at, value, name="host_cpu", source="h1", arrival=None):
 
 
 def rows_in_state(run):
-    return run.queries[0].lastProgress.stateOperators[0].numRowsTotal
+    [operator] = [each for query in run.queries for each in query.lastProgress.stateOperators]
+    return operator.numRowsTotal
 
 
 def test_a_replay_delivers_every_record_once_in_even_and_ordered_instalments(spark, folder, feed):
@@ -51,34 +60,87 @@ def test_a_replay_delivers_every_record_once_in_even_and_ordered_instalments(spa
     assert list(map(len, batches)) == pytest.approx([30, 30, 30], abs=6)
 
 
-def test_a_watermark_closes_windows_and_a_record_behind_it_is_reported(spark, feed, output):
-    def start(run, records):
-        timed = flat_samples(records).withColumn("event_time", F.timestamp_seconds("timestamp"))
-        closing = run.watermarked(timed, "event_time")
-        run.append("summaries", window_summaries(closing, "event_time"), output)
+def start_arrival_summaries(run, records, path):
+    paced = PacedFeed(run, records)
+    closing = paced.watermarked(flat_samples(paced.records), "arrival_ts")
+    run.append("summaries", window_summaries(closing, "arrival_ts"), path)
 
+
+def test_a_record_behind_the_watermark_is_kept_even_through_a_crash(spark, feed, output):
     feed.deliver(reading(1, 0, 1), reading(2, 4, 3), reading(3, 100, 5), reading(4, 101, 5))
-    feed.run(start)
-    first_window = [("host_cpu", 3.0, 1.0, 2.0, millis(5))]
-    assert_rows(read_batches(spark, output), first_window)
-
-    with pytest.raises(RecordsDroppedError):
-        feed.deliver(reading(5, 2, 50)).run(start)
-    assert feed.deliver(reading(6, 3, 50)).run(start, allow_drops=True).recent_drops() == 1
-    assert_rows(read_batches(spark, output), first_window)
-
-
-@pytest.mark.parametrize(
-    "start",
-    [
-        windowed.start_sliding_figures,
-        windowed.start_tag_cardinality,
-        start_reporting_sessions,
-        start_pressure_pairs,
-        lambda run, records, path: windowed.start_minute_cascade(run, records, f"{path}-2", path),
-        lambda run, records, path: start_distinct_samples(run, [records], path, f"{path}-2"),
-    ],
-)
+    feed.run(start_arrival_summaries, output)
+    first_window = ("host_cpu", 3.0, 1.0, 2.0, millis(5))
+    assert_rows(read_batches(spark, output), [first_window])
+
+    just_in_time = [reading(7, 41, 7), reading(8, 41, 7)]
+    feed.deliver(reading(5, 2, 50), reading(6, 0, 9, arrival=40.9), *just_in_time, reading(4, 101, 5))
+    feed.run(start_arrival_summaries, output)
+    feed.forget_last_commit("feed/intake")
+    feed.run(start_arrival_summaries, output, end=True)
+    run = feed.deliver(reading(9, 999, 1)).run(start_arrival_summaries, output)
+
+    later = [("host_cpu", 7.0, 7.0, 7.0, millis(45)), ("host_cpu", 5.0, 5.0, 5.0, millis(105))]
+    assert_rows(read_batches(spark, output), [first_window, *later])
+    kept = sorted(read_too_late(spark, run.side_table()).collect())
+    assert [row.seq for row in kept] == [5, 6, 9]
+    assert kept[0].payload == reading(5, 2, 50)["payload"]
+
+
+def test_windows_wait_for_the_slowest_shard_unless_it_is_given_up(spark, feed, output):
+    feed.deliver(reading(1, 0, 1), reading(2, 9000, 1), record(1, 1, payload(3), "slow"))
+    feed.run(start_arrival_summaries, output)
+    assert read_batches(spark, output).isEmpty()
+    feed.deliver(record(2, 2, payload(8), "slow"))
+    feed.run(start_arrival_summaries, output, max_lag_seconds=3600)
+    assert_rows(read_batches(spark, output), [("host_cpu", 8.0, 1.0, 4.0, millis(5))])
+
+
+def test_final_summaries_account_for_every_record_they_leave_out(spark, feed, output):
+    ages = [reading(seq, -900 - seq // 3, 1, arrival=0) for seq in (1, 2, 3)]
+    run = feed.deliver(*ages, record(4, 0, "{")).run(windowed.start_final_summaries, output, end=True)
+    assert_rows(read_batches(spark, output), [("host_cpu", 1.0, 1.0, 1.0, millis(-895))])
+    assert count_left_out(spark, run.side_table()) == {"untimely": 1, "malformed": 1}
+
+
+def start_minutes(run, records, path):
+    windowed.start_minute_cascade(run, records, f"{path}-2", path)
+
+
+def start_union(run, records, path):
+    start_distinct_samples(run, [records], path, f"{path}-2")
+
+
+CLOSING_JOBS = {
+    "stream_final_summaries": windowed.start_final_summaries,
+    "stream_sliding_clusters": windowed.start_sliding_figures,
+    "stream_minute_cascade": start_minutes,
+    "stream_cpu_mem_join": start_pressure_pairs,
+    "cardinality": windowed.start_tag_cardinality,
+    "sessions": start_reporting_sessions,
+    "union": start_union,
+}
+
+
+@pytest.mark.plans
+@pytest.mark.parametrize("name", CLOSING_JOBS)
+def test_a_shard_that_comes_after_all_others_changes_nothing(spark, data_dir, folder, name):
+    rows = read_table(spark, data_dir, "stream_records").toArrow().to_pylist()
+    start, shards = CLOSING_JOBS[name], len({row["shard"] for row in rows})
+    feed = Feed(spark, f"{folder}/lagging")
+    for last in (False, True):
+        feed.deliver(*(row for row in rows if (row["shard"] == rows[0]["shard"]) == last))
+        run = feed.run(start, f"{folder}/result", end=last, shards=shards)
+    assert read_too_late(spark, run.side_table()).isEmpty()
+
+    result = read_batches(spark, f"{folder}/result")
+    if sql := expected_sql().get(name):
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        Feed(spark, f"{folder}/whole").deliver(*rows).run(start, f"{folder}/due", end=True)
+        assert_rows(result, rows_of(read_batches(spark, f"{folder}/due")))
+
+
+@pytest.mark.parametrize("start", list(CLOSING_JOBS.values())[1:])
 def test_the_end_may_be_marked_with_the_last_records_or_after_them(spark, folder, start):
     rows = [reading(1, 0, 1), reading(2, 3, 5), reading(3, 30, 3), reading(4, 1, 90, "host_mem")]
     together, apart = (Feed(spark, f"{folder}/{name}").deliver(*rows) for name in "ab")
@@ -175,6 +237,82 @@ def test_an_alert_is_published_when_it_opens_and_updated_when_it_clears(spark, f
     )
 
 
+def plain_alerts(readings):
+    alerts, streak, latest = [], 0, -1
+    for at, value in readings:
+        if at <= latest:
+            continue
+        latest, streak = at, streak + 1 if value >= 90 else 0
+        if alerts and alerts[-1][1] is None:
+            alerts[-1][1:] = at if value < 80 else None, max(alerts[-1][2], value)
+        elif streak == 3:
+            alerts.append([at, None, value])
+    return alerts
+
+
+def test_alerts_are_those_of_a_plain_state_machine_across_hours_and_batches(spark, feed, output):
+    dice, expected, rows = random.Random(0), [], []
+    for source, step in [("dense", 60), ("sparse", 1500), ("rare", 4000)]:
+        values = [dice.choice([79.9, 80.0, 89.9, 90.0, *[90 + dice.random()] * 5]) for _ in range(600)]
+        readings = [(step * (i + dice.randint(0, 2)), value) for i, value in enumerate(values)]
+        rows.append([reading(0, at, value, source=source) for at, value in readings])
+        expected += [(source, *alert) for alert in plain_alerts(readings)]
+    rows = [row | {"seq": seq} for seq, row in enumerate(sum(zip(*rows, strict=True), ()))]
+    for start in range(0, len(rows), 450):
+        feed.deliver(*rows[start : start + 450])
+
+    alerts = ThresholdAlerts(spark, output)
+    feed.run(alerts.start, batch_per_segment=True)
+    times = F.col("opened_ts") - START, F.col("cleared_ts") - START
+    assert_rows(alerts.read().select("source", *times, "peak"), expected)
+
+
+def test_a_flapping_series_of_a_million_readings_is_followed(spark):
+    cycle = [95.0, 99.0, 91.0, 85.0, 93.0, 10.0, 92.0]
+    samples = spark.range(1_000_000).select(
+        *(F.lit(name).alias(name) for name in ("name", "source", "cpu")),
+        F.col("id").alias("seq"),
+        F.col("id").alias("timestamp"),
+        F.lit(cycle)[(F.col("id") % 7).cast("int")].alias("usage_average"),
+    )
+    spells = alert_spells(samples, AlertRule()).where("opened_ts IS NOT NULL")
+    found = sorted(rows_of(spells.select("opened_ts", "cleared_ts", "peak")))
+    assert list(map(list, found)) == plain_alerts((at, cycle[at % 7]) for at in range(1_000_000))
+
+
+def test_children_wait_for_their_parents_across_a_restart(spark, folder, output):
+    # 1 splits into 7 and 3, which is empty; they merge into 2. Shards 8 and 9 form a cycle.
+    edges = [(7, 1, 20, False), (3, 1, 20, False), (2, 7, 5, False), (2, 3, 99, True)] * 2
+    edges += [(8, 9, 0, True), (9, 8, 0, True), (4, 2, 50, False)]
+    lineage = frame(spark, edges, "shard_id long, parent_id long, closing_seq long, parent_empty boolean")
+    capture = ReshardedCapture(spark, output, lambda: lineage)
+
+    def fetch(*rows):
+        fetched = [(shard, seq, "h1", instant(at), text) for shard, seq, at, text in rows]
+        frame(spark, fetched, RESHARDED_RECORD).write.mode("append").parquet(f"{folder}/fetched")
+        run = StreamRun(spark, f"{folder}/checkpoint")
+        capture.start(run, spark.readStream.schema(RESHARDED_RECORD).parquet(f"{folder}/fetched"))
+        run.wait()
+        return capture.released().select("payload", "generation", "position")
+
+    early = [(2, 1, 0, "d"), (7, 5, 0, "c"), (1, 10, 1, "a"), (1, 10, 1, "b"), (1, 10, 2, "")]
+    assert_rows(fetch(*early, (8, 1, 0, "cycle")), [("a", 0, 1)])
+    assert capture.held().count() == 3
+    released = fetch((1, 20, 3, "b"), (7, 5, 3, "again"), (4, 1, 3, "orphan"), (2, 49, 3, "e"))
+    assert_rows(released, [("a", 0, 1), ("b", 0, 2), ("c", 1, 3), ("d", 2, 4), ("e", 2, 5)])
+    assert_rows(capture.held().select("payload"), [("cycle",), ("orphan",)])
+
+
+def test_a_hot_host_is_salted_without_changing_its_pairs(spark, feed, output):
+    rows = [reading(seq, 55, 1) for seq in range(40)] + [reading(40, 55, 1, source="h2")]
+    feed.deliver(*rows, reading(50, 65, 1, "host_mem"), reading(51, 60, 1, "host_mem", "h2"))
+    hot_hosts = flooding_hosts(read_shard_backlog(spark, feed.path), per_minute=39)
+    assert hot_hosts == ["h1"]
+    feed.run(partial(start_pressure_pairs, hot_hosts=hot_hosts), output, end=True)
+    pairs = read_batches(spark, output).select("cpu_seq", "mem_seq")
+    assert_rows(pairs, [(seq, 50) for seq in range(40)] + [(40, 51)])
+
+
 def test_a_silence_is_reported_without_the_source_s_next_record(spark, feed, output):
     feed.deliver(reading(1, 0, 1), reading(2, 600, 1), reading(3, 1250, 1, source="h2"))
     feed.deliver(record(4, 1300, "broken")).run(start_reporting_sessions, output)

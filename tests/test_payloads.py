@@ -188,3 +188,17 @@ def test_keys_that_look_like_another_shape_stay_apart(spark):
     texts = ['{"a":1,"b":1}', '{"a: BIGINT, b":1}']
     keys = json_paths(of_payloads(spark, texts)).where(F.col("depth") == 1).select("top_key", "n")
     assert_rows(keys, [("a", 1), ("b", 1), ("a: BIGINT, b", 1)])
+
+
+def test_keys_and_numbers_beyond_the_parser_s_limits_are_read(spark):
+    key, digits = 'k\\"' * 30_000, "1" * 1100
+    fields = f'{{"usage_average":0.{digits},"{key}":2.5 ,"{key}x":null}}'
+    tags = f'{{"{key}" : "a,}}","n":{digits},"source":"\\":{digits}"}}'
+    text = f'{{"fields":{fields},"tags":{tags},"name":"m","timestamp":7}}'
+    rows, read_key = records(spark, [record(1, 0, text)]), json.loads(f'"{key}"')
+
+    flat = ingest.flat_samples(rows, ["source"]).select("name", "timestamp", "usage_average", "source")
+    assert_rows(flat, [("m", 7, 1 / 9, f'":{digits}')])
+    typed = ingest.typed_samples(rows).first()
+    assert (typed.name, typed.fields) == ("m", {"usage_average": 1 / 9, read_key: 2.5})
+    assert typed.tags == {read_key: "a,}", "n": digits, "source": f'":{digits}'}

@@ -4,16 +4,15 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugemill.operators.documents import with_summary
 from gaugemill.operators.ingest import flat_samples
-from gaugemill.operators.windows import window_summaries
 from gaugemill.plans.catalog import all_plans
 from gaugemill.plans.expected import expected_sql
 from gaugemill.schemas import WINDOW_SUMMARY
 from gaugemill.sources.tables import recorded_stream
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from gaugemill.streaming.summaries import SummaryOptions
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.roughening import write_rough_copy
 
 PLANS = all_plans()
@@ -53,9 +52,19 @@ def test_the_previewed_documents_are_those_of_the_main_job(spark, data_dir):
 
 
 @pytest.mark.plans
-def test_a_recording_that_is_read_at_once_fills_one_wall_clock_window(spark, data_dir):
+def test_the_wall_clock_publishes_several_windows_once_each_and_loses_no_sample(
+    spark, data_dir, monkeypatch
+):
+    closed, documents = [], SummaryOptions.documents
+
+    def keeping_tallies(options, tallies):
+        tallies = spark.createDataFrame(tallies.toArrow())
+        closed.extend(tallies.select("name", "timestamp", "n").collect())
+        return documents(options, tallies)
+
+    monkeypatch.setattr(SummaryOptions, "documents", keeping_tallies)
     published = PLANS["wall_clock_stream_to_index"](spark, data_dir)
-    [window_end] = {row.timestamp for row in published.collect()}
-    samples = flat_samples(recorded_stream(spark, data_dir))
-    expected = window_summaries(samples, F.timestamp_millis(F.lit(window_end - 1)))
-    assert_rows(published, rows_of(expected))
+
+    assert len({tally.timestamp for tally in closed}) > 1
+    assert sum(tally.n for tally in closed) == flat_samples(recorded_stream(spark, data_dir)).count()
+    assert_rows(published.select("name", "timestamp"), [each[:2] for each in closed if each.n > 1])

@@ -6,6 +6,7 @@ import random
 import urllib.error
 from itertools import groupby, pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
@@ -183,6 +184,32 @@ def test_a_server_that_refuses_a_whole_request_is_retried_only_for_a_full_queue(
         refusing(500).send(request, 1)
 
 
+def test_requests_share_a_connection_until_the_server_closes_it(monkeypatch):
+    requests = []
+
+    class StandIn:
+        """A connection that answers twice and is then found closed."""
+
+        def __init__(self, host, timeout):
+            requests.append([])
+
+        def request(self, method, resource, body, headers):
+            if len(requests[-1]) == 2:
+                raise ConnectionResetError
+            requests[-1].append(resource)
+
+        def getresponse(self):
+            return SimpleNamespace(status=200, read=lambda: b'{"items":[{"index":{"status":201}}]}')
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr("http.client.HTTPConnection", StandIn)
+    index = HttpIndex("http://index.example")
+    assert [index.send([{"action": "{}", "body": "{}"}], 1) for _ in range(3)] == [[201]] * 3
+    assert requests == [["/_bulk", "/_bulk"], ["/_bulk"]]
+
+
 def test_the_index_is_created_with_its_mapping():
     calls = []
 
@@ -229,3 +256,14 @@ def test_a_gap_is_the_whole_index_s_only_if_no_metric_was_published_in_it(spark)
         missing_summaries(documents(spark, bodies)),
         [("site", "a", 5000, 20_001, 3, False), ("site", "a", 20_001, 9_000_000, 1795, True)],
     )
+
+
+def test_a_member_that_no_tree_can_hold_does_not_affect_the_others(spark):
+    known = '"name":"m","minCPU":"1.5","avgCPU":2.0,"timestamp":5000'
+    repeated, huge = '"x":{"a":1,"a":2}', "9" * 1100
+    odd = [f'"maxCPU":{huge}', repeated, f'"{"k" * 60_000}":[{huge}]']
+    broken = [f"{{{repeated},{known}}}{tail}" for tail in (" x", ",{}", "]")] + [f"{{{repeated},'a':1}}"]
+    dump = documents(spark, [f"{{{member},{known}}}" for member in odd] + broken)
+    read = [("m", highest, 1.5, 2.0, 5000) for highest in (INFINITY, None, None)]
+    assert_rows(with_summary(dump).select(*WINDOW_SUMMARY.names), read + [(None,) * 5] * 4)
+    assert_rows(conform(dump).where("conforms").select("doc_id"), [(1,), (2,)])

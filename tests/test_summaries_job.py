@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugemill.jobs import recovery
+from gaugemill.sinks.change_log import ChangeLog
 from gaugemill.sinks.folders import read_batches
 from gaugemill.sinks.search_index import FolderIndex
 from gaugemill.sources import feeds
@@ -15,7 +17,7 @@ from gaugemill.streaming.intake import read_late_records
 from gaugemill.streaming.run import StreamRun
 from gaugemill.streaming.shards import ShardLedger, start_capture
 from gaugemill.streaming.summaries import SummaryOptions, start_summaries, stop_when_idle
-from tests.building import START, frame, instant, millis, payload, record
+from tests.building import NAN, START, Feed, frame, instant, millis, payload, record
 from tests.comparing import assert_rows
 
 
@@ -42,12 +44,12 @@ def test_a_shard_that_is_read_days_late_still_completes_its_windows(
     assert_rows(index.summaries(spark), [("host_cpu", 20.0, 10.0, 15.0, millis(5))])
 
     feed.deliver(record(1, 4.999, payload(60), "slow"), segment[0])
-    feed.run(start_summaries, index, quarantine, SummaryOptions(skip_redelivered=True))
+    feed.run(start_summaries, index, quarantine)
     assert_rows(index.summaries(spark), [("host_cpu", 60.0, 10.0, 30.0, millis(5))])
     rejects = read_batches(spark, f"{quarantine}/rejected").select("seq", "reason", "payload")
-    assert_rows(rejects, [(4, "malformed", "{"), (1, "already_read", payload(10))])
+    assert_rows(rejects, [(4, "malformed", "{")])
     assert_rows(ledger.entries().select("shard", "position"), [("s0", 4), ("slow", 1)])
-    assert ledger.totals() == {"n_read": 6, "n_rejected": 2, "n_late": 0}
+    assert ledger.totals() == {"n_read": 5, "n_skipped": 0, "n_rejected": 1, "n_late": 0}
 
 
 def test_segments_may_come_in_any_order_on_the_arrival_clock(spark, feed, index, quarantine):
@@ -56,6 +58,83 @@ def test_segments_may_come_in_any_order_on_the_arrival_clock(spark, feed, index,
     assert_rows(index.summaries(spark), [("host_cpu", 3.0, 1.0, 2.0, millis(5))])
 
 
+@pytest.mark.parametrize("batch_per_segment", [False, True])
+def test_reversed_and_repeated_segments_count_once(
+    spark, folder, index, quarantine, batch_per_segment
+):
+    first, middle, last = ([record(seq, seq // 3, payload(seq))] for seq in (1, 5, 9))
+    lone = record(20, 60, payload(7))
+    jobs = [(start_summaries, index, quarantine), (start_capture, f"{folder}/captured")]
+    for number, job in enumerate(jobs):
+        feed = Feed(spark, f"{folder}/{number}")
+        feed.deliver(lone, *last, *first).deliver(lone, *middle, *middle).deliver(*middle)
+        feed.run(*job, batch_per_segment=batch_per_segment)
+        assert ShardLedger(spark, feed.checkpoint).totals()["n_read"] == 4
+    assert_rows(index.summaries(spark), [("host_cpu", 9.0, 1.0, 5.0, millis(5))])
+    assert_rows(read_batches(spark, f"{folder}/captured").select("seq"), [(1,), (5,), (9,), (20,)])
+
+
+def test_the_event_clock_stops_at_a_broken_order_before_any_effect(
+    spark, feed, index, quarantine, ledger
+):
+    feed.deliver(record(9, 0, payload())).deliver(record(9, 0, payload()), record(1, 0, payload()))
+    options = SummaryOptions(clock="event")
+    with pytest.raises(StreamingQueryException, match="Seq 1 of shard s0 came after"):
+        feed.run(start_summaries, index, quarantine, options, batch_per_segment=True)
+    assert index.summaries(spark).isEmpty()
+    assert ledger.totals()["n_read"] == 1
+
+
+def test_late_records_are_folded_in_once_and_other_windows_left_alone(
+    spark, feed, index, quarantine, monkeypatch
+):
+    def deliver(*readings):
+        feed.deliver(*(record(seq, 99, payload(seq, at=at), shard) for seq, at, shard in readings))
+        feed.run(start_summaries, index, quarantine, SummaryOptions(clock="event"))
+
+    def replay():
+        recovery.replay_late_records(spark, feed.checkpoint, quarantine, index)
+
+    deliver(*((seq, at, "s0") for seq, at in enumerate([0, 1, 5, 20, 21, 2, 6, 11], start=1)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ChangeLog, "append", lambda *_: 1 / 0)
+        replay()
+    replay()
+    replay()
+    deliver((10, 12, "s0"), (11, 3, "s1"))
+    replay()
+
+    outcomes = recovery.replay_outcomes(index.summaries(spark), feed.checkpoint)
+    assert_rows(
+        outcomes.select("timestamp", "avgCPU", "n", "n_late", "action"),
+        [
+            (millis(5), 5.0, 4, 1, "corrected"),
+            (millis(10), 5.0, 2, 1, "added"),
+            (millis(15), 9.0, 2, 2, "added"),
+            (millis(25), 4.5, 2, 0, "kept"),
+        ],
+    )
+    assert spark.read.json(index.path).where(f"body LIKE '%{millis(25)}%'").count() == 1
+
+
+def test_a_redrive_recovers_what_can_be_mended_once(spark, folder, feed, index, quarantine):
+    def sent(timestamp, **members):
+        return json.dumps({"timestamp": timestamp, "fields": {"x": "NaN"}, "tags": {"a": 7}} | members)
+
+    mendable = [sent(millis(60) + 999), sent(START, Name=[{}]), sent(millis(1), extra=1)]
+    hopeless = [sent(millis(61)), sent(float(START), extra=1), sent(START, name=1, extra=1), "[]"]
+    hopeless += [sent(START, extra=1) + "x", sent(None), sent(-1)]
+    feed.deliver(*(record(seq, 0, text) for seq, text in enumerate(mendable + hopeless)))
+    feed.run(start_summaries, index, quarantine, SummaryOptions(clock="event"))
+    for _ in range(2):
+        recovery.redrive_quarantine(spark, quarantine, f"{folder}/recovered")
+
+    outcomes = recovery.redrive_outcomes(spark, quarantine, f"{folder}/recovered")
+    samples = outcomes.where("recovered").select("seq", "timestamp", "fields.x", "tags.a")
+    assert_rows(samples, [(seq, START + at, NAN, "7") for seq, at in enumerate([60, 0, 1])])
+    assert_rows(outcomes.where("NOT recovered").select("payload"), [(text,) for text in hopeless])
+
+
 def test_a_checkpoint_cannot_be_resumed_with_other_windows(feed, index, quarantine):
     feed.run(start_summaries, index, quarantine)
     with pytest.raises(ValueError, match="use a new checkpoint"):
@@ -110,7 +189,7 @@ def test_lateness_follows_each_shard_s_own_clock_whatever_the_batches(
     diverted = read_late_records(spark, quarantine).sort("seq").collect()
     assert [(row.seq, row.shard_clock - START) for row in diverted] == late
     assert diverted[-1].payload == payload(7, at=3)
-    assert ledger.totals() == {"n_read": 8, "n_rejected": 1, "n_late": len(late)}
+    assert ledger.totals() == {"n_read": 8, "n_skipped": 0, "n_rejected": 1, "n_late": len(late)}
 
 
 def test_the_wall_clock_publishes_a_window_once_it_closes_though_input_has_stopped(
@@ -135,6 +214,7 @@ def test_the_wall_clock_publishes_a_window_once_it_closes_though_input_has_stopp
         assert window_end % 2000 == 0
         assert started * 1000 < window_end <= write.stored_us / 1000
     assert_rows(read_batches(spark, f"{quarantine}/rejected").select("reason"), [("empty",)])
+    assert_rows(ledger.accounts(), [("s0", 1, 7, 1, 6, 1)])
 
 
 def test_dropped_files_are_summarised_by_their_time_of_arrival(spark, folder, index, quarantine):
@@ -150,6 +230,7 @@ def test_dropped_files_are_summarised_by_their_time_of_arrival(spark, folder, in
         run.wait()
 
     drop_and_run("a", 9, f"{payload(1)}\r\n\nnot json\n")
+    drop_and_run("eight days on", 8 * 86_400, payload(0))
     drop_and_run("b", 1, payload(5))
     assert_rows(index.summaries(spark), [("host_cpu", 5.0, 1.0, 3.0, millis(10))])
     rejects = read_batches(spark, f"{quarantine}/rejected").select("line_no", "reason")
