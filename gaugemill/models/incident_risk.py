@@ -63,19 +63,22 @@ def risk_examples(samples: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def fit_risk_model(examples: DataFrame, before: int) -> LogisticRegressionModel:
-    """Fit a logistic regression to the examples whose label was known ``before`` that time."""
+def fit_risk_model(examples: DataFrame, before: int) -> LogisticRegressionModel | None:
+    """Fit a logistic regression to the examples whose label was known ``before`` that time.
+
+    If they all have one label, that label is certain under the model. Without any example there is
+    nothing to learn from, and the result is None.
+    """
     known = examples.where(F.col("hour_start") + 2 * HOUR <= before).select("label", *_FEATURES)
-    # One neutral example of each label keeps the fit defined for a history without tickets.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("int").alias("label"), *(F.lit(0.0).alias(name) for name in _FEATURES)
-    )
-    estimator = LogisticRegression(regParam=1e-3, tol=1e-4)
-    return estimator.fit(_with_vector(known.unionByName(prior)))
+    if known.isEmpty():
+        return None
+    return LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial").fit(_with_vector(known))
 
 
-def score_risk(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Each example's ``risk``: the chance of a ticket in its following hour."""
+def score_risk(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Each example's ``risk``: the chance of a ticket in its next hour. Without a model, 0.5."""
+    if model is None:
+        return examples.select("source", "hour_start", "label", F.lit(0.5).alias("risk"))
     risk = vector_to_array("probability")[1]
     return model.transform(_with_vector(examples)).select(
         "source", "hour_start", "label", risk.alias("risk")

@@ -57,19 +57,24 @@ def group_profiles(profiles: DataFrame, groups: int = 5, attempts: int = 200) ->
     centres = np.array(fine.clusterCenters())
     sizes = np.array(fine.summary.clusterSizes[: len(centres)])
     fits = (_weighted_k_means(centres, sizes, groups, seed) for seed in range(attempts))
-    means = min(fits, key=lambda fit: fit[0])[1].tolist()
+    return refine_groups(profiles, min(fits, key=lambda fit: fit[0])[1].tolist(), groups)
 
-    grouped = _with_nearest(profiles, means)
-    for _ in range(_MAX_PASSES):
-        regrouped = _with_nearest(profiles, means)
-        moved = [group.mean_profile for group in sorted(mean_profiles(regrouped).collect())]
-        if len(moved) < len(means):
-            break
-        grouped = regrouped
-        if np.allclose(moved, means):
-            break
+
+def refine_groups(profiles: DataFrame, means: list[list[float]], groups: int) -> DataFrame:
+    """Move ``means`` until there are ``groups`` groups and no host is nearer to another's mean.
+
+    A group that is missing or empties starts again at the host farthest from all means. Every pass
+    lowers the sum of distances, so this ends if there are enough distinct profiles.
+    """
+    while True:
+        grouped = _with_nearest(profiles, means)
+        moved = [group.mean_profile for group in sorted(mean_profiles(grouped).collect())]
+        if len(moved) < groups:
+            farthest = F.max_by("profile", _nearest(moved))
+            moved.append(profiles.agg(farthest).first()[0])
+        if len(moved) == len(means) and np.allclose(moved, means, 1e-12, 1e-12, equal_nan=True):
+            return grouped
         means = moved
-    return grouped
 
 
 def mean_profiles(grouped: DataFrame) -> DataFrame:
@@ -113,11 +118,16 @@ def _weighted_k_means(
 
 
 def _with_nearest(profiles: DataFrame, means: list[list[float]]) -> DataFrame:
+    return profiles.withColumn("group_id", _nearest(means)["group_id"])
+
+
+def _nearest(means: list[list[float]]) -> Column:
+    """The distance to the nearest mean, and its ``group_id``."""
     all_means = F.from_json(F.lit(json.dumps(means)), "array<array<double>>")
     ranked = F.transform(
         all_means, lambda mean, place: F.struct(_distance_to(mean), place.alias("group_id"))
     )
-    return profiles.withColumn("group_id", F.array_min(ranked)["group_id"])
+    return F.array_min(ranked)
 
 
 def _distance_to(mean: Column) -> Column:

@@ -19,6 +19,7 @@ _FLAT_SPAN = 1e-6
 
 # A variance this small against its sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
+_PAIRS_AT_ONCE = 256
 
 _HOURS_PER_SLAB = 4096
 
@@ -128,23 +129,47 @@ def _correlations(
         spread_y > np.maximum(floor, _CANCELLATION * sum_yy)
     )
     correlation[n < min_hours] = np.nan
-    for row, column in np.argwhere((n >= min_hours) & ~trusted):
-        correlation[row, column] = _pair_correlation(left.iloc[row], right.iloc[column])
+    rows, columns = np.nonzero((n >= min_hours) & ~trusted)
+    if len(rows):
+        correlation[rows, columns] = _recentred(left, right, hours, rows, columns)
     return n, np.clip(correlation, -1, 1)
 
 
-def _load_matrix(hosts: pd.DataFrame, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hosts by hours: the means less the host's median, and ones where there is a mean."""
+def _load_matrix(
+    hosts: pd.DataFrame, hours: np.ndarray, centred: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hosts by hours: the means, less the host's median if ``centred``, and ones where one is."""
     values, present = np.zeros((2, len(hosts), len(hours)))
     for row, (own_hours, means) in enumerate(zip(hosts["hour_start"], hosts["avg"], strict=True)):
         inside = (own_hours >= hours[0]) & (own_hours <= hours[-1])
         columns = np.searchsorted(hours, own_hours[inside])
-        values[row, columns] = means[inside] - np.median(means)
+        values[row, columns] = means[inside] - (np.median(means) if centred else 0)
         present[row, columns] = 1
     return values, present
 
 
-def _pair_correlation(host: pd.Series, peer: pd.Series) -> float:
-    _, own, other = np.intersect1d(host["hour_start"], peer["hour_start"], return_indices=True)
-    x, y = host["avg"][own], peer["avg"][other]
-    return np.corrcoef(x, y)[0, 1] if min(np.ptp(x), np.ptp(y)) > _FLAT_SPAN else np.nan
+def _recentred(
+    left: pd.DataFrame, right: pd.DataFrame, hours: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The correlations of some pairs, each measured from its own first shared hour."""
+    n, sum_xy = np.zeros((2, len(rows)))
+    origin, sums, squares, lowest, highest = np.zeros((5, 2, len(rows)))
+    for start in range(0, len(hours), _HOURS_PER_SLAB):
+        slab = hours[start : start + _HOURS_PER_SLAB]
+        (x, has_x), (y, has_y) = (_load_matrix(side, slab, centred=False) for side in (left, right))
+        for first in range(0, len(rows), _PAIRS_AT_ONCE):
+            some = slice(first, first + _PAIRS_AT_ONCE)
+            shared = has_x[rows[some]] * has_y[columns[some]]
+            values = np.stack([x[rows[some]], y[columns[some]]])
+            opening = values[:, np.arange(len(shared)), shared.argmax(axis=1)]
+            origin[:, some] = np.where(n[some] == 0, opening, origin[:, some])
+            values = (values - origin[:, some, None]) * shared
+            n[some] += shared.sum(axis=1)
+            sum_xy[some] += np.einsum("ph,ph->p", *values)
+            sums[:, some] += values.sum(axis=2)
+            squares[:, some] += np.einsum("sph,sph->sp", values, values)
+            lowest[:, some] = np.minimum(lowest[:, some], values.min(axis=2))
+            highest[:, some] = np.maximum(highest[:, some], values.max(axis=2))
+    varies = (highest - lowest > _FLAT_SPAN).all(axis=0)
+    spreads = np.where(varies, (squares - sums**2 / n).prod(axis=0), np.nan)
+    return (sum_xy - sums.prod(axis=0) / n) / np.sqrt(spreads)

@@ -89,8 +89,7 @@ def test_stored_sketches_combine_without_counting_a_source_twice(spark):
     assert report.where("scope = 'cluster' AND clustername IS NULL").first().n_sources == 2
 
 
-@pytest.mark.parametrize("expected_tags", [0.01, 10, 1000])
-def test_frequent_tags_are_all_found_and_rare_ones_left_out(spark, expected_tags):
+def test_frequent_tags_are_all_found_and_rare_ones_left_out(spark):
     chance = random.Random(2)
     tag_sets = [
         {"id": n, "trace": f"t{n}", "1:é": int(chance.paretovariate(1)), "": "a:b", "gone": None}
@@ -98,7 +97,18 @@ def test_frequent_tags_are_all_found_and_rare_ones_left_out(spark, expected_tags
     ] + [{}] * 1000
     rows = [record(seq, 0, payload(**tags)) for seq, tags in enumerate(tag_sets)]
     stream = records(spark, [*rows, record(-1, 0, "")]).repartition(2)
-    assert_frequent_tags_are_found(frequent_tags(stream, 0.01, expected_tags), tag_sets)
+    assert_frequent_tags_are_found(frequent_tags(stream), tag_sets)
+
+
+def test_frequent_tags_come_from_sketches_even_with_720_tags_per_record(spark):
+    tag_sets = [
+        {f"k{key}": n for key in range(718)} | {"hundredth": n % 100, "rare": n % 250}
+        for n in range(1000)
+    ]
+    stream = records(spark, [record(seq, 0, payload(**tags)) for seq, tags in enumerate(tag_sets)])
+    report = frequent_tags(stream)
+    assert "approx_top_k" in report._jdf.queryExecution().executedPlan().toString()
+    assert_frequent_tags_are_found(report, tag_sets)
 
 
 def test_tag_cardinality_is_estimated_across_a_restart(spark, folder, feed):
