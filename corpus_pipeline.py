@@ -33,7 +33,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch, weighting each source by the root of its size. Copies keep their id."""
+    """Draw a shuffled epoch, weighting sources by the root of their size. Copies keep their id."""
     return mix_sources(docs, source_rates(docs, exponent=0.5), details=False)
 
 

@@ -89,7 +89,8 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> tuple[DataFra
     The set is marked for broadcast if its measured size allows. A larger one is joined by shuffle.
     """
     last_start = F.greatest(F.size("words") - window_words, F.lit(0)) + 1
-    every = F.transform(F.sequence(F.lit(1), last_start), lambda i: F.slice("words", i, window_words))
+    starts = F.sequence(F.lit(1), last_start)
+    every = F.transform(starts, lambda start: F.slice("words", start, window_words))
     windows = stored(
         benchmark.select("item_id", _words().alias("words"))
         .where(F.size("words") > 0)
@@ -157,7 +158,7 @@ def _findings(
 
 
 def _with_spans(rows: DataFrame) -> DataFrame:
-    """Merge sorted ``hits`` into ``spans``: a gap lies wherever as many have ended as have begun."""
+    """Merge sorted ``hits`` into ``spans``: a gap lies where as many have ended as have begun."""
     starts, ends = F.col("starts"), F.col("ends")
     opening = F.filter(starts, lambda start, i: (i == 0) | (F.get(ends, i - 1) < start))
     closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))

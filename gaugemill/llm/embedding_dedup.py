@@ -95,7 +95,8 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     """One numbered point for each set of equal vectors, so that copies cost nothing."""
     # Dividing by the largest component keeps the squares from overflowing.
     largest = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("largest")) ** 2)
+    scale = F.col("largest")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / scale) ** 2)
     return (
         rows.groupBy("label", "vector")
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
@@ -149,7 +150,7 @@ def _splits(members: DataFrame, forest: Forest) -> DataFrame:
 def _descend(
     batches: Iterable[pa.RecordBatch], trees: int, margin: float
 ) -> Iterator[pa.RecordBatch]:
-    """Send each vector from its leaf down ``trees`` new subtrees, whose planes meet at the centre."""
+    """Send each vector from its leaf down ``trees`` subtrees, whose planes meet at the centre."""
     for rows in _of_equal_length(batches):
         centred = _unit_vectors(rows) - _matrix(rows["centre"])
         levels, nodes = rows["levels"].to_numpy(), rows["node"].to_numpy()
@@ -183,7 +184,7 @@ def _normals(branches: np.ndarray, length: int) -> np.ndarray:
 
 
 def _compare(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:
-    """For each point that these tiles link: the rows it gains as partners, and a connected point."""
+    """For each point that these tiles link: how many partners it gains, and a connected point."""
     copies = tiles.rows["copies"].to_numpy()
     nodes, node_of = np.unique(tiles.rows["node"].to_numpy(), return_inverse=True)
     partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))

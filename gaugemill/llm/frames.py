@@ -55,7 +55,7 @@ def vector_total(vectors: DataFrame, length: int) -> np.ndarray:
 
 
 def linked_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``node`` with a link: its component's ``root`` node and ``lowest`` value of ``first``.
+    """For each ``node`` with a link: its component's ``root`` node and ``lowest`` ``first``.
 
     ``nodes`` has ``node`` and ``first``, and ``links`` has the nodes ``a`` and ``b``.
     """

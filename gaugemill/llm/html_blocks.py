@@ -114,7 +114,8 @@ def _opened(
     token = f"<{'.'.join([tag, *_NAME.findall(values.get('class', ''))])}>"
     zone = _zone(tag, values, parent.zone)
     if tag in _BLOCK_TAGS:
-        return token, _Element(tag, zone, slots.setdefault((parent.slot, token), len(slots) + 1), tag)
+        slot = slots.setdefault((parent.slot, token), len(slots) + 1)
+        return token, _Element(tag, zone, slot, tag)
     # Furniture in the middle of a block is cut out of it, so that a block has one zone.
     return token, _Element(tag, _HIDDEN if zone < parent.zone else parent.zone, *parent[2:])
 

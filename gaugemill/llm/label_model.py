@@ -19,7 +19,7 @@ _SETTLED = 1e-4
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[c, v, p]`` is the chance that voter ``v`` fires in class ``c`` if its parent did ``p``.
+    """``rates[c, v, p]`` is the chance that voter ``v`` fires in class ``c``, given parent ``p``.
 
     A voter that depends on none is its own parent, and has one rate for both values of ``p``.
     """

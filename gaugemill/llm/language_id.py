@@ -31,7 +31,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """A fitted model. Language ``i`` is bit ``i % 8`` of the slots in row ``i // 8`` of ``slices``."""
+    """A fitted model. Language ``i`` is bit ``i % 8`` of the slots in ``slices[i // 8]``."""
 
     languages: tuple[str, ...]
     orders: tuple[int, ...]
@@ -97,7 +97,8 @@ def fit_language_filters(
         number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
         texts = labelled.select(number.alias("language"), readable("text").alias("text"))
         held = _held_grams(texts, tuple(orders), min_share, min_affinity)
-        row, slot, mask = (column.to_numpy() for column in _slots(held, slot_bits).toArrow().columns)
+        filled = _slots(held, slot_bits).toArrow()
+        row, slot, mask = (column.to_numpy() for column in filled.columns)
         slices[row, slot] = mask
     return LanguageFilters(languages, tuple(orders), slices)
 
@@ -141,7 +142,9 @@ def _slot_shifts(slot_bits: int) -> list[int]:
     return [64 - slot_bits * number for number in range(1, _HASHES + 1)]
 
 
-def _counted(batches: Iterable[pa.RecordBatch], orders: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+def _counted(
+    batches: Iterable[pa.RecordBatch], orders: tuple[int, ...]
+) -> Iterator[pa.RecordBatch]:
     """How often each n-gram occurs in each language, both in one key."""
     letters = _letter_table()
 
@@ -165,10 +168,11 @@ def _popcounts(
     """Per text: how many of its n-grams each filter claims, and how many it has."""
     hits, total = np.zeros((len(block), len(slices), 8)), np.zeros(len(block), np.int64)
     size = slices.shape[1]
+    shifts = _slot_shifts(size.bit_length() - 1)
     for grams, counts in _grams(block, letters, orders):
         total += counts
         bins = np.repeat(np.arange(len(block)) * 256, counts)
-        slots = [grams.view(np.int64) >> by & size - 1 for by in _slot_shifts(size.bit_length() - 1)]
+        slots = [(grams.view(np.int64) >> shift) & (size - 1) for shift in shifts]
         for number, row in enumerate(slices):
             masks = np.bitwise_and.reduce([row.take(slot) for slot in slots])
             tally = np.bincount(bins + masks, minlength=len(block) * 256)
@@ -179,7 +183,7 @@ def _popcounts(
 def _grams(
     block: TextBlock, letters: np.ndarray, orders: tuple[int, ...]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per order: the hashed n-grams that lie in a word or on its boundary, and each text's count."""
+    """Per order: the hashed n-grams in a word or on its boundary, and each text's count of them."""
     is_letter = letters.take(block.codes)
     codes = (block.codes * is_letter).astype(np.uint64) + 1
     hashes, inside = codes, np.ones(len(codes) - 1, bool)

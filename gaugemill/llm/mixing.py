@@ -85,7 +85,7 @@ def mix_sources(
         .orderBy("shuffle_key")
     )
     added = _DETAILS if details else ()
-    kept = (F.col(neutral).alias(name) for neutral, name in own.items() if name.lower() not in added)
+    kept = (F.col(spare).alias(name) for spare, name in own.items() if name.lower() not in added)
     return shuffled.select(*kept, *added)
 
 

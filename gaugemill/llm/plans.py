@@ -77,7 +77,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, learned from all texts and four fifths of the labels."""
+    """Each document's chance of being toxic, from all texts and four fifths of the labels."""
     held_out = _in_fold(0, of=5)
     documents = read_table(spark, data_dir, "documents")
     model = fit_toxicity_model(documents, read_labels(spark, data_dir, "toxic").where(~held_out))

@@ -45,7 +45,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights``, and the rising curve through ``knots`` and ``levels`` that calibrates them.
+    """Ridge ``weights``, and the rising curve through ``knots`` and ``levels`` that calibrates.
 
     The regression has no intercept, so a text unlike any labelled one tends to a low score.
     """

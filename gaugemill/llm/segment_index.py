@@ -124,7 +124,8 @@ def _routed(keys: np.ndarray, handles: np.ndarray, routes: int) -> pa.RecordBatc
     starts = run_starts(route[order])
     lists = partial(pa.ListArray.from_arrays, np.append(starts, len(order)).astype(np.int32))
     return pa.record_batch(
-        {"route": route[order[starts]], "keys": lists(keys[order]), "handles": lists(handles[order])}
+        [route[order[starts]], lists(keys[order]), lists(handles[order])],
+        ["route", "keys", "handles"],
     )
 
 

@@ -33,7 +33,7 @@ def assign_shards(
 ) -> DataFrame:
     """Add or replace each row's ``shard``, and its ``slot``, which numbers a shard's rows from 0.
 
-    ``links`` has the ids ``a`` and ``b`` of documents that belong together. Row counts of shards are
+    ``links`` has the ids ``a`` and ``b`` of documents that belong together. Shards' row counts are
     at most one apart, so a group larger than a shard is split. Slots are in a pseudo-random order,
     with the linked documents first.
 
@@ -80,7 +80,7 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 500_000) -
 
 
 def _ticketed(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every ``row`` with its ``label``, and a random ``ticket`` that differs between its repeats."""
+    """Every ``row`` with its ``label``, and a random ``ticket`` that differs between repeats."""
 
     def ticketed(part: DataFrame, repeat: Column) -> DataFrame:
         return part.join(labels, "node", "left").select(

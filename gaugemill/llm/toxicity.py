@@ -69,7 +69,7 @@ class ToxicityModel:
         return toxicity(readable("text"))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add or replace ``score``, the chance of being toxic, and ``predicted``, 1 from 0.5 upwards.
+        """Add or replace ``score``, the chance of being toxic, and ``predicted``, 1 from 0.5 up.
 
         A null or empty text scores like any text without a sign of abuse. Each row is judged by
         itself, so repeated rows agree and no rows give no rows.
@@ -153,7 +153,7 @@ def _mined_lexicons(labelled: DataFrame, limit: int) -> dict[str, np.ndarray]:
     """Lexicons of the terms that mark the labelled toxic texts.
 
     A much-copied toxic text makes all its rare words look guilty. So each text blames only its most
-    significant term. One that is never blamed is let go, unless it keeps company with several that are.
+    significant term. One that is never blamed is let go, unless it is seen with several that are.
     """
     base_rate = labelled.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
@@ -178,7 +178,8 @@ def _mined_lexicons(labelled: DataFrame, limit: int) -> dict[str, np.ndarray]:
     toxic = labelled.where(F.col("label") >= 0.5).select("text")
     company = toxic.mapInArrow(blamed, "rank long, culprit long").distinct().groupBy("rank")
     guilty = F.bool_or(F.col("rank") == F.col("culprit")) | (F.count("*") >= _SEVERAL)
-    ranks = sorted(row.rank for row in company.agg(guilty.alias("guilty")).where("guilty").collect())
+    verdicts = company.agg(guilty.alias("guilty"))
+    ranks = sorted(row.rank for row in verdicts.where("guilty").collect())
     shares = range(min(_MINED_LEXICONS, len(ranks)))
     return {f"mined_{share}": suspects[ranks[share::_MINED_LEXICONS]] for share in shares}
 
@@ -191,9 +192,10 @@ def _label_model(texts: DataFrame, voters: Voters) -> LabelModel:
             ballots = np.concatenate([some for _, _, some in voters.ballots(batch["text"])])
             yield pa.record_batch({"ballot": ballots, "label": batch["label"]})
 
-    tally = stored(texts.mapInArrow(cast, "ballot long, label double").groupBy("ballot", "label").count())
+    cast_ballots = texts.mapInArrow(cast, "ballot long, label double")
+    tally = stored(cast_ballots.groupBy("ballot", "label").count())
     if tally.count() > _MAX_BALLOTS:
-        raise ValueError(f"The voters give over {_MAX_BALLOTS} patterns of votes; merge some of them")
+        raise ValueError(f"The voters give over {_MAX_BALLOTS} patterns of votes; merge some")
     table = tally.toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
     ballots, labels, counts = (column.to_numpy() for column in table.columns)
     return fit_label_model(voters.votes(ballots), counts, labels)
@@ -233,7 +235,8 @@ def _linear_fit(
         texts.mapInArrow(examples, "present array<long>, toxic double")
         .groupBy("present")
         .agg(masses.alias("masses"))
-        .select(F.col("present").cast("array<string>"), F.posexplode("masses").alias("label", "mass"))
+        .withColumn("present", F.col("present").cast("array<string>"))
+        .select("present", F.posexplode("masses").alias("label", "mass"))
     )
     size = len(vocabulary) + len(voters.names)
     total = weighted.agg(F.sum("mass")).first()[0]

@@ -47,7 +47,7 @@ def test_findings_are_those_of_a_plain_search(spark, monkeypatch, broadcast_byte
     items = [(i, babble(size)) for i, size in enumerate([0, 2, 3, 4, 9, 30, 30])]
     items += [(9, None), (10, items[4][1]), items[5], (None, "lone"), (11, "last, FEW words here")]
     texts = [babble(size) for size in [*range(40), 255, 256, 257, 259, 1100]]
-    texts += [None, "...", "Lone", prose(1, 50_000 // 256 * 256 - 2, "xyz") + " last few words here"]
+    texts += [None, "...", "Lone", prose(1, 195 * 256 - 2, "xyz") + " last few words here"]
     rows = [*enumerate(texts), (39, texts[39]), (39, texts[38]), (None, texts[37])]
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

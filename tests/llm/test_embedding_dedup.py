@@ -23,7 +23,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     originals = dice.normal(size=(1500, 32)) + 1
     points = np.vstack([originals, originals + 0.27 * dice.normal(size=originals.shape)])
     expected = all_links(points).sum(axis=1)
-    result = near_duplicate_vectors(table(spark, points), forest=Forest(leaf_rows=16, block_rows=64))
+    forest = Forest(leaf_rows=16, block_rows=64)
+    result = near_duplicate_vectors(table(spark, points), forest=forest)
     found = np.array([row.n_links for row in sorted(result.collect())])
     assert 1000 < expected.sum() < 2800
     assert (found <= expected).all()

@@ -15,13 +15,14 @@ ALPHABETS = {f"l{i}": "abcdefghijklmnopqrstuvwxyzäöüßéçжш"[3 * i : 3 * i
 @pytest.fixture(scope="module")
 def filters(spark):
     rows = [(prose(i, 200, abc), lang) for lang, abc in ALPHABETS.items() for i in range(20)]
-    quotations = [(prose(0, 100, ALPHABETS["l9"]), "l3"), (prose(1, 500, "αβγ"), None), (None, "l3")]
+    rows += [(prose(1, 500, "αβγ"), None), (None, "l3")]
+    quotations = [(prose(0, 100, ALPHABETS["l9"]), "l3")]
     return fit_language_filters(with_clashing_columns(frame(spark, rows + quotations, LABELLED)))
 
 
 def predictions(spark, filters, texts):
     result = filters.predict(with_clashing_columns(documents(spark, enumerate(texts))))
-    return [tuple(row[1:]) for row in sorted(result.select("doc_id", "lang_pred", "score").collect())]
+    return [row[1:] for row in sorted(result.select("doc_id", "lang_pred", "score").collect())]
 
 
 def test_held_out_texts_are_recognised(spark, filters):

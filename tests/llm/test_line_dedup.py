@@ -57,7 +57,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     links = [
         (a, b)
         for (a, x), (b, y) in combinations(enumerate(lines), 2)
-        if x == y or (min(len(x), len(y)) >= max(15, len(x) - 3, len(y) - 3) and edit_distance(x, y) <= 3)
+        if x == y
+        or (min(len(x), len(y)) >= max(15, len(x) - 3, len(y) - 3) and edit_distance(x, y) <= 3)
     ]
     first = lowest_reachable(range(len(lines)), links)
 
@@ -73,7 +74,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     three_edits, four_edits = (long[:70_000] + "#" * n + long[70_000:] for n in (3, 7))
-    rows = [(1, None), (2, ""), (3, "yes\n\n \nyet\n\nyes\n"), (4, long), (5, f"{three_edits}\nend")]
+    rows = [(1, None), (2, ""), (3, "yes\n\n \nyet\n\nyes\n")]
+    rows += [(4, long), (5, f"{three_edits}\nend")]
     rows += [(6, four_edits), (7, "twice"), (7, "twice"), (8, "twice"), (8, "other"), (None, "end")]
     result = dedup_lines(with_clashing_columns(documents(spark, rows)))
     expected = [(1, None, 0, 0), (2, "", 1, 0), (3, "yes\n\n \nyet\n\n", 7, 1), (4, long, 1, 0)]

@@ -21,7 +21,8 @@ def corpus(spark):
 
 
 def test_default_weights_follow_the_root_of_the_size(corpus):
-    expected = [("web", 80_000, 4 / 7, 0.75), ("books", 20_000, 2 / 7, 1.5), (None, 5000, 1 / 7, 3.0)]
+    expected = [("web", 80_000, 4 / 7, 0.75), ("books", 20_000, 2 / 7, 1.5)]
+    expected.append((None, 5000, 1 / 7, 3.0))
     assert_rows(source_rates(corpus), expected)
 
 
@@ -57,7 +58,8 @@ def test_odd_rows(spark):
     drawn = {row[:3]: row.n_copies for row in mixed}
     assert drawn.keys() == {*rows, (4, "b", None)}
     assert Counter(row[:3] for row in mixed) == drawn | {(4, "b", None): 2 * drawn[4, "b", None]}
-    assert {(row.rate, row.weight, row["row.text"]) for row in mixed} == {(20, "weight", "row.text")}
+    extras = {(row.rate, row.weight, row["row.text"]) for row in mixed}
+    assert extras == {(20, "weight", "row.text")}
 
 
 def test_no_rows_and_bad_weights(spark):

@@ -17,7 +17,8 @@ pytestmark = pytest.mark.plans
 
 
 def test_embedding_groups_match_their_sql(spark, data_dir):
-    assert_matches_sql(plans.embedding_groups(spark, data_dir), plans.EMBEDDING_GROUPS_SQL, data_dir)
+    groups = plans.embedding_groups(spark, data_dir)
+    assert_matches_sql(groups, plans.EMBEDDING_GROUPS_SQL, data_dir)
 
 
 def test_benchmark_overlap_matches_its_sql(spark, data_dir):
@@ -70,7 +71,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, monkeypatch)
     assert len(clean & kept) >= 0.98 * len(clean)
     assert len(toxic & kept) <= 0.1 * len(toxic)
 
-    assert polite.count() > distinct.count() == distinct.select(fingerprint("text")).distinct().count()
+    prints = distinct.select(fingerprint("text")).distinct()
+    assert polite.count() > distinct.count() == prints.count()
     found = find_contamination(distinct, read_table(spark, data_dir, "benchmark"))
     assert ids(distinct) != ids(unleaked) == ids(found.where("n_hit = 0"))
     assert set(ids(mixed)) < set(ids(unleaked))

@@ -41,7 +41,8 @@ def test_statistics_of_a_worked_example():
     figures = text_statistics(pa.array(["x", "Ab ab ab.\n7 #\n7 #", ""]))
     shares = np.array([6, 5, 1, 2, 1, 2]) / 17
     lengths = np.log1p([17, 8 / 5, 17 / 3])
-    assert figures[1] == pytest.approx([lengths[0], *shares, *lengths[1:], 0.6, 0.4, 0, 1 / 3, 1 / 3])
+    repeats = [0.6, 0.4, 0, 1 / 3]
+    assert figures[1] == pytest.approx([lengths[0], *shares, *lengths[1:], *repeats, 1 / 3])
     assert figures[2].tolist() == [0] * len(STATISTICS)
 
 

@@ -46,7 +46,7 @@ def test_the_grids_lose_no_link_even_in_crowded_cells(spark, max_bits, segments)
     for _ in range(500):
         flips = sum(1 << bit for bit in dice.sample(range(64), dice.randint(1, 4)))
         prints.append(dice.choice([prints[0], dice.choice(prints)]) ^ flips)
-    close = [pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= max_bits]
+    close = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= max_bits]
     nodes = set(map(signed, prints))
 
     table = frame(spark, [(node,) for node in nodes], "node long")
@@ -57,7 +57,8 @@ def test_the_grids_lose_no_link_even_in_crowded_cells(spark, max_bits, segments)
 
 def test_one_row_of_each_group_stays(spark):
     a, b, c = (prose(seed, 2000) for seed in range(3))
-    rows = [(5, a), (2, a + " more"), (None, a), (7, b), (7, b), (7, c), (None, "x"), (9, None), (10, "")]
+    rows = [(5, a), (2, a + " more"), (None, a), (7, b), (7, b), (7, c)]
+    rows += [(None, "x"), (9, None), (10, "")]
     table = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
