@@ -15,6 +15,8 @@ MAX_ROWS_PER_FILE = 2_000_000
 
 WHOLE_INPUT = "full"
 
+_IDS_PER_TASK = 2**33
+
 
 def read_dataset(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
@@ -97,22 +99,20 @@ def compacted_by_folder(
 ) -> DataFrame:
     """Arrange rows to give one file per folder, or as few more as the limit demands.
 
-    The folder columns are counted first. A folder above the limit is then dealt by hash into one
-    piece per file, so the rows are scanned once and a hot folder is written by many tasks.
+    The folder columns are counted first. Rows of a folder above the limit are then dealt in turn
+    into one piece per file, so they are scanned once and a hot folder is written by many tasks.
+    They must come from a scan, so that a task that runs again deals them alike.
     """
     size = F.col("count")
-    # Hashing deals unevenly; with four standard deviations to spare, no piece passes the limit.
-    pieces = F.ceil(size / max_rows_per_file * (1 + 4 / max_rows_per_file**0.5))
     sizes = rows.groupBy(*folders).count().where(size > max_rows_per_file)
-    large = cut_lineage(sizes.select(*folders, pieces.alias("_pieces")))
+    large = cut_lineage(sizes.select(*folders, F.ceil(size / max_rows_per_file).alias("_pieces")))
     all_pieces = large.agg(F.sum("_pieces")).first()[0]
     if not all_pieces:
         return one_task_per_folder(rows, folders)
-    # The task's number parts copies of one row, and is the same when the task is run again.
-    piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_pieces")
+    turn = F.monotonically_increasing_id() % _IDS_PER_TASK + F.spark_partition_id()
     return (
-        join_null_safe(rows, broadcast_if_small(large), folders, "left")
-        .withColumn("_piece", piece)
+        join_null_safe(rows.withColumn("_turn", turn), broadcast_if_small(large), folders, "left")
+        .withColumn("_piece", F.col("_turn") % F.col("_pieces"))
         .repartition(task_count(rows.sparkSession) + all_pieces, *folders, "_piece")
         .select(*rows.columns)
     )

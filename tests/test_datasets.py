@@ -87,7 +87,7 @@ def test_writing_a_batch_again_replaces_only_that_batch(spark, folder):
     assert not Path(folder, "batch=c").exists()
 
 
-@pytest.mark.parametrize(("limit", "file_counts"), [(4000, [10, 11]), (25_000, [2])])
+@pytest.mark.parametrize(("limit", "file_counts"), [(4000, [10]), (25_000, [2])])
 def test_a_hot_folder_gets_the_files_it_needs_and_others_one_from_one_scan(
     spark, folder, limit, file_counts
 ):
