@@ -438,7 +438,9 @@ def _restart(command: ArgumentParser) -> None:
     command.add_argument("--once", action="store_true", help="take what is there, then stop")
     command.add_argument("--max-batch-bytes", type=int, help="most input per micro-batch")
     command.set_defaults(clock=None, quarantine=None, max_lag_seconds=None)
-    command.set_defaults(shards=StreamRun.shards, max_disorder_seconds=StreamRun.max_disorder_seconds)
+    command.set_defaults(
+        shards=StreamRun.shards, max_disorder_seconds=StreamRun.max_disorder_seconds
+    )
 
 
 def _output(command: ArgumentParser) -> None:

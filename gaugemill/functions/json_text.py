@@ -56,7 +56,8 @@ def parse_object(text: Column, keys: Sequence[str]) -> Column:
         f"pair array<struct<{members}>>, corrupt string",
         _STANDARD_JSON,
     )
-    whole = parsed["corrupt"].isNull() & (F.get(parsed["pair"], 1)["_seal"].try_cast("long") == seal)
+    sealed = F.get(parsed["pair"], 1)["_seal"].try_cast("long") == seal
+    whole = parsed["corrupt"].isNull() & sealed
     one_by_one = F.when(whole, F.to_variant_object(F.get(parsed["pair"], 0)))
     return F.when(text.rlike(r"\A\s*\{"), F.coalesce(parse_strictly(text), one_by_one))
 

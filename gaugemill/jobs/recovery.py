@@ -49,7 +49,9 @@ def replay_late_records(
         tallies.late.append(additions, batches[-1])
 
 
-def replay_outcomes(summaries: DataFrame, checkpoint: str, min_samples: int = MIN_SAMPLES) -> DataFrame:
+def replay_outcomes(
+    summaries: DataFrame, checkpoint: str, min_samples: int = MIN_SAMPLES
+) -> DataFrame:
     """Published summaries with their counts, and whether a replay kept, corrected or added each."""
     counts = WindowTallies(summaries.sparkSession, checkpoint).read()
     action = (

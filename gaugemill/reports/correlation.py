@@ -149,7 +149,11 @@ def _load_matrix(
 
 
 def _recentred(
-    left: pd.DataFrame, right: pd.DataFrame, hours: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    left: pd.DataFrame,
+    right: pd.DataFrame,
+    hours: np.ndarray,
+    rows: np.ndarray,
+    columns: np.ndarray,
 ) -> np.ndarray:
     """The correlations of some pairs, each measured from its own first shared hour."""
     n, sum_xy = np.zeros((2, len(rows)))

@@ -80,7 +80,9 @@ class ThresholdAlerts:
         return self._alerts.read().select("series.*", *_ALERT)
 
 
-def alert_spells(samples: DataFrame, rule: AlertRule, watches: DataFrame | None = None) -> DataFrame:
+def alert_spells(
+    samples: DataFrame, rule: AlertRule, watches: DataFrame | None = None
+) -> DataFrame:
     """Cut each ``series`` after every value that would clear an alert, and give a row per spell.
 
     A spell holds at most one alert: ``opened_ts``, ``cleared_ts`` and ``peak``. A task gets an hour
@@ -169,7 +171,8 @@ def _with_streaks(readings: DataFrame, rule: AlertRule) -> DataFrame:
     broken_at = F.col("offset") + F.col("broken_at")
     carried = (
         counted.groupBy(*_SLICE)
-        .agg(F.max("count").alias("count"), F.max(broken).alias("broken_at"), F.max(calm).alias("calm"))
+        .agg(F.max("count"), F.max(broken), F.max(calm))
+        .toDF(*_SLICE, "count", "broken_at", "calm")
         .withColumn("offset", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
         .select(
             *_SLICE,

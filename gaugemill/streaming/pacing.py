@@ -78,7 +78,8 @@ class PacedFeed:
             too_late = (arrival < closed).eqNullSafe(True)
             if self._spread:
                 time = F.from_json(parsable(F.col("payload")), "timestamp long")["timestamp"]
-                too_late &= ~time.between(closed - self._spread, arrival + MAX_AHEAD).eqNullSafe(True)
+                still_open = time.between(closed - self._spread, arrival + MAX_AHEAD)
+                too_late &= ~still_open.eqNullSafe(True)
             records = receipt.records.select(*rows.columns)
             if self._closed is not None:
                 write_batch_if_any(records.where(too_late), self._run.side_table("too_late"), batch)

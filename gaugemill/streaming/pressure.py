@@ -27,7 +27,7 @@ def start_pressure_pairs(
 
     A record leaves the join's state once no timely partner can come any more, and that is when a
     CPU record without a partner is written. State is keyed by host and minute, so a record is
-    compared only with those of its minute. The CPU records of ``hot_hosts`` are further shared among
+    compared only with those of its minute. The CPU records of ``hot_hosts`` are also shared among
     ``salts`` tasks, each of which gets a copy of their memory records.
     """
     run.pin(hot_hosts=sorted(hot_hosts), salts=salts)
@@ -57,7 +57,7 @@ def start_pressure_pairs(
 
 
 def flooding_hosts(records: DataFrame, per_minute: int = 10_000, most: int = 100) -> list[str]:
-    """The hosts, up to the ``most`` worst, that sent over ``per_minute`` CPU records in a minute."""
+    """The hosts, up to the ``most`` worst, that sent over ``per_minute`` CPU records a minute."""
     minute = whole_steps(F.col("timestamp"), MINUTE)
     minutes = _samples_of(records, "host_cpu").groupBy("source", minute).count()
     peaks = minutes.where(F.col("count") > per_minute).groupBy("source").max("count")

@@ -38,7 +38,7 @@ def replay(
     count = max(2, sum(map(scanned_bytes, recordings)) // bytes_per_instalment + 1)
     feeds = [_instalments(recording, order, count) for recording in recordings]
     for number, deliveries in enumerate(zip(*feeds, strict=True)):
-        streams = [_deliver(rows, f"{folder}/feed-{place}") for place, rows in enumerate(deliveries)]
+        streams = [_deliver(rows, f"{folder}/feed-{n}") for n, rows in enumerate(deliveries)]
         is_last = number == count - 1
         run = StreamRun(spark, f"{folder}/checkpoint", settings={} if is_last else _MORE_TO_COME)
         if is_last:

@@ -24,7 +24,7 @@ _GENERATION = "shard_id long, generation int"
 class ReshardedCapture:
     """A table of the records that are released, beside those that are held for their parents.
 
-    ``read_lineage`` is called for each batch. It gives a row for each ``shard_id`` and ``parent_id``,
+    ``read_lineage`` is called for each batch. It gives a row per ``shard_id`` and ``parent_id``,
     with the parent's ``closing_seq`` and whether it has nothing to read, ``parent_empty``. A shard
     must be listed there before its first record comes, or it is taken to have no parents.
     """
@@ -36,7 +36,7 @@ class ReshardedCapture:
         self._children = UpsertTable(spark, f"{path}/generations")
 
     def start(self, run: StreamRun, records: DataFrame) -> None:
-        """Capture ``records``. Of those with one ``shard_id`` and ``seq``, the first fetched counts."""
+        """Capture ``records``. Of those with one shard and seq, the first fetched counts."""
         ledger = ShardLedger(run.spark, run.checkpoint)
 
         def capture(rows: DataFrame, batch: str) -> None:
@@ -54,7 +54,7 @@ class ReshardedCapture:
         run.for_each_batch("resharded", fetched, capture)
 
     def released(self) -> DataFrame:
-        """The released records with their shard's ``generation`` and their producer's ``position``."""
+        """The released records, with their ``generation`` and their producer's ``position``."""
         rows = read_dataset(self._spark, f"{self._path}/released", f"{_HELD}, generation int")
         stretch = ["partition_key", "generation", "shard_id"]
         in_order = Window.partitionBy("partition_key").orderBy("generation", "shard_id")
@@ -62,7 +62,8 @@ class ReshardedCapture:
         offsets = rows.groupBy(*stretch).count().withColumn("before", before)
         ranked = with_running_total(rows, stretch, "seq", {"earlier": (F.sum, F.lit(1))})
         position = F.col("before") + F.coalesce("earlier", F.lit(0)) + 1
-        return ranked.join(offsets, stretch).select(*_COLUMNS, "generation", position.alias("position"))
+        placed = ranked.join(offsets, stretch)
+        return placed.select(*_COLUMNS, "generation", position.alias("position"))
 
     def held(self) -> DataFrame:
         """The records that still wait for a parent."""

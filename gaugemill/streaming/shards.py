@@ -16,6 +16,7 @@ COUNTERS = ("n_read", "n_skipped", "n_rejected", "n_late")
 _MARKS = ("start", "position", "clock")
 _ENTRY = ", ".join(["shard string", *(f"{name} long" for name in (*_MARKS, *COUNTERS))])
 _IDENTITY = ["shard", "seq"]
+_RECEIVED = "shard string, seq long, batch string"
 _ATTACHED = "attached"
 
 # The records of a feed without shards are counted under this name.
@@ -108,7 +109,7 @@ class ShardLedger:
             .first()
         )
         if lowest is not None:
-            known = read_dataset(self._spark, self._received, "shard string, seq long, batch string")
+            known = read_dataset(self._spark, self._received, _RECEIVED)
             known = known.where(F.col("seq").between(lowest, highest) & (F.col("batch") != batch))
             rows = rows.join(known, _IDENTITY, "anti")
         if (copies or 0) > 1:

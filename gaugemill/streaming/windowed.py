@@ -25,7 +25,7 @@ def start_final_summaries(
 ) -> None:
     """Append each event-time summary once, for consumers that cannot take corrections.
 
-    The watermark holds a window back until no timely sample can reach it any more. A sample is timely
+    The watermark holds a window back until no timely sample can still reach it. A sample is timely
     from 15 minutes before to one minute after its arrival. The records of other samples go to the
     run's side table ``rejected`` as ``untimely``, along with invalid payloads.
     """

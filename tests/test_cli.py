@@ -43,7 +43,8 @@ def test_the_main_job_starts_at_the_latest_records_and_reports_its_counts(spark,
 def test_the_wall_clock_attaches_to_any_source_and_keeps_a_ledger(spark, folder, capsys):
     def deliver_and_summarize(*rows):
         records(spark, rows).write.csv(f"{folder}/stream", mode="append", sep="|")
-        places = {name: f"{folder}/{name}" for name in ("stream", "index", "checkpoint", "quarantine")}
+        names = ("stream", "index", "checkpoint", "quarantine")
+        places = {name: f"{folder}/{name}" for name in names}
         source = {"source_format": "csv", "source_option": "sep=|"}
         run("summarize-stream", "--once", clock="wall", window_seconds=1, **source, **places)
 

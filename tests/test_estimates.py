@@ -112,11 +112,12 @@ def test_frequent_tags_come_from_sketches_even_with_720_tags_per_record(spark):
 
 
 def test_tag_cardinality_is_estimated_across_a_restart(spark, folder, feed):
-    def tagged(numbers):
-        return [record(n, 1, payload(name=None, id=n, rack=n % 7, empty="")) for n in numbers]
+    def tagged(numbers, first_seq=0):
+        payloads = (payload(name=None, id=n, rack=n % 7, empty="") for n in numbers)
+        return [record(seq, 1, text) for seq, text in enumerate(payloads, first_seq)]
 
     feed.deliver(*tagged(range(20_000))).run(start_tag_cardinality, f"{folder}/out")
-    feed.deliver(*tagged(range(10_000, 30_000)))
+    feed.deliver(*tagged(range(10_000, 30_000), first_seq=20_000))
     feed.run(start_tag_cardinality, f"{folder}/out", end=True)
     found = {row.tag_key: row for row in read_batches(spark, f"{folder}/out").collect()}
     windows = {(row.name, row.window_end, row.n) for row in found.values()}

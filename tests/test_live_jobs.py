@@ -73,7 +73,8 @@ def test_a_record_behind_the_watermark_is_kept_even_through_a_crash(spark, feed,
     assert_rows(read_batches(spark, output), [first_window])
 
     just_in_time = [reading(7, 41, 7), reading(8, 41, 7)]
-    feed.deliver(reading(5, 2, 50), reading(6, 0, 9, arrival=40.9), *just_in_time, reading(4, 101, 5))
+    too_late = [reading(5, 2, 50), reading(6, 0, 9, arrival=40.9)]
+    feed.deliver(*too_late, *just_in_time, reading(4, 101, 5))
     feed.run(start_arrival_summaries, output)
     feed.forget_last_commit("feed/intake")
     feed.run(start_arrival_summaries, output, end=True)
@@ -97,7 +98,8 @@ def test_windows_wait_for_the_slowest_shard_unless_it_is_given_up(spark, feed, o
 
 def test_final_summaries_account_for_every_record_they_leave_out(spark, feed, output):
     ages = [reading(seq, -900 - seq // 3, 1, arrival=0) for seq in (1, 2, 3)]
-    run = feed.deliver(*ages, record(4, 0, "{")).run(windowed.start_final_summaries, output, end=True)
+    feed.deliver(*ages, record(4, 0, "{"))
+    run = feed.run(windowed.start_final_summaries, output, end=True)
     assert_rows(read_batches(spark, output), [("host_cpu", 1.0, 1.0, 1.0, millis(-895))])
     assert count_left_out(spark, run.side_table()) == {"untimely": 1, "malformed": 1}
 
@@ -253,7 +255,8 @@ def plain_alerts(readings):
 def test_alerts_are_those_of_a_plain_state_machine_across_hours_and_batches(spark, feed, output):
     dice, expected, rows = random.Random(0), [], []
     for source, step in [("dense", 60), ("sparse", 1500), ("rare", 4000)]:
-        values = [dice.choice([79.9, 80.0, 89.9, 90.0, *[90 + dice.random()] * 5]) for _ in range(600)]
+        bounds = [79.9, 80.0, 89.9, 90.0]
+        values = [dice.choice(bounds + [90 + dice.random()] * 5) for _ in range(600)]
         readings = [(step * (i + dice.randint(0, 2)), value) for i, value in enumerate(values)]
         rows.append([reading(0, at, value, source=source) for at, value in readings])
         expected += [(source, *alert) for alert in plain_alerts(readings)]
@@ -284,7 +287,8 @@ def test_children_wait_for_their_parents_across_a_restart(spark, folder, output)
     # 1 splits into 7 and 3, which is empty; they merge into 2. Shards 8 and 9 form a cycle.
     edges = [(7, 1, 20, False), (3, 1, 20, False), (2, 7, 5, False), (2, 3, 99, True)] * 2
     edges += [(8, 9, 0, True), (9, 8, 0, True), (4, 2, 50, False)]
-    lineage = frame(spark, edges, "shard_id long, parent_id long, closing_seq long, parent_empty boolean")
+    schema = "shard_id long, parent_id long, closing_seq long, parent_empty boolean"
+    lineage = frame(spark, edges, schema)
     capture = ReshardedCapture(spark, output, lambda: lineage)
 
     def fetch(*rows):

@@ -256,7 +256,8 @@ def test_a_ticket_at_the_cut_is_not_learned_from(spark):
 
 def test_a_group_that_empties_is_started_again(spark):
     levels = [0.0, 1.0, 10.0, 11.0, 20.0, 30.0, 31.0, 50.0]
-    profiles = frame(spark, [(str(v), [v] * 24) for v in levels], "source string, profile array<double>")
+    rows = [(str(level), [level] * 24) for level in levels]
+    profiles = frame(spark, rows, "source string, profile array<double>")
     means = [[level] * 24 for level in (0.0, 10.0, 25.0, 900.0, 1000.0)]
     grouped = load_profiles.refine_groups(profiles, means, groups=5)
     found = load_profiles.mean_profiles(grouped).select(F.col("mean_profile")[0])

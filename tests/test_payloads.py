@@ -197,7 +197,7 @@ def test_keys_and_numbers_beyond_the_parser_s_limits_are_read(spark):
     text = f'{{"fields":{fields},"tags":{tags},"name":"m","timestamp":7}}'
     rows, read_key = records(spark, [record(1, 0, text)]), json.loads(f'"{key}"')
 
-    flat = ingest.flat_samples(rows, ["source"]).select("name", "timestamp", "usage_average", "source")
+    flat = ingest.flat_samples(rows, ["source"]).drop(*rows.columns)
     assert_rows(flat, [("m", 7, 1 / 9, f'":{digits}')])
     typed = ingest.typed_samples(rows).first()
     assert (typed.name, typed.fields) == ("m", {"usage_average": 1 / 9, read_key: 2.5})

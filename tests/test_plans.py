@@ -66,5 +66,6 @@ def test_the_wall_clock_publishes_several_windows_once_each_and_loses_no_sample(
     published = PLANS["wall_clock_stream_to_index"](spark, data_dir)
 
     assert len({tally.timestamp for tally in closed}) > 1
-    assert sum(tally.n for tally in closed) == flat_samples(recorded_stream(spark, data_dir)).count()
+    samples = flat_samples(recorded_stream(spark, data_dir))
+    assert sum(tally.n for tally in closed) == samples.count()
     assert_rows(published.select("name", "timestamp"), [each[:2] for each in closed if each.n > 1])

@@ -262,7 +262,8 @@ def test_a_member_that_no_tree_can_hold_does_not_affect_the_others(spark):
     known = '"name":"m","minCPU":"1.5","avgCPU":2.0,"timestamp":5000'
     repeated, huge = '"x":{"a":1,"a":2}', "9" * 1100
     odd = [f'"maxCPU":{huge}', repeated, f'"{"k" * 60_000}":[{huge}]']
-    broken = [f"{{{repeated},{known}}}{tail}" for tail in (" x", ",{}", "]")] + [f"{{{repeated},'a':1}}"]
+    broken = [f"{{{repeated},{known}}}{tail}" for tail in (" x", ",{}", "]")]
+    broken.append(f"{{{repeated},'a':1}}")
     dump = documents(spark, [f"{{{member},{known}}}" for member in odd] + broken)
     read = [("m", highest, 1.5, 2.0, 5000) for highest in (INFINITY, None, None)]
     assert_rows(with_summary(dump).select(*WINDOW_SUMMARY.names), read + [(None,) * 5] * 4)

@@ -119,7 +119,8 @@ def test_late_records_are_folded_in_once_and_other_windows_left_alone(
 
 def test_a_redrive_recovers_what_can_be_mended_once(spark, folder, feed, index, quarantine):
     def sent(timestamp, **members):
-        return json.dumps({"timestamp": timestamp, "fields": {"x": "NaN"}, "tags": {"a": 7}} | members)
+        usual = {"timestamp": timestamp, "fields": {"x": "NaN"}, "tags": {"a": 7}}
+        return json.dumps(usual | members)
 
     mendable = [sent(millis(60) + 999), sent(START, Name=[{}]), sent(millis(1), extra=1)]
     hopeless = [sent(millis(61)), sent(float(START), extra=1), sent(START, name=1, extra=1), "[]"]
