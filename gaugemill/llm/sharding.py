@@ -20,9 +20,8 @@ _ROWS_PER_TASK = 100_000
 
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
-    """Links from each document ``a`` to ``b``, the lowest id with its text. Null equals nothing."""
-    texts = documents.where(F.col("text").isNotNull())
-    members = stored(texts.select(F.col("doc_id").alias("a"), digest("text").alias("digest")))
+    """Links from each document ``a`` to ``b``, the lowest id with its text. Null counts as empty."""
+    members = stored(documents.select(F.col("doc_id").alias("a"), digest("text").alias("digest")))
     firsts = members.groupBy("digest").agg(F.min("a").alias("b"), F.max("a").alias("last"))
     shared = stored(firsts.where(F.col("b") != F.col("last")))
     return members.join(shared, "digest").where(F.col("a") != F.col("b")).select("a", "b")

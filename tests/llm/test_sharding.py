@@ -60,7 +60,7 @@ def test_odd_rows(spark, monkeypatch):
     rows = [(1, None), (2, None), (3, ""), (4, "é" * 200_000), (None, "a"), (None, "a"), (5, "b")]
     rows += [(5, "c"), (6, "d")] + [(7, "d")] * 20
     table = with_clashing_columns(documents(spark, rows))
-    assert rows_of(equal_text_links(table).distinct()) == [(7, 6)]
+    assert_rows(equal_text_links(table).distinct(), [(2, 1), (3, 1), (7, 6)])
     links = frame(spark, [(7, 6), (1, 1), (1, None), (2, 99)], LINK)
     placed = evenly_placed(assign_shards(table, links, shards=3, max_passes=2), 3)
     assert Counter(row[:2] for row in placed) == Counter(rows)
