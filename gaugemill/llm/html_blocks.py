@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile("[a-z]+")
+# Python refuses to read a number of thousands of digits, and none of them is a character.
+_HUGE_CODE = re.compile("&#[0-9]{1000,};?")
 
 
 class Block(NamedTuple):
@@ -60,6 +62,7 @@ class _Element(NamedTuple):
 
 def page_blocks(html: str, slots: dict[tuple[int, str], int]) -> list[Block]:
     """The page's blocks in order. ``slots`` numbers the nestings, and is shared between pages."""
+    html = _HUGE_CODE.sub("\N{REPLACEMENT CHARACTER}", html)
     blocks, tokens, pieces = [], [], []
     stack, open_tags = [_Element("", UNMARKED, 0, "")], Counter()
 

@@ -53,8 +53,10 @@ def test_the_suffix_array_finds_what_a_plain_search_does(pages, length):
         ('<p title="a > b">1 < 2<br>3</p></div></p>4<a href="cut', ["1 < 2", "3", "4"]),
         ('<p>a<span class="ad">b</span>c<span hidden>d<br>e</span></p><svg/>f', ["ac", "f"]),
         ('<ul><li class="ad">a<li>b</ul><nav><div>c</nav>d<script>e', ["b", "d"]),
+        (f"&#{'9' * 5000};&#xD800;&am", ["\ufffd\ufffd&am"]),
         ('<p class="notice">a<div>b</div><div class="headline shadow">c</div>', ["b", "c"]),
     ],
+    ids=lambda case: str(case)[:20],
 )
 def test_blocks(html, expected):
     assert [block.text for block in page_blocks(html, {}) if block.zone > FURNITURE] == expected
