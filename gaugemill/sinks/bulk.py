@@ -6,7 +6,8 @@ Every task is one writer. It streams through its documents, so it holds one Arro
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cache
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -101,7 +102,7 @@ def deliver(documents: DataFrame, client: Client, policy: BulkPolicy = BulkPolic
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             attempts, statuses = [], []
-            for request in _requests(batch.to_pylist(), policy):
+            for request in _requests(batch, policy):
                 tries, answers = send_request(request, client, policy)
                 attempts += tries
                 statuses += answers
@@ -121,10 +122,24 @@ def deliver(documents: DataFrame, client: Client, policy: BulkPolicy = BulkPolic
     return receipts.withColumn("outcome", outcome)
 
 
-def _requests(documents: Sequence[Document], policy: BulkPolicy) -> Iterator[list[Document]]:
-    counter = _RequestCounter(policy)
-    for _, request in groupby(documents, lambda document: counter.place(document["bytes"])[0]):
-        yield list(request)
+class _Request(Sequence):
+    """Some rows of an Arrow batch, which become Python objects only if a client looks at them."""
+
+    def __init__(self, documents: Callable[[], list[Document]], rows: range) -> None:
+        self._documents, self._rows = documents, rows
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+    def __getitem__(self, place: int) -> Document:
+        return self._documents()[self._rows[place]]
+
+
+def _requests(batch: pa.RecordBatch, policy: BulkPolicy) -> Iterator[_Request]:
+    counter, documents = _RequestCounter(policy), cache(batch.to_pylist)
+    sizes = batch["bytes"].to_numpy().tolist()
+    starts = [row for row, size in enumerate(sizes) if counter.place(size)[1] == 1]
+    return (_Request(documents, range(*rows)) for rows in pairwise([*starts, len(batch)]))
 
 
 def send_request(
@@ -136,15 +151,16 @@ def send_request(
     for attempt in range(1, policy.max_attempts + 1):
         if attempt > 1 and policy.pause_seconds:
             time.sleep(policy.pause_seconds * 2 ** (attempt - 2))
-        answers = client([request[place] for place in waiting], attempt)
+        answers = client(request if attempt == 1 else [request[i] for i in waiting], attempt)
         for place, status in zip(waiting, answers, strict=True):
             attempts[place], statuses[place] = attempt, status
         waiting = [place for place in waiting if statuses[place] == QUEUE_FULL]
         if not waiting:
             break
     if policy.strict:
-        for document, tries, status in zip(request, attempts, statuses, strict=True):
+        for place, (tries, status) in enumerate(zip(attempts, statuses, strict=True)):
             if status not in _STORED:
+                document = request[place]
                 raise DeliveryError(
                     f"Index {document['index_name']} refused document {document['doc_id']} "
                     f"with status {status} after {tries} attempt(s)"

@@ -6,9 +6,10 @@ import pytest
 from gaugemill.cli import main
 from gaugemill.jobs.hourly_rollup import IncrementalRollup, read_hourly_rollup
 from gaugemill.plans.index import index_read_back
+from gaugemill.schemas import RESHARDED_RECORD
 from gaugemill.sinks.search_index import FolderIndex
 from gaugemill.streaming.live_tables import LatestValues
-from tests.building import START, millis, payload, record, records
+from tests.building import START, frame, instant, millis, payload, record, records
 from tests.comparing import assert_rows
 
 
@@ -89,6 +90,15 @@ def test_what_was_published_can_be_dumped_audited_and_completed(spark, folder, f
     assert spark.read.parquet(f"{folder}/recovered").first().timestamp == START + 9
 
 
+def test_a_resharded_stream_is_captured_through_a_long_chain_of_empty_shards(spark, folder):
+    places = {name: f"{folder}/{name}" for name in ("stream", "lineage", "checkpoint", "output")}
+    chain = ("id + 1 shard_id", "id parent_id", "0L closing_seq", "true parent_empty")
+    spark.range(37).selectExpr(*chain).write.parquet(places["lineage"])
+    frame(spark, [(37, 1, "h1", instant(0), "")], RESHARDED_RECORD).write.parquet(places["stream"])
+    run("capture-resharded", "--once", **places)
+    assert_rows(spark.read.parquet(f"{folder}/output/released").select("generation"), [(37,)])
+
+
 def test_a_large_file_is_summarised_without_line_numbers(spark, folder):
     Path(folder, "input").mkdir()
     Path(folder, "input/lines").write_text("".join(f"{payload(n)}\n" for n in range(9001)))

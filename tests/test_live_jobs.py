@@ -4,7 +4,6 @@ import random
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gaugemill.operators.ingest import flat_samples

@@ -65,7 +65,10 @@ def test_lags_are_ranked_without_parsing_payloads_again(spark, data_dir, execute
         "topology_rollup",
     ],
 )
-def test_reports_scan_once_and_stay_in_the_jvm(spark, data_dir, executed_plan, name):
+def test_a_report_s_final_plan_scans_once_and_stays_in_the_jvm(
+    spark, data_dir, executed_plan, name
+):
+    """Reports with exact percentiles count their groups in an earlier pass, not seen here."""
     plan = executed_plan(all_plans()[name](spark, data_dir))
     assert plan.count("FileScan") == 1
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
