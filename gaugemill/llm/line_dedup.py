@@ -39,7 +39,7 @@ def dedup_lines(
     lines = _lines(documents)
     places = stored(lines.select(digest("line").alias("digest"), "place"))
     near = _near_classes(lines, places.count(), max_edits, min_length, block_rows)
-    classes = (
+    classes = stored(
         places.union(near)
         .groupBy("digest")
         .agg(F.min("place").alias("kept"), F.count("*").alias("claims"))
@@ -83,7 +83,7 @@ def _near_classes(
     candidates = stored(
         lines.withColumn("handle", line_handle())
         .join(wanted, "handle")
-        .groupBy("handle", "line")
+        .groupBy("line")
         .agg(F.min("place").alias("first"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id())
     )
