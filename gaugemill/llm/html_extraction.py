@@ -24,6 +24,7 @@ from gaugemill.llm.html_blocks import FURNITURE, UNMARKED, Block, page_blocks
 from gaugemill.llm.suffix_array import pages_sharing
 from gaugemill.llm.texts import TextBlock, in_blocks
 from gaugemill.operators.partitions import broadcast_if_small
+from gaugemill.session import task_count
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -64,14 +65,17 @@ def extract_main_text(
     """
     host = F.lower(F.regexp_extract(readable("url"), _HOST, 1))
     rows = pages.select("page_id", "url", host.alias("host"), readable("html").alias("html"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 1) / batch_bytes))
-    large = stored(sizes.toDF("host", "batches").where(F.col("batches") > 1))
+    size = F.sum(F.octet_length("html") + 1) / batch_bytes
+    sizes = stored(rows.groupBy("host").agg(size.alias("size")))
+    tasks = max(task_count(pages.sparkSession), int(sizes.agg(F.sum("size")).first()[0] or 0))
+    large = sizes.where(F.col("size") > 1).select("host", F.ceil("size").alias("batches"))
     batch = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("batches", F.lit(1)))
     schema = StructType(rows.schema.fields[:2]).add("text", "string")
     extract = partial(_extracted, rule=rule)
     return (
         rows.join(broadcast_if_small(large), "host", "left")
         .select(*rows.columns, batch.alias("batch"))
+        .repartition(tasks, "host", "batch")
         .groupBy("host", "batch")
         .applyInArrow(lambda table: extract(table), schema)
         .withColumn("n_chars", F.length("text").cast("long"))
