@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugemill.functions.epochs import DAY, HOUR, floor_to
-from gaugemill.operators.ordered import SLICE_COLUMNS, sliced, with_previous
+from gaugemill.operators.ordered import SLICE_COLUMNS, sliced
 from gaugemill.schemas import SERIES
 
 # Slices of at most this many half-lives keep the scale factors of a running sum moderate.
@@ -17,6 +17,8 @@ _HALF_LIVES_PER_SLICE = 24
 # After this many half-lives a weight is below the smallest double.
 _HALF_LIVES_TO_ZERO = 1100
 
+_POINT, _ECHO, _FORERUNNER = range(3)
+
 
 def rolling_stats(points: DataFrame, span: int = 3 * HOUR) -> DataFrame:
     """Each point with its rate of change and the count, mean and peak of its trailing ``span``.
@@ -24,25 +26,32 @@ def rolling_stats(points: DataFrame, span: int = 3 * HOUR) -> DataFrame:
     A sliding frame is recomputed for every row, which is quadratic on dense series. With time
     cut into blocks of one span, a trailing span is the start of the point's own block plus the
     end of the block before, and both are running totals. To supply the second, each point has an
-    echo one span later.
+    echo one span later. For the rate, each block also gets the last point before it, however old.
     """
-    time, value, echo = F.col("timestamp"), F.col("value"), F.col("echo")
-    rate = (value - F.col("previous.value")) / (time - F.col("previous.timestamp"))
-    doubled = (
-        with_previous(points, SERIES, ["value"])
-        .select(*SERIES, time, value, rate.alias("rate"))
-        .withColumn("echo", F.explode(F.lit([False, True])))
-        .withColumn("timestamp", F.when(echo, time + span).otherwise(time))
+    time, value, role = F.col("timestamp"), F.col("value"), F.col("role")
+    blocked = points.withColumn("block", floor_to(time, span))
+    forerunners = (
+        blocked.groupBy(*SERIES, "block")
+        .agg(F.max(time).alias("timestamp"), F.max_by(value, time).alias("value"))
+        .withColumn("block", F.lead("block").over(Window.partitionBy(*SERIES).orderBy("block")))
+        .where(F.col("block").isNotNull())
+        .withColumn("role", F.lit(_FORERUNNER))
     )
-    block = Window.partitionBy(*SLICE_COLUMNS, *SERIES).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    delay = F.when(role == _ECHO, span).otherwise(0)
+    rows = (
+        blocked.withColumn("role", F.explode(F.lit([_POINT, _ECHO])))
+        .withColumns({"timestamp": time + delay, "block": F.col("block") + delay})
+        .unionByName(forerunners)
     )
-    later_echoes, so_far = block.orderBy(time.desc(), echo), block.orderBy(time)
-    echoed = F.when(echo, value)
-    n = F.col("n_before") + F.count("*").over(so_far)
-    total = F.coalesce("total_before", F.lit(0.0)) + F.sum(value).over(so_far)
+    block = Window.partitionBy(*SLICE_COLUMNS, *SERIES)
+    running = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later_echoes, so_far = running.orderBy(time.desc(), role), running.orderBy(time)
+    own, echoed = F.when(role == _POINT, value), F.when(role == _ECHO, value)
+    n = F.col("n_before") + F.count(own).over(so_far)
+    total = F.coalesce("total_before", F.lit(0.0)) + F.sum(own).over(so_far)
+    rise, pause = (each - F.lag(each).over(block.orderBy(time)) for each in (value, time))
     return (
-        sliced(doubled, SERIES, floor_to(time, span))
+        sliced(rows, SERIES, F.col("block"))
         .withColumns(
             {
                 "n_before": F.count(echoed).over(later_echoes),
@@ -50,16 +59,17 @@ def rolling_stats(points: DataFrame, span: int = 3 * HOUR) -> DataFrame:
                 "max_before": F.max(echoed).over(later_echoes),
             }
         )
-        .where(~echo)
-        .select(
-            *SERIES,
-            time,
-            value,
-            n.alias("n"),
-            (total / n).alias("rolling_avg"),
-            F.greatest("max_before", F.max(value).over(so_far)).alias("rolling_max"),
-            "rate",
+        .where(role != _ECHO)
+        .withColumns(
+            {
+                "n": n,
+                "rolling_avg": F.try_divide(total, n),
+                "rolling_max": F.greatest("max_before", F.max(own).over(so_far)),
+                "rate": rise / pause,
+            }
         )
+        .where(role == _POINT)
+        .select(*SERIES, time, value, "n", "rolling_avg", "rolling_max", "rate")
     )
 
 
