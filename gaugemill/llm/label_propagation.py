@@ -23,8 +23,8 @@ def propagate_labels(
     in a shard by hash. No move lifts a shard's weight above ``capacity``. The search ends when
     nobody can move, or after ``max_passes``.
     """
-    ends = links.where(F.col("a") != F.col("b")).select("a", "b")
-    edges = stored(ends.union(ends.select("b", "a")).toDF("node", "neighbour").distinct())
+    both_ways = F.explode(F.create_map("a", "b", "b", "a")).alias("node", "neighbour")
+    edges = stored(links.where(F.col("a") != F.col("b")).select(both_ways).distinct())
     start = F.pmod(F.xxhash64("node"), shards).cast("int")
     labels = stored(nodes.join(edges.select("node").distinct(), "node").withColumn("label", start))
 
