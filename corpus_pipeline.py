@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugemill.llm.decontamination import drop_contaminated
 from gaugemill.llm.frames import stored
 from gaugemill.llm.mixing import mix_sources, source_rates
-from gaugemill.llm.plans import read_labels
+from gaugemill.llm.plans import read_documents, read_labels
 from gaugemill.llm.sharding import assign_shards, equal_text_links
 from gaugemill.llm.simhash import drop_near_duplicates
 from gaugemill.llm.toxicity import fit_toxicity_model
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs

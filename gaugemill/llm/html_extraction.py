@@ -100,7 +100,7 @@ def _template_blocks(pages: list[list[Block]], rule: TemplateRule) -> np.ndarray
     if not blocks:
         return np.zeros(0, bool)
     distinct = {}
-    contents = (tuple(block.text for block in compress(page, _in_best_zone(page))) for page in pages)
+    contents = (tuple(each.text for each in compress(page, _in_best_zone(page))) for page in pages)
     numbers = np.array([distinct.setdefault(content, len(distinct)) for content in contents])
     tokens, page_of, block_of = _token_stream(pages)
     sharing = pages_sharing(tokens, numbers[page_of], rule.min_tokens)[block_of >= 0]
@@ -152,7 +152,7 @@ def _in_best_zone(page: list[Block]) -> np.ndarray:
 
 
 def _main_text(page: list[Block], template: np.ndarray) -> str:
-    """The page's unique runs. If it has only headings of its own, it is a variant and stays whole."""
+    """The page's unique runs. One with only headings of its own is a variant and stays whole."""
     eligible = _in_best_zone(page)
     kept = list(compress(page, eligible & ~template))
     if all(block.tag in _HEADINGS for block in kept):

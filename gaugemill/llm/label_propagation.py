@@ -38,7 +38,7 @@ def propagate_labels(
         if idle == 2:
             break
         moved = labels.join(moves.select("node", "target"), "node", "left")
-        labels = stored(moved.select("node", "weight", F.coalesce("target", "label").alias("label")))
+        labels = stored(moved.withColumn("label", F.coalesce("target", "label")).drop("target"))
     return labels.select("node", "label")
 
 
@@ -54,7 +54,8 @@ def _wishes(edges: DataFrame, labels: DataFrame, follow_lower: bool) -> DataFram
     tallies = (
         around.unionByName(labels.withColumn("votes", F.lit(0)), allowMissingColumns=True)
         .groupBy("node", "label")
-        .agg(F.sum("votes").alias("votes"), F.bool_or("leads").alias("leads"), F.max("weight").alias("weight"))
+        .agg(F.sum("votes"), F.bool_or("leads"), F.max("weight"))
+        .toDF("node", "label", "votes", "leads", "weight")
     )
     is_own = F.col("weight").isNotNull()
     best = F.max(F.struct("votes", "leads", F.xxhash64("node", "label"), "label"))
@@ -92,7 +93,7 @@ def _admitted(wishes: DataFrame, labels: DataFrame, capacity: int) -> DataFrame:
 
 
 def _quotas(wishes: DataFrame, labels: DataFrame, capacity: int) -> DataFrame:
-    """Each flow's ``demand`` and ``quota``: what the opposite flow frees, and a share of free room."""
+    """Each flow's ``demand`` and ``quota``: what the opposite flow frees, plus free room."""
     flows = wishes.groupBy("label", "target").agg(F.sum("weight").alias("demand"))
     opposite = flows.toDF("target", "label", "opposite")
     loads = labels.groupBy("label").agg(F.sum("weight")).toDF("target", "load")

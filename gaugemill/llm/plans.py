@@ -19,6 +19,7 @@ from gaugemill.llm.quality import fit_quality_model
 from gaugemill.llm.sharding import assign_shards, equal_text_links
 from gaugemill.llm.simhash import near_duplicate_documents
 from gaugemill.llm.toxicity import fit_toxicity_model
+from gaugemill.operators.partitions import spread_over_cores
 from gaugemill.sources.tables import read_table
 
 EMBEDDING_GROUPS_SQL = Path(__file__).with_name("embedding_groups.sql").read_text("utf-8")
@@ -32,7 +33,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within three edits of an earlier one."""
-    return dedup_lines(read_table(spark, data_dir, "documents"), max_edits=3)
+    return dedup_lines(read_documents(spark, data_dir), max_edits=3)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +43,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles, and its group within two bits."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     groups = near_duplicate_documents(documents, shingle_words=3, max_bits=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of them."""
-    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    documents = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
     filters = fit_language_filters(documents.where(~F.col("held_out")))
     return filters.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 16 shards with equal row counts, in which equal texts stay together."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     content = F.coalesce("text", F.lit("")).cast("binary")
     entries = documents.select(
         "doc_id",
@@ -71,7 +72,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, learned from two thirds of the labels."""
     held_out = _in_fold(1, of=3)
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     model = fit_quality_model(documents, read_labels(spark, data_dir, "quality").where(~held_out))
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -79,20 +80,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, from all texts and four fifths of the labels."""
     held_out = _in_fold(0, of=5)
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     model = fit_toxicity_model(documents, read_labels(spark, data_dir, "toxic").where(~held_out))
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which a source's share of the bytes follows the root of its size."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return mix_sources(documents, source_rates(documents, exponent=0.5))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in ten-word windows of the benchmark, and of which items."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     found = find_contamination(documents, read_table(spark, data_dir, "benchmark"), window_words=10)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
@@ -105,6 +106,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table, shared among the cores even if it is one small file."""
+    return spread_over_cores(read_table(spark, data_dir, "documents"))
+
+
 def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One column of the ``labels`` table, as the classifiers take it."""
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))

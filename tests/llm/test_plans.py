@@ -50,9 +50,23 @@ def test_held_out_accuracy(spark, data_dir, plan, table, truth, prediction, leas
     assert judged.where("held_out").agg(F.avg(right)).first()[0] >= least
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, monkeypatch):
+def ids(rows):
+    return sorted(row.doc_id for row in rows.select("doc_id").collect())
+
+
+def test_the_first_stage_drops_toxic_documents_and_keeps_clean_ones(spark, data_root):
     """Only the largest folder has enough labels to learn the abuse of all four languages."""
-    data_dir, inputs = f"{data_root}/sf0.1", []
+    folder = f"{data_root}/sf0.1"
+    documents = plans.read_documents(spark, folder)
+    kept = set(ids(corpus_pipeline.remove_toxic(spark, documents, folder)))
+    labels = read_table(spark, folder, "labels")
+    clean, toxic = (set(ids(labels.where(F.col("toxic") == label))) for label in (0, 1))
+    assert len(clean & kept) >= 0.98 * len(clean)
+    assert len(toxic & kept) <= 0.1 * len(toxic)
+
+
+def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, monkeypatch):
+    inputs = []
 
     def recorded(stage):
         return lambda spark, docs, folder: inputs.append(docs) or stage(spark, docs, folder)
@@ -63,16 +77,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, monkeypatch)
     raw, polite, distinct, unleaked, mixed = inputs
     assert all(docs.dtypes == raw.dtypes for docs in inputs)
 
-    def ids(rows):
-        return sorted(row.doc_id for row in rows.select("doc_id").collect())
-
-    labels, kept = read_table(spark, data_dir, "labels"), set(ids(polite))
-    clean, toxic = (set(ids(labels.where(F.col("toxic") == label))) for label in (0, 1))
-    assert len(clean & kept) >= 0.98 * len(clean)
-    assert len(toxic & kept) <= 0.1 * len(toxic)
-
     prints = distinct.select(fingerprint("text")).distinct()
-    assert polite.count() > distinct.count() == prints.count()
+    assert raw.count() > polite.count() > distinct.count() == prints.count()
     found = find_contamination(distinct, read_table(spark, data_dir, "benchmark"))
     assert ids(distinct) != ids(unleaked) == ids(found.where("n_hit = 0"))
     assert set(ids(mixed)) < set(ids(unleaked))
