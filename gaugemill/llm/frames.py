@@ -31,8 +31,8 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every document's ``text`` and ``label``, which is null where ``labels`` gives it none.
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``text`` and ``label`` of each document that ``labels`` gives one.
 
     ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Several labels of one id are averaged.
     """
@@ -41,7 +41,7 @@ def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.avg(F.col("label").cast("double")).alias("label"))
     )
-    texts = documents.select("doc_id", "text").join(broadcast_if_small(known), "doc_id", "left")
+    texts = documents.select("doc_id", "text").join(broadcast_if_small(known), "doc_id")
     return texts.select(readable("text").alias("text"), "label")
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugemill.llm.frames import readable, stored, vector_total, with_labels
+from gaugemill.llm.frames import labelled_texts, readable, stored, vector_total
 from gaugemill.llm.text_statistics import STATISTICS, text_statistics
 
 # Keeps a statistic that hardly varies among the labelled rows from swamping the others.
@@ -84,7 +84,7 @@ def fit_quality_model(
     ``bandwidth`` is the kernel's width in standard deviations of each statistic. Null labels are
     left out, and several for one id are averaged. Without any label, every score is 0.5.
     """
-    labelled = with_labels(documents, labels).where(F.col("label").isNotNull())
+    labelled = labelled_texts(documents, labels)
     columns = ", ".join(f"{name} double" for name in (*STATISTICS, "label"))
     examples = stored(labelled.mapInArrow(_examples, columns))
 

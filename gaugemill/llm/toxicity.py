@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.llm.arrays import run_starts, summed_by_key
-from gaugemill.llm.frames import readable, stored, with_labels
+from gaugemill.llm.frames import labelled_texts, readable, stored
 from gaugemill.llm.label_model import LabelModel, fit_label_model, sigmoid
 from gaugemill.llm.texts import distinct_per_text
 from gaugemill.llm.voters import (
@@ -98,17 +98,17 @@ def fit_toxicity_model(
     """
     if len(lexicons) + len(patterns) + _MINED_LEXICONS > _MAX_VOTERS:
         raise ValueError(f"At most {_MAX_VOTERS - _MINED_LEXICONS} voters can be given")
-    texts = with_labels(documents, labels)
+    texts = documents.select(readable("text").alias("text"))
+    labelled = stored(labelled_texts(documents, labels))
     given = {name: hashed_words(words) for name, words in lexicons.items()}
-    mined = _mined_lexicons(texts.where(F.col("label").isNotNull()), max_terms)
+    mined = _mined_lexicons(labelled, max_terms)
     voters = Voters(given | mined, patterns)
-    label_model = _label_model(texts, voters)
+    label_model = _label_model(texts, labelled, voters)
 
     def posteriors(batch: pa.RecordBatch) -> Iterator[tuple[Terms, np.ndarray]]:
         for _, terms, ballots in voters.ballots(batch["text"]):
             yield terms, label_model.posterior(voters.votes(ballots))
 
-    texts = documents.select(readable("text").alias("text"))
     least_rate = 2 * label_model.prior / (1 + label_model.prior)
     telling = _telling_terms(texts, posteriors, label_model.prior, least_rate, max_terms)
     vocabulary = Vocabulary(telling)
@@ -184,16 +184,19 @@ def _mined_lexicons(labelled: DataFrame, limit: int) -> dict[str, np.ndarray]:
     return {f"mined_{share}": suspects[ranks[share::_MINED_LEXICONS]] for share in shares}
 
 
-def _label_model(texts: DataFrame, voters: Voters) -> LabelModel:
+def _label_model(texts: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
     """Fit the label model to the number of texts with each ballot and label."""
 
     def cast(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ballots = np.concatenate([some for _, _, some in voters.ballots(batch["text"])])
-            yield pa.record_batch({"ballot": ballots, "label": batch["label"]})
+            yield batch.drop_columns("text").append_column("ballot", pa.array(ballots))
 
-    cast_ballots = texts.mapInArrow(cast, "ballot long, label double")
-    tally = stored(cast_ballots.groupBy("ballot", "label").count())
+    # Every text is counted as unlabelled, and the labelled ones are then moved to their label.
+    everyone = texts.mapInArrow(cast, "ballot long").selectExpr("ballot", "null label", "1 n")
+    moves = labelled.mapInArrow(cast, "label double, ballot long")
+    moves = moves.selectExpr("ballot", "stack(2, null, -1, label, 1)")
+    tally = stored(everyone.union(moves).groupBy("ballot", "label").agg(F.sum("n").alias("n")))
     if tally.count() > _MAX_BALLOTS:
         raise ValueError(f"The voters give over {_MAX_BALLOTS} patterns of votes; merge some")
     table = tally.toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
