@@ -2,19 +2,25 @@
 
 A bucket is dealt into blocks of bounded size, and every two blocks meet in one *tile*. So each pair
 of rows is looked at once, a hot bucket is spread over many tasks, and no pair becomes a Spark row.
+Rows that are already known to belong together skip each other, so a large group of near copies
+costs work in proportion to its size, and not to its square.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.llm.arrays import portions, run_starts, united
 from gaugemill.llm.frames import stored
+from gaugemill.operators.components import component_roots
+from gaugemill.operators.partitions import broadcast_if_small, split_off_large_groups
 
 _PAIRS_AT_ONCE = 1 << 15
+# Above this many blocks, finding a bucket's main group costs less than tiling it.
+_MANY_BLOCKS = 8
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -48,20 +54,31 @@ def map_tiles(
     block_rows: int,
     compare: Callable[[Tiles], pa.RecordBatch],
     schema: str,
+    settled: Column | None = None,
 ) -> DataFrame:
     """Apply ``compare`` to the tiles of every bucket that has more than one row.
 
     The ``bucket`` columns and ``node``, which identifies a row in its bucket, are whole numbers.
+    Rows for which ``settled`` holds meet the other rows of their bucket, but not each other.
     """
-    sizes = stored(rows.groupBy(*bucket).count().where(F.col("count") > 1))
-    blocks = F.ceil(F.col("count") / block_rows)
+    settled = F.lit(False) if settled is None else settled.eqNullSafe(True)
+    n_open, n_settled = F.col("n_open"), F.col("n_settled")
+    sizes = stored(
+        rows.groupBy(*bucket)
+        .agg(F.count_if(~settled).alias("n_open"), F.count_if(settled).alias("n_settled"))
+        .where((n_open > 0) & (n_open + n_settled > 1))
+    )
+    open_blocks, settled_blocks = F.ceil(n_open / block_rows), F.ceil(n_settled / block_rows)
+    draw = F.xxhash64("node")
+    block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks))
+    partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     tile = [*bucket, "low", "high"]
     dealt = (
         rows.join(sizes, list(bucket))
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("count", "other")
+        .drop("n_open", "n_settled", "other")
         .repartition(*tile)
         .sortWithinPartitions(*tile, "block")
     )
@@ -77,6 +94,8 @@ def spanning_links(
     """Links ``a``, ``b`` that connect the same nodes as all pairs that pass a test in a bucket.
 
     There are fewer links than rows in tiles, and pairs that are already connected are not tested.
+    A crowded bucket is first dealt twice into small hands, whose links connect most of any large
+    group. The rows of its largest group then need to meet only the rest.
     """
 
     def connect(tiles: Tiles) -> pa.RecordBatch:
@@ -91,7 +110,40 @@ def spanning_links(
         joined = nodes[roots] != nodes
         return pa.record_batch({"a": nodes[joined], "b": nodes[roots[joined]]})
 
-    return map_tiles(rows, bucket, block_rows, connect, "a long, b long")
+    def links(some: DataFrame, keys: Sequence[str], settled: Column | None = None) -> DataFrame:
+        return map_tiles(some, keys, block_rows, connect, "a long, b long", settled)
+
+    usual, crowded = split_off_large_groups(rows, bucket, _MANY_BLOCKS * block_rows)
+    if crowded is None:
+        return links(usual, bucket)
+    crowded = stored(crowded)
+    known = component_roots(links(_dealt_twice(crowded, bucket, block_rows), [*bucket, "hand"]))
+    rest = links(_with_groups(crowded, bucket, known), bucket, F.col("root") == F.col("main_root"))
+    return links(usual, bucket).union(rest).union(known)
+
+
+def with_main_root(rows: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Add ``main_root``, the ``root`` that most rows of the bucket have. Null ones do not count."""
+    counts = rows.dropna(subset="root").groupBy(*bucket, "root").count()
+    main = counts.groupBy(*bucket).agg(F.max(F.struct("count", "root"))["root"].alias("main_root"))
+    return rows.join(broadcast_if_small(stored(main)), list(bucket), "left")
+
+
+def _dealt_twice(rows: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
+    """Each row in a ``hand`` of about half a block, in each of two independent deals."""
+    sizes = stored(rows.groupBy(*bucket).count())
+    hand = F.pmod(F.xxhash64("node", "deal", *bucket), F.ceil(2 * F.col("count") / block_rows))
+    return (
+        rows.join(broadcast_if_small(sizes), list(bucket))
+        .withColumn("deal", F.explode(F.lit([0, 1])))
+        .select(*rows.columns, (2 * hand + F.col("deal")).alias("hand"))
+    )
+
+
+def _with_groups(rows: DataFrame, bucket: Sequence[str], roots: DataFrame) -> DataFrame:
+    """Add each row's ``root``, which is its own node unless listed, and ``main_root``."""
+    rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return with_main_root(stored(rooted), bucket)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch], tile: Sequence[str]) -> Iterator[Tiles]:
