@@ -3,6 +3,9 @@
 Toxic documents, near duplicates and documents that quote the benchmark go. The rest is mixed to
 the target weights of its sources and dealt into shards. Each stage's result is written as Parquet
 to the shared folder, and the next stage reads it from there.
+
+Every stage reads texts of any length whole, passes further columns through whatever their names,
+and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,46 @@ from gaugemill.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a weakly supervised classifier, anchored by ``labels``, finds toxic."""
+    """Drop what a weakly supervised classifier, anchored by ``labels``, finds toxic.
+
+    Only the text decides, so repeated rows share their fate. A null or empty text counts as one
+    without any abuse, and a score of exactly one half as toxic.
+    """
     return fit_toxicity_model(docs, read_labels(spark, sf_dir, "toxic")).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents whose fingerprints are within two bits."""
+    """Keep the lowest id of each group of documents whose fingerprints are within two bits.
+
+    Null and blank texts form one group. A null id comes last, rows with equal ids are told apart
+    by a hash, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of ``benchmark``."""
+    """Drop the documents that share ten consecutive words with an item of ``benchmark``.
+
+    Only the text decides, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a shuffled epoch, weighting sources by the root of their size. Copies keep their id."""
+    """Draw a shuffled epoch, weighting sources by the root of their size. Copies keep their id.
+
+    Null is a source like any other, and null and empty texts are drawn like any other. The id, or
+    without one the text, seeds the draw, so repeated rows get equal numbers of copies.
+    """
     return mix_sources(docs, source_rates(docs, exponent=0.5), details=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``shard``, of 16 with equal row counts, and its ``slot`` there."""
+    """Give every row its ``shard``, of 16 with equal row counts, and its ``slot`` there.
+
+    Columns of those names are replaced. Equal texts stay together while there is room, with null
+    as the empty text. Repeated rows and those without an id each get a slot; ties go by a hash.
+    """
     return assign_shards(docs, equal_text_links(docs), shards=16)
 
 
