@@ -4,6 +4,9 @@ Every tree splits the vectors of a label by random hyperplanes, again and again,
 a plane goes to both sides. Vectors that share a leaf are compared exactly. A pair counts only in
 the lowest leaf that it shares, so links can be counted without ever listing them.
 
+No plane can split a large group of near copies. But vectors within half the linking angle of one
+centre all link with each other. Such a *clique* is counted, and meets only the vectors around it.
+
 See Dasgupta and Sinha, "Randomized Partition Trees for Nearest Neighbor Search" (2015).
 """
 
@@ -15,19 +18,21 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.llm.arrays import GOLDEN, scrambled, united
 from gaugemill.llm.frames import linked_components, stored
-from gaugemill.llm.tiles import Tiles, map_tiles
-from gaugemill.operators.partitions import broadcast_if_small
+from gaugemill.llm.tiles import Tiles, map_tiles, with_main_root
+from gaugemill.operators.partitions import broadcast_if_small, scanned_bytes
 
 _LEVELS_PER_PASS = 6
 _MAX_PASSES = 10
 # A node whose vectors lie within so many link distances of their centre is not worth splitting.
 _TIGHT = 1.5
 _NUMBERS_AT_ONCE = 1 << 16
+# Radians of allowance for rounding, wherever an angle decides that a comparison is not needed.
+_ANGLE_ERROR = 1e-6
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,10 @@ class Forest:
     """The size of leaf to aim for."""
     block_rows: int = 1024
     """A leaf above this size is split again or, if too tight for that, compared in tiles."""
+    copies_at_once: float = 2.0
+    """Leaves are compared in waves, each of which shuffles about this many copies of the table."""
+    least_wave_bytes: int = 64 << 20
+    """A smaller wave would cost more in scheduling than it saves in disk."""
     seed: int = 0
 
 
@@ -63,20 +72,15 @@ def near_duplicate_vectors(
     usable = F.coalesce(usable, F.lit(False))
 
     points = stored(_distinct_points(rows.where(usable)))
-    leaves = _grow(points, forest, reach=math.sqrt(2 - 2 * min_cosine))
-    members = (
-        leaves.groupBy("node")
-        .agg(F.collect_set("leaf").alias("leaves"))
-        .join(points.select("node", "scope", "vector", "norm", "copies"), "node")
-        .withColumn("leaf", F.explode("leaves"))
-    )
-    compare = partial(_compare, min_cosine=min_cosine)
-    schema = "node long, partners long, anchor long"
-    found = stored(map_tiles(members, ["scope", "leaf"], forest.block_rows, compare, schema))
+    placed = stored(_placed(points, _grow(points, forest, min_cosine)))
+    in_cliques = placed.dropna(subset="root").select("node", "fellows", "root")
+    found = reduce(DataFrame.union, _compared(placed, forest, min_cosine), in_cliques)
+    found = found.toDF("node", "partners", "anchor")
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     components = linked_components(points, found.select("node", "anchor").toDF("a", "b"))
-    outcomes = points.join(partners.join(components, "node"), "node", "left").select(
+    linked = stored(partners.join(components, "node"))
+    outcomes = points.join(linked, "node", "left").select(
         "label",
         "vector",
         (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -108,8 +112,12 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     )
 
 
-def _grow(points: DataFrame, forest: Forest, reach: float) -> DataFrame:
-    """Every ``leaf`` of every ``node``. Each pass takes the crowded leaves some levels deeper."""
+def _grow(points: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
+    """Every ``leaf`` of every ``node``, with the ``clique`` that it is in there, if any.
+
+    Each pass takes the crowded leaves some levels deeper.
+    """
+    reach = math.sqrt(2 - 2 * min_cosine)
     vectors = points.select("node", "vector", "norm")
     members = points.select(F.xxhash64("scope", F.lit(forest.seed)).alias("leaf"), *vectors.columns)
     splits = stored(_splits(members, forest))
@@ -119,15 +127,97 @@ def _grow(points: DataFrame, forest: Forest, reach: float) -> DataFrame:
         descend = partial(_descend, trees=trees, margin=forest.spill * reach)
         splitting = members.join(broadcast_if_small(splits), "leaf")
         placed = stored(splitting.mapInArrow(descend, "leaf long, node long"))
-        crowded = stored(placed.groupBy("leaf").count().where(F.col("count") > forest.block_rows))
+        crowded = _crowded(placed, forest)
         if number == _MAX_PASSES or crowded.isEmpty():
             break
         members = placed.join(crowded, "leaf", "semi").join(vectors, "node")
+        around_cliques, others = _cut_out_cliques(members, forest, math.acos(min_cosine))
+        finished += placed.join(crowded, "leaf", "anti"), around_cliques
+        placed = others
+        members = placed.join(_crowded(placed, forest), "leaf", "semi").join(vectors, "node")
         splits = stored(_splits(members, forest).where(F.col("variance") > (_TIGHT * reach) ** 2))
         if splits.isEmpty():
             break
         finished.append(placed.join(splits, "leaf", "anti"))
-    return reduce(DataFrame.unionByName, finished, placed)
+    together = partial(DataFrame.unionByName, allowMissingColumns=True)
+    no_clique = F.lit(None).cast("struct<count: long, leaf: long>")
+    return reduce(together, finished, placed.withColumn("clique", no_clique))
+
+
+def _crowded(members: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``leaf`` with more of these rows than a block holds, and their ``count``."""
+    return stored(members.groupBy("leaf").count().where(F.col("count") > forest.block_rows))
+
+
+def _cut_out_cliques(
+    members: DataFrame, forest: Forest, link_angle: float
+) -> tuple[DataFrame, DataFrame]:
+    """Split each leaf that has a crowded clique at its centre in two, without parting any link.
+
+    The first result has the cliques, each in a leaf with the vectors near enough to link with one
+    of its members. The second has all vectors outside them, and the leaves without a clique.
+    """
+    # Strangers pull the mean off a group's centre, so it is taken again from the nearer vectors.
+    is_near = F.col("cosine") >= F.least("mean_cosine", F.lit(math.cos(link_angle)))
+    nearer = _with_cosines(members, _splits(members, forest)).where(is_near)
+    members = _with_cosines(members, _splits(nearer, forest))
+    angle = F.acos(F.least(F.greatest("cosine", F.lit(-1)), F.lit(1)))
+    members = stored(members.select("leaf", "node", angle.alias("angle")))
+
+    inside, far = F.col("angle") < link_angle / 2 - _ANGLE_ERROR, F.col("angle") > 1.5 * link_angle
+    cliques = _crowded(members.where(inside), forest)
+    cliques = cliques.select("leaf", F.struct("count", "leaf").alias("clique"))
+    members = members.join(cliques, "leaf", "left")
+    has_clique = F.col("clique").isNotNull()
+    around = members.where(has_clique & ~far).withColumn("clique", F.when(inside, F.col("clique")))
+    return (
+        around.select(F.xxhash64("leaf").alias("leaf"), "node", "clique"),
+        members.where(~(has_clique & inside)).select("leaf", "node"),
+    )
+
+
+def _with_cosines(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each vector's ``cosine`` with its leaf's ``centre``, whose length is ``mean_cosine``."""
+
+    def dot(left: Column | str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+    centres = stored(centres.withColumn("mean_cosine", F.sqrt(dot("centre", "centre"))))
+    unit = F.transform("vector", lambda x: x / F.col("norm"))
+    cosine = F.try_divide(dot(unit, "centre"), "mean_cosine")
+    return members.join(broadcast_if_small(centres), "leaf", "left").withColumn("cosine", cosine)
+
+
+def _placed(points: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Each point with its ``leaves`` and, in a clique, its ``root`` and number of ``fellows``.
+
+    Every tree finds a group of near copies anew, so a point keeps only the largest of its cliques.
+    """
+    homes = leaves.groupBy("node").agg(
+        F.collect_set("leaf").alias("leaves"), F.max("clique").alias("clique")
+    )
+    placed = points.join(stored(homes), "node")
+    cliques = placed.dropna(subset="clique").groupBy("clique")
+    cliques = stored(cliques.agg(F.min("node").alias("root"), F.sum("copies").alias("size")))
+    fellows = (F.col("size") - F.col("copies")).alias("fellows")
+    return placed.join(broadcast_if_small(cliques), "clique", "left").select(
+        "node", "scope", "vector", "norm", "copies", "leaves", "root", fellows
+    )
+
+
+def _compared(placed: DataFrame, forest: Forest, min_cosine: float) -> Iterator[DataFrame]:
+    """What comparing within leaves finds, wave by wave. A wave's shuffle goes before the next."""
+    depth = placed.agg(F.avg(F.size("leaves"))).first()[0] or 0
+    copies = max(forest.copies_at_once, forest.least_wave_bytes / max(scanned_bytes(placed), 1))
+    waves = math.ceil(depth / copies)
+    members = placed.drop("fellows").withColumn("leaf", F.explode("leaves"))
+    members = with_main_root(members, ["leaf"]).withColumn("root", F.coalesce("root", "node"))
+    compare = partial(_compare, min_cosine=min_cosine)
+    schema, settled = "node long, partners long, anchor long", F.col("root") == F.col("main_root")
+    for wave in range(waves):
+        some = members.where(F.pmod("leaf", waves) == wave)
+        yield stored(map_tiles(some, ["scope", "leaf"], forest.block_rows, compare, schema, settled))
 
 
 def _splits(members: DataFrame, forest: Forest) -> DataFrame:
@@ -199,10 +289,12 @@ def _compare(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:
 
 
 def _new_links(tile: pa.Table, first: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The two row numbers of each close pair of a tile that shares no lower leaf."""
+    """The two row numbers of each close pair of a tile that shares no clique or lower leaf."""
     units = _unit_vectors(tile)
     left, right = np.flatnonzero(first < len(tile)), np.arange(first.min(), len(tile))
     close = (units[left] @ units[right].T >= min_cosine) & (right >= first[left, None])
+    roots = tile["root"].to_numpy()
+    close &= roots[left, None] != roots[right]
     rows, columns = close.any(axis=1), close.any(axis=0)
     left, right, close = left[rows], right[columns], close[np.ix_(rows, columns)]
     if close.size:

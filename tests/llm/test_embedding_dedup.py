@@ -1,5 +1,6 @@
 import numpy as np
 
+from gaugemill.llm import embedding_dedup
 from gaugemill.llm.embedding_dedup import Forest, near_duplicate_vectors
 from tests.building import INFINITY, NAN, frame
 from tests.comparing import assert_rows
@@ -45,6 +46,29 @@ def test_a_dense_group_larger_than_a_tile_is_counted_exactly(spark):
     )
 
 
+def test_a_third_of_near_copies_is_counted_exactly_without_comparing_them(spark, monkeypatch):
+    """Some vectors lie around the group, and link with only a part of it. There are several waves."""
+    dice = np.random.default_rng(3)
+    copies = 1 + 0.02 * dice.normal(size=(1000, 16))
+    around = 1 + dice.uniform(0.1, 0.35, (20, 1)) * dice.normal(size=(20, 16))
+    points = np.vstack([copies, copies[:50], around, dice.normal(size=(2000, 16))])
+    links = all_links(points)
+    compared, compare = spark.sparkContext.accumulator(0), embedding_dedup._compare
+
+    def counting(tiles, min_cosine):
+        vectors = np.array(tiles.rows["vector"].to_pylist())
+        is_copy = np.abs(vectors - 1).max(axis=1) < 0.1
+        compared.add(sum(int((is_copy[a] & is_copy[b]).sum()) for a, b in tiles.pairs()))
+        return compare(tiles, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", counting)
+    forest = Forest(leaf_rows=32, block_rows=99, least_wave_bytes=0)
+    result = near_duplicate_vectors(table(spark, points), forest=forest)
+    assert [row.n_links for row in sorted(result.collect())] == links.sum(axis=1).tolist()
+    assert result.where("vec_id < 1050 AND component_id != 0").isEmpty()
+    assert compared.value < len(copies) ** 2 / 20
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, -INFINITY]]
     rows = [(i, vector, 0) for i, vector in enumerate(alone * 2)]
