@@ -8,26 +8,41 @@ is the menu of a host with one page. Markup that declares an article or its surr
 therefore heeded too.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
-from gaugemill.llm.arrays import scrambled
+from gaugemill.llm.arrays import portions, scrambled
 from gaugemill.llm.frames import readable, stored
 from gaugemill.llm.html_blocks import FURNITURE, UNMARKED, Block, page_blocks
-from gaugemill.llm.suffix_array import pages_sharing
+from gaugemill.llm.run_counts import (
+    PACKS,
+    TOTALS,
+    flattened,
+    hashed_runs,
+    packed_runs,
+    run_totals,
+    totals_of,
+)
+from gaugemill.llm.suffix_array import most_covering, pages_sharing
 from gaugemill.llm.texts import TextBlock, in_blocks
 from gaugemill.operators.partitions import broadcast_if_small
 from gaugemill.session import task_count
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# The hashes of all runs outweigh the HTML, so only a share of them is on disk at a time.
+_WAVES = 2
+_ROUTE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -56,69 +71,176 @@ def extract_main_text(
     text in that place of the layout is covered too.
 
     A host with more than ``batch_bytes`` of HTML is dealt by hash into batches of about that size,
-    each with its own suffix array. A template shows in every such batch; a passage on a handful of
-    a large host's pages may not, and then stays.
+    each with its own suffix array. Its pages, runs and places are counted over all of its batches,
+    so the result does not depend on ``batch_bytes``.
 
     Null or empty HTML gives an empty text, and a page of any length is read whole. Pages without a
     host in their URL count as one host. Copies of a page count once, so they do not erase each
     other, and repeated rows each get a result. Other columns are ignored. No rows give no rows.
     """
-    host = F.lower(F.regexp_extract(readable("url"), _HOST, 1))
+    host = F.xxhash64(F.lower(F.regexp_extract(readable("url"), _HOST, 1)))
     rows = pages.select("page_id", "url", host.alias("host"), readable("html").alias("html"))
-    size = F.sum(F.octet_length("html") + 1) / batch_bytes
-    sizes = stored(rows.groupBy("host").agg(size.alias("size")))
-    tasks = max(task_count(pages.sparkSession), int(sizes.agg(F.sum("size")).first()[0] or 0))
-    large = sizes.where(F.col("size") > 1).select("host", F.ceil("size").alias("batches"))
-    batch = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("batches", F.lit(1)))
+    sizes = stored(rows.groupBy("host").agg(F.sum(F.octet_length("html") + 1).alias("size")))
+    total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
+    tasks = max(task_count(pages.sparkSession), total // batch_bytes)
+    large = _large_hosts(rows, sizes.where(F.col("size") > batch_bytes), rule)
+    batches = F.coalesce(F.ceil(F.col("size") / batch_bytes), F.lit(1))
+    batch = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), batches))
     schema = StructType(rows.schema.fields[:2]).add("text", "string")
-    extract = partial(_extracted, rule=rule)
-    return (
-        rows.join(broadcast_if_small(large), "host", "left")
-        .select(*rows.columns, batch.alias("batch"))
-        .repartition(tasks, "host", "batch")
-        .groupBy("host", "batch")
-        .applyInArrow(lambda table: extract(table), schema)
-        .withColumn("n_chars", F.length("text").cast("long"))
+    rows = rows.join(broadcast_if_small(large), "host", "left").withColumn("batch", batch)
+
+    def by_batch(
+        some: DataFrame, known: DataFrame, work: Callable, result: StructType | str
+    ) -> DataFrame:
+        left, right = (side.repartition(tasks, "batch").groupBy("batch") for side in (some, known))
+        return left.cogroup(right).applyInArrow(lambda own, told: work(own, told, rule), result)
+
+    known = pages.sparkSession.createDataFrame([], f"{TOTALS}, slots array<long>").limit(0)
+    if largest > batch_bytes:
+        routes = max(task_count(pages.sparkSession), total // (_WAVES * _ROUTE_BYTES))
+        runs = _shared_runs(rows.where(F.isnotnull("pages")), rule, batch_bytes, routes)
+        known = known.unionByName(runs, allowMissingColumns=True)
+    if not large.where("unmarked").isEmpty():
+        margins = by_batch(
+            rows.where("unmarked"), known, _slot_margins, "batch long, slot long, margin long"
+        )
+        known = known.unionByName(_template_slots(stored(margins)), allowMissingColumns=True)
+    texts = by_batch(rows, known, _extracted, schema)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _large_hosts(rows: DataFrame, sizes: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Add to hosts' ``sizes`` their distinct ``pages``, and whether a main text is ``unmarked``."""
+
+    @F.arrow_udf("content long, unmarked boolean")
+    def outline(sources: pa.Array) -> pa.Array:
+        contents, unmarked = [], []
+        for html in sources:
+            page = _blocks(html.as_py(), {}, rule)
+            contents.append(_content(page))
+            unmarked.append(max((block.zone for block in page), default=FURNITURE) == UNMARKED)
+        columns = pa.array(contents, pa.int64()), pa.array(unmarked, pa.bool_())
+        return pa.StructArray.from_arrays(columns, ["content", "unmarked"])
+
+    distinct = F.count_distinct("page.content").alias("pages")
+    return stored(
+        rows.join(broadcast_if_small(sizes), "host")
+        .select("host", "size", outline("html").alias("page"))
+        .groupBy("host", "size")
+        .agg(distinct, F.bool_or("page.unmarked").alias("unmarked"))
     )
 
 
-def _extracted(table: pa.Table, rule: TemplateRule) -> pa.Table:
-    """The texts of one batch of a host's pages."""
-    sources = table["html"].combine_chunks().dictionary_encode()
-    slots = {}
-    pages = [page_blocks(html, slots) for html in sources.dictionary.to_pylist()]
-    if not rule.heed_markup:
-        pages = [[block._replace(zone=UNMARKED) for block in page] for page in pages]
-    template = np.split(_template_blocks(pages, rule), np.cumsum([len(page) for page in pages]))
-    texts = pa.array(map(_main_text, pages, template), pa.string())
-    return table.select(["page_id", "url"]).append_column("text", texts.take(sources.indices))
-
-
-def _template_blocks(pages: list[list[Block]], rule: TemplateRule) -> np.ndarray:
-    """For the blocks of all pages in order, whether repeats show each to be template."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return np.zeros(0, bool)
-    distinct = {}
-    contents = (tuple(each.text for each in compress(page, _in_best_zone(page))) for page in pages)
-    numbers = np.array([distinct.setdefault(content, len(distinct)) for content in contents])
-    tokens, page_of, block_of = _token_stream(pages)
-    sharing = pages_sharing(tokens, numbers[page_of], rule.min_tokens)[block_of >= 0]
-    block_of = block_of[block_of >= 0]
-    words = np.bincount(block_of, minlength=len(blocks))
-
-    def on_pages(least: float) -> np.ndarray:
-        return np.bincount(block_of, sharing >= least, len(blocks)) >= rule.covered_share * words
-
-    slot = np.array([block.slot for block in blocks])
-    repeated = on_pages(2)
-    in_template_slot = (2 * np.bincount(slot, words * repeated) > np.bincount(slot, words))[slot]
-    site = rule.site_share * len(distinct)
-    return np.where(
-        [block.zone > UNMARKED for block in blocks],
-        on_pages(max(site, rule.article_pages)),
-        on_pages(max(site, 2)) | (repeated & in_template_slot),
+def _shared_runs(rows: DataFrame, rule: TemplateRule, batch_bytes: int, routes: int) -> DataFrame:
+    """For each ``batch``, the ``runs`` that others have too, with their ``totals`` of pages.
+
+    Where all main texts are declared, only site-wide runs can decide, so only those are listed.
+    """
+
+    def packs(parts: Iterable[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            lengths = pc.binary_length(part["html"]).to_numpy().astype(np.int64)
+            for some in (part[portion] for portion in portions(lengths, batch_bytes)):
+                pages = [_blocks(html, {}, rule) for html in some["html"].to_pylist()]
+                tokens, page_of, _ = _token_stream(pages)
+                hosts = some["host"].to_numpy()
+                starts, runs = hashed_runs(tokens, page_of, hosts, rule.min_tokens)
+                facts = {"content": np.array([_content(page) for page in pages], np.int64)}
+                facts |= {name: some[name].to_numpy() for name in ("batch", "least")}
+                due = runs % _WAVES == wave
+                yield packed_runs(runs[due], page_of[starts[due]], facts, routes)
+
+    def counted(wave: int) -> DataFrame:
+        packed = rows.mapInArrow(partial(packs, wave=wave), PACKS)
+        return stored(packed.groupBy("route").applyInArrow(run_totals, TOTALS))
+
+    site_wide = F.greatest(rule.site_share * F.col("pages"), F.lit(rule.article_pages))
+    least = F.when(F.col("unmarked"), 2.0).otherwise(site_wide)
+    rows = rows.select("host", "batch", "html", least.alias("least"))
+    return reduce(DataFrame.union, map(counted, range(_WAVES)))
+
+
+def _template_slots(margins: DataFrame) -> DataFrame:
+    """For each ``batch``, its ``slots`` in which most of the whole host's words are repeated."""
+    totals = margins.groupBy("slot").agg(F.sum("margin").alias("margin"))
+    template = stored(totals.where(F.col("margin") > 0).select("slot"))
+    slots = F.collect_list("slot").alias("slots")
+    return stored(margins.join(template, "slot").groupBy("batch").agg(slots))
+
+
+class _Batch:
+    """The blocks of some of a host's pages, and how many pages of the host share each word."""
+
+    def __init__(self, table: pa.Table, known: pa.Table, rule: TemplateRule):
+        self._rule, slots = rule, {}
+        self.sources = table["html"].combine_chunks().dictionary_encode()
+        self.pages = [_blocks(html, slots, rule) for html in self.sources.dictionary.to_pylist()]
+        blocks = [block for page in self.pages for block in page]
+        contents, numbers = np.unique([_content(page) for page in self.pages], return_inverse=True)
+        self.site = rule.site_share * (table["pages"][0].as_py() or len(contents))
+        self.declared = np.array([block.zone > UNMARKED for block in blocks], bool)
+
+        hosts = table["host"].to_numpy()
+        tokens, page_of, block_of = _token_stream(self.pages)
+        sharing = pages_sharing(tokens, numbers[page_of], rule.min_tokens)
+        if len(known):
+            starts, runs = hashed_runs(tokens, page_of, hosts, rule.min_tokens)
+            totals = np.ones(len(tokens), np.int64)
+            totals[starts] = totals_of(runs, known)
+            sharing = np.maximum(sharing, most_covering(totals, rule.min_tokens))
+        self._sharing, self._block_of = sharing[block_of >= 0], block_of[block_of >= 0]
+        self._words = np.bincount(self._block_of, minlength=len(blocks))
+
+        # Slots are numbered as they come; a hash of host and nesting is the same in every batch.
+        names = [int(hosts.view(np.uint64)[0])]
+        for parent, token in slots:
+            names.append(xxh64_intdigest(token.encode(), names[parent]))
+        self.slot_names = np.array(names, np.uint64).view(np.int64)
+        self.slot_of = np.array([block.slot for block in blocks], np.int64)
+
+    def on_pages(self, least: float) -> np.ndarray:
+        """For each block, whether repeats on ``least`` pages or more cover it."""
+        covered = np.bincount(self._block_of, self._sharing >= least, len(self._words))
+        return covered >= self._rule.covered_share * self._words
+
+    def margins(self) -> np.ndarray:
+        """For each slot, its words in repeated blocks less its other words."""
+        signed = np.where(self.on_pages(2), self._words, -self._words)
+        return np.bincount(self.slot_of, signed, len(self.slot_names)).astype(np.int64)
+
+
+def _slot_margins(table: pa.Table, known: pa.Table, rule: TemplateRule) -> pa.Table:
+    batch = _Batch(table, known, rule)
+    number = pa.repeat(table["batch"][0], len(batch.slot_names))
+    return pa.table({"batch": number, "slot": batch.slot_names, "margin": batch.margins()})
+
+
+def _extracted(table: pa.Table, known: pa.Table, rule: TemplateRule) -> pa.Table:
+    """The texts of one batch of a host's pages, given what is ``known`` from its other batches."""
+    batch = _Batch(table, known, rule)
+    if table["pages"][0].is_valid:
+        template_slots = np.isin(batch.slot_names, flattened(known, "slots"))
+    else:
+        template_slots = batch.margins() > 0
+    template = np.where(
+        batch.declared,
+        batch.on_pages(max(batch.site, rule.article_pages)),
+        batch.on_pages(max(batch.site, 2)) | (batch.on_pages(2) & template_slots[batch.slot_of]),
     )
+    by_page = np.split(template, np.cumsum([len(page) for page in batch.pages]))
+    texts = pa.array(map(_main_text, batch.pages, by_page), pa.string())
+    return table.select(["page_id", "url"]).append_column("text", texts.take(batch.sources.indices))
+
+
+def _blocks(html: str, slots: dict[tuple[int, str], int], rule: TemplateRule) -> list[Block]:
+    blocks = page_blocks(html, slots)
+    return blocks if rule.heed_markup else [block._replace(zone=UNMARKED) for block in blocks]
+
+
+def _content(page: list[Block]) -> int:
+    """A signed hash of the text in the page's best zone, which its copies share."""
+    text = "\n".join(block.text for block in compress(page, _in_best_zone(page)))
+    return xxh64_intdigest(text.encode()) - (1 << 63)
 
 
 def _token_stream(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

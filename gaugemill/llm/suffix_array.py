@@ -36,6 +36,11 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_tokens: int) -> np.
 
     starting = np.ones(len(tokens), np.int32)
     starting[order] = spread[interval]
+    return most_covering(starting, min_tokens)
+
+
+def most_covering(starting: np.ndarray, min_tokens: int) -> np.ndarray:
+    """For each token, the highest count of a run around it, from the counts at the runs' starts."""
     covering = starting.copy()
     for back in range(1, min_tokens):
         np.maximum(covering[back:], starting[:-back], out=covering[back:])

@@ -72,6 +72,26 @@ def test_repeats_alone_reveal_a_template(spark, batch_bytes):
     assert texts_of(spark, pages, batch_bytes=batch_bytes) == expected
 
 
+def test_rare_repeats_are_found_across_batches(spark):
+    """Each advert is on two pages only. So is a quotation, which stays, as do copied pages."""
+    articles = [[prose(i), prose("quotation" if i < 2 else -i - 999)] for i in range(24)]
+    pages = [
+        ("a.example", f'<div class="u">{prose(f"advert {i // 2}", 12)}</div><p>{own}<p>{other}')
+        for i, (own, other) in enumerate(articles)
+    ]
+    expected = ["\n".join(texts) for texts in articles]
+    texts = texts_of(spark, [*pages, *pages[4:], ("a.example", None)], batch_bytes=1500)
+    assert texts == [*expected, *expected[4:], ""]
+
+
+@pytest.mark.parametrize(("pleas", "stays"), [(15, True), (16, False)])
+def test_site_wide_is_a_share_of_the_whole_host(spark, pleas, stays):
+    articles = [[prose(i)] + [prose("plea")] * (i < pleas) for i in range(20)]
+    pages = [("a.example", "<article><p>" + "<p>".join(texts)) for texts in articles]
+    expected = ["\n".join(texts if stays else texts[:1]) for texts in articles]
+    assert texts_of(spark, pages, batch_bytes=1000) == expected
+
+
 def test_a_declared_article_loses_only_site_wide_repeats(spark):
     def page(i):
         return (
