@@ -14,7 +14,7 @@ from gaugemill.llm.decontamination import drop_contaminated
 from gaugemill.llm.frames import stored
 from gaugemill.llm.mixing import mix_sources, source_rates
 from gaugemill.llm.plans import read_documents, read_labels
-from gaugemill.llm.sharding import assign_shards, equal_text_links
+from gaugemill.llm.sharding import assign_shards_by_text
 from gaugemill.llm.simhash import drop_near_duplicates
 from gaugemill.llm.toxicity import fit_toxicity_model
 from gaugemill.sources.tables import read_table
@@ -61,7 +61,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Columns of those names are replaced. Equal texts stay together while there is room, with null
     as the empty text. Repeated rows and those without an id each get a slot; ties go by a hash.
     """
-    return assign_shards(docs, equal_text_links(docs), shards=16)
+    return assign_shards_by_text(docs, shards=16)
 
 
 STAGES = [

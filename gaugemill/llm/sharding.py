@@ -5,6 +5,7 @@ nothing wherever they go, so they fill every shard up to its exact count, along
 for which there was no room. Only built-in Spark functions are used.
 """
 
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,18 +41,88 @@ def assign_shards(
     that share an id each get a slot of their own, and follow that id's links together. Links with a
     null or unknown end are ignored. Ties are broken by hash, and no rows give no rows.
     """
-    if shards < 1:
-        raise ValueError("There must be at least one shard")
     rows = documents.drop("shard", "slot")
     rows = rows.select(F.col("doc_id").alias("node"), F.struct("*").alias("row"))
-    total = rows.count()
-    sizes = [(total + shards - 1 - shard) // shards for shard in range(shards)]
+    sizes = _shard_sizes(rows, shards)
 
     nodes = rows.groupBy("node").agg(F.count("*").alias("weight"))
     labels = propagate_labels(nodes, links, shards, sizes[0], max_passes)
-    lanes = max(task_count(documents.sparkSession), total // _ROWS_PER_TASK)
-    ranked, loads = _ranked(_ticketed(rows, labels), lanes)
+    return _placed(_labelled(_ticketed(rows), labels), sizes)
+
+
+def assign_shards_by_text(
+    documents: DataFrame, shards: int = 16, max_passes: int = 10
+) -> DataFrame:
+    """Like :func:`assign_shards`, with every row a node, linked to the rows with an equal text.
+
+    So copies stay together whether their ids are equal, different or null. A null text counts as
+    empty. A group is split only if no shard has room for it beside the groups that are whole.
+    """
+    rows = documents.drop("shard", "slot")
+    rows = rows.select(digest("text").alias("node"), F.struct("*").alias("row"))
+    sizes = _shard_sizes(rows, shards)
+    rows = stored(reduce(DataFrame.union, _ticketed(rows)))
+    rows = rows.withColumnRenamed("node", "digest").withColumn("node", F.col("ticket"))
+
+    groups = rows.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    groups = stored(groups.where(F.col("size") > 1))
+    members = stored(rows.join(groups, "digest").select("node", "first", "size"))
+    nodes = members.select("node", F.lit(1).alias("weight"))
+    links = members.select(F.col("node").alias("a"), F.col("first").alias("b"))
+    labels = propagate_labels(nodes, links, shards, sizes[0], max_passes)
+    labels = _reunited(stored(members.join(labels, "node")), sizes)
+    return _placed(_labelled([rows], broadcast_if_small(labels)), sizes)
+
 
+def _shard_sizes(rows: DataFrame, shards: int) -> list[int]:
+    if shards < 1:
+        raise ValueError("There must be at least one shard")
+    total = rows.count()
+    return [(total + shards - 1 - shard) // shards for shard in range(shards)]
+
+
+def _reunited(members: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each ``node``'s ``label``, once the groups that a full shard has split are moved whole.
+
+    Propagation moves single nodes, so it cannot take a group out of a shard that is too full for
+    it. ``members`` has ``node`` and ``label``, and its group's ``first`` node and ``size``. A
+    group that fits nowhere loses its labels, and so fills vacancies.
+    """
+    loads = members.groupBy("label").count().collect()
+    overfull = [label for label, load in loads if load > sizes[label]]
+    split = (F.min("label") != F.max("label")) | F.min("label").isin(overfull)
+    groups = members.groupBy("first", "size").agg(split.alias("split"))
+    groups = stored(groups.where("split").select("first", "size"))
+    if groups.isEmpty():
+        return members.select("node", "label")
+    whole = members.join(groups, "first", "anti")
+    taken = dict(whole.groupBy("label").count().collect())
+    room = [size - taken.get(shard, 0) for shard, size in enumerate(sizes)]
+    ranked, counts = _ranked(groups.toDF("ticket", "label"), _lanes(members, sizes))
+
+    # The largest groups choose first. Those of one size fill the shards in turn, by their rank.
+    plan = []
+    for size, count in sorted(counts.items(), reverse=True):
+        fitting = []
+        for shard, free in enumerate(room):
+            fitting.append(min(count, free // size))
+            count -= fitting[-1]
+            room[shard] -= fitting[-1] * size
+        plan += F.lit(size).cast("long"), _table(list(accumulate(fitting)))
+    ends = F.create_map(*plan)[F.col("label")]
+    home = F.size(F.filter(ends, lambda end: end <= F.col("rank")))
+    homes = ranked.select("ticket", home).toDF("first", "home").where(F.col("home") < len(sizes))
+    moved = members.join(stored(homes), "first").select("node", "home")
+    return stored(whole.select("node", "label").union(moved))
+
+
+def _lanes(rows: DataFrame, sizes: list[int]) -> int:
+    return max(task_count(rows.sparkSession), sum(sizes) // _ROWS_PER_TASK)
+
+
+def _placed(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each ``row`` with its ``shard`` and ``slot``: by its ``label``, or else in a vacancy."""
+    ranked, loads = _ranked(rows, _lanes(rows, sizes))
     kept = [min(loads.get(shard, 0), size) for shard, size in enumerate(sizes)]
     surplus = [loads.get(_UNLINKED, 0), *(loads.get(s, 0) - n for s, n in enumerate(kept))]
     vacancies = [size - n for size, n in zip(sizes, kept, strict=True)]
@@ -78,22 +149,21 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 500_000) -
     ordered.write.partitionBy("shard", "part").parquet(path)
 
 
-def _ticketed(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every ``row`` with its ``label``, and a random ``ticket`` that differs between repeats."""
-
-    def ticketed(part: DataFrame, repeat: Column) -> DataFrame:
-        return part.join(labels, "node", "left").select(
-            "row",
-            F.coalesce("label", F.lit(_UNLINKED)).alias("label"),
-            F.xxhash64("node", repeat).alias("ticket"),
-        )
-
+def _ticketed(rows: DataFrame) -> list[DataFrame]:
+    """The rows in one or two parts, each with a random ``ticket`` that differs between repeats."""
     usual, much_repeated = split_off_large_groups(rows, ["node"], _ROWS_PER_TASK)
     by_content = Window.partitionBy("node").orderBy(F.xxhash64(F.col("row").cast("string")))
-    result = ticketed(usual, F.row_number().over(by_content))
+    parts = [(usual, F.row_number().over(by_content))]
     if much_repeated is not None:
-        result = result.union(ticketed(much_repeated, F.monotonically_increasing_id()))
-    return stored(result)
+        parts.append((much_repeated, F.monotonically_increasing_id()))
+    return [part.withColumn("ticket", F.xxhash64("node", repeat)) for part, repeat in parts]
+
+
+def _labelled(parts: list[DataFrame], labels: DataFrame) -> DataFrame:
+    """Every ``row`` of the parts with its ``label`` and ``ticket``."""
+    label = F.coalesce("label", F.lit(_UNLINKED)).alias("label")
+    joined = (part.join(labels, "node", "left").select("row", label, "ticket") for part in parts)
+    return stored(reduce(DataFrame.union, joined))
 
 
 def _ranked(rows: DataFrame, lanes: int) -> tuple[DataFrame, dict[int, int]]:

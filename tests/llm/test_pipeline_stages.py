@@ -69,6 +69,16 @@ def test_sharding_gives_every_row_a_place_of_its_own(spark, docs, side_tables):
     assert sorted(places) == [divmod(number, 16) for number in range(len(ROWS))]
 
 
+def test_sharding_keeps_the_copies_of_a_document_together(spark, side_tables):
+    rows = [row for row in PLAIN for _ in range(1 + row[0] % 6)] + NAMELESS * 3
+    rows += [(i, prose(i), "en", "web", 200) for i in range(200, 260)]
+    sharded = corpus_pipeline.shard(spark, frame(spark, rows, DOCUMENT), side_tables).collect()
+    assert Counter(row[:5] for row in sharded) == Counter(rows)
+    assert len({(row.text, row.shard) for row in sharded}) == len(set(rows))
+    places = sorted((row.slot, row.shard) for row in sharded)
+    assert places == [divmod(number, 16) for number in range(len(rows))]
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_rows_give_no_rows(spark, side_tables, stage):
     assert stage(spark, frame(spark, [], DOCUMENT), side_tables).collect() == []

@@ -86,3 +86,5 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, monkeypatch):
     assert ids(sharded) == ids(mixed)
     sizes = [row["count"] for row in sharded.groupBy("shard").count().collect()]
     assert len(sizes) == 16 and max(sizes) - min(sizes) <= 1
+    groups = sharded.groupBy("text").agg(F.count("*"), F.count_distinct("shard")).collect()
+    assert {shards for _, copies, shards in groups if 1 < copies < min(sizes)} == {1}
