@@ -9,6 +9,7 @@
 See Ratner et al., "Data Programming: Creating Large Training Sets, Quickly" (2016).
 """
 
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugemill.llm.arrays import run_starts, summed_by_key
-from gaugemill.llm.frames import labelled_texts, readable, stored
+from gaugemill.llm.frames import digest, labelled_texts, readable, stored
 from gaugemill.llm.label_model import LabelModel, fit_label_model, sigmoid
 from gaugemill.llm.texts import distinct_per_text
 from gaugemill.llm.voters import (
@@ -32,6 +33,7 @@ from gaugemill.llm.voters import (
     hashed_words,
     terms_in,
 )
+from gaugemill.operators.partitions import broadcast_if_small
 
 _MINED_LEXICONS = 6
 _MAX_VOTERS = 62
@@ -42,7 +44,7 @@ _MINED_PRECISION = 0.8
 _LEAST_EVIDENCE = 6.0
 _SEVERAL = 3
 
-Beliefs = Callable[[pa.RecordBatch], Iterator[tuple[Terms, np.ndarray]]]
+Beliefs = Callable[[pa.RecordBatch], Iterator[tuple[slice, Terms, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,8 @@ def fit_toxicity_model(
 
     ``labels`` has ``doc_id`` and a ``label`` of 0 or 1, and may be empty. Null labels are left out,
     and several for one id are averaged. ``max_terms`` is the size of the model: the most terms that
-    are mined, and that are weighed. Without documents, the model takes every text for clean.
+    are mined, and that are weighed. A warning tells when it is exceeded. Copies of a text count
+    once in choosing terms. Without documents, the model takes every text for clean.
     """
     if len(lexicons) + len(patterns) + _MINED_LEXICONS > _MAX_VOTERS:
         raise ValueError(f"At most {_MAX_VOTERS - _MINED_LEXICONS} voters can be given")
@@ -105,29 +108,48 @@ def fit_toxicity_model(
     voters = Voters(given | mined, patterns)
     label_model = _label_model(texts, labelled, voters)
 
-    def posteriors(batch: pa.RecordBatch) -> Iterator[tuple[Terms, np.ndarray]]:
-        for _, terms, ballots in voters.ballots(batch["text"]):
-            yield terms, label_model.posterior(voters.votes(ballots))
+    def posteriors(batch: pa.RecordBatch) -> Iterator[tuple[slice, Terms, np.ndarray]]:
+        for rows, terms, ballots in voters.ballots(batch["text"]):
+            yield rows, terms, label_model.posterior(voters.votes(ballots))
 
     least_rate = 2 * label_model.prior / (1 + label_model.prior)
-    telling = _telling_terms(texts, posteriors, label_model.prior, least_rate, max_terms)
-    vocabulary = Vocabulary(telling)
+    telling = _telling_terms(_with_shares(texts), posteriors, label_model.prior, least_rate)
+    vocabulary = Vocabulary(_bounded(_hashes(telling.limit(max_terms + 1)), max_terms))
     weights, bias = _linear_fit(texts, voters, label_model, vocabulary, penalty)
     return ToxicityModel(voters, label_model, vocabulary, weights, bias)
 
 
+def _with_shares(texts: DataFrame) -> DataFrame:
+    """Add each row's ``share`` of its text, so that copies weigh one together."""
+    keyed = texts.withColumn("digest", digest("text"))
+    copied = stored(keyed.groupBy("digest").count().where(F.col("count") > 1))
+    share = (1 / F.coalesce("count", F.lit(1))).alias("share")
+    return keyed.join(broadcast_if_small(copied), "digest", "left").select(*texts.columns, share)
+
+
+def _hashes(terms: DataFrame) -> np.ndarray:
+    return terms.toArrow()["term"].to_numpy().view(np.uint64)
+
+
+def _bounded(terms: np.ndarray, limit: int) -> np.ndarray:
+    if len(terms) > limit:
+        warnings.warn(f"Over {limit} terms mark toxic texts; raise max_terms", stacklevel=2)
+    return terms[:limit]
+
+
 def _telling_terms(
-    texts: DataFrame, beliefs: Beliefs, base_rate: float, least_rate: float, limit: int
-) -> np.ndarray:
-    """The terms whose texts are toxic at ``least_rate`` or more, most significant first."""
+    texts: DataFrame, beliefs: Beliefs, base_rate: float, least_rate: float
+) -> DataFrame:
+    """Each ``term`` whose distinct texts are toxic at ``least_rate`` or more, strongest first."""
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for terms, belief in beliefs(batch):
+            shares = batch["share"].to_numpy()
+            for rows, terms, belief in beliefs(batch):
                 hashes, owners = distinct_per_text(terms.hashes, terms.owners)
-                starts = run_starts(hashes)
-                counts = np.diff(starts, append=len(hashes))
-                yield hashes[starts].view(np.int64), counts, np.add.reduceat(belief[owners], starts)
+                starts, share = run_starts(hashes), shares[rows][owners]
+                sums = (np.add.reduceat(each, starts) for each in (share, share * belief[owners]))
+                yield hashes[starts].view(np.int64), *sums
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in summed_by_key(parts(batches)):
@@ -138,32 +160,33 @@ def _telling_terms(
 
     rate = F.col("rate")
     evidence = F.col("n") * (surprise(rate, base_rate) + surprise(1 - rate, 1 - base_rate))
-    chosen = (
-        texts.mapInArrow(counted, "term long, n long, toxic double")
+    return (
+        texts.mapInArrow(counted, "term long, n double, toxic double")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), (F.sum("toxic") / F.sum("n")).alias("rate"))
         .where((rate >= max(least_rate, base_rate)) & (evidence >= _LEAST_EVIDENCE))
         .orderBy(F.round(evidence, 6).desc(), "term")
         .select("term")
     )
-    return np.array([row.term for row in chosen.take(limit)], np.int64).view(np.uint64)
 
 
 def _mined_lexicons(labelled: DataFrame, limit: int) -> dict[str, np.ndarray]:
     """Lexicons of the terms that mark the labelled toxic texts.
 
-    A much-copied toxic text makes all its rare words look guilty. So each text blames only its most
+    Variants of a toxic text make all its rare words look guilty. So each text blames only its most
     significant term. One that is never blamed is let go, unless it is seen with several that are.
+    ``limit`` applies to the terms that are left, so innocent ones take no place.
     """
-    base_rate = labelled.agg(F.avg("label")).first()[0]
+    labelled = _with_shares(labelled)
+    base_rate = labelled.agg(F.sum(F.col("label") * F.col("share")) / F.sum("share")).first()[0]
     if base_rate in (None, 0, 1):
         return {}
 
-    def known(batch: pa.RecordBatch) -> Iterator[tuple[Terms, np.ndarray]]:
+    def known(batch: pa.RecordBatch) -> Iterator[tuple[slice, Terms, np.ndarray]]:
         labels = batch["label"].to_numpy()
-        return ((terms, labels[rows]) for rows, terms in terms_in(batch["text"]))
+        return ((rows, terms, labels[rows]) for rows, terms in terms_in(batch["text"]))
 
-    suspects = _telling_terms(labelled, known, base_rate, _MINED_PRECISION, limit)
+    suspects = _hashes(_telling_terms(labelled, known, base_rate, _MINED_PRECISION))
     vocabulary, rank_of = Vocabulary(suspects), np.argsort(suspects)
 
     def blamed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +202,10 @@ def _mined_lexicons(labelled: DataFrame, limit: int) -> dict[str, np.ndarray]:
     company = toxic.mapInArrow(blamed, "rank long, culprit long").distinct().groupBy("rank")
     guilty = F.bool_or(F.col("rank") == F.col("culprit")) | (F.count("*") >= _SEVERAL)
     verdicts = company.agg(guilty.alias("guilty"))
-    ranks = sorted(row.rank for row in verdicts.where("guilty").collect())
-    shares = range(min(_MINED_LEXICONS, len(ranks)))
-    return {f"mined_{share}": suspects[ranks[share::_MINED_LEXICONS]] for share in shares}
+    ranks = np.sort(verdicts.where("guilty").toArrow()["rank"].to_numpy())
+    mined = _bounded(suspects[ranks], limit)
+    shares = range(min(_MINED_LEXICONS, len(mined)))
+    return {f"mined_{share}": mined[share::_MINED_LEXICONS] for share in shares}
 
 
 def _label_model(texts: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:

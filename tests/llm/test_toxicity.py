@@ -77,6 +77,17 @@ def test_it_learns_without_any_label(spark):
     assert np.mean(np.equal(verdicts(spark, model, texts[800:]), labels[800:])) >= 0.97
 
 
+@pytest.mark.parametrize("variants", [False, True])
+def test_words_of_a_much_copied_text_do_not_crowd_out_a_rare_insult(spark, variants):
+    rows = [example(i, [KNOWN_INSULTS]) for i in range(600)]
+    rows += [(f"{prose('copied', 30)} idiot {i * variants}", 1) for i in range(20)]
+    rows += [(f"{word} wuggler wuggler", 1) for word in PLAIN_WORDS[:10]]
+    texts = documents(spark, [(i, text) for i, (text, _) in enumerate(rows)])
+    labels = frame(spark, [(i, label) for i, (_, label) in enumerate(rows)], LABEL)
+    model = fit_toxicity_model(texts, labels, max_terms=12)
+    assert verdicts(spark, model, ["wuggler wuggler", PLAIN_WORDS[0]]) == [1, 0]
+
+
 def test_odd_rows(spark, model):
     long = " ".join(PLAIN_WORDS * 500)
     texts = [None, "", "an okapi", long, long + " stupid loser", "idiot scum", "idiot scum"]
