@@ -27,6 +27,10 @@ class EditVerifier:
 
     def within(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of line numbers is within the limit."""
+        return self.distances(left, right) <= self._max_edits
+
+    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The distance of each pair of line numbers, exact up to the limit."""
         swap = self.lengths[left] < self.lengths[right]
         longer, shorter = np.where(swap, right, left), np.where(swap, left, right)
         long_at, short_at = self._starts[longer], self._starts[shorter]
@@ -37,8 +41,7 @@ class EditVerifier:
         after = len(self._codes) - length
         backwards = self._codes[::-1]
         tail = _matching(backwards, after - long_at - surplus, after - short_at, length - head)
-        distance = self._banded(long_at + head, short_at + head, length - head - tail, surplus)
-        return distance <= self._max_edits
+        return self._banded(long_at + head, short_at + head, length - head - tail, surplus)
 
     def _banded(
         self, long_at: np.ndarray, short_at: np.ndarray, columns: np.ndarray, surplus: np.ndarray

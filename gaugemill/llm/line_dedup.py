@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugemill.llm.edit_distance import MAX_EDITS, EditVerifier
 from gaugemill.llm.frames import digest, linked_components, stored
-from gaugemill.llm.segment_index import line_handle, shared_keys
+from gaugemill.llm.segment_index import edit_limits, line_handle, shared_keys
 from gaugemill.llm.tiles import PairTest, spanning_links
 from gaugemill.operators.columns import join_null_safe
 
@@ -24,9 +24,10 @@ def dedup_lines(
     """Keep only the first line of each class of equal or nearly equal lines.
 
     Lines end at line feeds. Two link if they are equal, or if both have ``min_length`` code points
-    and are within ``max_edits`` insertions, deletions and substitutions. (With the defaults, four
-    fifths of a line must survive the edits.) No link is missed. The first line is that of the
-    lowest ``doc_id``, null before all, and then the earliest in its text.
+    and are within ``max_edits`` insertions, deletions and substitutions. A shorter line is allowed
+    fewer edits in proportion: by default one from 5 code points and two from 10, so that four
+    fifths of it survive. No link is missed. The first line is that of the lowest ``doc_id``, null
+    before all, and then the earliest in its text.
 
     Returns every row with the cleaned ``text``, and adds or replaces ``n_lines``, ``n_removed`` and
     ``removed``. That lists each removed ``line_no``, from 0, with the ``kept_doc_id`` and
@@ -89,20 +90,23 @@ def _near_classes(
     )
     entries = candidates.select("node", "line", F.explode("keys").alias("key"))
     entries = entries.withColumn("bucket", F.shiftright("key", 1))
-    links = stored(spanning_links(entries, ["bucket"], block_rows, partial(_within, max_edits)))
+    within = partial(_within, max_edits, min_length)
+    links = stored(spanning_links(entries, ["bucket"], block_rows, within))
     linked = candidates.join(linked_components(candidates, links), "node")
     return linked.select(digest("line"), "lowest")
 
 
-def _within(max_edits: int, entries: pa.Table) -> PairTest:
+def _within(max_edits: int, min_length: int, entries: pa.Table) -> PairTest:
     verifier = EditVerifier(entries["line"].to_pylist(), max_edits)
     is_segment = entries["key"].to_numpy() & 1 == 1
+    limits = edit_limits(verifier.lengths, max_edits, min_length)
 
     def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         growth = verifier.lengths[right] - verifier.lengths[left]
         probed = is_segment[left] & (growth >= 0) | is_segment[right] & (growth <= 0)
-        near = probed & (np.abs(growth) <= max_edits)
-        near[near] = verifier.within(left[near], right[near])
+        limit = np.minimum(limits[left], limits[right])
+        near = probed & (np.abs(growth) <= limit)
+        near[near] = verifier.distances(left[near], right[near]) <= limit[near]
         return near
 
     return test

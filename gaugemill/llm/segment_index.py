@@ -7,11 +7,13 @@ least as long probe the index with their substrings. There is an intact segment
 
 Here lines of similar length share one index, and segments are counted from the nearer end of the
 line. One set of probes then serves every difference in length: eight for three edits, not 26.
-Only hashes are shuffled, packed into arrays.
+Short lines are allowed fewer edits, and each such limit has an index of its own. Only hashes are
+shuffled, packed into arrays.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from gaugemill.session import task_count
 
 _ENTRIES_AT_ONCE = 1 << 19
 _CROWD = 16
+_BEYOND_ANY_LENGTH = 1 << 62
 # Stands for "some other line" in a bucket. Real handles are odd.
 _ANOTHER = 0
 
@@ -53,15 +56,34 @@ def shared_keys(lines: DataFrame, count: int, max_edits: int, min_length: int) -
     )
 
 
+def edit_limits(lengths: np.ndarray, max_edits: int, min_length: int) -> np.ndarray:
+    """The edits allowed to a pair by its shorter line: in proportion below ``min_length``."""
+    return np.minimum(lengths * max_edits // min_length, max_edits)
+
+
 def segment_keys(
     block: TextBlock, max_edits: int, min_length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The segments and probes of a block of lines, and the line of each."""
-    lines = np.flatnonzero(block.lengths >= min_length)
-    own = _segment_width(block.lengths[lines], max_edits)
-    shorter = _segment_width(np.maximum(block.lengths[lines] - max_edits, min_length), max_edits)
+    if not max_edits:
+        return _keys_for_limit(block, 0, min_length, _BEYOND_ANY_LENGTH)
+    floors = [-(-edits * min_length // max_edits) for edits in range(1, max_edits + 1)]
+    ranges = enumerate(pairwise([*floors, _BEYOND_ANY_LENGTH]), 1)
+    parts = [_keys_for_limit(block, edits, floor, end - 1) for edits, (floor, end) in ranges]
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _keys_for_limit(
+    block: TextBlock, max_edits: int, min_length: int, max_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The segments of the lines in a range of lengths, and the probes of all that may be close."""
+    reach = max_length + max_edits
+    lines = np.flatnonzero((block.lengths >= min_length) & (block.lengths <= reach))
+    lengths = block.lengths[lines]
+    own = _segment_width(np.minimum(lengths, max_length), max_edits)
+    shorter = _segment_width(np.maximum(lengths - max_edits, min_length), max_edits)
     borders = shorter != own
-    is_own = (np.arange(len(lines) + borders.sum()) < len(lines))[:, None]
+    is_own = np.append(lengths <= max_length, np.zeros(borders.sum(), bool))[:, None]
     lines = np.concatenate([lines, lines[borders]])[:, None]
     width = np.concatenate([own, shorter[borders]])[:, None]
 
@@ -72,7 +94,7 @@ def segment_keys(
     offset = np.where(2 * segment <= max_edits, segment * width, from_end)
     starts = block.starts[lines] + offset + shift
 
-    index = scrambled((width * (max_edits + 1) + segment).astype(np.uint64))
+    index = scrambled((width * (max_edits + 1) + segment + (max_edits << 48)).astype(np.uint64))
     buckets = (block.hashes(starts, starts + width) + index).view(np.int64)
     return (buckets << 1 | is_own & (shift == 0)).ravel(), np.repeat(lines, len(probes))
 

@@ -57,8 +57,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     links = [
         (a, b)
         for (a, x), (b, y) in combinations(enumerate(lines), 2)
-        if x == y
-        or (min(len(x), len(y)) >= max(15, len(x) - 3, len(y) - 3) and edit_distance(x, y) <= 3)
+        if abs(len(x) - len(y)) <= 3 and edit_distance(x, y) <= min(len(x) // 5, len(y) // 5, 3)
     ]
     first = lowest_reachable(range(len(lines)), links)
 
@@ -71,6 +70,20 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
         assert row.removed == [(i % 4, *divmod(first[i], 4)) for i in own if first[i] != i]
 
 
+def test_short_lines_link_with_one_edit_per_five_characters(spark):
+    dice = random.Random(1)
+    bases = [prose(seed).replace(" ", "")[: 4 + seed % 15] for seed in range(45)]
+    lines = [edited(dice, base, edits) for base in bases for edits in (1, 0, 2, 3)]
+    links = [
+        (a, b)
+        for (a, x), (b, y) in combinations(enumerate(lines), 2)
+        if edit_distance(x, y) <= min(len(x) // 5, len(y) // 5, 3)
+    ]
+    first = lowest_reachable(range(len(lines)), links)
+    result = dedup_lines(documents(spark, enumerate(lines))).select("doc_id", "text")
+    assert_rows(result, [(i, line if first[i] == i else "") for i, line in enumerate(lines)])
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     three_edits, four_edits = (long[:70_000] + "#" * n + long[70_000:] for n in (3, 7))
