@@ -111,7 +111,8 @@ class ShardLedger:
         if lowest is not None:
             known = read_dataset(self._spark, self._received, _RECEIVED)
             known = known.where(F.col("seq").between(lowest, highest) & (F.col("batch") != batch))
-            rows = rows.join(known, _IDENTITY, "anti")
+            # Identities compress so well that Spark would broadcast millions through the driver.
+            rows = rows.join(known.hint("merge"), _IDENTITY, "anti")
         if (copies or 0) > 1:
             first = F.min(F.struct("arrival_ts", *rows.drop(*_IDENTITY, "arrival_ts").columns))
             rows = rows.groupBy(*_IDENTITY).agg(first.alias("first")).select(*_IDENTITY, "first.*")
