@@ -19,14 +19,18 @@ Aggregate = Callable[[Column], Column]
 SLICE_COLUMNS = ("_slice_hash", "_slice")
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
+def sliced(
+    rows: DataFrame, keys: Sequence[str], start: Column, tasks: int | None = None
+) -> DataFrame:
     """Shuffle by key and slice, for windows and groups on ``SLICE_COLUMNS`` followed by ``keys``.
 
     Spark sorts on a prefix of the first partition column. Keys are texts with long common
-    beginnings, so leading with a hash spares most comparisons a look at them.
+    beginnings, so leading with a hash spares most comparisons a look at them. Without a number of
+    ``tasks``, Spark chooses one.
     """
     # A join on a nullable slice would add a filter to one side and so repeat this shuffle.
-    placed = rows.withColumn("_slice", F.coalesce(start, F.lit(0))).repartition(*keys, "_slice")
+    placed = rows.withColumn("_slice", F.coalesce(start, F.lit(0)))
+    placed = placed.repartition(*([tasks] if tasks else []), *keys, "_slice")
     return placed.withColumn("_slice_hash", F.xxhash64(*keys, "_slice"))
 
 

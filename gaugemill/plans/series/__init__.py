@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.functions.epochs import epoch_seconds
+from gaugemill.operators.partitions import sample_tasks
 from gaugemill.operators.samples import series_points
 from gaugemill.reports import moving, series
-from gaugemill.sources.tables import archived_samples
+from gaugemill.sources.tables import archived_samples, read_table
 
 
 def series_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def series_hourly_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its trailing three-hour mean and peak and its rate of change."""
-    return moving.rolling_stats(_points(spark, data_dir))
+    tasks = sample_tasks(read_table(spark, data_dir, "metric_archive"))
+    return moving.rolling_stats(_points(spark, data_dir), tasks=tasks)
 
 
 def series_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:

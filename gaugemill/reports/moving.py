@@ -17,42 +17,48 @@ _HALF_LIVES_PER_SLICE = 24
 # After this many half-lives a weight is below the smallest double.
 _HALF_LIVES_TO_ZERO = 1100
 
-_POINT, _ECHO, _FORERUNNER = range(3)
+_POINT, _ECHO = range(2)
 
 
-def rolling_stats(points: DataFrame, span: int = 3 * HOUR) -> DataFrame:
+def rolling_stats(points: DataFrame, span: int = 3 * HOUR, tasks: int | None = None) -> DataFrame:
     """Each point with its rate of change and the count, mean and peak of its trailing ``span``.
 
     A sliding frame is recomputed for every row, which is quadratic on dense series. With time
     cut into blocks of one span, a trailing span is the start of the point's own block plus the
     end of the block before, and both are running totals. To supply the second, each point has an
-    echo one span later. For the rate, each block also gets the last point before it, however old.
+    echo one span later.
+
+    Points are shuffled among ``tasks`` in slices of about a day, and the echoes are made
+    afterwards. Only a slice's last block travels twice, since its echoes fall in the next slice.
+    For the rate, each slice also gets the last point before it, however old.
     """
-    time, value, role = F.col("timestamp"), F.col("value"), F.col("role")
-    blocked = points.withColumn("block", floor_to(time, span))
+    time, value, role, start = F.col("timestamp"), F.col("value"), F.col("role"), F.col("_slice")
+    length = span * max(1, DAY // span)
+    own_slice, echo_slice = floor_to(time, length), floor_to(time + span, length)
     forerunners = (
-        blocked.groupBy(*SERIES, "block")
+        points.groupBy(*SERIES, own_slice.alias("_slice"))
         .agg(F.max(time).alias("timestamp"), F.max_by(value, time).alias("value"))
-        .withColumn("block", F.lead("block").over(Window.partitionBy(*SERIES).orderBy("block")))
-        .where(F.col("block").isNotNull())
-        .withColumn("role", F.lit(_FORERUNNER))
+        .withColumn("_slice", F.lead(start).over(Window.partitionBy(*SERIES).orderBy(start)))
+        .where(start > echo_slice)
     )
-    delay = F.when(role == _ECHO, span).otherwise(0)
+    sent = points.withColumn("_slice", F.explode(F.array_distinct(F.array(own_slice, echo_slice))))
     rows = (
-        blocked.withColumn("role", F.explode(F.lit([_POINT, _ECHO])))
-        .withColumns({"timestamp": time + delay, "block": F.col("block") + delay})
-        .unionByName(forerunners)
+        sliced(sent.unionByName(forerunners), SERIES, start, tasks)
+        .withColumn("role", F.explode(F.lit([_POINT, _ECHO])))
+        .where((role == _POINT) | (echo_slice == start))
+        .withColumn("timestamp", time + F.when(role == _ECHO, span).otherwise(0))
+        .withColumn("block", floor_to(time, span))
     )
-    block = Window.partitionBy(*SLICE_COLUMNS, *SERIES)
+    in_slice = Window.partitionBy(*SLICE_COLUMNS, *SERIES).orderBy("block", time)
+    block = Window.partitionBy(*SLICE_COLUMNS, *SERIES, "block")
     running = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later_echoes, so_far = running.orderBy(time.desc(), role), running.orderBy(time)
     own, echoed = F.when(role == _POINT, value), F.when(role == _ECHO, value)
     n = F.col("n_before") + F.count(own).over(so_far)
     total = F.coalesce("total_before", F.lit(0.0)) + F.sum(own).over(so_far)
-    rise, pause = (each - F.lag(each).over(block.orderBy(time)) for each in (value, time))
+    rise, pause = (each - F.lag(each).over(in_slice) for each in (value, time))
     return (
-        sliced(rows, SERIES, F.col("block"))
-        .withColumns(
+        rows.withColumns(
             {
                 "n_before": F.count(echoed).over(later_echoes),
                 "total_before": F.sum(echoed).over(later_echoes),
@@ -68,7 +74,7 @@ def rolling_stats(points: DataFrame, span: int = 3 * HOUR) -> DataFrame:
                 "rate": rise / pause,
             }
         )
-        .where(role == _POINT)
+        .where(time >= start)
         .select(*SERIES, time, value, "n", "rolling_avg", "rolling_max", "rate")
     )
 

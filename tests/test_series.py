@@ -45,6 +45,30 @@ def test_rolling_stats(points, histories):
     assert_rows(moving.rolling_stats(points), expected)
 
 
+@pytest.mark.parametrize("span", [1, 7000, 200_000])
+def test_rolling_stats_over_spans_that_do_not_divide_a_day(points, histories, span):
+    expected = []
+    for key, own in histories.items():
+        for before, (time, value) in pairwise([None, *own]):
+            held = [each for at, each in own if time - span < at <= time]
+            rate = before and (value - before[1]) / (time - before[0])
+            expected.append((*key, time, value, len(held), fmean(held), max(held), rate))
+    assert_rows(moving.rolling_stats(points, span, tasks=3), expected)
+
+
+def test_rolling_stats_shuffle_most_points_once(spark, monkeypatch):
+    shuffled, sliced = [], moving.sliced
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return sliced(rows, *arguments)
+
+    monkeypatch.setattr(moving, "sliced", counting)
+    week = [("m", "a", None, START + at, 1.0) for at in range(0, 7 * 86_400, 600)]
+    moving.rolling_stats(frame(spark, week, POINT))
+    assert shuffled == [len(week) * 9 // 8]
+
+
 @pytest.mark.parametrize("half_life", [60, 3600, 30 * 86_400])
 def test_smoothing(points, histories, half_life):
     expected = []
