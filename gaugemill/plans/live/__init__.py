@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugemill.functions.epochs import epoch_seconds
 from gaugemill.models.baselines import learn_baselines
+from gaugemill.operators.partitions import scanned_bytes
 from gaugemill.session import new_work_folder
 from gaugemill.sinks.folders import read_batches, save
 from gaugemill.sources.tables import archived_samples, read_table
 from gaugemill.streaming import windowed
 from gaugemill.streaming.alerts import ThresholdAlerts
 from gaugemill.streaming.anomalies import start_anomaly_flags
-from gaugemill.streaming.landing import start_distinct_samples
+from gaugemill.streaming.landing import distinct_sample_settings, start_distinct_samples
 from gaugemill.streaming.live_tables import LatestValues, LiveHourlyFigures, TeamUsage
 from gaugemill.streaming.pressure import flooding_hosts, start_pressure_pairs
 from gaugemill.streaming.replay import replay, replay_to_dataset
@@ -24,10 +25,12 @@ def stream_union_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sharded stream and the file feed into a table that has each sample once."""
     folder = new_work_folder(spark, "distinct-samples")
     path, quarantine = f"{folder}/samples", f"{folder}/quarantine"
+    recordings = [_stream(spark, data_dir), read_table(spark, data_dir, "feed_lines")]
     replay(
-        [_stream(spark, data_dir), read_table(spark, data_dir, "feed_lines")],
+        recordings,
         lambda run, *feeds: start_distinct_samples(run, feeds, path, quarantine),
         folder,
+        settings=distinct_sample_settings(spark, sum(map(scanned_bytes, recordings))),
     )
     return read_batches(spark, path)
 

@@ -6,6 +6,8 @@ by a mark: the arrival time that all shards have left behind. Only marks move th
 record from before the last mark is kept in a side table, so the windows never drop anything.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
@@ -30,17 +32,24 @@ class PacedFeed:
     Those go unchanged to ``too_late`` in the run's side tables, and count as ``n_late`` in the
     ``ledger``. A run without a trigger interval takes in all there is before this returns.
     Windows follow the time of arrival or, ``on_sample_time``, the timestamps of timely samples.
+    Records pass through ``prepare`` on their way, so work that several readers need is done once.
     """
 
     def __init__(
-        self, run: StreamRun, feed: DataFrame, on_sample_time: bool = False, name: str = "feed"
+        self,
+        run: StreamRun,
+        feed: DataFrame,
+        on_sample_time: bool = False,
+        name: str = "feed",
+        prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
     ) -> None:
+        self._prepare = prepare
         self._spread = TIMELY_SPREAD if on_sample_time else 0
         self._run, self._marks = run, f"{run.checkpoint}/{name}/marks"
         self._shards = run.shards if "shard" in feed.columns else 1
         self._relay = Relay(run.spark, f"{run.checkpoint}/{name}/relay")
         self.ledger = ShardLedger(run.spark, f"{run.checkpoint}/{name}")
-        self.records = self._relay.stream(feed.schema)
+        self.records = self._relay.stream(prepare(feed).schema)
 
         files.make_folder(run.spark, self._marks)
         marked = (mark.partition("_")[0] for mark in files.names_in(run.spark, self._marks))
@@ -83,7 +92,7 @@ class PacedFeed:
             records = receipt.records.select(*rows.columns)
             if self._closed is not None:
                 write_batch_if_any(records.where(too_late), self._run.side_table("too_late"), batch)
-            self._relay.send(records.where(~too_late), batch)
+            self._relay.send(self._prepare(records.where(~too_late)), batch)
             figures = {"clock": F.max(arrival), "n_late": F.count_if(too_late)}
             self.ledger.record(receipt, receipt.records, **figures)
         if (reached := self._reached()) is not None:
