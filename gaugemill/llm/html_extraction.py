@@ -11,24 +11,32 @@ therefore heeded too.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import compress
+from itertools import compress, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from gaugemill.llm.arrays import portions, scrambled
+from gaugemill.llm.arrays import portions, run_starts, scrambled
 from gaugemill.llm.frames import readable, stored
 from gaugemill.llm.html_blocks import FURNITURE, UNMARKED, Block, page_blocks
 from gaugemill.llm.run_counts import (
+    BUCKETS,
+    OUTLINE_TOTALS,
+    OUTLINES,
     PACKS,
     TOTALS,
+    bucket_of,
     flattened,
     hashed_runs,
+    in_buckets,
+    outline_totals,
+    packed_outline,
     packed_runs,
     run_totals,
     totals_of,
@@ -43,6 +51,8 @@ _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The hashes of all runs outweigh the HTML, so only a share of them is on disk at a time.
 _WAVES = 2
 _ROUTE_BYTES = 4 << 20
+# Every page carries its host's list of heavy buckets. A host with more has all its runs counted.
+_MAX_LISTED = BUCKETS // 8
 
 
 @dataclass(frozen=True)
@@ -83,11 +93,14 @@ def extract_main_text(
     sizes = stored(rows.groupBy("host").agg(F.sum(F.octet_length("html") + 1).alias("size")))
     total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
     tasks = max(task_count(pages.sparkSession), total // batch_bytes)
-    large = _large_hosts(rows, sizes.where(F.col("size") > batch_bytes), rule)
+    large = _large_hosts(rows, sizes.where(F.col("size") > batch_bytes), rule, batch_bytes)
     batches = F.coalesce(F.ceil(F.col("size") / batch_bytes), F.lit(1))
     batch = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), batches))
     schema = StructType(rows.schema.fields[:2]).add("text", "string")
-    rows = rows.join(broadcast_if_small(large), "host", "left").withColumn("batch", batch)
+
+    def in_batches(how: str, *facts: str) -> DataFrame:
+        hosts = broadcast_if_small(large.select("host", "size", *facts))
+        return rows.join(hosts, "host", how).withColumn("batch", batch)
 
     def by_batch(
         some: DataFrame, known: DataFrame, work: Callable, result: StructType | str
@@ -97,67 +110,109 @@ def extract_main_text(
 
     known = pages.sparkSession.createDataFrame([], f"{TOTALS}, slots array<long>").limit(0)
     if largest > batch_bytes:
-        routes = max(task_count(pages.sparkSession), total // (_WAVES * _ROUTE_BYTES))
-        runs = _shared_runs(rows.where(F.isnotnull("pages")), rule, batch_bytes, routes)
+        share = large.agg(F.try_divide(F.sum("due"), F.sum("runs"))).first()[0] or 0
+        waves = max(1, ceil(share * _WAVES))
+        routes = max(task_count(pages.sparkSession), int(share * total) // (waves * _ROUTE_BYTES))
+        counted = in_batches("inner", "least", "buckets")
+        runs = _shared_runs(counted, rule, batch_bytes, routes, waves)
         known = known.unionByName(runs, allowMissingColumns=True)
+    batched = in_batches("left", "pages", "unmarked")
     if not large.where("unmarked").isEmpty():
         margins = by_batch(
-            rows.where("unmarked"), known, _slot_margins, "batch long, slot long, margin long"
+            batched.where("unmarked"), known, _slot_margins, "batch long, slot long, margin long"
         )
         known = known.unionByName(_template_slots(stored(margins)), allowMissingColumns=True)
-    texts = by_batch(rows, known, _extracted, schema)
+    texts = by_batch(batched, known, _extracted, schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _large_hosts(rows: DataFrame, sizes: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Add to hosts' ``sizes`` their distinct ``pages``, and whether a main text is ``unmarked``."""
+def _large_hosts(
+    rows: DataFrame, sizes: DataFrame, rule: TemplateRule, batch_bytes: int
+) -> DataFrame:
+    """Add to hosts' ``sizes`` their distinct ``pages``, and whether a main text is ``unmarked``.
+
+    A run can decide something only on ``least`` pages or more: where all main texts are declared,
+    it must be site-wide. Such runs lie in the host's ``buckets``, with ``due`` of all its ``runs``.
+    """
+
+    def outline(own: pa.RecordBatch) -> pa.RecordBatch:
+        contents, zones, counts = [], set(), np.zeros(BUCKETS, np.int64)
+        for _, pages, runs, _ in _parsed(own, rule, batch_bytes):
+            contents += map(_content, pages)
+            zones |= {max((block.zone for block in page), default=FURNITURE) for page in pages}
+            counts += np.bincount(bucket_of(runs), minlength=BUCKETS)
+        host = own["host"][0].as_py()
+        return packed_outline(host, UNMARKED in zones, np.array(contents, np.int64), counts)
+
+    def outlines(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            part = part.sort_by("host")
+            for start, end in pairwise([*run_starts(part["host"].to_numpy()), len(part)]):
+                yield outline(part[start:end])
 
-    @F.arrow_udf("content long, unmarked boolean")
-    def outline(sources: pa.Array) -> pa.Array:
-        contents, unmarked = [], []
-        for html in sources:
-            page = _blocks(html.as_py(), {}, rule)
-            contents.append(_content(page))
-            unmarked.append(max((block.zone for block in page), default=FURNITURE) == UNMARKED)
-        columns = pa.array(contents, pa.int64()), pa.array(unmarked, pa.bool_())
-        return pa.StructArray.from_arrays(columns, ["content", "unmarked"])
+    def added_up(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
-    distinct = F.count_distinct("page.content").alias("pages")
+    counts, least = F.col("counts"), F.col("least")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("part", "counts")))["counts"])
+    site_wide = F.greatest(rule.site_share * F.col("pages"), F.lit(rule.article_pages))
+    heavy = F.array_compact(F.transform(counts, lambda count, at: F.when(count >= least, at)))
+    due = F.filter(counts, lambda count: F.isnull("buckets") | (count >= least))
+    sizes = broadcast_if_small(sizes)
     return stored(
-        rows.join(broadcast_if_small(sizes), "host")
-        .select("host", "size", outline("html").alias("page"))
-        .groupBy("host", "size")
-        .agg(distinct, F.bool_or("page.unmarked").alias("unmarked"))
+        rows.join(sizes, "host")
+        .select("host", "html")
+        .mapInArrow(outlines, OUTLINES)
+        .groupBy("host", "part")
+        .applyInArrow(outline_totals, OUTLINE_TOTALS)
+        .groupBy("host")
+        .agg(
+            F.sum("pages").alias("pages"),
+            F.bool_or("unmarked").alias("unmarked"),
+            in_order.alias("counts"),
+        )
+        .withColumn("least", F.when(F.col("unmarked"), 2.0).otherwise(site_wide))
+        .withColumn("buckets", F.when(F.size(heavy) <= _MAX_LISTED, heavy))
+        .withColumns({"due": added_up(due), "runs": added_up(counts)})
+        .drop("counts")
+        .join(sizes, "host")
     )
 
 
-def _shared_runs(rows: DataFrame, rule: TemplateRule, batch_bytes: int, routes: int) -> DataFrame:
+def _shared_runs(
+    rows: DataFrame, rule: TemplateRule, batch_bytes: int, routes: int, waves: int
+) -> DataFrame:
     """For each ``batch``, the ``runs`` that others have too, with their ``totals`` of pages.
 
-    Where all main texts are declared, only site-wide runs can decide, so only those are listed.
+    Only runs in their host's ``buckets`` are counted, and only those on ``least`` pages are listed.
     """
 
     def packs(parts: Iterable[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            lengths = pc.binary_length(part["html"]).to_numpy().astype(np.int64)
-            for some in (part[portion] for portion in portions(lengths, batch_bytes)):
-                pages = [_blocks(html, {}, rule) for html in some["html"].to_pylist()]
-                tokens, page_of, _ = _token_stream(pages)
-                hosts = some["host"].to_numpy()
-                starts, runs = hashed_runs(tokens, page_of, hosts, rule.min_tokens)
+            for some, pages, runs, page_of in _parsed(part, rule, batch_bytes):
                 facts = {"content": np.array([_content(page) for page in pages], np.int64)}
                 facts |= {name: some[name].to_numpy() for name in ("batch", "least")}
-                due = runs % _WAVES == wave
-                yield packed_runs(runs[due], page_of[starts[due]], facts, routes)
+                due = (runs % waves == wave) & in_buckets(runs, page_of, some["buckets"])
+                yield packed_runs(runs[due], page_of[due], facts, routes)
 
     def counted(wave: int) -> DataFrame:
         packed = rows.mapInArrow(partial(packs, wave=wave), PACKS)
         return stored(packed.groupBy("route").applyInArrow(run_totals, TOTALS))
 
-    site_wide = F.greatest(rule.site_share * F.col("pages"), F.lit(rule.article_pages))
-    least = F.when(F.col("unmarked"), 2.0).otherwise(site_wide)
-    rows = rows.select("host", "batch", "html", least.alias("least"))
-    return reduce(DataFrame.union, map(counted, range(_WAVES)))
+    rows = rows.select("host", "batch", "html", "least", "buckets")
+    return reduce(DataFrame.union, map(counted, range(waves)))
+
+
+def _parsed(
+    rows: pa.RecordBatch, rule: TemplateRule, batch_bytes: int
+) -> Iterator[tuple[pa.RecordBatch, list[list[Block]], np.ndarray, np.ndarray]]:
+    """Portions of ``rows`` with their pages' blocks, their hashed runs and each run's page."""
+    lengths = pc.binary_length(rows["html"]).to_numpy().astype(np.int64)
+    for some in (rows[portion] for portion in portions(lengths, batch_bytes)):
+        pages = [_blocks(html, {}, rule) for html in some["html"].to_pylist()]
+        tokens, page_of, _ = _token_stream(pages)
+        starts, runs = hashed_runs(tokens, page_of, some["host"].to_numpy(), rule.min_tokens)
+        yield some, pages, runs, page_of[starts]
 
 
 def _template_slots(margins: DataFrame) -> DataFrame:

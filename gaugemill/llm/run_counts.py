@@ -1,6 +1,8 @@
 """Count the distinct pages that have each run of tokens, across the batches of a host.
 
-Only hashes are shuffled, packed into arrays by the route of their run.
+Only hashes are shuffled, packed into arrays by the route of their run. A host's outline comes
+first. It counts the runs by bucket, and a run cannot be on more pages than its bucket's count, so
+the runs of light buckets need not be shuffled at all.
 """
 
 from collections.abc import Mapping
@@ -16,6 +18,12 @@ PACKS = (
     "content array<long>, batch array<long>, least array<double>"
 )
 TOTALS = "batch long, runs array<long>, totals array<long>"
+OUTLINES = "host long, part long, unmarked boolean, contents array<long>, counts array<long>"
+OUTLINE_TOTALS = "host long, part long, unmarked boolean, pages long, counts array<long>"
+
+BUCKETS = 1 << 13
+# A host's outline is added up in this many parts, each with its share of pages and buckets.
+_PARTS = 16
 
 
 def hashed_runs(
@@ -33,6 +41,50 @@ def hashed_runs(
     return starts, scrambled(hashes[starts]).view(np.int64)
 
 
+def bucket_of(runs: np.ndarray) -> np.ndarray:
+    """The bucket in which each run is counted."""
+    return (runs >> 48) % BUCKETS
+
+
+def packed_outline(
+    host: int, unmarked: bool, contents: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row of ``OUTLINES`` per part, from some pages' ``contents`` and runs per bucket."""
+    contents = contents[np.argsort(contents % _PARTS)]
+    edges = np.arange(_PARTS + 1)
+    return pa.record_batch(
+        {
+            "host": np.full(_PARTS, host),
+            "part": edges[:-1],
+            "unmarked": np.full(_PARTS, unmarked),
+            "contents": pa.ListArray.from_arrays((contents % _PARTS).searchsorted(edges), contents),
+            "counts": pa.ListArray.from_arrays(edges * (BUCKETS // _PARTS), counts),
+        }
+    )
+
+
+def outline_totals(outlines: pa.Table) -> pa.Table:
+    """The row of ``OUTLINE_TOTALS`` for one part of one host."""
+    counts = flattened(outlines, "counts").reshape(len(outlines), -1).sum(axis=0)
+    return pa.table(
+        {
+            "host": outlines["host"][:1],
+            "part": outlines["part"][:1],
+            "unmarked": [pc.any(outlines["unmarked"]).as_py()],
+            "pages": [len(np.unique(flattened(outlines, "contents")))],
+            "counts": [counts],
+        }
+    )
+
+
+def in_buckets(runs: np.ndarray, page_of: np.ndarray, buckets: pa.Array) -> np.ndarray:
+    """Whether each run is in one of its page's ``buckets``, where null stands for all."""
+    owners = np.repeat(np.arange(len(buckets)), pc.list_value_length(buckets).fill_null(0))
+    listed = owners * BUCKETS + pc.list_flatten(buckets).to_numpy()
+    takes_all = buckets.is_null().to_numpy(zero_copy_only=False)
+    return takes_all[page_of] | np.isin(page_of * BUCKETS + bucket_of(runs), listed)
+
+
 def packed_runs(
     runs: np.ndarray, page_of: np.ndarray, pages: Mapping[str, np.ndarray], routes: int
 ) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gaugemill.llm import html_extraction
 from gaugemill.llm.html_blocks import FURNITURE, page_blocks
 from gaugemill.llm.html_extraction import extract_main_text
 from gaugemill.llm.suffix_array import pages_sharing
@@ -92,6 +93,26 @@ def test_site_wide_is_a_share_of_the_whole_host(spark, pleas, stays):
     assert texts_of(spark, pages, batch_bytes=1000) == expected
 
 
+def test_runs_that_cannot_be_site_wide_are_not_shuffled(spark, monkeypatch):
+    shuffled, packed_runs = spark.sparkContext.accumulator(0), html_extraction.packed_runs
+
+    def counting(runs, *arguments):
+        shuffled.add(len(runs))
+        return packed_runs(runs, *arguments)
+
+    monkeypatch.setattr(html_extraction, "packed_runs", counting)
+    articles = [prose(i, 500) for i in range(30)]
+    pages = [("a.example", f"<article><p>{text}<p>{prose('plea', 20)}") for text in articles]
+    assert texts_of(spark, pages, batch_bytes=10_000) == articles
+    assert 0 < shuffled.value < 30 * 50
+
+
+def test_a_site_wide_repeat_is_found_among_very_long_articles(spark):
+    articles = [prose(i, 10_000) for i in range(9)]
+    pages = [("a.example", f"<article><p>{text}<p>{prose('plea', 20)}") for text in articles]
+    assert texts_of(spark, pages, batch_bytes=150_000) == articles
+
+
 def test_a_declared_article_loses_only_site_wide_repeats(spark):
     def page(i):
         return (
