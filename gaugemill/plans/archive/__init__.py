@@ -61,7 +61,7 @@ def archive_retention_tiers(
     """Keep recent samples raw, older ones as hourly figures and the oldest as daily figures."""
     retention = archive.Retention(epoch_seconds(daily_before), epoch_seconds(hourly_before))
     folder = new_work_folder(spark, "retention-tiers")
-    return archive.write_retention_tiers(archived_samples(spark, data_dir), folder, retention)
+    return archive.write_retention_tiers(samples_to_shuffle(spark, data_dir), folder, retention)
 
 
 def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def archive_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stream into a table loaded from the archive, so overlaps are stored once."""
     folder = new_work_folder(spark, "merged-samples")
     samples = MergedSamples(spark, f"{folder}/samples")
-    samples.load(archived_samples(spark, data_dir))
+    samples.load(samples_to_shuffle(spark, data_dir))
     replay([read_table(spark, data_dir, "stream_records")], samples.start, folder)
     return samples.read()
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugemill.reports import correlation, estate, guests, hosts
 from gaugemill.session import new_work_folder
 from gaugemill.sinks.folders import save
-from gaugemill.sources.tables import archived_samples, read_table
+from gaugemill.sources.tables import archived_samples, read_table, samples_to_shuffle
 
 
 def topology_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def guest_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_rightsizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle and starved guests, from exact percentiles of their CPU and memory use."""
-    return guests.rightsizing(archived_samples(spark, data_dir))
+    return guests.rightsizing(samples_to_shuffle(spark, data_dir))
 
 
 def object_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,23 +14,23 @@ from gaugemill.schemas import MEMORY_METRICS
 from gaugemill.session import cut_lineage, new_work_folder
 from gaugemill.sinks.folders import save
 from gaugemill.sinks.run_report import report_figures
-from gaugemill.sources.tables import archived_samples, read_table
+from gaugemill.sources.tables import archived_samples, read_table, samples_to_shuffle
 
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' normal level and spread, with spikes removed until none is left."""
-    return clipped_baselines(archived_samples(spark, data_dir))
+    return clipped_baselines(samples_to_shuffle(spark, data_dir))
 
 
 def level_shift_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each memory series split at its lasting changes of level."""
-    samples = archived_samples(spark, data_dir)
+    samples = samples_to_shuffle(spark, data_dir)
     return level_segments(samples.where(F.col("name").isin(*MEMORY_METRICS)))
 
 
 def memory_trend(spark: SparkSession, data_dir: str, report_time: str = "2021-11-02") -> DataFrame:
     """Each host's and guest's memory growth and the days left until it runs short."""
-    return memory_trends(archived_samples(spark, data_dir), epoch_seconds(report_time))
+    return memory_trends(samples_to_shuffle(spark, data_dir), epoch_seconds(report_time))
 
 
 def host_profile_clusters(spark: SparkSession, data_dir: str, groups: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ from gaugemill.models.baselines import learn_baselines
 from gaugemill.operators.partitions import scanned_bytes
 from gaugemill.session import new_work_folder
 from gaugemill.sinks.folders import read_batches, save
-from gaugemill.sources.tables import archived_samples, read_table
+from gaugemill.sources.tables import read_table, samples_to_shuffle
 from gaugemill.streaming import windowed
 from gaugemill.streaming.alerts import ThresholdAlerts
 from gaugemill.streaming.anomalies import start_anomaly_flags
@@ -77,7 +77,7 @@ def stream_baseline_anomalies(
     spark: SparkSession, data_dir: str, learn_before: str = "2021-11-01 23:00"
 ) -> DataFrame:
     """Learn each series' normal range from the archive, then flag live samples far outside it."""
-    learned = learn_baselines(archived_samples(spark, data_dir), epoch_seconds(learn_before))
+    learned = learn_baselines(samples_to_shuffle(spark, data_dir), epoch_seconds(learn_before))
     baselines = save(learned, new_work_folder(spark, "baselines"))
 
     def start(run: StreamRun, records: DataFrame, path: str) -> None:

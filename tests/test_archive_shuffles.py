@@ -16,6 +16,8 @@ PLANS = [
     "archive_quality_profile",
     "archive_dedup_compact",
     "stream_archive_reconcile",
+    "clipped_baseline",
+    "archive_retention_tiers",
 ]
 
 CONFIGURED_TASKS = 2
