@@ -6,7 +6,7 @@ from gaugemill.functions.epochs import epoch_seconds
 from gaugemill.operators.partitions import sample_tasks
 from gaugemill.operators.samples import series_points
 from gaugemill.reports import moving, series
-from gaugemill.sources.tables import archived_samples, read_table
+from gaugemill.sources.tables import read_table, samples_to_shuffle
 
 
 def series_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +56,4 @@ def saturation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_points(archived_samples(spark, data_dir))
+    return series_points(samples_to_shuffle(spark, data_dir))

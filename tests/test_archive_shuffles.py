@@ -18,6 +18,8 @@ PLANS = [
     "stream_archive_reconcile",
     "clipped_baseline",
     "archive_retention_tiers",
+    "series_catalog",
+    "series_rolling_stats",
 ]
 
 CONFIGURED_TASKS = 2
