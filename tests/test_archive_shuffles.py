@@ -21,6 +21,7 @@ PLANS = [
     "series_catalog",
     "series_rolling_stats",
     "series_hourly_fill",
+    "series_gaps",
 ]
 
 CONFIGURED_TASKS = 2
