@@ -1,6 +1,7 @@
 """Shuffles of single samples widen with the archive, whatever the caller's session would choose."""
 
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from gaugemill.operators.samples import nest
 from gaugemill.plans.catalog import all_plans
 from gaugemill.session import session_settings
 from gaugemill.sources import tables
-from tests.building import payload, record, records, sample, samples
+from tests.building import START, payload, record, records, sample, samples
 from tests.comparing import assert_rows, rows_of
 
 PLANS = [
@@ -33,6 +34,12 @@ NARROW = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Spark would merge each shuffle into one partition, yet none is too small to stand alone.
+MERGING = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
+
 
 @pytest.fixture(scope="module")
 def archives(spark, tmp_path_factory):
@@ -81,3 +88,54 @@ def test_a_width_is_raised_but_never_lowered(spark, archives, capsys, setting, w
     plan = capsys.readouterr().out
     assert f", {max(width, shares)}), ENSURE_REQUIREMENTS" in plan
     assert plan.index("Exchange") < plan.index("partial_count")
+
+
+@pytest.fixture(scope="module")
+def many_series(spark, archives, tmp_path_factory):
+    """Enough series to fill every partition, each with a gap over midnight, and made-up noise."""
+    *_, shares = archives
+    own = [(-4800, 1), (-4200, 1), (-3600, 2), (3600, 4)]
+    sources = [f"h{number}" for number in range(50 * shares)]
+    flat = [sample(at, value, source=source) for source in sources for at, value in own]
+    rows = nest(samples(spark, flat)).toArrow()
+    noise = [random.Random(3).randbytes(shares << 22)] + [None] * (len(rows) - 1)
+    folder = tmp_path_factory.mktemp("many")
+    pq.write_table(rows.append_column("noise", [noise]), folder / "metric_archive.parquet")
+    return str(folder), sources, shares
+
+
+ROWS_PER_SERIES = {
+    "series_hourly_fill": [
+        (START - 3600, 2.0, False),
+        (START, 3.0, True),
+        (START + 3600, 4.0, False),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", ROWS_PER_SERIES)
+def test_widened_shuffles_are_not_merged_again(spark, many_series, name):
+    (folder, sources, shares), context, group = many_series, spark.sparkContext, f"merging {name}"
+    own = ROWS_PER_SERIES[name]
+    expected = [("host_cpu", source, "total", *row) for source in sources for row in own]
+    with session_settings(spark, MERGING):
+        result = all_plans()[name](spark, folder)
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            assert_rows(result, expected)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert min(stage.numTasks for stage in stages if stage) >= shares
+
+
+@pytest.mark.parametrize("fewest", [1, 5000])
+def test_the_caller_s_limit_on_merging_is_raised_but_never_lowered(spark, archives, fewest):
+    (_, large, shares), setting = archives, "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+    with session_settings(spark, {setting: str(fewest)}):
+        own = tables.samples_to_shuffle(spark, large).sparkSession
+        assert spark.conf.get(setting) == str(fewest)
+    assert own.conf.get(setting) == str(max(fewest, shares))
