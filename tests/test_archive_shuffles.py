@@ -110,6 +110,7 @@ ROWS_PER_SERIES = {
         (START, 3.0, True),
         (START + 3600, 4.0, False),
     ],
+    "series_gaps": [(START - 3600, START + 3600, 600, 11)],
 }
 
 
