@@ -111,6 +111,7 @@ ROWS_PER_SERIES = {
         (START + 3600, 4.0, False),
     ],
     "series_gaps": [(START - 3600, START + 3600, 600, 11)],
+    "time_weighted_daily": [(date(2023, 12, 31), 4800, 1.75), (date(2024, 1, 1), 3600, 4.0)],
 }
 
 
