@@ -1,5 +1,7 @@
 """A task's share of the samples stays small however the archive's files were written."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugemill.operators.samples import nest, series_points
 from gaugemill.plans import series
+from gaugemill.session import session_settings
 from tests.building import START, sample, samples
 from tests.comparing import assert_rows, rows_of
 
@@ -14,6 +17,7 @@ READINGS = [(-4800, 1), (-4200, 1), (-3600, 0), (-3600, 2), (3600, 4)]
 
 RESULTS = {
     "series_gaps": [(START - 3600, START + 3600, 600, 11)],
+    "time_weighted_daily": [(date(2023, 12, 31), 4800, 1.75), (date(2024, 1, 1), 3600, 4.0)],
 }
 
 
@@ -51,3 +55,21 @@ def test_a_large_row_group_is_shared_among_tasks(spark, one_row_group, monkeypat
 def test_an_archive_without_rows_has_no_gaps(spark, folder):
     pq.write_table(repeated_readings(spark, 1)[:0], f"{folder}/metric_archive.parquet")
     assert_rows(series.series_gaps(spark, folder), [])
+
+
+def test_shuffles_follow_the_rows_of_an_archive_that_compresses_well(spark, tmp_path, capsys):
+    shares, share = spark.sparkContext.defaultParallelism + 1, repeated_readings(spark, 750_000)
+    archive = tmp_path / "metric_archive.parquet"
+    archive.mkdir()
+    for number in range(shares):
+        pq.write_table(share, archive / f"{number}.parquet")
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        settings = spark.conf.getAll
+        days = series.time_weighted_daily(spark, str(tmp_path))
+        days.explain()
+        assert spark.conf.getAll == settings
+
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert exchanges and all(f", {shares}), " in line for line in exchanges)
+    assert_rows(days, expected_rows("time_weighted_daily"))
