archive_merge_stream: keep the merging tasks small

Symptom: On large tables the tasks that merge samples outgrow their memory and spill to disk.
Evidence: Their size followed the session's settings, not the rows. Reading grouped all 8.9 million stored rows inside the scan, at 235 MB in one task for 0.10 GB of input, and that removed only 32 rows.
Fix: Reading merges only the days that several segments share, after a shuffle to one task per 250,000 rows. A batch's writing tasks now grow in number with the batch too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1623 -> 1572 s, shuffle 5.77 -> 4.34 GB, spill 1.16 -> 0.00 GB, read 3.49 -> 5.25 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 9701 -> 6678 s, shuffle 36.75 -> 27.19 GB, spill 9.00 -> 0.00 GB, read 22.38 -> 33.72 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 1141 -> 638 MB; with hot keys, at 1 GB of input CPU 1931 -> 1285 s, shuffle 5.90 -> 4.12 GB, spill 1.19 -> 0.00 GB, read 3.50 -> 5.26 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 973 -> 168 MB.

@@ -5,18 +5,25 @@ similar size they are merged into one. A row is thus rewritten, and the list of
 only with the logarithm of the table's size.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugemill import files
+from gaugemill.functions.epochs import DAY, floor_to
+from gaugemill.session import SAMPLE_ROWS_PER_TASK
 from gaugemill.sinks.manifest import read_manifest, write_manifest
 
 _SEGMENTS_PER_MERGE = 8
 
+# A merging task holds its rows up to three times: in both steps of a grouping, and in a sort.
+_ROWS_PER_MERGING_TASK = SAMPLE_ROWS_PER_TASK // 3
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -103,3 +110,32 @@ class ChangeLog:
 
     def _manifest(self) -> _Manifest:
         return _Manifest(**read_manifest(self._spark, self._path))
+
+
+def combine_shared_days(
+    stored: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A ``combine`` for a log whose segments have one row per ``key``, which holds ``timestamp``.
+
+    A day that only one segment covers is final as it is stored. The other days are shuffled first
+    and grouped afterwards, in as many tasks as their rows need. Grouping in the scan would hold
+    a whole split in memory and save little, since a key has at most one row per segment.
+
+    The rows are counted per day when this is called. Timestamps must lie in 1970-2099, which also
+    bounds the list of days.
+    """
+    day = floor_to(F.col("timestamp"), DAY)
+    file = stored.metadataColumn("_metadata")["file_path"]
+    segment = F.regexp_replace("file", "/[^/]*$", "")
+    days = (
+        stored.groupBy(day.alias("day"), file.alias("file"))
+        .count()
+        .groupBy("day")
+        .agg(F.sum("count").alias("rows"), (F.min(segment) != F.max(segment)).alias("is_shared"))
+    )
+    shared = dict(days.where("is_shared").select("day", "rows").collect())
+    if not shared:
+        return stored
+    is_shared, tasks = day.isin(*shared), math.ceil(sum(shared.values()) / _ROWS_PER_MERGING_TASK)
+    merged = combine(stored.where(is_shared).repartition(tasks, *key))
+    return merged.unionByName(stored.where(~is_shared))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from gaugemill.operators.ingest import checked_samples, flat_samples, has_usable
 from gaugemill.operators.inventory import with_inventory_entry
 from gaugemill.operators.samples import measured, names_a_series
 from gaugemill.schemas import HOUR_FOLDERS, SERIES, VALUE
-from gaugemill.session import cached
-from gaugemill.sinks.change_log import ChangeLog
+from gaugemill.session import cached, session_settings, task_count
+from gaugemill.sinks.change_log import ChangeLog, combine_shared_days
 from gaugemill.sinks.upsert import UpsertTable
 from gaugemill.streaming.run import StreamRun
 
+# Some 200,000 shuffled samples. Spark's usual 64 MB of them are too many to group and sort at once.
+_SMALL_SHARES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 class IngestCounters:
     """Running counts of records and bytes per metric name. Invalid payloads share one row."""
@@ -180,12 +184,17 @@ class LatestValues(LiveTable):
 class MergedSamples(LiveTable):
     """One row per series and timestamp, loaded from the archive and corrected by the stream.
 
-    Among the stream's records the highest seq wins. A batch writes only its own samples.
+    Among the stream's records the highest seq wins. A batch writes only its own samples, and
+    reading merges only the days that several batches share.
     """
 
     _QUERY = "merged-samples"
     _KEY = (*SERIES, "timestamp")
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        combine = partial(combine_shared_days, key=self._KEY, combine=self._combine)
+        self._table = ChangeLog(spark, path, combine, self._ORDER)
+
     def load(self, samples: DataFrame) -> None:
         """Fill a new table with each key's highest archived value. A filled table is left alone."""
         if self._table.last_batch() is None:
@@ -215,6 +224,14 @@ class MergedSamples(LiveTable):
             F.max("seq").alias("seq"),
         )
 
+    def _merge(self, samples: DataFrame, batch: str) -> None:
+        # A writing task holds its rows twice, so it gets half a parsing task's share at most.
+        query_session = samples.sparkSession
+        tasks = max(task_count(query_session), 2 * samples.rdd.getNumPartitions())
+        settings = {**_SMALL_SHARES, "spark.sql.shuffle.partitions": str(tasks)}
+        with session_settings(query_session, settings):
+            super()._merge(samples, batch)
+
     def _as_rows(self, samples: DataFrame) -> DataFrame:
         from_stream = F.col("seq").isNotNull()
         return (
