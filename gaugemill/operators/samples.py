series_chart_points: shuffle each bucket once

Symptom: On a 0.05 GB archive of 7.9 million rows, the report wrote and read 475 MB of shuffle data.
Evidence: Removing copies scattered each six-hour bucket over all tasks (220 MB). Picking the marks could then combine little, and shuffled 4.3 million wide rows again (255 MB).
Fix: Shuffle once by series and bucket, and let one sort serve both dropping copies and picking the marks. A count per partition comes first, and copies in crowded partitions are still combined before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 936 -> 572 s, shuffle 7.32 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 5354 -> 2360 s, shuffle 47.27 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 6.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 117 MB; with hot keys, at 1 GB of input CPU 1122 -> 630 s, shuffle 7.50 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.11 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -106,7 +106,11 @@ def hourly_host_cpu(samples: DataFrame, keys: Sequence[str] = ("source",)) -> Da
 
 
 def series_points(
-    samples: DataFrame, keys: Sequence[str] = SERIES, *, gather_series: bool = False
+    samples: DataFrame,
+    keys: Sequence[str] = SERIES,
+    *,
+    gather_series: bool = False,
+    gather_seconds: int | None = None,
 ) -> DataFrame:
     """One ``value`` per series and ``timestamp``: the highest, if a sample came repeatedly.
 
@@ -116,10 +120,15 @@ def series_points(
     That shuffle scatters a series over all tasks. With ``gather_series`` the samples are counted
     at once, and only the series that would crowd a task are scattered. Each of the others goes to
     one task, loses its copies there and is marked in the added column ``WHOLE_SERIES``.
+
+    With ``gather_seconds`` instead, each epoch-aligned period of that length of a series goes to
+    one task. The same count picks the crowded periods, whose copies still collapse first.
     """
     usable = measured(samples).where(names_a_series())
     if gather_series:
         return _points_by_series(usable, keys)
+    if gather_seconds:
+        return _points_by_period(usable, keys, gather_seconds)
     return _scattered_points(usable, keys)
 
 
@@ -131,7 +140,8 @@ def _points_by_series(usable: DataFrame, keys: Sequence[str]) -> DataFrame:
     # These tasks go on to do the caller's sorts as well, so each gets half the usual share.
     partitions = 2 * task_count(usable.sparkSession)
     even, crowded = split_off_crowded_partitions(usable, partitions, keys)
-    points = _sorted_points(even.repartition(partitions, *keys), keys, group=keys)
+    # Leading with a hash spares most comparisons a look at the keys' texts.
+    points = _sorted_points(even.repartition(partitions, *keys), keys, [F.xxhash64(*keys), *keys])
     whole = points.withColumn(WHOLE_SERIES, F.lit(True))
     if crowded is None:
         return whole
@@ -140,15 +150,24 @@ def _points_by_series(usable: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _points_by_period(usable: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    period = [floor_to(F.col("timestamp"), seconds), *keys]
+    rows, crowded = split_off_crowded_partitions(
+        usable.select(*keys, "timestamp", VALUE), task_count(usable.sparkSession), period
+    )
+    if crowded is not None:
+        rows = rows.unionByName(_scattered_points(crowded, keys).withColumnRenamed("value", VALUE))
+    # Unlike the window's own sort, this one also serves a caller that groups by period.
+    in_order = rows.repartition(*period).sortWithinPartitions(*period, "timestamp", F.desc(VALUE))
+    return _sorted_points(in_order, keys, period)
+
+
 def _sorted_points(
     usable: DataFrame, keys: Sequence[str], group: Sequence[Column | str]
 ) -> DataFrame:
-    """The points of samples already shuffled by ``group``, in order of group and time.
-
-    Leading with a hash spares most comparisons a look at the keys' texts.
-    """
+    """The points of samples already shuffled by ``group``, in order of group and time."""
     time = F.col("timestamp")
-    highest_first = Window.partitionBy(F.xxhash64(*group), *group).orderBy(time, F.desc(VALUE))
+    highest_first = Window.partitionBy(*group).orderBy(time, F.desc(VALUE))
     return (
         usable.withColumn("_is_copy", F.lag(time).over(highest_first).eqNullSafe(time))
         .where(~F.col("_is_copy"))

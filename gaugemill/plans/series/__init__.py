@@ -11,7 +11,7 @@ from gaugemill.sources.tables import read_table, samples_to_shuffle
 
 def series_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series thinned for long-range charts, with its peaks and dips kept."""
-    return series.chart_points(_points(spark, data_dir))
+    return series.chart_points(_points(spark, data_dir, gather_seconds=series.CHART_BUCKET))
 
 
 def series_catalog(spark: SparkSession, data_dir: str, report_day: str = "2021-11-01") -> DataFrame:

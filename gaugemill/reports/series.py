@@ -12,11 +12,14 @@ from gaugemill.operators.columns import join_null_safe
 from gaugemill.operators.ordered import runs, with_next, with_previous
 from gaugemill.schemas import LOAD_METRICS, SERIES
 
+CHART_BUCKET = 6 * HOUR
 
-def chart_points(points: DataFrame, bucket_seconds: int = 6 * HOUR) -> DataFrame:
+
+def chart_points(points: DataFrame, bucket_seconds: int = CHART_BUCKET) -> DataFrame:
     """Thin each series to the first, last, lowest and highest point of every bucket.
 
     A line chart drawn from these keeps all peaks and dips. Ties go to the earliest point.
+    Points gathered in periods of ``bucket_seconds`` are neither shuffled nor sorted again.
     """
     time, value = F.col("timestamp"), F.col("value")
     ranking = {"is_first": time, "is_last": -time, "is_min": value, "is_max": -value}

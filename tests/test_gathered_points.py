@@ -11,11 +11,12 @@ from gaugemill.operators.samples import WHOLE_SERIES, nest, series_points
 from gaugemill.plans.catalog import all_plans
 from gaugemill.plans.expected import expected_sql
 from gaugemill.reports.moving import rolling_stats
+from gaugemill.reports.series import CHART_BUCKET, chart_points
 from gaugemill.schemas import SERIES
 from tests.building import INFINITY, NAN, START, sample, samples
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
-PLANS = ["series_rolling_stats"]
+PLANS = ["series_rolling_stats", "series_chart_points"]
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,28 @@ def test_a_flooding_series_is_not_gathered_but_others_are(flooded_samples):
 def test_gathering_changes_no_rolling_figure(flooded_samples, span):
     gathered = rolling_stats(series_points(flooded_samples, gather_series=True), span)
     assert_rows(gathered, rows_of(rolling_stats(series_points(flooded_samples), span)))
+
+
+def test_a_chart_reuses_the_order_of_gathered_points(odd_samples):
+    chart = chart_points(series_points(odd_samples, gather_seconds=CHART_BUCKET))
+    assert physical_plan(chart).count("Sort [") == 1
+
+
+def test_the_copies_in_a_flooded_period_collapse_before_any_shuffle(flooded_samples):
+    plan = physical_plan(series_points(flooded_samples, gather_seconds=CHART_BUCKET))
+    assert plan.rindex("Exchange") < plan.index("partial_max")
+
+
+@pytest.mark.parametrize("seconds", [7000, CHART_BUCKET])
+def test_a_lower_copy_of_a_point_is_no_dip(spark, seconds):
+    readings = [(0, 5), (1, -9), (1, 8), (8000, 2), (8000, 2), (8001, 2)]
+    rows = samples(spark, [sample(at, value, cpu=None) for at, value in readings])
+    assert_rows(
+        chart_points(series_points(rows, gather_seconds=seconds)).drop(*SERIES),
+        [
+            (START, 5.0, True, False, False, False),
+            (START + 1, 8.0, False, False, False, True),
+            (START + 8000, 2.0, False, False, True, False),
+            (START + 8001, 2.0, False, True, False, False),
+        ],
+    )
